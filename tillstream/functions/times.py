@@ -63,6 +63,11 @@ def wall_clock(ts: Column | str, zone: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
+def utc_text(ts: Column | str) -> Column:
+    """The UTC time with at least one decimal place, as in ``2024-03-10 18:05:00.0``."""
+    return F.regexp_replace(wall_clock(ts).cast("string"), r":\d\d$", "$0.0")
+
+
 def day_of(ts: Column | str, zone: str = "UTC") -> Column:
     if zone == "UTC":
         return F.date_from_unix_date(bucket(ts, DAY).cast("int"))

@@ -5,12 +5,14 @@ Each runs until it has converged, and keeps its rounds in the shared checkpoint
 
 import itertools
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
-from tillstream.operators.rows import union_all
 from tillstream.session import checkpointed, shared_folder
 from tillstream.sources.storage import scratch_folder
 
@@ -21,9 +23,10 @@ _RELAY = -1
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node``, with a ``component`` that connected nodes share.
 
-    Every round merges each node into the neighbour with the lowest hash, which shrinks even a long
-    chain by a constant factor (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020). The merges are then followed back from the last round to the first.
+    Every round merges each node into the node with the lowest hash that it is seen to reach, which
+    shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", ICDE 2020). The merges are then followed back from the last round to the
+    first. Nodes are integers.
     """
     spark = edges.sparkSession
     with scratch_folder(spark, shared_folder(spark)) as scratch:
@@ -44,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-8
 ) -> DataFrame:
     """The ``importance`` of each ``node``: where a random walker is in the long run.
 
@@ -56,26 +59,27 @@ def page_rank(
         raise ValueError("damping must be at least 0 and below 1")
     spark = nodes.sparkSession
     numbered = checkpointed(nodes.select("node", F.monotonically_increasing_id().alias("id")))
-    jumps = numbered.select("id", F.lit(1 - damping).alias("mass"))
+    jump = F.when(F.col("target") == _RELAY, 0).otherwise(1 - damping)
+    arriving = jump + damping * F.sum(F.col("share") * F.col("mass"))
 
     with scratch_folder(spark, shared_folder(spark)) as scratch:
         links = _stored(_walk_links(numbered, edges), scratch)
 
         def step(masses: DataFrame) -> DataFrame:
-            moved = lookup(links, masses.withColumnRenamed("id", "source"), ["source"]).select(
-                F.col("target").alias("id"), (damping * F.col("share") * F.col("mass")).alias("mass")
-            )
-            return moved.unionByName(jumps).groupBy("id").agg(F.sum("mass").alias("mass"))
+            moving = lookup(links, masses.select("source", "mass"), ["source"])
+            return moving.groupBy("target").agg(arriving).toDF("source", "mass")
 
-        masses, change = numbered.select("id", F.lit(1.0).alias("mass")), 1.0
+        # Steps preserve the total mass, so starting from the right total saves many of them.
+        masses = links.groupBy("target").agg(jump / (1 - damping)).toDF("source", "mass")
+        change = 1.0
         while change > tolerance:
-            masses = masses.select("id", "mass")
             for _ in range(_STEPS_PER_CHECK - 1):
                 masses = step(masses)
-            masses = checkpointed(step(masses).join(masses.toDF("id", "before"), "id"))
-            change = masses.agg(F.max(F.abs(1 - F.col("before") / F.col("mass")))).first()[0] or 0
+            masses = checkpointed(step(masses).join(masses.toDF("source", "before"), "source"))
+            changes = F.abs(1 - F.try_divide("before", "mass"))
+            change = masses.agg(F.max(changes)).first()[0] or 0
 
-    ranked = masses.join(numbered, "id")
+    ranked = masses.join(numbered.toDF("node", "source"), "source")
     total = ranked.agg(F.sum("mass")).scalar()
     return ranked.select("node", (F.col("mass") / total).alias("importance"))
 
@@ -88,12 +92,29 @@ def with_shares(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("source", "target")
+    """For each node, the lowest-hashed node that some batch of edges connects it to."""
+
+    def lowest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            source, target, source_hash, target_hash = (column.to_numpy() for column in batch)
+            ends = np.column_stack([np.r_[source_hash, target_hash], np.r_[source, target]])
+            by_hash, numbers = np.unique(ends, axis=0, return_inverse=True)
+            pairs, root = numbers.reshape(2, -1), np.arange(len(by_hash))
+            while np.ptp(roots := root[pairs], axis=0).any():
+                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": by_hash[:, 1], "reached": by_hash[root, 1]})
+
+    def hashed(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node).alias(f"{node}_hash")
+
     return (
-        edges.withColumn("node", F.explode(ends))
-        .withColumn("neighbour", F.explode(ends))
+        edges.select(F.col("source").cast("bigint"), F.col("target").cast("bigint"))
+        .select("*", hashed("source"), hashed("target"))
+        .mapInArrow(lowest_in_batch, "node bigint, reached bigint")
         .groupBy("node")
-        .agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("component"))
+        .agg(F.min_by("reached", hashed("reached")).alias("component"))
     )
 
 
@@ -120,13 +141,12 @@ def _walk_links(numbered: DataFrame, edges: DataFrame) -> DataFrame:
     dead_ends = numbered.select(F.col("id").alias("source")).join(
         links.select("source").distinct(), "source", "left_anti"
     )
-    into_relay = dead_ends.withColumns({"target": F.lit(_RELAY), "share": F.lit(1.0)})
-    from_relay = numbered.select(
-        F.lit(_RELAY).alias("source"),
-        F.col("id").alias("target"),
-        F.lit(1 / max(numbered.count(), 1)).alias("share"),
-    )
-    return union_all([links, into_relay, from_relay])
+    relay = F.lit(_RELAY)
+    into_relay = dead_ends.select("source", relay, F.lit(1.0))
+    from_relay = numbered.select(relay, "id", F.lit(1 / max(numbered.count(), 1)))
+    # With this empty loop every node is some link's target, and so has a row after each step.
+    relay_loop = numbered.sparkSession.range(1, numPartitions=1).select(relay, relay, F.lit(0.0))
+    return links.union(into_relay).union(from_relay).union(relay_loop)
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:

@@ -6,16 +6,15 @@ chunk to its neighbours. :func:`fold_earlier` does the same for steps that no bu
 can express. Where the cuts fall never changes a result.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from tillstream.functions.times import floor_div
+from tillstream.operators.rows import evaluated_once
 from tillstream.session import shuffle_partitions
 
 _CHUNKS_PER_PARTITION = 4
@@ -68,11 +67,12 @@ def ordered_scan(
     timestamps, and should tell a key's rows apart, because rows that tie stay in one chunk.
     Finding the cuts reads the key and order columns twice, so checkpoint a costly input first.
     """
-    placed = rows.withColumn("_position", _position(rows, keys, order))
-    cuts = _cuts_in_busy_keys(placed)
-    is_busy = F.col("_position._key").isin({json.loads(cut)["_key"] for cut in cuts})
-    chunk = F.when(is_busy, _cuts_passed(cuts, placed.schema["_position"].dataType)).otherwise(0)
-    chunked = placed.withColumn("_chunk", chunk)
+    hashed = rows.withColumn("_key", F.xxhash64(F.lit(0), *keys))
+    position = _sort_text(hashed, ["_key", *order])
+    cuts = _cuts_in_busy_keys(hashed, position)
+    is_busy = F.col("_key").isin({cut.key for cut in cuts})
+    placed = hashed.withColumn("_position", F.when(is_busy, position))
+    chunked = _number_chunks(placed, [cut.position for cut in cuts])
     chunk_keys = [*keys, "_chunk"] if cuts or not keys else keys
     scanned = chunked.withColumns(
         {name: _over(m, m.value, chunk_keys, order) for name, m in measures.items()}
@@ -142,42 +142,44 @@ def _over(measure: Measure, value: Column, keys: Sequence[str], order: Sequence[
     return measure.over_rows(value).over(_rows_before(keys, [direction(name) for name in order]))
 
 
-def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """One sortable value that keeps each key's rows together and in order."""
+def _sort_text(rows: DataFrame, order: Sequence[str]) -> Column:
+    """Text that sorts as the order columns do. It is much cheaper to compare than a struct."""
     types = dict(rows.dtypes)
-    parts = (F.unix_micros(n).alias(n) if types[n] == "timestamp" else F.col(n) for n in order)
-    return F.struct(F.xxhash64(F.lit(0), *keys).alias("_key"), *parts)
 
+    def encoded(name: str) -> Column:
+        if types[name] == "string":
+            return F.concat(F.lit("0"), F.hex(name))
+        number = F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("bigint")
+        return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
 
-def _cuts_in_busy_keys(placed: DataFrame) -> list[str]:
-    """The positions, ascending and as JSON, at which a busy key starts a new chunk.
+    return F.concat_ws(" ", *(F.coalesce(encoded(name), F.lit("")) for name in order))
+
+
+def _cuts_in_busy_keys(rows: DataFrame, position: Column) -> list[Row]:
+    """The positions, ascending, at which a busy key starts a new chunk.
 
     They are the evenly spaced quantiles of a sample of bounded size that lie deep inside one key.
     """
-    chunks = min(_CHUNKS_PER_PARTITION * shuffle_partitions(placed.sparkSession), _MOST_CHUNKS)
+    chunks = min(_CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_CHUNKS)
     step = _PROBES_PER_CHUNK
-    share = min(1.0, chunks * step / max(placed.count(), 1))
-    probes = (
-        placed.select("_position")
-        .sample(share, seed=0)
-        .agg(F.sort_array(F.collect_list("_position")).alias("probes"))
-    )
+    sample = rows.sample(min(1.0, chunks * step / max(rows.count(), 1)), seed=0)
+    probe = F.struct(position.alias("position"), F.col("_key").alias("key"))
+    probes = sample.agg(F.sort_array(F.collect_list(probe)).alias("probes"))
 
     def inside_busy_key(_: Column, index: Column) -> Column:
         before, after = F.get("probes", index - step), F.get("probes", index + step)
-        return (index % step == 0) & (before["_key"] == after["_key"])
-
-    cuts = F.transform(F.filter("probes", inside_busy_key), lambda cut: F.to_json(cut))
-    return probes.select(cuts).first()[0]
-
+        return (index % step == 0) & (before["key"] == after["key"])
 
-def _cuts_passed(cuts: list[str], position_type: DataType) -> Column:
-    """How many cuts lie at or before the row's position, by binary search."""
-    positions = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position_type))
-    strides = [2**level for level in range(len(cuts).bit_length(), -1, -1)]
+    return probes.select(F.filter("probes", inside_busy_key)).first()[0]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.get(positions, passed + stride - 1) <= F.col("_position")
-        return F.when(is_passed, passed + stride).otherwise(passed)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _number_chunks(placed: DataFrame, cuts: list[str]) -> DataFrame:
+    """Add ``_chunk``: the number of cuts at or before the row's position, by binary search."""
+    chunk = F.col("_chunk")
+    chunked = placed.withColumn("_chunk", F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        stride = 2**level
+        middles = F.split(F.lit(",".join(cuts[stride - 1 :: 2 * stride])), ",")
+        is_passed = F.get(middles, chunk) <= F.col("_position")
+        chunked = chunked.withColumn("_chunk", 2 * chunk + F.when(is_passed, 1).otherwise(0))
+    return evaluated_once(chunked, "_chunk")

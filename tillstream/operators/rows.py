@@ -16,6 +16,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
 
 
+def evaluated_once(rows: DataFrame, name: str) -> DataFrame:
+    """Keep later filters on a costly column from computing it, and all it builds on, again.
+
+    The optimizer copies a column's expression into each filter that it pushes down, but it cannot
+    push a filter through the generator that yields the column.
+    """
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
 def key_value(rows: DataFrame, key: Sequence[Column | str], value: Column) -> DataFrame:
     """Reduce each row to a ``key`` struct, a ``value`` and its time. The key may be a constant."""
     return rows.select(F.struct(*key).alias("key"), value.alias("value"), "ts")

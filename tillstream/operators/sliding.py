@@ -158,7 +158,7 @@ def top_per_window(
     """
     order = [F.desc("count"), item]
     same_windows = [*within, "first_window", "last_window"]
-    contenders = _spread(first_n(runs, same_windows, order, top), *same_windows)
+    contenders = _spread(first_n(runs, same_windows, order, top), "last_window")
     return first_n(each_window(contenders, windows), ["window_end", *within], order, top)
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import HOUR, MINUTE, SECOND, wall_clock
+from tillstream.functions.times import HOUR, MINUTE, SECOND, utc_text
 from tillstream.operators.sliding import Sliding, event_spans, span_runs, top_per_window
 
 
@@ -36,12 +36,10 @@ class Leaderboard:
 
     def render(self, ranking: DataFrame) -> DataFrame:
         """One ``report`` per window."""
-        end = F.date_format(wall_clock("window_end"), "yyyy-MM-dd HH:mm:ss.S")
+        header = F.format_string(self.header, utc_text("window_end"))
         entry = F.format_string(self.entry, "rank", self.item, "view_count").alias("text")
         entries = F.sort_array(F.collect_list(F.struct("rank", entry)))["text"]
-        report = F.concat(
-            F.format_string(self.header, end), F.array_join(entries, ""), F.lit(self.footer)
-        )
+        report = F.concat(header, F.array_join(entries, ""), F.lit(self.footer))
         return ranking.groupBy("window_end").agg(report.alias("report"))
 
 

@@ -19,6 +19,9 @@ class Feed:
     sequenced: bool = True
     optional: tuple[str, ...] = ()
 
+    def __str__(self) -> str:
+        return self.name
+
     @property
     def field_schema(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.fields.items())

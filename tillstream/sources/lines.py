@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.fields import from_epoch_seconds, to_integer, trimmed
+from tillstream.operators.rows import evaluated_once
 from tillstream.sources.feeds import CSV_FEEDS, Feed
 
 REQUEST_SCHEMA = "seq bigint, ip string, user_id string, ts timestamp, method string, url string"
@@ -21,8 +22,8 @@ _REQUEST_TIME = r"\A\d\d/\d\d/\d{4}:\d\d:\d\d:[0-5]\d\z"
 
 def parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's fields from ``line``. Quotes mean nothing and extra fields are ignored."""
-    values = _csv_values(feed)
-    return _parse(lines, ",", {**values, "reason": _csv_reason(feed, values)})
+    typed = _split(lines, ",", len(feed.fields)).withColumns(_csv_values(feed))
+    return _judged(typed, _csv_reason(feed, {name: F.col(name) for name in feed.fields}))
 
 
 def check_csv(lines: DataFrame, feeds: Sequence[Feed] = CSV_FEEDS) -> DataFrame:
@@ -30,19 +31,20 @@ def check_csv(lines: DataFrame, feeds: Sequence[Feed] = CSV_FEEDS) -> DataFrame:
     reason = F.when(~F.col("feed").isin([feed.name for feed in feeds]), "unknown_feed")
     for feed in feeds:
         reason = reason.when(F.col("feed") == feed.name, _csv_reason(feed, _csv_values(feed)))
-    return _parse(lines, ",", {"reason": reason})
+    return _judged(_split(lines, ",", max(len(feed.fields) for feed in feeds)), reason)
 
 
 def parse_requests(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add the fields of a web request. Times are read in ``zone``, whatever the line claims."""
+    field_count = max(_REQUEST_FIELDS.values()) + 1
     values = {name: _field(index) for name, index in _REQUEST_FIELDS.items()}
     values["ts"] = _request_time(values["ts"], zone)
     reason = (
-        _shape_reason(max(_REQUEST_FIELDS.values()) + 1)
-        .when(values["ts"].isNull(), "bad_time")
-        .when(values["url"] == "", "empty_url")
+        _shape_reason(field_count)
+        .when(F.col("ts").isNull(), "bad_time")
+        .when(F.col("url") == "", "empty_url")
     )
-    return _parse(lines, " ", {**values, "reason": reason})
+    return _judged(_split(lines, " ", field_count).withColumns(values), reason)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -53,16 +55,18 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull())
 
 
-def _parse(lines: DataFrame, separator: str, values: Mapping[str, Column]) -> DataFrame:
-    # Filters are not pushed through a generator, so each line is parsed once and not once for
-    # every condition that is later put on its fields.
-    record = F.struct(*(value.alias(name) for name, value in values.items()))
-    split = lines.withColumn("_fields", F.split("line", separator))
-    return split.select(*lines.columns, F.inline(F.array(record)))
+def _split(lines: DataFrame, separator: str, field_count: int) -> DataFrame:
+    split = lines.withColumn("_fields", F.split("line", separator, field_count + 1))
+    return split.withColumns({f"_field{i}": trimmed(F.get("_fields", i)) for i in range(field_count)})
 
 
 def _field(index: int) -> Column:
-    return trimmed(F.get("_fields", index))
+    return F.col(f"_field{index}")
+
+
+def _judged(parsed: DataFrame, reason: Column) -> DataFrame:
+    kept = [name for name in parsed.columns if not name.startswith("_field")]
+    return evaluated_once(parsed.select(*kept, reason.alias("reason")), "reason")
 
 
 def _csv_values(feed: Feed) -> dict[str, Column]:
