@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,6 +15,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             # Far from UTC and with a clock change in the tables' week: no result may depend on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }
@@ -23,7 +25,7 @@ def spark():
     session.stop()
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def two_partitions(spark):
     """Streams commit state per partition and batch, which dominates their time on small input."""
     with settings_applied(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -42,6 +44,23 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["supplied", "awkward"])
-def data_dir(request, data_root, awkward_dir):
-    return f"{data_root}/sf0.01" if request.param == "supplied" else awkward_dir
+@pytest.fixture(scope="session")
+def data_dirs(data_root, awkward_dir):
+    return {"supplied": f"{data_root}/sf0.01", "awkward": awkward_dir}
+
+
+@pytest.fixture(params=["supplied", "awkward"])
+def data_dir(request, data_dirs):
+    return data_dirs[request.param]
+
+
+@pytest.fixture(scope="module")
+def run_cases(request, two_partitions):
+    """Start the work of all of a module's selected cases at once, since each mostly waits on Spark.
+
+    Takes a function of a case's parameters, and returns the futures by test name.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {case.name: pool.submit(work, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -101,9 +101,7 @@ def slide(events):
 
 
 @pytest.mark.parametrize("operator", [tumble, slide])
-def test_window_operators_take_a_stream_as_they_do_a_table(
-    spark, two_partitions, events, tmp_path, operator
-):
+def test_window_operators_take_a_stream_as_they_do_a_table(spark, events, tmp_path, operator):
     recent = events.where(F.col("ts") > at(-1000))
     recent.write.parquet(f"{tmp_path}/in")
     job = StreamJob(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint", Mode.FINISH)

@@ -1,0 +1,16 @@
+from tests.support import assert_same_rows, at, frame
+from tillstream.plans.alerts import read_alerts, store_alerts
+
+SCHEMA = "label string, subject bigint, alert_ts timestamp"
+
+
+def test_a_rerun_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
+    other_day = ("timeout", 3, at(86400))
+    first_run = [("login fail", 1, at(0)), ("blacklist", 2, at(0)), other_day]
+    rerun = [("login fail", 9, at(1))]
+    for alerts in (first_run, rerun, rerun):
+        store_alerts(frame(spark, SCHEMA, alerts), str(tmp_path))
+
+    stored = read_alerts(spark, str(tmp_path)).select("label", "subject", "alert_ts")
+    assert_same_rows(stored, [*rerun, other_day])
+    assert (tmp_path / "label=timeout" / "alert_day=2024-03-10").is_dir()

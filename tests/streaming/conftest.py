@@ -1,54 +1,6 @@
-import itertools
-import os
-import time
-
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, numbered
-from tillstream.streaming.job import Mode, StreamJob
-
-
-class Site:
-    """The folders of one deployed job, into which a test delivers files one after another."""
-
-    def __init__(self, spark, root):
-        self.spark = spark
-        self.root = root
-        self._clock = itertools.count(int(time.time()) - 1000)
-
-    def source(self, feed):
-        folder = self.root / "in" / feed.name
-        folder.mkdir(parents=True, exist_ok=True)
-        return str(folder)
-
-    def deliver_table(self, feed, table):
-        self._deliver(feed, "parquet", lambda path, _: pq.write_table(table, path))
-
-    def deliver(self, feed, rows):
-        def write(path, tick):
-            pq.write_table(arrow_table(feed.schema, numbered(feed, rows, tick * 1000)), path)
-
-        self._deliver(feed, "parquet", write)
-
-    def deliver_lines(self, feed, lines, into=None):
-        def write(path, _):
-            with open(path, "w", encoding="utf-8") as file:
-                file.writelines(f"{line}\n" for line in lines)
-
-        self._deliver(feed, "csv", write, into)
-
-    def job(self, mode=Mode.CATCH_UP, **options):
-        return StreamJob(self.spark, f"{self.root}/out", f"{self.root}/checkpoint", mode, **options)
-
-    def output(self, name):
-        return self.spark.read.parquet(f"{self.root}/out/{name}")
-
-    def _deliver(self, feed, suffix, write, into=None):
-        tick = next(self._clock)
-        path = f"{self.source(into or feed)}/{feed.name}-{tick}.{suffix}"
-        write(path, tick)
-        os.utime(path, (tick, tick))
+from tests.streaming.site import Site
 
 
 @pytest.fixture

@@ -134,6 +134,7 @@ def test_a_payment_waits_for_the_slower_receipt_feed(site):
     site.deliver(RECEIPTS, [("x", "card", at(-100))])
     assert run().count() == 0
 
+    site.deliver(ORDER_EVENTS, [(1, "pay", "d", at(1000))])
     site.deliver(RECEIPTS, [("a", "card", at(5)), ("y", "card", at(500))])
     assert_same_rows(run(), [("matched", "a"), ("unmatchedPays", "b"), ("unmatchedReceipts", "x")])
 

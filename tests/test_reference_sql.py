@@ -10,14 +10,24 @@ STATED = {name: query for name, query in catalog.queries().items() if reference_
 FORBIDDEN_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dirs, run_cases):
+    def run(tables, name):
+        result = STATED[name](spark, data_dirs[tables])
+        return result, result.toArrow()
+
+    return run_cases(run)
+
+
+@pytest.mark.parametrize("tables", ["supplied", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, two_partitions, data_dir, name, capsys):
-    result = STATED[name](spark, data_dir)
-    expected = run_sql(data_dir, reference_sql(STATED[name]))
+def test_query_matches_its_sql(request, results, data_dirs, capsys, tables, name):
+    result, rows = results[request.node.name].result()
+    expected = run_sql(data_dirs[tables], reference_sql(STATED[name]))
 
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert rows.column_names == expected.column_names
+    assert_same_rows(rows, expected)
 
     result.explain()
     plan = capsys.readouterr().out

@@ -24,11 +24,11 @@ def segment_users(behavior: DataFrame, segments: int = 4) -> DataFrame:
     shares = (F.avg(did(label).cast("int")).alias(name) for name, label in _SHARES.items())
     actions = behavior.where(present("user_id") & did(VIEW, SAVE, CART, BUY))
     users = checkpointed(actions.groupBy("user_id").agg(*shares))
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-
     assembler = VectorAssembler(inputCols=list(_SHARES), outputCol="features")
     points = checkpointed(assembler.transform(users.groupBy(*_SHARES).count()))
+    if points.count() < 2:
+        return users.withColumn("segment", F.lit(0))
+
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100)
     fits = (k_means.fit(points, {k_means.seed: seed}) for seed in range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -20,9 +20,9 @@ def evaluated_once(rows: DataFrame, name: str) -> DataFrame:
     """Keep later filters on a costly column from computing it, and all it builds on, again.
 
     The optimizer copies a column's expression into each filter that it pushes down, but it cannot
-    push a filter through the generator that yields the column.
+    push a filter through the outer generator that yields the column.
     """
-    return rows.withColumn(name, F.explode(F.array(name)))
+    return rows.withColumn(name, F.explode_outer(F.array(name)))
 
 
 def key_value(rows: DataFrame, key: Sequence[Column | str], value: Column) -> DataFrame:

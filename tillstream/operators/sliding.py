@@ -64,10 +64,8 @@ def count_sliding(events: DataFrame, windows: Sliding, keys: Sequence[str] = ())
 
     ``events`` is a table, or a stream with a watermark on ``ts`` that is read in append mode.
     """
-    if events.isStreaming:
-        spans = event_spans(events, windows, keys, block=windows.slide)
-        return each_window(spans.drop("block"), windows)
-    return each_window(span_runs(event_spans(events, windows, keys), keys), windows)
+    spans = event_spans(events, windows, keys)
+    return each_window(spans.drop("block") if events.isStreaming else span_runs(spans, keys), windows)
 
 
 def event_spans(
@@ -76,12 +74,12 @@ def event_spans(
     """``count`` the events per key and span.
 
     A stream gives out all spans of a block together, once the watermark has passed the end of the
-    block's last window. Longer blocks thus trade delay for less state.
+    block's last window. Its blocks are single windows unless ``block`` trades delay for less state.
     """
     spans = events.select(
         *keys, windows.first("ts").alias("first_window"), windows.last("ts").alias("last_window")
     )
-    size = windows.per_block(block)
+    size = windows.per_block(block or (windows.slide if events.isStreaming else None))
     pieces = _cut_at_blocks(spans, size)
     if events.isStreaming:
         pieces = pieces.select("*", due_time(windows.end((F.col("block") + 1) * size - 1), events))

@@ -1,18 +1,20 @@
 """Print a job's output while it is being written."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.session import work_folder
+from tillstream.session import shared_folder
+from tillstream.sources.storage import scratch_folder
 
-_ROWS_PER_BATCH = 100
 
-
-def watch_output(spark: SparkSession, folder: str, follow: bool = False) -> None:
-    """Show what an output holds, labelled with its name, and with ``follow`` all that is added."""
+def watch_output(spark: SparkSession, folder: str, rows: int = 100, follow: bool = False) -> None:
+    """Show what an output holds under its label, and with ``follow`` each batch that is added."""
     label = folder.rstrip("/").rpartition("/")[2]
-    schema = spark.read.parquet(folder).schema
-    rows = spark.readStream.schema(schema).parquet(folder).select(F.lit(label).alias("output"), "*")
-    writer = rows.writeStream.format("console").options(truncate=False, numRows=_ROWS_PER_BATCH)
-    writer = writer.option("checkpointLocation", work_folder(spark, "watch"))
-    (writer if follow else writer.trigger(availableNow=True)).start().awaitTermination()
+
+    def show(batch: DataFrame, _: int) -> None:
+        print(f"{label}>")
+        batch.show(rows, truncate=False)
+
+    stream = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+    with scratch_folder(spark, shared_folder(spark)) as scratch:
+        writer = stream.writeStream.foreachBatch(show).option("checkpointLocation", scratch)
+        (writer if follow else writer.trigger(availableNow=True)).start().awaitTermination()

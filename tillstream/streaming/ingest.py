@@ -152,7 +152,7 @@ def _load(job: StreamJob, parsed: DataFrame, name: str, schema: str, strict: boo
     quarantine = job.output("quarantine", QUARANTINE_SCHEMA)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        if strict and (bad := rejected(lines).select("file_name", "reason", "line").first()):
+        if strict and (bad := rejected(lines).orderBy("seq").select("file_name", "reason", "line").first()):
             raise BadLineError(f"{bad.file_name}: {bad.reason} in {bad.line!r}")
         table.append(accepted(lines), batch_id)
         quarantine.append(rejected(lines), batch_id)

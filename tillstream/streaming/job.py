@@ -3,6 +3,7 @@
 import json
 import logging
 import re
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -35,6 +36,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = threading.Lock()
 
 
 class Mode(StrEnum):
@@ -194,14 +196,10 @@ class StreamJob:
             self._run_together(writers, availableNow=True)
 
     def _run_together(self, writers: list[DataStreamWriter], **trigger: object) -> None:
-        conf = self.spark.conf
-        settings = {name: conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(self.spark))
-        settings["spark.sql.session.timeZone"] = "UTC"
-
         queries: list[StreamingQuery] = []
         try:
-            with settings_applied(self.spark, settings):
+            # A query copies the session's settings when it starts, so they are needed only here.
+            with _STARTING, settings_applied(self.spark, _stream_settings(self.spark)):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             # Waiting on each in turn raises any query's failure, which then stops the others.
@@ -215,6 +213,14 @@ class StreamJob:
             _warn_about_late_rows(query)
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        **{name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()},
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def _warn_about_late_rows(query: StreamingQuery) -> None:
     operators = (op for progress in query.recentProgress for op in progress.stateOperators)
     if dropped := sum(op.numRowsDroppedByWatermark for op in operators):

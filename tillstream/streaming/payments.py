@@ -1,4 +1,7 @@
-"""Live matching of payments and receipts. Event time moves with the slower of the two feeds."""
+"""Live matching of payments and receipts.
+
+Event time moves with the slower of the two feeds, and after a restart only once both have delivered.
+"""
 
 from datetime import timedelta
 
