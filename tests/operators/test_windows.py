@@ -62,7 +62,8 @@ def test_windows_must_have_a_length():
 @pytest.mark.parametrize("block", [None, 10 * SECOND, 30 * SECOND])
 def test_distinct_members_per_sliding_window(events, block):
     windows = Sliding(25 * SECOND, 10 * SECOND)
-    spans = with_distinct(event_spans(events, windows, ["key", "user"], block), ["key"], "user", "n")
+    per_user = event_spans(events, windows, ["key", "user"], block)
+    spans = with_distinct(per_user, ["key"], ["count"], "user", "n")
     counts = each_window(span_runs(spans, ["key"], ["count", "n"]), windows)
     grouped = in_spark_windows(events, 25, 10).groupBy("end", "key")
     expected = grouped.agg(F.count("*"), F.count_distinct("user"))

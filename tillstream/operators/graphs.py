@@ -97,14 +97,15 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def lowest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             source, target, source_hash, target_hash = (column.to_numpy() for column in batch)
-            ends = np.column_stack([np.r_[source_hash, target_hash], np.r_[source, target]])
-            by_hash, numbers = np.unique(ends, axis=0, return_inverse=True)
-            pairs, root = numbers.reshape(2, -1), np.arange(len(by_hash))
+            hashes, ends = np.r_[source_hash, target_hash], np.r_[source, target]
+            nodes, seen_at, numbers = np.unique(ends, return_index=True, return_inverse=True)
+            by_hash = np.argsort(hashes[seen_at])
+            pairs, root = np.argsort(by_hash)[numbers].reshape(2, -1), np.arange(len(nodes))
             while np.ptp(roots := root[pairs], axis=0).any():
                 np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
                 while (root != root[root]).any():
                     root = root[root]
-            yield pa.record_batch({"node": by_hash[:, 1], "reached": by_hash[root, 1]})
+            yield pa.record_batch({"node": nodes[by_hash], "reached": nodes[by_hash[root]]})
 
     def hashed(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node).alias(f"{node}_hash")

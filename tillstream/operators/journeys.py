@@ -72,12 +72,9 @@ def count_funnel(
     stage before. Its cohort is that of its first event of the first stage, the smallest on a tie.
     """
     (entry, enters), *later = stages.items()
-    reached = (
-        events.where(enters)
-        .groupBy(*keys)
-        .agg(F.min(F.struct("ts", cohort)).alias("first"))
-        .select(*keys, F.col("first")[cohort].alias("_cohort"), F.col("first.ts").alias("_since"))
-    )
+    first_cohort = F.col(cohort) if cohort in keys else F.min(F.struct("ts", cohort))[cohort]
+    entered = events.where(enters).groupBy(*keys)
+    reached = entered.agg(first_cohort.alias("_cohort"), F.min("ts").alias("_since"))
     arrivals = {entry: reached}
     for stage, matches in later:
         reached = arrivals[stage] = (

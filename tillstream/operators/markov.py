@@ -1,7 +1,7 @@
 """How much each state of an absorbing Markov chain contributes to reaching a goal."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +41,7 @@ def _visits_by_inversion(links: DataFrame, start: str, goal: str) -> DataFrame:
     states = shares.index.union(shares.columns).union([start, goal])
     chain = shares.reindex(index=states, columns=states).to_numpy(dtype=float, na_value=0.0)
     expected = np.linalg.inv(np.eye(len(states)) - chain)
-    visits = pd.DataFrame(
+    visits = pa.table(
         {
             "state": states,
             "from_start": expected[states.get_loc(start)],

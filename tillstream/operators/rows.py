@@ -16,13 +16,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
 
 
-def evaluated_once(rows: DataFrame, name: str) -> DataFrame:
-    """Keep later filters on a costly column from computing it, and all it builds on, again.
+def evaluated_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters on costly columns from computing them, and all they build on, again.
 
     The optimizer copies a column's expression into each filter that it pushes down, but it cannot
     push a filter through the outer generator that yields the column.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(name)))
+    others = (name for name in rows.columns if name not in names)
+    return rows.select(*others, F.inline_outer(F.array(F.struct(*names))))
 
 
 def key_value(rows: DataFrame, key: Sequence[Column | str], value: Column) -> DataFrame:

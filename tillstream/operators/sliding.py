@@ -90,49 +90,55 @@ def sum_spans(
     spans: DataFrame, windows: Sliding, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     """Cut a table of any spans into blocks, and add up the measures of equal pieces."""
-    pieces = _cut_at_blocks(spans, windows.per_block())
-    totals = (F.sum(name).alias(name) for name in measures)
-    return pieces.groupBy(*keys, "block", "first_window", "last_window").agg(*totals)
+    return _sum_equal(_cut_at_blocks(spans, windows.per_block()), keys, measures)
 
 
-def with_distinct(spans: DataFrame, keys: Sequence[str], member: str, measure: str) -> DataFrame:
-    """Add spans whose ``measure`` counts each non-null ``member`` once per key and window.
+def with_distinct(
+    spans: DataFrame, keys: Sequence[str], measures: Sequence[str], member: str, distinct: str
+) -> DataFrame:
+    """Add up spans over their ``member``, and count each non-null one once in ``distinct``.
 
-    Each of a member's spans is shortened to the windows that its earlier ones do not reach.
+    For that count, a member's span is shortened to the windows that its earlier ones do not reach.
     """
-    in_order = Window.partitionBy(*keys, member, "block").orderBy("first_window", "last_window")
-    not_reached = F.greatest("first_window", F.lag("last_window").over(in_order) + 1)
-    once = spans.where(F.col(member).isNotNull()).select(
-        *keys, "block", not_reached.alias("first_window"), "last_window", F.lit(1).alias(measure)
+    first = F.col("first_window")
+    in_order = Window.partitionBy(*keys, member, "block").orderBy(first, "last_window")
+    not_reached = F.greatest(first, F.lag("last_window").over(in_order) + 1)
+    whole = F.struct(first, *measures, F.lit(0).alias(distinct))
+    shortened = F.struct(
+        F.col("_not_reached").alias("first_window"),
+        *(F.lit(0).alias(name) for name in measures),
+        F.lit(1).alias(distinct),
     )
-    once = once.where(F.col("first_window") <= F.col("last_window"))
-    return spans.drop(member).unionByName(once, allowMissingColumns=True)
+    both = (
+        spans.withColumn("_not_reached", F.when(F.col(member).isNotNull(), not_reached))
+        .select(*keys, "block", "last_window", F.inline(F.array(whole, shortened)))
+        .where(first <= F.col("last_window"))
+    )
+    return _sum_equal(both, keys, [*measures, distinct])
 
 
 def span_runs(
     spans: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("count",)
 ) -> DataFrame:
-    """Add up overlapping spans into runs. Null measures count as 0, and empty runs are left out."""
+    """Add up overlapping spans into runs, leaving out those in which every measure is 0."""
 
     def edge(window: Column, sign: int) -> Column:
-        changes = ((sign * F.zeroifnull(name)).alias(name) for name in measures)
+        changes = ((sign * F.col(name)).alias(name) for name in measures)
         return F.struct(window.alias("first_window"), *changes)
 
     edges = F.array(edge(F.col("first_window"), 1), edge(F.col("last_window") + 1, -1))
-    changes = (
-        spans.select(*keys, "block", F.inline(edges))
-        .groupBy(*keys, "block", "first_window")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
+    changes = _spread(spans, *keys, "block").select(*keys, "block", F.inline(edges))
     in_order = Window.partitionBy(*keys, "block").orderBy("first_window")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = _spread(changes, *keys, "block").select(
+    runs = changes.select(
         *keys,
         "first_window",
         (F.lead("first_window").over(in_order) - 1).alias("last_window"),
         *(F.sum(name).over(so_far).alias(name) for name in measures),
     )
-    return runs.where(F.greatest(F.lit(0), *measures) > 0)
+    # Of several changes at one window, only the last starts a run that holds any window.
+    has_windows = F.col("first_window") <= F.col("last_window")
+    return runs.where(has_windows & (F.greatest(F.lit(0), *measures) > 0))
 
 
 def each_window(runs: DataFrame, windows: Sliding) -> DataFrame:
@@ -171,6 +177,11 @@ def _cut_at_blocks(spans: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _sum_equal(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in measures)
+    return spans.groupBy(*keys, "block", "first_window", "last_window").agg(*totals)
+
+
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     # These rows are about to multiply, so adaptive execution must not merge them by present size.
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -124,10 +124,11 @@ def span_attempts(
 def find_spraying(attempt_spans: DataFrame, windows: Sliding, users: int = 10) -> DataFrame:
     """The windows in which an address mostly fails, and does so on at least ``users`` accounts."""
     spans = attempt_spans.withColumnRenamed("count", "attempts").withColumn(
-        "failures", F.when(present("failed_user"), F.col("attempts"))
+        "failures", F.when(present("failed_user"), F.col("attempts")).otherwise(0)
     )
     measures = ["attempts", "failures", "failed_users"]
-    runs = span_runs(with_distinct(spans, ["ip"], "failed_user", "failed_users"), ["ip"], measures)
+    per_address = with_distinct(spans, ["ip"], ["attempts", "failures"], "failed_user", "failed_users")
+    runs = span_runs(per_address, ["ip"], measures)
     sprays = (F.col("failed_users") >= users) & (2 * F.col("failures") > F.col("attempts"))
     return each_window(runs.where(sprays), windows).select("window_end", "ip", *measures)
 

@@ -89,7 +89,7 @@ def count_visitors_so_far(
 
 def count_sliding_visitors(user_spans: DataFrame, windows: Sliding) -> DataFrame:
     """Page views and exact visitors per window, from the spans of each user's views."""
-    spans = with_distinct(user_spans, [], "user_id", "visitors")
+    spans = with_distinct(user_spans, [], ["count"], "user_id", "visitors")
     counts = each_window(span_runs(spans, [], ["count", "visitors"]), windows)
     return counts.select("window_end", F.col("count").alias("page_views"), "visitors")
 

@@ -4,7 +4,7 @@ Every parser keeps the columns of its input and adds ``reason``: why the line is
 if it is accepted. No line is lost, so a job can route both kinds.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ _REQUEST_TIME = r"\A\d\d/\d\d/\d{4}:\d\d:\d\d:[0-5]\d\z"
 def parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's fields from ``line``. Quotes mean nothing and extra fields are ignored."""
     typed = _split(lines, ",", len(feed.fields)).withColumns(_csv_values(feed))
-    return _judged(typed, _csv_reason(feed, {name: F.col(name) for name in feed.fields}))
+    return _judged(typed, _csv_reason(feed, {name: F.col(name) for name in feed.fields}), feed.fields)
 
 
 def check_csv(lines: DataFrame, feeds: Sequence[Feed] = CSV_FEEDS) -> DataFrame:
@@ -44,7 +44,7 @@ def parse_requests(lines: DataFrame, zone: str = "UTC") -> DataFrame:
         .when(F.col("ts").isNull(), "bad_time")
         .when(F.col("url") == "", "empty_url")
     )
-    return _judged(_split(lines, " ", field_count).withColumns(values), reason)
+    return _judged(_split(lines, " ", field_count).withColumns(values), reason, values)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -64,9 +64,9 @@ def _field(index: int) -> Column:
     return F.col(f"_field{index}")
 
 
-def _judged(parsed: DataFrame, reason: Column) -> DataFrame:
+def _judged(parsed: DataFrame, reason: Column, fields: Iterable[str] = ()) -> DataFrame:
     kept = [name for name in parsed.columns if not name.startswith("_field")]
-    return evaluated_once(parsed.select(*kept, reason.alias("reason")), "reason")
+    return evaluated_once(parsed.select(*kept, reason.alias("reason")), *fields, "reason")
 
 
 def _csv_values(feed: Feed) -> dict[str, Column]:
@@ -91,8 +91,8 @@ def _csv_reason(feed: Feed, values: Mapping[str, Column]) -> Column:
 
 
 def _shape_reason(field_count: int) -> Column:
-    blank = F.when(trimmed("line") == "", "blank")
-    return blank.when(F.size("_fields") < field_count, "too_few_fields")
+    too_short = F.when(trimmed("line") == "", "blank").otherwise("too_few_fields")
+    return F.when(F.size("_fields") < field_count, too_short)
 
 
 def _request_time(text: Column, zone: str) -> Column:
