@@ -30,7 +30,7 @@ _BAD_LOG_LINES = [
     "192.0.2.1 - - 09/03/2024:00:00:01  +0000 GET /",
 ]
 _ODD_FIELDS = [
-    *["", " ", "+5", "-0", "007", " 8\t", "1.0", "1e3", "x", '"3"', "٣", "5 ", "5\x7f", "-1"],
+    *["", " ", "+5", "-0", "007", " 8\t", "1.0", "1e3", "x", '"3"', "٣", "5\u2028", "5\x7f", "-1"],
     *map(str, [2**31, 2**63, -(2**63), 253402300799, 253402300800, 1710000000000]),
 ]
 
@@ -72,7 +72,9 @@ def write_awkward_tables(folder):
     devices = ["busy"] * 30 + [OPTED_OUT, *(f"device-{n}" for n in range(60))]
     stages = ["Click"] * 6 + ["Download", "Download", "Install", "Unistall", "Uninstall"]
     channels = ["store", "Store", "", "start", "é"]
-    write(feeds.MARKETING_EVENTS, 500, lambda: (pick(devices), pick(stages), pick(channels), time(3)))
+    write(
+        feeds.MARKETING_EVENTS, 500, lambda: (pick(devices), pick(stages), pick(channels), time(3))
+    )
     orders = [7] * 100 + list(range(200))
     steps = ["create"] * 4 + ["pay"] * 4 + ["modify", "Pay"]
     write(
@@ -89,9 +91,8 @@ def write_awkward_tables(folder):
     write(feeds.EVENTS, 300, lambda: (1, time(700), pick(_IDS), pick(["a", "A", ""]), pick(values)))
     write_feed(folder, feeds.CLICK_REVIEWS, [(n, pick([True, False, None])) for n in range(5, 22)])
 
-    requests = sorted(
-        (seconds + min(delay(), 900), at(seconds)) for seconds in rng.choices(range(-200, 200), k=500)
-    )
+    sent = rng.choices(range(-200, 200), k=500)
+    requests = sorted((seconds + min(delay(), 900), at(seconds)) for seconds in sent)
     lines = [
         f"{pick(addresses)} - - {ts:%d/%m/%Y:%H:%M:%S} +0800 GET {pick(_URLS)}"
         + pick(["", "", "\t", " HTTP/1.1"])

@@ -59,7 +59,7 @@ def test_recommendations_beat_the_most_popular_items(spark, large_dir, tmp_path)
 
     hits, baseline_hits = len(recommended & held_out), len(baseline & held_out)
     assert hits >= 1.15 * baseline_hits
-    assert quality(tmp_path) == {"cutoff": "2024-03-10", "hits": hits, "baseline_hits": baseline_hits}
+    assert quality(tmp_path) == dict(cutoff="2024-03-10", hits=hits, baseline_hits=baseline_hits)
 
 
 def test_recommendations_are_the_best_of_all_unviewed_items(spark):
@@ -138,7 +138,7 @@ def test_fraud_scores_ignore_the_verdicts_on_test_users(spark, data_dir, tmp_pat
 def test_predictions_ignore_the_held_out_day(spark, awkward_dir, tmp_path, query, columns):
     history = run_sql(awkward_dir, "FROM user_behavior WHERE ts < '2024-03-10'")
     pq.write_table(history, USER_BEHAVIOR.path(tmp_path))
-    full, cut = (scores_by(query(spark, str(folder)), *columns) for folder in (awkward_dir, tmp_path))
+    full, cut = (scores_by(query(spark, str(path)), *columns) for path in (awkward_dir, tmp_path))
     assert full and cut == pytest.approx(full)
 
 

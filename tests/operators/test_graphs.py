@@ -57,7 +57,8 @@ def test_removal_effects_equal_removing_each_state(spark, dense_states):
         ("b", "goal"): 90,
         ("useless", "loss"): 10,
     }
-    effects = dict(rows_of(removal_effects(weighted(spark, weights), "start", "goal", dense_states)))
+    steps = weighted(spark, weights)
+    effects = dict(rows_of(removal_effects(steps, "start", "goal", dense_states)))
     expected = by_hand.removal_effects(weights, "start", "goal")
     assert {state: effects[state] for state in expected} == pytest.approx(expected)
 

@@ -13,7 +13,8 @@ from tillstream.operators.rows import key_value, repeat_rows, split_by
 @pytest.mark.parametrize("n", [3, 1200])
 def test_first_n_on_both_sides_of_sparks_own_limit(spark, n):
     rows = spark.range(3000).withColumn("key", F.col("id") < 2)
-    expected = [(1, True, 1), (0, True, 2)] + [(3000 - rank, False, rank) for rank in range(1, n + 1)]
+    expected = [(1, True, 1), (0, True, 2)]
+    expected += [(3000 - rank, False, rank) for rank in range(1, n + 1)]
     assert_same_rows(first_n(rows, ["key"], [F.desc("id")], n), expected)
 
 

@@ -103,10 +103,9 @@ def slide(events):
 
 @pytest.mark.parametrize("operator", [tumble, slide])
 def test_window_operators_take_a_stream_as_they_do_a_table(spark, events, tmp_path, operator):
-    recent = events.where(F.col("ts") > at(-1000))
-    recent.write.parquet(f"{tmp_path}/in")
+    events.write.parquet(f"{tmp_path}/in")
     job = StreamJob(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint", Mode.FINISH)
     stream = job.with_watermark(job.files(f"{tmp_path}/in", "parquet", SCHEMA), SECOND)
     output = job.append("result", operator(stream))
     job.run()
-    assert_same_rows(output.read(), operator(recent))
+    assert_same_rows(output.read(), operator(events))

@@ -36,7 +36,8 @@ def test_each_receipt_is_booked_once_or_written_aside(spark, data_dir, tmp_path)
 
 def test_rings_are_the_connected_users_and_addresses(spark, data_dir):
     links = """
-        SELECT user_id, ip FROM logins WHERE event_type = 'fail' AND user_id IS NOT NULL AND ip <> ''
+        SELECT user_id, ip FROM logins
+        WHERE event_type = 'fail' AND user_id IS NOT NULL AND ip <> ''
     """
     expected = []
     for ring in by_hand.components(rows_of(run_sql(data_dir, links))):

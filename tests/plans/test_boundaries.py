@@ -37,7 +37,8 @@ def test_slots_of_known_ids(spark):
 
 def test_a_small_bitmap_undercounts(spark):
     views = behavior(spark, *[(user, 1, "pv", 0) for user in range(1000)])
-    assert_same_rows(visitors.count_slots(visitors.build_bitmaps(views, slots=64)), [(at(3600), 64)])
+    bitmaps = visitors.build_bitmaps(views, slots=64)
+    assert_same_rows(visitors.count_slots(bitmaps), [(at(3600), 64)])
 
 
 def test_a_returning_visitor_does_not_raise_the_running_count(spark):

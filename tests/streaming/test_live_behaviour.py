@@ -117,6 +117,16 @@ def test_a_pay_that_arrives_hours_late_revises_the_verdict(site):
     )
 
 
+@pytest.mark.parametrize(("hours", "status"), [(9, "paid_late"), (1, "missing_create")])
+def test_an_order_is_forgotten_after_the_retention(site, hours, status):
+    for order, step, seconds in [(1, "create", 0), (2, "modify", 1000), (2, "modify", 20_000)]:
+        site.deliver(ORDER_EVENTS, [(order, step, "", at(seconds))])
+    site.deliver(ORDER_EVENTS, [(1, "pay", "a", at(20_001))])
+    job = site.job(Mode.FINISH, files_per_batch=1)
+    standing = run_order_payment_status(job, site.source(ORDER_EVENTS), retention=hours * HOUR)
+    assert rows_of(standing, "order_id", "status") == [(1, status)]
+
+
 def test_orders_are_routed_to_their_two_outputs(site):
     site.deliver(ORDER_EVENTS, [(1, "pay", "a", at(0)), (1, "create", "", at(1))])
     site.deliver(ORDER_EVENTS, [(2, "create", "", at(2))])
@@ -130,7 +140,7 @@ def test_a_payment_waits_for_the_slower_receipt_feed(site):
         sources = site.source(ORDER_EVENTS), site.source(RECEIPTS)
         return run_reconcile_payments(site.job(), *sources).select("label", "tx_id")
 
-    site.deliver(ORDER_EVENTS, [(1, "pay", tx, at(t)) for tx, t in [("a", 0), ("b", 0), ("c", 999)]])
+    site.deliver(ORDER_EVENTS, [(1, "pay", tx, at(t)) for tx, t in zip("abc", [0, 0, 999])])
     site.deliver(RECEIPTS, [("x", "card", at(-100))])
     assert run().count() == 0
 

@@ -63,7 +63,7 @@ def test_bad_lines_are_quarantined_unchanged_or_stop_a_strict_load(site):
 
 
 def test_log_times_are_read_in_the_given_zone(site):
-    site.deliver_lines(ACCESS_LOG, ["192.0.2.1 ann - 09/03/2024:08:00:03 +0000 GET /a", "# rotated"])
+    site.deliver_lines(ACCESS_LOG, ["192.0.2.1 ann - 09/03/2024:08:00:03 +0000 GET /a", "# cut"])
     job = site.job(text_input=True)
     requests = run_ingest_access_log(job, site.source(ACCESS_LOG), zone="Asia/Shanghai")
     assert_same_rows(requests, [(0, "192.0.2.1", "ann", at(3), "GET", "/a")])

@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -49,7 +50,7 @@ _OPTION_KINDS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillstream", description="Event analytics for an online shop.")
+    parser = argparse.ArgumentParser("tillstream", description="Event analytics for a shop.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     jobs = commands.add_parser("job", help="run a restartable streaming job")
@@ -61,9 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
     query_names = queries.add_subparsers(required=True, metavar="QUERY")
     for name, function in sorted(catalog.queries().items()):
         command = _add_command(query_names, name, function, _run_query)
-        command.add_argument("--output-dir", help="write Parquet to this new folder, not the screen")
+        command.add_argument("--output-dir", help="write the result to this new folder")
 
-    _add_command(commands, "watch", watch_output, lambda spark, args: _call(watch_output, spark, args))
+    _add_command(commands, "watch", watch_output, partial(_call, watch_output))
     return parser
 
 

@@ -20,9 +20,9 @@ def micros(span: timedelta) -> int:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, for values between -2^62 and 2^62.
+    """Exact floor division, for values between -2^62 and 2^62.
 
-    Spark's own rounds towards zero, so the value is first lifted by a whole number of divisors.
+    Spark's own truncates towards zero, so the value is first lifted by a whole number of divisors.
     """
     lift = 2**62 // divisor
     return F.call_function("div", value + lift * divisor, F.lit(divisor)) - lift

@@ -46,8 +46,8 @@ def describe_clickers(clicks: DataFrame) -> DataFrame:
         total.alias("click_count"),
         F.log1p(total).alias("volume"),
         (F.zeroifnull(at_night) / (total + 1)).alias("night_share"),
-        *(F.log1p(F.count(count)).alias(f"{name}_variety") for name, count in known.items()),
-        *(F.log1p(F.zeroifnull(F.max(count))).alias(f"{name}_peak") for name, count in known.items()),
+        *(F.log1p(F.count(known[name])).alias(f"{name}_variety") for name in _FACETS),
+        *(F.log1p(F.zeroifnull(F.max(known[name]))).alias(f"{name}_peak") for name in _FACETS),
     )
 
 

@@ -59,7 +59,7 @@ def forecast_views(views: DataFrame, day: date, history_days: int = 6) -> DataFr
 def traffic_forecast(
     spark: SparkSession, data_dir: str, *, day: date = HELD_OUT_DAY, model_dir: str | None = None
 ) -> DataFrame:
-    """A day's hourly page views per category, forecast from the days before, with an error report."""
+    """A day's hourly page views per category, forecast from earlier days, with a report."""
     views = keep_page_views(USER_BEHAVIOR.read(spark, data_dir), "category_id")
     forecast = checkpointed(forecast_views(views, day))
     actual = F.col("actual_views")

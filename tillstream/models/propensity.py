@@ -32,8 +32,8 @@ def predict_purchases(behavior: DataFrame, day: date) -> DataFrame:
     """
     daily = checkpointed(_count_daily(behavior.where(F.col("ts") < midnight(day))))
     examples = _label(_describe_users(daily.where(F.col("day") < day - DAY)), daily, day - DAY)
-    scored = fit_classifier(examples, _FEATURES, "buy_probability").transform(_describe_users(daily))
-    return scored.select(
+    model = fit_classifier(examples, _FEATURES, "buy_probability")
+    return model.transform(_describe_users(daily)).select(
         "user_id",
         F.col("events").alias("past_events"),
         F.col("buys").alias("past_buys"),

@@ -7,7 +7,7 @@ share of the category's viewers.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import day_of, midnight
@@ -69,13 +69,23 @@ class Recommender:
         return self._best_unviewed(catalogue.withColumn("pull", F.lit(1.0)), count)
 
     def _best_unviewed(self, interests: DataFrame, count: int) -> DataFrame:
-        # Going one place deeper for each viewed item is sure to leave enough unviewed ones.
-        depths = interests.select("user_id", "shelf", "pull", (F.col("seen") + count).alias("depth"))
+        # Going one place deeper for each viewed item is sure to leave enough unviewed ones. So the
+        # score at that depth of any shelf is a floor for all that the user is recommended.
+        score = F.col("pull") * F.col("viewers")
+        deepest = interests.withColumn("place", F.col("seen") + count - 1)
+        depths = lookup(deepest, self._shelves, ["shelf", "place"], "left").select(
+            "user_id",
+            "shelf",
+            "pull",
+            (F.col("place") + 1).alias("depth"),
+            F.zeroifnull(F.max(score).over(Window.partitionBy("user_id"))).alias("floor"),
+        )
         places = repeat_rows(depths, "depth").withColumnRenamed("copy", "place")
         scored = (
             lookup(places, self._shelves, ["shelf", "place"])
+            .where(score >= F.col("floor"))
             .groupBy("user_id", "item_id")
-            .agg(F.max(F.col("pull") * F.col("viewers")).alias("score"))
+            .agg(F.max(score).alias("score"))
             .join(self._viewed, ["user_id", "item_id"], "left_anti")
         )
         ranked = first_n(scored, ["user_id"], [F.desc("score"), "item_id"], count)

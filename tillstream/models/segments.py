@@ -29,7 +29,7 @@ def segment_users(behavior: DataFrame, segments: int = 4) -> DataFrame:
     if points.count() < 2:
         return users.withColumn("segment", F.lit(0))
 
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100)
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=segments)
     fits = (k_means.fit(points, {k_means.seed: seed}) for seed in range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(assembler.transform(users)).drop("features")

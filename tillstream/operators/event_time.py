@@ -19,13 +19,18 @@ def with_clock(rows: DataFrame, *keys: str, since: Column | None = None) -> Data
     return clocked if since is None else clocked.withColumn("clock", F.greatest("clock", since))
 
 
+def after_epoch(time: Column | str) -> Column:
+    """Spark's watermark starts at the epoch, so times up to it would be late from the outset."""
+    return F.greatest(time, F.timestamp_seconds(F.lit(1)))
+
+
 def due_time(time: Column, stream: DataFrame) -> Column:
     """A grouping key named ``due`` that closes its group when the watermark reaches ``time``.
 
     Spark finds an aggregate's event-time key by the metadata that ``withWatermark`` puts on
     ``ts``, so that is handed on to the derived time.
     """
-    return time.alias("due", metadata=stream.schema["ts"].metadata)
+    return after_epoch(time).alias("due", metadata=stream.schema["ts"].metadata)
 
 
 def hold_by_period(stream: DataFrame, period: timedelta, lookback: timedelta) -> DataFrame:

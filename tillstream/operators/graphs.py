@@ -1,6 +1,6 @@
 """Iterative algorithms over edge tables with the columns ``source`` and ``target``.
 
-Each runs until it has converged, and keeps its rounds in the shared checkpoint folder.
+Each runs until it has converged, and keeps its progress in the shared checkpoint folder.
 """
 
 import itertools
@@ -23,10 +23,10 @@ _RELAY = -1
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node``, with a ``component`` that connected nodes share.
 
-    Every round merges each node into the node with the lowest hash that it is seen to reach, which
-    shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", ICDE 2020). The merges are then followed back from the last round to the
-    first. Nodes are integers.
+    Every pass merges each node into the node with the lowest hash that it is seen to reach, which
+    shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", ICDE 2020). The merges are then followed back from the last pass
+    to the first. Nodes are integers.
     """
     spark = edges.sparkSession
     with scratch_folder(spark, shared_folder(spark)) as scratch:
@@ -120,8 +120,9 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    return _renamed(edges, merge).where(F.col("source") != F.col("target")).select(*ends).distinct()
+    ends = ["source", "target"]
+    crossing = _renamed(edges, merge).where(F.col("source") != F.col("target"))
+    return crossing.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:

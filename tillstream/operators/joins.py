@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import INSTANT, bucket, shifted
 from tillstream.operators.ordered import following, ordered_scan, previous
+from tillstream.operators.rows import union_all
 
 _INTERVALS_PER_BUCKET = 4
 
@@ -119,13 +120,10 @@ def as_of(
     if they have it. Both sides are merged into one timeline, so the distance does not matter.
     """
     record = F.struct(*(name for name in right.columns if name not in keys)).alias("_record")
-    tie_break = ["seq"] if "seq" in right.columns else []
-    timeline = left.withColumn("_side", F.lit(1)).unionByName(
-        right.select(*keys, "ts", *tie_break, record, F.lit(0).alias("_side")),
-        allowMissingColumns=True,
-    )
-    order = ["ts", "_side", *(["seq"] if "seq" in timeline.columns else [])]
+    tie_break = F.col("seq") if "seq" in right.columns else F.xxhash64(*right.columns)
+    offers = right.select(*keys, "ts", record, F.lit(0).alias("_side"), tie_break.alias("_tie"))
+    probes = left.withColumns({"_side": F.lit(1), "_tie": F.xxhash64(*left.columns)})
     wanted = ((before, previous), (after, following))
     measures = {name: nearest(F.col("_record")) for name, nearest in wanted if name}
-    scanned = ordered_scan(timeline, keys, order, **measures)
+    scanned = ordered_scan(union_all([probes, offers]), keys, ["ts", "_side", "_tie"], **measures)
     return scanned.where(F.col("_side") == 1).select(*left.columns, *measures)

@@ -70,12 +70,10 @@ def _numbered_timeline(
         F.struct(*mark(shifted(interval.left_ts, interval.latest), _CLOSES)),
     )
     offers = right.groupBy(*right.columns).agg(F.count("*").alias("_copies"))
-    timeline = union_all(
-        [left.select("*", F.inline(ends)), offers.select("*", *mark(F.col(interval.right_ts), _OFFER))]
-    )
+    offers = offers.select("*", *mark(F.col(interval.right_ts), _OFFER))
     tie_breaks = [name for name in right.columns if name not in (key, interval.right_ts)]
     return ordered_scan(
-        timeline,
+        union_all([left.select("*", F.inline(ends)), offers]),
         [key],
         ["_time", "_mark", left_id, *tie_breaks],
         _lefts=sum_before((F.col("_mark") == _OPENS).cast("bigint")),

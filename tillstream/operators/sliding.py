@@ -65,7 +65,8 @@ def count_sliding(events: DataFrame, windows: Sliding, keys: Sequence[str] = ())
     ``events`` is a table, or a stream with a watermark on ``ts`` that is read in append mode.
     """
     spans = event_spans(events, windows, keys)
-    return each_window(spans.drop("block") if events.isStreaming else span_runs(spans, keys), windows)
+    runs = spans.drop("block") if events.isStreaming else span_runs(spans, keys)
+    return each_window(runs, windows)
 
 
 def event_spans(

@@ -6,12 +6,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import micros
+from tillstream.functions.times import period_end, shifted
+from tillstream.operators.event_time import due_time
 
 
-def tumbling_window(length: timedelta) -> Column:
-    """The epoch-aligned window around ``ts``, start included and end excluded."""
-    return F.window("ts", f"{micros(length)} microseconds")
+def assign_windows(events: DataFrame, length: timedelta) -> tuple[DataFrame, list[str]]:
+    """Add the end of the epoch-aligned window around ``ts``, and name the columns to group by."""
+    windowed = events.withColumn("window_end", period_end("ts", length))
+    if not events.isStreaming:
+        return windowed, ["window_end"]
+    return windowed.select("*", due_time(F.col("window_end"), events)), ["window_end", "due"]
 
 
 def tumbling_aggregate(
@@ -29,7 +33,7 @@ def tumbling_aggregate(
     count, so rows are grouped by value first and those groups are counted. That also spreads a
     busy window over many tasks.
     """
-    window = tumbling_window(length)
+    events, window = assign_windows(events, length)
     totals = {count: F.lit(1), **(sums or {})}
     if distinct:
         # Each row is copied once per distinct measure, and only the first copy adds to the sums.
@@ -37,16 +41,14 @@ def tumbling_aggregate(
         values = (F.when(copy == i, distinct[name]).alias(name) for i, name in enumerate(distinct))
         events = (
             events.withColumn("_copy", F.explode(F.lit(list(range(len(distinct))))))
-            .groupBy(window, *keys, *values)
+            .groupBy(*window, *keys, *values)
             .agg(*(F.sum(F.when(copy == 0, value)).alias(name) for name, value in totals.items()))
         )
-        window = F.col("window")
         totals = {name: F.col(name) for name in totals}
         totals |= {name: F.col(name).isNotNull().cast("int") for name in distinct}
 
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     return (
-        events.groupBy(window, *keys)
+        events.groupBy(*window, *keys)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(*bounds, *keys, *totals)
+        .select(shifted("window_end", -length).alias("window_start"), "window_end", *keys, *totals)
     )

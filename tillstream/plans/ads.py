@@ -81,7 +81,9 @@ def rank_ads(clicks: DataFrame, window: timedelta = HOUR, top: int = 3) -> DataF
     return ranked.select("window_end", "province", "rank", "ad_id", "click_count", "users")
 
 
-def credit_purchases(clicks: DataFrame, behavior: DataFrame, lookback: timedelta = DAY) -> DataFrame:
+def credit_purchases(
+    clicks: DataFrame, behavior: DataFrame, lookback: timedelta = DAY
+) -> DataFrame:
     """Per ad, its clicks and the purchases for which it was the buyer's last recent click."""
     clicks = checkpointed(clicks.select("user_id", "ts", "seq", "ad_id"))
     fields = ["user_id", "item_id", "ts"]

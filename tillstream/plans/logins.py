@@ -41,7 +41,7 @@ def pair_failures(
     order: Sequence[str] = ("ts", "seq"),
     message: str = FAILURE_ALERT,
 ) -> DataFrame:
-    """An alert for each failure that directly follows one of the user's and is under ``limit`` later."""
+    """An alert for each failure directly after another of the user's, under ``limit`` later."""
     attempts = attempts.withColumn("failed", failed()).drop("ip", "event_type")
     paired = ordered_scan(attempts, ["user_id"], order, last=previous(F.struct("ts", "failed")))
     is_quick = F.col("ts") < shifted("last.ts", limit)
@@ -127,8 +127,8 @@ def find_spraying(attempt_spans: DataFrame, windows: Sliding, users: int = 10) -
         "failures", F.when(present("failed_user"), F.col("attempts")).otherwise(0)
     )
     measures = ["attempts", "failures", "failed_users"]
-    per_address = with_distinct(spans, ["ip"], ["attempts", "failures"], "failed_user", "failed_users")
-    runs = span_runs(per_address, ["ip"], measures)
+    per_ip = with_distinct(spans, ["ip"], ["attempts", "failures"], "failed_user", "failed_users")
+    runs = span_runs(per_ip, ["ip"], measures)
     sprays = (F.col("failed_users") >= users) & (2 * F.col("failures") > F.col("attempts"))
     return each_window(runs.where(sprays), windows).select("window_end", "ip", *measures)
 

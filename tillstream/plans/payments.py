@@ -76,11 +76,10 @@ def summarize_channels(
 ) -> DataFrame:
     """Per day and channel, how far receipts lie from the nearest payment with their id."""
     # No payment has an empty id, so receipts without one can safely share that key.
-    notices = receipts.fillna("").groupBy("tx_id", "pay_channel", F.col("receipt_ts").alias("ts"))
-    pay_times = payments.select("tx_id", F.col("pay_ts").alias("ts")).distinct()
-    nearest = as_of(
-        checkpointed(notices.count()), checkpointed(pay_times), ["tx_id"], before="last", after="next"
-    )
+    notices = receipts.fillna("").withColumnRenamed("receipt_ts", "ts")
+    copies = notices.groupBy("tx_id", "pay_channel", "ts").count()
+    pay_times = checkpointed(payments.select("tx_id", F.col("pay_ts").alias("ts")).distinct())
+    nearest = as_of(checkpointed(copies), pay_times, ["tx_id"], before="last", after="next")
     gap = F.least(seconds_between("last.ts", "ts"), seconds_between("ts", "next.ts"))
     count, limit = F.col("count"), tolerance.total_seconds()
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import period_end
 from tillstream.operators.ranking import first_n
 from tillstream.operators.sliding import Sliding, each_window, span_runs, sum_spans, top_per_window
+from tillstream.session import checkpointed
 
 ARRIVAL_SCHEMA = (
     "url string, first_window bigint, first_open bigint, last_window bigint, "
@@ -48,7 +49,7 @@ def revise_leaderboards(arrivals: DataFrame, windows: Sliding, top: int) -> Data
         {"last_window": F.col("first_open") - 1, "late": F.col("count"), "count": F.lit(0)}
     )
     spans = sum_spans(on_time.unionByName(late), windows, ["url"], ["count", "late"])
-    runs = span_runs(spans, ["url"], ["count", "late"])
+    runs = checkpointed(span_runs(spans, ["url"], ["count", "late"]))
 
     columns = ["window_end", "published_at", "url", "count"]
     first_boards = top_per_window(runs.where(F.col("count") > 0), windows, "url", top)
@@ -62,11 +63,13 @@ def _corrected_counts(late: DataFrame, runs: DataFrame, windows: Sliding) -> Dat
     """A URL's count in a window after each correction that touches it."""
     keys = ["window_end", "url"]
     so_far = F.sum("late").over(Window.partitionBy(*keys).orderBy("published_at"))
+    # Spark sizes both sides as they are before their windows are written out, so no broadcast.
+    first_counts = each_window(runs, windows).select(*keys, "count").hint("merge")
     return (
         each_window(late, windows)
         .groupBy(*keys, F.col("corrected_at").alias("published_at"))
         .agg(F.sum("late").alias("late"))
-        .join(each_window(runs, windows).select(*keys, "count"), keys)
+        .join(first_counts, keys)
         .withColumn("count", F.col("count") + so_far)
     )
 

@@ -10,7 +10,7 @@ from tillstream.functions.times import HOUR, MINUTE, day_of, floor_div, period_e
 from tillstream.operators.ordered import ordered_scan, sum_before
 from tillstream.operators.rows import union_all
 from tillstream.operators.sliding import Sliding, each_window, event_spans, span_runs, with_distinct
-from tillstream.operators.tumbling import tumbling_aggregate, tumbling_window
+from tillstream.operators.tumbling import assign_windows, tumbling_aggregate
 from tillstream.plans.traffic import keep_page_views
 from tillstream.session import checkpointed
 from tillstream.sources.feeds import USER_BEHAVIOR
@@ -37,11 +37,9 @@ def visitor_sketch() -> Column:
 def estimate_visitors(views: DataFrame, window: timedelta = HOUR) -> DataFrame:
     """Exact page views and estimated visitors per window, in a table or a stream."""
     estimate = F.hll_sketch_estimate(visitor_sketch()).alias("visitors_estimate")
-    return (
-        views.groupBy(tumbling_window(window))
-        .agg(F.count("*").alias("page_views"), estimate)
-        .select(F.col("window.end").alias("window_end"), "page_views", "visitors_estimate")
-    )
+    windowed, keys = assign_windows(views, window)
+    counts = windowed.groupBy(keys).agg(F.count("*").alias("page_views"), estimate)
+    return counts.select("window_end", "page_views", "visitors_estimate")
 
 
 def build_bitmaps(views: DataFrame, window: timedelta = HOUR, slots: int = SLOTS) -> DataFrame:

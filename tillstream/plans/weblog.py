@@ -31,6 +31,7 @@ def find_floods(requests: DataFrame, period: timedelta = MINUTE, limit: int = 30
     """
     width = _PERIODS_PER_SLICE * period
     own_slice = bucket("ts", width)
+    slices = F.sequence(bucket(shifted("ts", -period), width), own_slice)
     period_ahead = (
         Window.partitionBy("ip", "slice")
         .orderBy(F.unix_micros("ts"))
@@ -39,7 +40,7 @@ def find_floods(requests: DataFrame, period: timedelta = MINUTE, limit: int = 30
     return (
         requests.groupBy("ip", "ts")
         .count()
-        .withColumn("slice", F.explode(F.sequence(bucket(shifted("ts", -period), width), own_slice)))
+        .withColumn("slice", F.explode(slices))
         .withColumn("load", F.sum("count").over(period_ahead))
         .where(F.col("slice") == own_slice)
         .groupBy("ip")

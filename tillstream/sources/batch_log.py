@@ -58,11 +58,14 @@ class BatchLog:
         rows = self._spark.read.schema(self.schema).parquet(self._folder(batch_id))
         return rows.select(self._columns)
 
-    def before(self, batch_id: int, days_of: DataFrame | None = None) -> DataFrame:
-        """The rows of all earlier batches."""
+    def before(
+        self, batch_id: int, *, days_of: DataFrame | None = None, since: int = INITIAL_LOAD
+    ) -> DataFrame:
+        """The rows of earlier batches, from the batch ``since`` on."""
         if self._id_before(batch_id) is None:
             return self._empty()
-        return self.history(days_of).where(F.col("batch_id") < batch_id).select(self._columns)
+        earlier = self.history(days_of).where(F.col("batch_id").between(since, batch_id - 1))
+        return earlier.select(self._columns)
 
     def last_before(self, batch_id: int) -> DataFrame:
         """The rows of the nearest earlier batch that was added."""

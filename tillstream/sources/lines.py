@@ -23,7 +23,8 @@ _REQUEST_TIME = r"\A\d\d/\d\d/\d{4}:\d\d:\d\d:[0-5]\d\z"
 def parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's fields from ``line``. Quotes mean nothing and extra fields are ignored."""
     typed = _split(lines, ",", len(feed.fields)).withColumns(_csv_values(feed))
-    return _judged(typed, _csv_reason(feed, {name: F.col(name) for name in feed.fields}), feed.fields)
+    reason = _csv_reason(feed, {name: F.col(name) for name in feed.fields})
+    return _judged(typed, reason, feed.fields)
 
 
 def check_csv(lines: DataFrame, feeds: Sequence[Feed] = CSV_FEEDS) -> DataFrame:
@@ -56,8 +57,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def _split(lines: DataFrame, separator: str, field_count: int) -> DataFrame:
+    fields = {f"_field{index}": trimmed(F.get("_fields", index)) for index in range(field_count)}
     split = lines.withColumn("_fields", F.split("line", separator, field_count + 1))
-    return split.withColumns({f"_field{i}": trimmed(F.get("_fields", i)) for i in range(field_count)})
+    return split.withColumns(fields)
 
 
 def _field(index: int) -> Column:

@@ -45,7 +45,7 @@ def run_ad_clicks_by_province(
     slide: timedelta = PROVINCE_WINDOWS.slide,
     delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
-    """Publish clicks within quota per window and province to ``count``, offenders to ``blacklist``."""
+    """Publish clicks within quota per province to ``count``, and offenders to ``blacklist``."""
     located = _enforce_quota(job, source, quota, zone).where(present("province"))
     clicks, windows = job.with_watermark(located, delay), Sliding(window, slide)
     counts = job.output("count", "window_end timestamp, province string, click_count bigint")

@@ -1,10 +1,13 @@
 """Single numbers that one batch hands to the next, kept in the job's checkpoint."""
 
 import json
+from bisect import bisect_left
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import micros
 from tillstream.operators.event_time import with_clock
 from tillstream.sources import storage
 from tillstream.streaming.job import StreamJob
@@ -42,6 +45,15 @@ class FeedClock:
         self._micros.record(batch_id, after)
         return F.timestamp_micros(before), F.timestamp_micros(F.lit(after).cast("bigint"))
 
+    def first_batch_within(self, span: timedelta, batch_id: int) -> int:
+        """The first batch that can hold rows from the last ``span`` of time before this batch."""
+
+        def clock_before(batch: int) -> int:
+            return max(self._micros.before(batch) or 0, 0)
+
+        horizon = clock_before(batch_id) - micros(span)
+        return bisect_left(range(1, batch_id + 1), horizon, key=clock_before)
+
     def stamp(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Advance, and give each row the ``clock`` at its arrival."""
         before, _ = self.advance(rows, batch_id)

@@ -79,7 +79,7 @@ def run_quarantine_bad_lines(job: StreamJob, source: str) -> DataFrame:
 
 
 def run_scan_text_log(job: StreamJob, source: str) -> DataFrame:
-    """Keep landed lines unchanged in ``raw``, one folder per feed, and list them in ``manifest``."""
+    """Keep landed lines in ``raw``, one folder per feed, and list their files in ``manifest``."""
     lines = stream_landed_lines(job, source)
     job.append("raw", lines, ["feed"])
     manifest = job.output("manifest", _MANIFEST_SCHEMA)
@@ -152,7 +152,7 @@ def _load(job: StreamJob, parsed: DataFrame, name: str, schema: str, strict: boo
     quarantine = job.output("quarantine", QUARANTINE_SCHEMA)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        if strict and (bad := rejected(lines).orderBy("seq").select("file_name", "reason", "line").first()):
+        if strict and (bad := rejected(lines).drop("ts").orderBy("seq").first()):
             raise BadLineError(f"{bad.file_name}: {bad.reason} in {bad.line!r}")
         table.append(accepted(lines), batch_id)
         quarantine.append(rejected(lines), batch_id)

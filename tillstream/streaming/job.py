@@ -23,8 +23,8 @@ logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Epoch seconds some thousand years after the last time that a feed can state.
-_END_OF_TIME = 300_000_000_000
+# Epoch seconds tens of thousands of years after any time that a feed can state.
+_END_OF_TIME = 2 * 10**12
 _MILLISECOND = timedelta(milliseconds=1)
 
 # Used where the session does not say otherwise.
@@ -86,7 +86,7 @@ class StreamJob:
 
     @classmethod
     def replay(cls, spark: SparkSession, name: str) -> "StreamJob":
-        """A run over complete input, in a new shared folder. All of it arrives at once, none late."""
+        """A run over complete input, in a new shared folder. All arrives at once, so none late."""
         folder = work_folder(spark, name)
         output_dir, checkpoint_dir = f"{folder}/output", f"{folder}/checkpoint"
         return cls(spark, output_dir, checkpoint_dir, Mode.FINISH, publish_every=4 * HOUR)
@@ -124,7 +124,7 @@ class StreamJob:
         return stream.unionByName(last_row, allowMissingColumns=True)
 
     def with_watermark(self, stream: DataFrame, delay: timedelta) -> DataFrame:
-        """Let event time trail the greatest ``ts`` by ``delay``, and run out at the end of input."""
+        """Let event time trail the greatest ``ts`` by ``delay``, and run out when input ends."""
         # With no delay at all, Spark would take rows that tie with the latest one as late.
         millis = max(delay // _MILLISECOND, 1)
         return self.with_end(stream).withWatermark("ts", f"{millis} milliseconds")

@@ -73,7 +73,7 @@ def run_late_tolerant_counts(
     lateness: timedelta = LOG_LATENESS,
     zone: str = "UTC",
 ) -> DataFrame:
-    """Record in ``fates`` which requests are on time, late or dropped for which of their windows."""
+    """Record in ``fates`` which requests are on time, late or dropped for which windows."""
     windows = Sliding(window, slide)
     clock = FeedClock(job)
     fates = job.output("fates", FATE_SCHEMA)

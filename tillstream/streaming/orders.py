@@ -1,13 +1,12 @@
 """Live verdicts on whether orders are paid in time."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.fields import present
-from tillstream.functions.times import shifted
+from tillstream.functions.times import DAY, shifted
 from tillstream.operators.rows import union_all
 from tillstream.plans.orders import (
     CREATE,
@@ -29,9 +28,11 @@ from tillstream.sources.batch_log import BatchLog
 from tillstream.sources.feeds import ORDER_EVENTS
 from tillstream.streaming.carried import FeedClock
 from tillstream.streaming.inputs import stream_feed
-from tillstream.streaming.job import BatchHandler, StreamJob
+from tillstream.streaming.job import StreamJob
 from tillstream.streaming.settled import DEFAULT_DELAY, Settled, each_settled
 
+ORDER_RETENTION = 30 * DAY
+
 _MATCH_SCHEMA = f"create_seq bigint, {ORDER_SCHEMA}, status string, message string"
 _DEADLINE_SCHEMA = "order_id bigint, verdict_ts timestamp, status string, message string"
 _CHANGE_SCHEMA = (
@@ -55,43 +56,73 @@ def run_order_pay_timeouts(
 
     each_settled(job, steps, limit, publish)
     job.run(limit=limit)
-    return outputs.read()
+    return outputs.history().drop("batch_id")
 
 
 def run_order_payment_status(
-    job: StreamJob, source: str, *, limit: timedelta = PAY_LIMIT, delay: timedelta = DEFAULT_DELAY
+    job: StreamJob,
+    source: str,
+    *,
+    limit: timedelta = PAY_LIMIT,
+    delay: timedelta = DEFAULT_DELAY,
+    retention: timedelta = ORDER_RETENTION,
 ) -> DataFrame:
     """Publish paid orders to ``payed`` and all others to ``timeout``, and return what stands.
 
-    An order's verdict is superseded by one with a higher ``revision`` in either output.
+    An order's verdict is superseded by a later ``revision`` in either output.
     """
+    book = _OrderBook(job, limit, delay, retention)
+    changes = job.state("changes", _CHANGE_SCHEMA)
     outputs = _Routes(job, _CHANGE_SCHEMA)
-    _publish_changes(job, source, limit, delay, outputs.append)
+
+    def publish(events: DataFrame, batch_id: int) -> None:
+        changes.append(book.find_changes(events, changes, batch_id), batch_id)
+        outputs.append(changes.batch(batch_id), batch_id)
+
+    job.each_batch("orders", _stream_to_the_end(job, source), publish)
     job.run(limit=limit, delay=delay)
-    standing = _last_revisions(outputs.read())
+    standing = _last_revisions(outputs.history(), "batch_id")
     return standing.select("order_id", "create_ts", "pay_ts", "status", "message")
 
 
 def run_order_status_changes(
-    job: StreamJob, source: str, *, limit: timedelta = PAY_LIMIT, delay: timedelta = DEFAULT_DELAY
+    job: StreamJob,
+    source: str,
+    *,
+    limit: timedelta = PAY_LIMIT,
+    delay: timedelta = DEFAULT_DELAY,
+    retention: timedelta = ORDER_RETENTION,
 ) -> DataFrame:
     """Publish every order's first verdict and each later revision of it to ``changes``."""
-    changes = _publish_changes(job, source, limit, delay)
+    book = _OrderBook(job, limit, delay, retention)
+    changes = job.output("changes", _CHANGE_SCHEMA)
+
+    def publish(events: DataFrame, batch_id: int) -> None:
+        changes.append(book.find_changes(events, changes, batch_id), batch_id)
+
+    job.each_batch("orders", _stream_to_the_end(job, source), publish)
     job.run(limit=limit, delay=delay)
     return changes.read()
 
 
 def run_order_deadline_verdicts(
-    job: StreamJob, source: str, *, limit: timedelta = PAY_LIMIT, delay: timedelta = DEFAULT_DELAY
+    job: StreamJob,
+    source: str,
+    *,
+    limit: timedelta = PAY_LIMIT,
+    delay: timedelta = DEFAULT_DELAY,
+    retention: timedelta = ORDER_RETENTION,
 ) -> DataFrame:
     """Publish one verdict per created order to ``verdicts``, when its deadline has passed."""
+    book = _OrderBook(job, limit, delay, retention)
     verdicts = job.output("verdicts", _DEADLINE_SCHEMA)
 
-    def publish(orders: DataFrame, now: Column, batch_id: int) -> None:
+    def publish(events: DataFrame, batch_id: int) -> None:
+        orders, now = book.record(events, batch_id)
         due = judge_at_deadline(orders, limit).where(F.col("verdict_ts") <= now)
-        verdicts.append(due.join(verdicts.before(batch_id), "order_id", "left_anti"), batch_id)
+        verdicts.append(due.join(book.recall(verdicts, batch_id), "order_id", "anti"), batch_id)
 
-    _track_orders(job, source, limit, delay, publish)
+    job.each_batch("orders", _stream_to_the_end(job, source), publish)
     job.run(limit=limit, delay=delay)
     return verdicts.read()
 
@@ -124,59 +155,52 @@ class _Routes:
         for name, rows in route_verdicts(verdicts).items():
             self._logs[name].append(rows, batch_id)
 
-    def read(self) -> DataFrame:
-        return union_all(log.read() for log in self._logs.values())
+    def history(self) -> DataFrame:
+        return union_all(log.history() for log in self._logs.values())
 
 
-def _track_orders(
-    job: StreamJob,
-    source: str,
-    limit: timedelta,
-    delay: timedelta,
-    judge: Callable[[DataFrame, Column, int], None],
-) -> None:
-    """Declare a query that calls ``judge`` with the orders that need a look, and the time.
-
-    Those are the orders with a new event and those whose wait has just run out. Time is the feed's
-    clock less ``delay``. No event is too late to be applied.
+class _OrderBook:
+    """The earliest create and pay of each order, remembered for ``retention`` beyond its deadline.
+
+    Within that time, no event is too late to be applied. After it, an event starts a new history.
     """
-    clock = FeedClock(job)
-    summaries = job.state("orders", ORDER_SCHEMA)
 
-    def track(events: DataFrame, batch_id: int) -> None:
-        before, now = (shifted(time, -delay) for time in clock.advance(events, batch_id))
-        summaries.append(summarize_orders(events), batch_id)
-        arrived, earlier = summaries.batch(batch_id), summaries.before(batch_id)
+    def __init__(self, job: StreamJob, limit: timedelta, delay: timedelta, retention: timedelta):
+        self._limit = limit
+        self._delay = delay
+        self._memory = limit + delay + retention
+        self._clock = FeedClock(job)
+        self._summaries = job.state("orders", ORDER_SCHEMA)
+        self._wait_ends = F.coalesce(shifted("create_ts", limit), "pay_ts")
 
-        wait_ends = F.coalesce(shifted("create_ts", limit), "pay_ts")
-        ran_out = earlier.where((wait_ends > before) & (wait_ends <= now))
-        concerned = earlier.join(arrived.unionByName(ran_out), "order_id", "left_semi")
-        judge(merge_orders(arrived.unionByName(concerned)), now, batch_id)
+    def record(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, Column]:
+        """Take in a batch. Returns the orders that need a look, and the clock less the delay.
 
-    events = stream_feed(job, ORDER_EVENTS, source, ["order_id", "ts"])
-    job.each_batch("orders", job.with_end(events.select("order_id", "event_type", "ts")), track)
+        Those are the orders with a new event, and those whose wait has just run out.
+        """
+        before, now = (shifted(ts, -self._delay) for ts in self._clock.advance(events, batch_id))
+        self._summaries.append(summarize_orders(events), batch_id)
+        arrived, earlier = self._summaries.batch(batch_id), self.recall(self._summaries, batch_id)
 
+        ran_out = earlier.where((self._wait_ends > before) & (self._wait_ends <= now))
+        concerned = earlier.join(arrived.unionByName(ran_out), "order_id", "left_semi")
+        return merge_orders(arrived.unionByName(concerned)), now
 
-def _publish_changes(
-    job: StreamJob,
-    source: str,
-    limit: timedelta,
-    delay: timedelta,
-    forward: BatchHandler | None = None,
-) -> BatchLog:
-    """Declare the ``changes`` output, each batch of which is also handed to ``forward``."""
-    changes = job.output("changes", _CHANGE_SCHEMA)
+    def recall(self, log: BatchLog, batch_id: int) -> DataFrame:
+        """What the batches that are still remembered added to ``log``."""
+        return log.before(batch_id, since=self._clock.first_batch_within(self._memory, batch_id))
+
+    def find_changes(self, events: DataFrame, changes: BatchLog, batch_id: int) -> DataFrame:
+        """Take in a batch, and return the verdicts that it adds to the ``changes`` so far."""
+        orders, now = self.record(events, batch_id)
+        decided = orders.where(present("create_ts", "pay_ts") | (self._wait_ends <= now))
+        published = self.recall(changes, batch_id).join(decided, "order_id", "left_semi")
+        return _revise(trace_verdicts(decided, self._limit, self._delay), published)
 
-    def publish(orders: DataFrame, now: Column, batch_id: int) -> None:
-        wait_ends = F.coalesce(shifted("create_ts", limit), "pay_ts")
-        decided = orders.where(present("create_ts", "pay_ts") | (wait_ends <= now))
-        published = changes.before(batch_id).join(decided, "order_id", "left_semi")
-        changes.append(_revise(trace_verdicts(decided, limit, delay), published), batch_id)
-        if forward:
-            forward(changes.batch(batch_id), batch_id)
 
-    _track_orders(job, source, limit, delay, publish)
-    return changes
+def _stream_to_the_end(job: StreamJob, source: str) -> DataFrame:
+    events = stream_feed(job, ORDER_EVENTS, source, ["order_id", "ts"])
+    return job.with_end(events.select("order_id", "event_type", "ts"))
 
 
 def _revise(verdicts: DataFrame, published: DataFrame) -> DataFrame:
@@ -194,6 +218,6 @@ def _revise(verdicts: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def _last_revisions(changes: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct(*changes.columns), "revision").alias("last")
+def _last_revisions(changes: DataFrame, *first_by: str) -> DataFrame:
+    last = F.max_by(F.struct(*changes.columns), F.struct(*first_by, "revision")).alias("last")
     return changes.groupBy("order_id").agg(last).select("last.*")

@@ -1,6 +1,6 @@
 """Live matching of payments and receipts.
 
-Event time moves with the slower of the two feeds, and after a restart only once both have delivered.
+Event time moves with the slower feed, and after a restart only once both have delivered again.
 """
 
 from datetime import timedelta
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.fields import present
 from tillstream.functions.times import shifted
+from tillstream.operators.event_time import after_epoch
 from tillstream.operators.joins import Interval, interval_join
 from tillstream.operators.rows import repeat_rows, union_all
 from tillstream.plans.payments import (
@@ -84,9 +85,7 @@ def run_payment_interval_join(
     """
 
     def watermarked(rows: DataFrame, time: str) -> DataFrame:
-        # Spark's watermark starts at the epoch, so times up to it would count as late at once.
-        floor = F.timestamp_seconds(F.lit(1))
-        timed = job.with_watermark(rows.withColumn("ts", F.greatest(time, floor)), delay)
+        timed = job.with_watermark(rows.withColumn("ts", after_epoch(time)), delay)
         return timed.withColumnRenamed("ts", f"{time}_mark")
 
     paid, received = _stream_both(job, orders, receipts, "event_type")

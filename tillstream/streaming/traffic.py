@@ -74,7 +74,8 @@ def run_sliding_unique_visitors(
     def publish(spans: DataFrame, batch_id: int) -> None:
         visitors.append(count_sliding_visitors(spans, windows), batch_id)
 
-    job.each_release("windows", event_spans(views, windows, ["user_id"], job.publish_every), publish)
+    spans = event_spans(views, windows, ["user_id"], job.publish_every)
+    job.each_release("windows", spans, publish)
     job.run(window=window, slide=slide)
     return visitors.read()
 

@@ -35,7 +35,7 @@ def run_hot_items(
     top: int = ITEM_BOARD.top,
     delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
-    """Publish each finished window's most viewed items to ``ranking``, and as text to ``report``."""
+    """Publish each window's most viewed items to ``ranking``, and as text to ``report``."""
     views = job.with_watermark(stream_page_views(job, source, "item_id"), delay)
     return _publish_board(job, views, replace(ITEM_BOARD, windows=Sliding(window, slide), top=top))
 

@@ -48,8 +48,9 @@ def run_upsert_window_counts(
         arrived = visits.batch(batch_id)
         touched = arrived.select("window_end").distinct()
         earlier = visits.before(batch_id, days_of=touched).join(touched, "window_end", "left_semi")
-        totals = F.sum("page_views").alias("page_views"), F.count_distinct("user_id").alias("visitors")
-        traffic.append(arrived.unionByName(earlier).groupBy("window_end").agg(*totals), batch_id)
+        totals = F.sum("page_views"), F.count_distinct("user_id")
+        merged = arrived.unionByName(earlier).groupBy("window_end").agg(*totals)
+        traffic.append(merged.toDF("window_end", "page_views", "visitors"), batch_id)
 
     _merge_all(job, USER_BEHAVIOR, history, source, merge, window=window)
     change = (
