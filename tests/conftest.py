@@ -13,6 +13,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny stages, for which the optimizing compiler never pays.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

@@ -105,7 +105,7 @@ def slide(events):
 def test_window_operators_take_a_stream_as_they_do_a_table(spark, events, tmp_path, operator):
     events.write.parquet(f"{tmp_path}/in")
     job = StreamJob(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint", Mode.FINISH)
-    stream = job.with_watermark(job.files(f"{tmp_path}/in", "parquet", SCHEMA), SECOND)
+    stream = job.with_watermark(job.table(f"{tmp_path}/in", SCHEMA), SECOND)
     output = job.append("result", operator(stream))
     job.run()
     assert_same_rows(output.read(), operator(events))

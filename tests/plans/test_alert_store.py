@@ -1,5 +1,5 @@
 from tests.support import assert_same_rows, at, frame
-from tillstream.plans.alerts import read_alerts, store_alerts
+from tillstream.plans.alerts import alert_store, store_alerts
 
 SCHEMA = "label string, subject bigint, alert_ts timestamp"
 
@@ -8,9 +8,9 @@ def test_a_rerun_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
     other_day = ("timeout", 3, at(86400))
     first_run = [("login fail", 1, at(0)), ("blacklist", 2, at(0)), other_day]
     rerun = [("login fail", 9, at(1))]
+    store = alert_store(spark, str(tmp_path))
     for alerts in (first_run, rerun, rerun):
-        store_alerts(frame(spark, SCHEMA, alerts), str(tmp_path))
+        store_alerts(frame(spark, SCHEMA, alerts), store)
 
-    stored = read_alerts(spark, str(tmp_path)).select("label", "subject", "alert_ts")
-    assert_same_rows(stored, [*rerun, other_day])
-    assert (tmp_path / "label=timeout" / "alert_day=2024-03-10").is_dir()
+    assert_same_rows(store.read().select("label", "subject", "alert_ts"), [*rerun, other_day])
+    assert len(list(tmp_path.glob("*/label=timeout/alert_day=2024-03-10"))) == 1

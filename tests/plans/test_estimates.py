@@ -14,8 +14,8 @@ from tillstream.plans.reach import (
     store_daily_sketches,
     visitor_sketch_rollup,
 )
-from tillstream.plans.visitors import approx_unique_visitors
 from tillstream.sources.feeds import USER_BEHAVIOR
+from tillstream.streaming.traffic import approx_unique_visitors
 
 
 def exact(data_dir, needed, statement):

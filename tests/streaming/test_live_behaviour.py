@@ -11,6 +11,7 @@ from tillstream.sources.feeds import (
     ACCESS_LOG,
     AD_CLICKS,
     LOGINS,
+    MARKETING_EVENTS,
     ORDER_EVENTS,
     RECEIPTS,
     USER_BEHAVIOR,
@@ -18,6 +19,7 @@ from tillstream.sources.feeds import (
 from tillstream.streaming.ads import run_ad_clicks_by_province
 from tillstream.streaming.job import Mode
 from tillstream.streaming.lateness import run_event_time_bounded_disorder
+from tillstream.streaming.marketing import run_marketing_total
 from tillstream.streaming.orders import run_order_payment_status, run_order_status_changes
 from tillstream.streaming.payments import run_payment_interval_join, run_reconcile_payments
 from tillstream.streaming.traffic import (
@@ -167,6 +169,14 @@ def test_on_time_and_late_rows_go_to_separate_outputs(site):
     assert_same_rows(site.output("on_time").select("user_id"), [(1,), (2,)])
 
 
+def test_a_job_takes_the_callers_own_stream(spark, site):
+    event = f'{{"user_id": "a", "behavior": "Click", "channel": "store", "ts": "{at(1)}"}}'
+    site.deliver_lines(MARKETING_EVENTS, [event, event])
+    stream = spark.readStream.json(site.source(MARKETING_EVENTS), MARKETING_EVENTS.schema)
+    totals = run_marketing_total(site.job(Mode.FINISH), stream, slide=HOUR)
+    assert_same_rows(totals, [(at(0), at(3600), "app marketing", "total", 2)])
+
+
 def test_a_checkpoint_refuses_other_windows_and_input_after_the_end(site):
     source = site.source(USER_BEHAVIOR)
     site.deliver(USER_BEHAVIOR, [view(0)])

@@ -70,9 +70,9 @@ def test_log_times_are_read_in_the_given_zone(site):
 
 
 def test_a_windowed_job_reads_csv_and_sets_bad_lines_aside(site):
-    site.deliver_lines(USER_BEHAVIOR, [f"1,2,3,pv,{ZERO}", f"1,2,3,pv,{ZERO}000"])
+    site.deliver_lines(USER_BEHAVIOR, [f"1,2,3,pv,{ZERO}", f",,,pv,{ZERO}", f"1,2,3,pv,{ZERO}000"])
     counts = run_page_views(site.job(Mode.FINISH, text_input=True), site.source(USER_BEHAVIOR))
-    assert_same_rows(counts, [(at(0), at(3600), 1)])
+    assert_same_rows(counts, [(at(0), at(3600), 2)])
     assert rows_of(site.output("rejected/user_behavior"), "reason") == [("bad_time",)]
 
 

@@ -73,9 +73,12 @@ def run_sql(data_dir, statement):
 
 
 def _tally(result):
+    if isinstance(result, list):
+        return Counter(tuple(map(_comparable, row)) for row in result)
     # Times are compared as microseconds, because a window can end after Python's last year.
-    rows = result if isinstance(result, list) else rows_of(result, time_type=pa.int64())
-    return Counter(tuple(map(_comparable, row)) for row in rows)
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    rows = rows_of(table, time_type=pa.int64())
+    return _tally(rows) if pa.float64() in table.schema.types else Counter(rows)
 
 
 def _comparable(value):

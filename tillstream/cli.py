@@ -14,7 +14,7 @@ from tillstream import catalog
 from tillstream.session import build_session
 from tillstream.sources.feeds import CSV_FEEDS, Feed
 from tillstream.streaming.console import watch_output
-from tillstream.streaming.job import Mode, StreamJob
+from tillstream.streaming.job import Mode, Source, StreamJob
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -40,6 +40,7 @@ _OPTION_KINDS = {
     int | None: {"type": int},
     str: {},
     str | None: {},
+    Source: {},
     Sequence[str]: {"nargs": "*"},
     date: {"type": date.fromisoformat},
     timedelta: {"type": duration},

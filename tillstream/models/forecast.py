@@ -13,15 +13,12 @@ from tillstream.sources.feeds import USER_BEHAVIOR
 
 _HOURS = 24
 
-# The site's daily rhythm counts as much as this many of a category's own views.
-_PRIOR_VIEWS = 1000
-
 
 def forecast_views(views: DataFrame, day: date, history_days: int = 6) -> DataFrame:
     """For each category and hour of ``day``: the actual views, a flat baseline and a prediction.
 
-    The prediction spreads a category's mean daily views over the hours by its own daily rhythm.
-    The fewer views it has, the more that rhythm leans on the whole site's.
+    The prediction spreads a category's mean daily views over the hours by the whole site's daily
+    rhythm. A category's own rhythm is too noisy to do better.
     """
     ts, start = F.col("ts"), midnight(day)
     counts = checkpointed(
@@ -45,8 +42,7 @@ def forecast_views(views: DataFrame, day: date, history_days: int = 6) -> DataFr
 
     category = Window.partitionBy("category_id")
     total = F.sum("recent").over(category)
-    site_rhythm = (F.col("site") + 1) / (F.sum("site").over(category) + _HOURS)
-    rhythm = (F.col("recent") + _PRIOR_VIEWS * site_rhythm) / (total + _PRIOR_VIEWS)
+    rhythm = (F.col("site") + 1) / (F.sum("site").over(category) + _HOURS)
     return grid.select(
         "category_id",
         bucket_start(bucket(start, HOUR) + F.col("hour"), HOUR).alias("hour_start"),

@@ -51,7 +51,9 @@ def judge_classifier(scored: DataFrame, score: str) -> dict[str, float | None]:
 
 
 def report_quality(spark: SparkSession, folder: str, **figures: object) -> None:
-    """Log a model's quality figures and store them as ``quality.json``."""
-    report = json.dumps(figures, default=str)
+    """Log a model's quality figures, and store them as ``quality.json`` in the run's own folder."""
+    path, report = f"{folder}/quality.json", json.dumps(figures, default=str)
     logger.info("quality of %s: %s", folder, report)
-    storage.write_note(spark, f"{folder}/quality.json", report)
+    if storage.exists(spark, path):
+        raise FileExistsError(f"{folder} holds an earlier run's report; use a new folder")
+    storage.write_note(spark, path, report)

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.fields import present
 from tillstream.functions.times import day_of
 from tillstream.operators.joins import lookup
-from tillstream.operators.rows import union_all
 from tillstream.plans.ads import ad_blacklist_alerts
 from tillstream.plans.logins import pair_failures, read_attempts
 from tillstream.plans.orders import order_deadline_verdicts
 from tillstream.plans.traffic import BUY, did
 from tillstream.session import checkpointed, work_folder
-from tillstream.sources import storage
+from tillstream.sources.daily_table import DailyTable
 from tillstream.sources.feeds import USER_BEHAVIOR
 
 LOGIN_FAIL, BLACKLIST, TIMEOUT = "login fail", "blacklist", "timeout"
 
 _STORE_SCHEMA = "subject bigint, alert_ts timestamp, label string, alert_day date"
-_FOLDERS = ["label", "alert_day"]
 
 
 def label_alerts(rows: DataFrame, label: str, subject: str, ts: str) -> DataFrame:
@@ -26,27 +23,13 @@ def label_alerts(rows: DataFrame, label: str, subject: str, ts: str) -> DataFram
     return rows.select(F.lit(label), subject, ts).toDF("label", "subject", "alert_ts")
 
 
-def store_alerts(alerts: DataFrame, store: str) -> None:
-    """Write alerts into one folder per label and day, replacing the days that they cover.
-
-    Where a covered day no longer has alerts of some label, that folder is replaced too, by a
-    placeholder without a time that :func:`read_alerts` skips.
-    """
-    dated = checkpointed(alerts.withColumn("alert_day", day_of("alert_ts")))
-    filled = dated.select(_FOLDERS).distinct()
-    emptied = (
-        read_alerts(alerts.sparkSession, store)
-        .select(_FOLDERS)
-        .distinct()
-        .join(filled, "alert_day", "left_semi")
-        .join(filled, _FOLDERS, "left_anti")
-    )
-    storage.replace_partitions(union_all([dated, emptied]), store, _FOLDERS)
+def alert_store(spark: SparkSession, path: str) -> DailyTable:
+    return DailyTable(spark, path, _STORE_SCHEMA, "alert_day", folders=["label"])
 
 
-def read_alerts(spark: SparkSession, store: str) -> DataFrame:
-    storage.make_folder(spark, store)
-    return spark.read.schema(_STORE_SCHEMA).parquet(store).where(present("alert_ts"))
+def store_alerts(alerts: DataFrame, store: DailyTable) -> None:
+    """Write alerts into one folder per label and day, replacing the days that they cover."""
+    store.replace_days(alerts.withColumn("alert_day", day_of("alert_ts")))
 
 
 def list_for_review(user_alerts: DataFrame, behavior: DataFrame) -> DataFrame:
@@ -71,11 +54,11 @@ def write_labelled_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all three kinds of alert into one store, and count what it holds per label and day."""
     timeouts = order_deadline_verdicts(spark, data_dir).where(F.col("status") == "timeout")
     order_alerts = label_alerts(timeouts, TIMEOUT, "order_id", "verdict_ts")
-    store = work_folder(spark, "alerts")
+    store = alert_store(spark, work_folder(spark, "alerts"))
     store_alerts(_user_alerts(spark, data_dir).unionByName(order_alerts), store)
     return (
-        read_alerts(spark, store)
-        .groupBy(_FOLDERS)
+        store.read()
+        .groupBy("label", "alert_day")
         .agg(F.count("*").alias("alerts"), F.count_distinct("subject").alias("subjects"))
     )
 

@@ -10,16 +10,14 @@ from tillstream.operators.bloom import FILTER_SCHEMA, flag_newcomers
 from tillstream.plans.traffic import keep_page_views
 from tillstream.plans.visitors import visitor_sketch
 from tillstream.session import work_folder
-from tillstream.sources import storage
+from tillstream.sources.daily_table import DailyTable
 from tillstream.sources.feeds import USER_BEHAVIOR
 
-_SKETCH_SCHEMA = "category_id int, sketch binary, view_day date"
-
 
 def store_daily_sketches(views: DataFrame, store: str) -> None:
     """Write one visitor sketch per category and day. Days not in ``views`` are left alone."""
     daily = views.groupBy("category_id", day_of("ts").alias("view_day"))
-    storage.replace_partitions(daily.agg(visitor_sketch().alias("sketch")), store, ["view_day"])
+    _sketches(views.sparkSession, store).replace_days(daily.agg(visitor_sketch().alias("sketch")))
 
 
 def estimate_reach(spark: SparkSession, store: str) -> DataFrame:
@@ -27,8 +25,8 @@ def estimate_reach(spark: SparkSession, store: str) -> DataFrame:
     days_later = F.col("days_later")
     own_day = F.hll_sketch_estimate(F.when(days_later == 0, F.col("sketch")))
     return (
-        spark.read.schema(_SKETCH_SCHEMA)
-        .parquet(store)
+        _sketches(spark, store)
+        .read()
         .withColumn("days_later", F.explode(F.lit(list(range(7)))))
         .groupBy("category_id", F.date_add("view_day", days_later).alias("view_day"))
         .agg(
@@ -47,15 +45,14 @@ def count_new_visitors(views: DataFrame, store: str, since: date | None = None)
     stragglers from older days as seen without reporting those days again.
     """
     sightings = views.select("user_id", day_of("ts").alias("view_day")).distinct()
-    known = _filter_before(views.sparkSession, store, since)
+    filters = DailyTable(views.sparkSession, store, f"{FILTER_SCHEMA}, through date", "through")
+    known = _filter_before(filters.read(), since)
     flagged, updated = flag_newcomers(sightings, "user_id", "view_day", known)
 
-    last_day = flagged.agg(F.max("view_day")).scalar()
-    stamped = updated.withColumn("through_day", last_day).where(F.col("through_day").isNotNull())
+    last_day = flagged.agg(F.greatest(F.max("view_day"), F.lit(since))).scalar()
+    filters.replace_days(updated.withColumn("through", last_day))
     if since:
-        stamped = stamped.withColumn("through_day", F.greatest("through_day", F.lit(since)))
         flagged = flagged.where(F.col("view_day") >= since)
-    storage.replace_partitions(stamped, store, ["through_day"])
     return flagged.groupBy("view_day").agg(
         F.count("*").alias("visitors"), F.count_if("is_new").alias("new_estimate")
     )
@@ -75,9 +72,12 @@ def new_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_new_visitors(views, work_folder(spark, "visitors_seen"))
 
 
-def _filter_before(spark: SparkSession, store: str, day: date | None) -> DataFrame:
-    storage.make_folder(spark, store)
-    stored = spark.read.schema(f"{FILTER_SCHEMA}, through_day date").parquet(store)
-    earlier = stored.where(F.col("through_day") < F.lit(day))
-    newest = earlier.agg(F.max("through_day")).first()[0]
-    return earlier.where(F.col("through_day") == F.lit(newest)).drop("through_day")
+def _sketches(spark: SparkSession, store: str) -> DailyTable:
+    return DailyTable(spark, store, "category_id int, sketch binary, view_day date", "view_day")
+
+
+def _filter_before(filters: DataFrame, day: date | None) -> DataFrame:
+    """The newest stored filter that ends before ``day``. Without a day, it is an empty one."""
+    through = F.col("through")
+    newest = filters.where(through < F.lit(day)).agg(F.max(through)).first()[0]
+    return filters.where(through == F.lit(newest)).drop("through")

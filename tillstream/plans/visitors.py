@@ -117,11 +117,6 @@ def sliding_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_sliding_visitors(event_spans(views, VISITOR_WINDOWS, ["user_id"]), VISITOR_WINDOWS)
 
 
-def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly visitors, estimated in 16 KB per hour."""
-    return estimate_visitors(keep_page_views(USER_BEHAVIOR.read(spark, data_dir), "user_id"))
-
-
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's first-time visitors come back on later days."""
     return measure_retention(keep_page_views(USER_BEHAVIOR.read(spark, data_dir), "user_id"))

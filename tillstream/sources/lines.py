@@ -4,7 +4,7 @@ Every parser keeps the columns of its input and adds ``reason``: why the line is
 if it is accepted. No line is lost, so a job can route both kinds.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,13 @@ _REQUEST_FIELDS = {"ip": 0, "user_id": 1, "ts": 3, "method": 5, "url": 6}
 _REQUEST_TIME = r"\A\d\d/\d\d/\d{4}:\d\d:\d\d:[0-5]\d\z"
 
 
-def parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's fields from ``line``. Quotes mean nothing and extra fields are ignored."""
+def parse_csv(lines: DataFrame, feed: Feed, needs: Collection[str] | None = None) -> DataFrame:
+    """Add the feed's fields from ``line``. Quotes mean nothing and extra fields are ignored.
+
+    A bad number rejects the line. If ``needs`` is given, one in any other field is just null.
+    """
     typed = _split(lines, ",", len(feed.fields)).withColumns(_csv_values(feed))
-    reason = _csv_reason(feed, {name: F.col(name) for name in feed.fields})
+    reason = _csv_reason(feed, {name: F.col(name) for name in needs or feed.fields})
     return _judged(typed, reason, feed.fields)
 
 
@@ -87,7 +90,7 @@ def _csv_values(feed: Feed) -> dict[str, Column]:
 def _csv_reason(feed: Feed, values: Mapping[str, Column]) -> Column:
     reason = _shape_reason(len(feed.fields))
     for name, sql_type in feed.fields.items():
-        if sql_type in ("int", "bigint"):
+        if name in values and sql_type in ("int", "bigint"):
             reason = reason.when(values[name].isNull(), "bad_number")
     return reason.when(values["ts"].isNull(), "bad_time")
 

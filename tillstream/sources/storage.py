@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
@@ -17,6 +19,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -53,16 +60,6 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         rows.write.partitionBy(*partition_by).parquet(staged)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write the partitions that ``rows`` fall in afresh, and leave all others as they are."""
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.partitionBy(*partition_by)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
-    )
-
-
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name in ``parent``, and remove that folder after the block."""
@@ -86,5 +83,5 @@ def _staged(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

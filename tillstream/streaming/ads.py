@@ -20,14 +20,14 @@ from tillstream.plans.ads import (
 from tillstream.sources.batch_log import BatchLog
 from tillstream.sources.feeds import AD_CLICKS
 from tillstream.streaming.inputs import stream_feed
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.settled import DEFAULT_DELAY, publish_sliding_counts
 
 _NUMBERED_SCHEMA = f"{AD_CLICKS.schema}, click_day date, click_number int, day_start timestamp"
 
 
 def run_cap_ad_clicks(
-    job: StreamJob, source: str, *, quota: int = QUOTA, zone: str = "UTC"
+    job: StreamJob, source: Source, *, quota: int = QUOTA, zone: str = "UTC"
 ) -> DataFrame:
     """Publish the clicks within the daily quota to ``passed``, and offenders to ``blacklist``."""
     passed = job.append("passed", _enforce_quota(job, source, quota, zone))
@@ -37,7 +37,7 @@ def run_cap_ad_clicks(
 
 def run_ad_clicks_by_province(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     quota: int = QUOTA,
     zone: str = "UTC",
@@ -60,14 +60,14 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ad_clicks_by_province(job, AD_CLICKS.path(data_dir))
 
 
-def _enforce_quota(job: StreamJob, source: str, quota: int, zone: str) -> DataFrame:
+def _enforce_quota(job: StreamJob, source: Source, quota: int, zone: str) -> DataFrame:
     """Declare the ``blacklist`` output, and return the stream of the clicks that pass."""
     numbered = job.relay(_number_across_batches(job, source, quota, zone)).drop("day_start")
     job.append("blacklist", warn_over_quota(numbered, quota))
     return pass_within_quota(numbered, quota)
 
 
-def _number_across_batches(job: StreamJob, source: str, quota: int, zone: str) -> BatchLog:
+def _number_across_batches(job: StreamJob, source: Source, quota: int, zone: str) -> BatchLog:
     """Number clicks on from earlier batches. However late one is, it counts against its own day."""
     numbered = job.state("numbered_clicks", _NUMBERED_SCHEMA, daily_by="day_start")
 

@@ -7,12 +7,13 @@ from tillstream.sources.storage import scratch_folder
 
 
 def watch_output(spark: SparkSession, folder: str, rows: int = 100, follow: bool = False) -> None:
-    """Show what an output holds under its label, and with ``follow`` each batch that is added."""
+    """Print some ``rows`` of an output under its label, and with ``follow`` of each new batch."""
     label = folder.rstrip("/").rpartition("/")[2]
 
     def show(batch: DataFrame, _: int) -> None:
-        print(f"{label}>")
-        batch.show(rows, truncate=False)
+        texts = (batch[name].cast("string") for name in batch.columns if name != "batch_id")
+        for row in batch.select(*texts).take(rows):
+            print(f"{label}>", *row)
 
     stream = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
     with scratch_folder(spark, shared_folder(spark)) as scratch:

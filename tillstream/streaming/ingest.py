@@ -23,7 +23,7 @@ from tillstream.sources.lines import (
     rejected,
 )
 from tillstream.streaming.inputs import LINE_SCHEMA, stream_landed_lines, stream_log_lines
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 
 QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, reason string"
 
@@ -39,7 +39,7 @@ class BadLineError(ValueError):
     """A strict load met a line that does not parse."""
 
 
-def run_ingest(job: StreamJob, source: str, *, feed: Feed, strict: bool = False) -> DataFrame:
+def run_ingest(job: StreamJob, source: Source, *, feed: Feed, strict: bool = False) -> DataFrame:
     """Load a feed's CSV lines into a table of the feed's name, and bad ones into ``quarantine``.
 
     With ``strict``, a bad line stops the job before anything of its batch is written.
@@ -49,7 +49,7 @@ def run_ingest(job: StreamJob, source: str, *, feed: Feed, strict: bool = False)
 
 
 def run_ingest_access_log(
-    job: StreamJob, source: str, *, zone: str = "UTC", strict: bool = False
+    job: StreamJob, source: Source, *, zone: str = "UTC", strict: bool = False
 ) -> DataFrame:
     """Load web log lines, timed in ``zone``, into ``requests``, and bad ones into ``quarantine``.
 
@@ -59,7 +59,7 @@ def run_ingest_access_log(
     return _load(job, parsed, "requests", REQUEST_SCHEMA, strict)
 
 
-def run_quarantine_bad_lines(job: StreamJob, source: str) -> DataFrame:
+def run_quarantine_bad_lines(job: StreamJob, source: Source) -> DataFrame:
     """Check the lines of all feeds: bad ones go to ``quarantine``, counts to ``file_report``."""
     checked = check_csv(stream_landed_lines(job, source))
     columns = ["seq", *_FILE, "line", "reason"]
@@ -78,7 +78,7 @@ def run_quarantine_bad_lines(job: StreamJob, source: str) -> DataFrame:
     return quarantine.read().select(columns)
 
 
-def run_scan_text_log(job: StreamJob, source: str) -> DataFrame:
+def run_scan_text_log(job: StreamJob, source: Source) -> DataFrame:
     """Keep landed lines in ``raw``, one folder per feed, and list their files in ``manifest``."""
     lines = stream_landed_lines(job, source)
     job.append("raw", lines, ["feed"])

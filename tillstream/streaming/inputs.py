@@ -14,42 +14,44 @@ from tillstream.session import checkpointed
 from tillstream.sources.feeds import ACCESS_LOG, LANDING_LINES, Feed
 from tillstream.sources.lines import accepted, parse_csv, parse_requests, rejected
 from tillstream.streaming.carried import CarriedNumber
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 
 LINE_SCHEMA = "seq bigint, file_name string, line string"
 
 
-def stream_feed(job: StreamJob, feed: Feed, path: str, needs: Sequence[str]) -> DataFrame:
-    """The feed's rows that have every field in ``needs``. Name ``seq`` there to rely on it."""
+def stream_feed(job: StreamJob, feed: Feed, source: Source, needs: Sequence[str]) -> DataFrame:
+    """The feed's rows that have every field in ``needs``. Name ``seq`` there to rely on it.
+
+    In text as in tables, other fields may be missing.
+    """
     if job.text_input:
-        rows = parse_csv(_text_lines(job, feed.name, path, numbered="seq" in needs), feed)
-        checked = rows.withColumn("reason", F.coalesce("reason", first_missing(*needs)))
-        job.append(f"rejected/{feed.name}", rejected(checked).drop(*feed.fields))
-        return accepted(checked)
+        lines = _text_lines(job, feed.name, source, numbered="seq" in needs)
+        parsed = parse_csv(lines, feed, needs)
+        job.append(f"rejected/{feed.name}", rejected(parsed).drop(*feed.fields))
+        return accepted(parsed)
 
-    rows = job.files(path, "parquet", feed.schema)
+    rows = job.table(source, feed.schema)
     incomplete = rows.where(~present(*needs)).withColumn("reason", first_missing(*needs))
     job.append(f"rejected/{feed.name}", incomplete)
     return rows.where(present(*needs))
 
 
-def stream_requests(job: StreamJob, path: str, zone: str, numbered: bool = False) -> DataFrame:
+def stream_requests(job: StreamJob, source: Source, zone: str, numbered: bool = False) -> DataFrame:
     """The web log lines that parse. Those from text files have ``seq`` only if ``numbered``."""
-    lines = stream_log_lines(job, path, numbered)
+    lines = stream_log_lines(job, source, numbered)
     parsed = parse_requests(lines, zone)
     job.append(f"rejected/{ACCESS_LOG.name}", rejected(parsed).select(*lines.columns, "reason"))
     return accepted(parsed)
 
 
-def stream_log_lines(job: StreamJob, path: str, numbered: bool = True) -> DataFrame:
-    """Raw web log lines with the name of their file."""
+def stream_log_lines(job: StreamJob, source: Source, numbered: bool = True) -> DataFrame:
+    """Raw web log lines with the name of their text file, or else that of their table."""
     if job.text_input:
-        return _text_lines(job, ACCESS_LOG.name, path, numbered)
-    table = job.files(path, "parquet", ACCESS_LOG.schema)
-    return table.select("seq", "_metadata.file_name", "line")
+        return _text_lines(job, ACCESS_LOG.name, source, numbered)
+    return job.table(source, ACCESS_LOG.schema).withColumn("file_name", F.lit(ACCESS_LOG.name))
 
 
-def stream_landed_lines(job: StreamJob, path: str, feed: Feed | None = None) -> DataFrame:
+def stream_landed_lines(job: StreamJob, source: Source, feed: Feed | None = None) -> DataFrame:
     """Raw CSV lines with their feed and file name: those of one ``feed``, or of all.
 
     Text files all belong to the given feed. Without one, a file's name says which feed it holds,
@@ -57,14 +59,14 @@ def stream_landed_lines(job: StreamJob, path: str, feed: Feed | None = None) ->
     """
     if job.text_input:
         name = F.lit(feed.name) if feed else F.regexp_extract("file_name", r"^[^-.]*", 0)
-        return _text_lines(job, LANDING_LINES.name, path, numbered=True).withColumn("feed", name)
-    lines = job.files(path, "parquet", LANDING_LINES.schema)
+        return _text_lines(job, LANDING_LINES.name, source, numbered=True).withColumn("feed", name)
+    lines = job.table(source, LANDING_LINES.schema)
     return lines.where(F.col("feed") == feed.name) if feed else lines
 
 
-def _text_lines(job: StreamJob, name: str, path: str, numbered: bool) -> DataFrame:
+def _text_lines(job: StreamJob, name: str, source: Source, numbered: bool) -> DataFrame:
     """Lines of text files. To be given a ``seq``, they first pass through a table."""
-    lines = job.files(path, "text", "line string").select("_metadata.*", "line")
+    lines = job.files(source, "text", "line string").select("_metadata.*", "line")
     if not numbered:
         return lines.select("file_name", "line")
 

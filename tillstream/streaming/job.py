@@ -21,6 +21,8 @@ from tillstream.sources.batch_log import BatchLog
 
 logger = logging.getLogger(__name__)
 
+# Where a job reads from: files, or any replayable stream with the feed's columns, such as Kafka.
+Source = str | DataFrame
 BatchHandler = Callable[[DataFrame, int], None]
 
 # Epoch seconds tens of thousands of years after any time that a feed can state.
@@ -36,6 +38,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a local disk, the default manager starts several shell commands for each file that it writes.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 _STARTING = threading.Lock()
 
 
@@ -98,6 +107,12 @@ class StreamJob:
         """A table in which the job keeps what later batches need to know."""
         return BatchLog(self.spark, f"{self.checkpoint_dir}/tables/{name}", schema, daily_by)
 
+    def table(self, source: Source, schema: str) -> DataFrame:
+        """Stream Parquet files, or bring the caller's own stream into the given schema."""
+        if isinstance(source, DataFrame):
+            return source.to(StructType.fromDDL(schema))
+        return self.files(source, "parquet", schema)
+
     def files(self, path: str, file_format: str, schema: str) -> DataFrame:
         """Stream a folder, a pattern or a single file. Each file is read once, however old."""
         if storage.is_file(self.spark, path):
@@ -199,7 +214,7 @@ class StreamJob:
         queries: list[StreamingQuery] = []
         try:
             # A query copies the session's settings when it starts, so they are needed only here.
-            with _STARTING, settings_applied(self.spark, _stream_settings(self.spark)):
+            with _STARTING, settings_applied(self.spark, _stream_settings(self)):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             # Waiting on each in turn raises any query's failure, which then stops the others.
@@ -213,10 +228,12 @@ class StreamJob:
             _warn_about_late_rows(query)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(job: StreamJob) -> dict[str, str]:
+    is_local = storage.is_local(job.spark, job.checkpoint_dir)
+    defaults = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local else {})
     return {
-        **{name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()},
-        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+        **{name: job.spark.conf.get(name, None) or value for name, value in defaults.items()},
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(job.spark)),
         "spark.sql.session.timeZone": "UTC",
     }
 

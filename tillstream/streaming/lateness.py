@@ -22,14 +22,14 @@ from tillstream.session import checkpointed
 from tillstream.sources.feeds import LOGINS, USER_BEHAVIOR, Feed
 from tillstream.streaming.carried import FeedClock
 from tillstream.streaming.inputs import stream_feed, stream_requests
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.logins import LOGIN_DISORDER
 
-_LOSSES = ["counted", "dropped", "out_of_order"]
+_LOSS_SCHEMA = "window_end timestamp, counted bigint, dropped bigint, out_of_order bigint"
 
 
 def run_event_time_bounded_disorder(
-    job: StreamJob, source: str, *, feed: Feed = LOGINS, bound: timedelta = LOGIN_DISORDER
+    job: StreamJob, source: Source, *, feed: Feed = LOGINS, bound: timedelta = LOGIN_DISORDER
 ) -> DataFrame:
     """Split a feed into ``on_time`` and ``late`` rows, so that late ones can be replayed.
 
@@ -49,10 +49,12 @@ def run_event_time_bounded_disorder(
     return late.read()
 
 
-def run_event_time_ascending(job: StreamJob, source: str, *, window: timedelta = HOUR) -> DataFrame:
+def run_event_time_ascending(
+    job: StreamJob, source: Source, *, window: timedelta = HOUR
+) -> DataFrame:
     """Append to ``views`` how many of a batch's page views a job without any delay would lose."""
     clock = FeedClock(job)
-    views = job.output("views", "window_end timestamp, " + " bigint, ".join(_LOSSES) + " bigint")
+    views = job.output("views", _LOSS_SCHEMA)
 
     def count(rows: DataFrame, batch_id: int) -> None:
         views.append(count_lost_views(clock.stamp(rows, batch_id), window), batch_id)
@@ -60,12 +62,13 @@ def run_event_time_ascending(job: StreamJob, source: str, *, window: timedelta =
     behavior = stream_feed(job, USER_BEHAVIOR, source, ["ts", "seq"])
     job.each_batch("views", behavior.select("seq", "ts", "behavior"), count)
     job.run(window=window)
-    return views.read().groupBy("window_end").agg(*(F.sum(name).alias(name) for name in _LOSSES))
+    totals = (F.sum(name).alias(name) for name in ("counted", "dropped", "out_of_order"))
+    return views.read().groupBy("window_end").agg(*totals)
 
 
 def run_late_tolerant_counts(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = URL_BOARD.windows.length,
     slide: timedelta = URL_BOARD.windows.slide,
@@ -88,7 +91,9 @@ def run_late_tolerant_counts(
     return count_revised_windows(fates.read(), windows)
 
 
-def run_drop_resent_events(job: StreamJob, source: str, *, feed: Feed = USER_BEHAVIOR) -> DataFrame:
+def run_drop_resent_events(
+    job: StreamJob, source: Source, *, feed: Feed = USER_BEHAVIOR
+) -> DataFrame:
     """Append the first copy of every record to ``clean``, however late the other copies come.
 
     The clean table is the job's only memory. A copy has its original's time, so a batch is checked

@@ -25,7 +25,7 @@ from tillstream.plans.logins import (
 from tillstream.session import checkpointed
 from tillstream.sources.feeds import LOGINS
 from tillstream.streaming.inputs import stream_feed
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.settled import Settled, each_settled
 
 # How far behind a login may arrive.
@@ -44,7 +44,7 @@ _SPRAY_SCHEMA = (
 
 
 def run_login_failures_by_arrival(
-    job: StreamJob, source: str, *, limit: timedelta = FAILURE_LIMIT
+    job: StreamJob, source: Source, *, limit: timedelta = FAILURE_LIMIT
 ) -> DataFrame:
     """Alert as soon as a user's failure arrives directly after another, under ``limit`` later.
 
@@ -71,7 +71,7 @@ def run_login_failures_by_arrival(
 
 def run_login_failures_by_event_time(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     limit: timedelta = FAILURE_LIMIT,
     delay: timedelta = LOGIN_DISORDER,
@@ -91,7 +91,7 @@ def run_login_failures_by_event_time(
 
 def run_login_failure_bursts(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     period: timedelta = FAILURE_LIMIT,
     failures: int = 2,
@@ -118,7 +118,7 @@ def run_login_failure_bursts(
 
 def run_account_takeover_alerts(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     failures: int = 3,
     within: timedelta = MINUTE,
@@ -147,7 +147,7 @@ def run_account_takeover_alerts(
 
 def run_password_spraying_ips(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = SPRAY_WINDOWS.length,
     slide: timedelta = SPRAY_WINDOWS.slide,
@@ -180,7 +180,7 @@ def login_failures_by_event_time(spark: SparkSession, data_dir: str) -> DataFram
     return run_login_failures_by_event_time(job, LOGINS.path(data_dir))
 
 
-def _stream_attempts(job: StreamJob, source: str) -> DataFrame:
+def _stream_attempts(job: StreamJob, source: Source) -> DataFrame:
     return stream_feed(job, LOGINS, source, ["user_id", "ts", "seq"])
 
 

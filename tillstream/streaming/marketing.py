@@ -10,7 +10,7 @@ from tillstream.operators.sliding import Sliding
 from tillstream.plans.marketing import MARKETING_WINDOWS, UNINSTALL, drop_behaviors
 from tillstream.sources.feeds import MARKETING_EVENTS
 from tillstream.streaming.inputs import stream_feed
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.settled import DEFAULT_DELAY, publish_sliding_counts
 
 _COUNT_SCHEMA = (
@@ -23,7 +23,7 @@ _TOTAL_LABELS = {"channel": "app marketing", "behavior": "total"}
 
 def run_marketing_by_channel(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = MARKETING_WINDOWS.length,
     slide: timedelta = MARKETING_WINDOWS.slide,
@@ -42,7 +42,7 @@ def run_marketing_by_channel(
 
 def run_marketing_total(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = MARKETING_WINDOWS.length,
     slide: timedelta = MARKETING_WINDOWS.slide,

@@ -28,7 +28,7 @@ from tillstream.sources.batch_log import BatchLog
 from tillstream.sources.feeds import ORDER_EVENTS
 from tillstream.streaming.carried import FeedClock
 from tillstream.streaming.inputs import stream_feed
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.settled import DEFAULT_DELAY, Settled, each_settled
 
 ORDER_RETENTION = 30 * DAY
@@ -42,7 +42,11 @@ _CHANGE_SCHEMA = (
 
 
 def run_order_pay_timeouts(
-    job: StreamJob, source: str, *, limit: timedelta = PAY_LIMIT, delay: timedelta = DEFAULT_DELAY
+    job: StreamJob,
+    source: Source,
+    *,
+    limit: timedelta = PAY_LIMIT,
+    delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
     """Publish each create to ``payed`` if a pay follows within ``limit``, else to ``timeout``."""
     events = stream_feed(job, ORDER_EVENTS, source, ["order_id", "ts", "seq"])
@@ -61,7 +65,7 @@ def run_order_pay_timeouts(
 
 def run_order_payment_status(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     limit: timedelta = PAY_LIMIT,
     delay: timedelta = DEFAULT_DELAY,
@@ -87,7 +91,7 @@ def run_order_payment_status(
 
 def run_order_status_changes(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     limit: timedelta = PAY_LIMIT,
     delay: timedelta = DEFAULT_DELAY,
@@ -107,7 +111,7 @@ def run_order_status_changes(
 
 def run_order_deadline_verdicts(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     limit: timedelta = PAY_LIMIT,
     delay: timedelta = DEFAULT_DELAY,
@@ -198,7 +202,7 @@ class _OrderBook:
         return _revise(trace_verdicts(decided, self._limit, self._delay), published)
 
 
-def _stream_to_the_end(job: StreamJob, source: str) -> DataFrame:
+def _stream_to_the_end(job: StreamJob, source: Source) -> DataFrame:
     events = stream_feed(job, ORDER_EVENTS, source, ["order_id", "ts"])
     return job.with_end(events.select("order_id", "event_type", "ts"))
 

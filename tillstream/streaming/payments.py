@@ -24,7 +24,7 @@ from tillstream.plans.payments import (
 )
 from tillstream.sources.feeds import ORDER_EVENTS, RECEIPTS
 from tillstream.streaming.inputs import stream_feed
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.settled import DEFAULT_DELAY, Settled, each_settled
 
 _PAYMENT_SCHEMA = "pay_seq bigint, order_id bigint, pay_ts timestamp"
@@ -38,8 +38,8 @@ _OUTCOME_SCHEMAS = {
 
 def run_reconcile_payments(
     job: StreamJob,
-    orders: str,
-    receipts: str,
+    orders: Source,
+    receipts: Source,
     *,
     tolerance: timedelta = TOLERANCE,
     delay: timedelta = DEFAULT_DELAY,
@@ -72,8 +72,8 @@ def run_reconcile_payments(
 
 def run_payment_interval_join(
     job: StreamJob,
-    orders: str,
-    receipts: str,
+    orders: Source,
+    receipts: Source,
     *,
     before: timedelta = TOLERANCE,
     after: timedelta = TOLERANCE,
@@ -115,7 +115,7 @@ def payment_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_both(
-    job: StreamJob, orders: str, receipts: str, *kept: str
+    job: StreamJob, orders: Source, receipts: Source, *kept: str
 ) -> tuple[DataFrame, DataFrame]:
     events = stream_feed(job, ORDER_EVENTS, orders, ["ts", "seq"])
     return to_payments(events, *kept), to_receipts(stream_feed(job, RECEIPTS, receipts, ["ts"]))

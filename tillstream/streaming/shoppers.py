@@ -9,14 +9,14 @@ from tillstream.plans.shoppers import CART_PATIENCE, VISIT_GAP, cut_sessions, fi
 from tillstream.plans.traffic import BUY, CART, did
 from tillstream.sources.feeds import USER_BEHAVIOR
 from tillstream.streaming.inputs import stream_feed
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.settled import DEFAULT_DELAY, Settled, each_settled
 
 _REMINDER_SCHEMA = "user_id bigint, item_id bigint, cart_ts timestamp, remind_ts timestamp"
 
 
 def run_user_sessions(
-    job: StreamJob, source: str, *, gap: timedelta = VISIT_GAP, delay: timedelta = DEFAULT_DELAY
+    job: StreamJob, source: Source, *, gap: timedelta = VISIT_GAP, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """Publish each visit to ``sessions`` once the shopper has been silent for ``gap``."""
     behavior = job.with_watermark(stream_feed(job, USER_BEHAVIOR, source, ["user_id", "ts"]), delay)
@@ -27,7 +27,7 @@ def run_user_sessions(
 
 def run_abandoned_carts(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     patience: timedelta = CART_PATIENCE,
     delay: timedelta = DEFAULT_DELAY,

@@ -20,16 +20,16 @@ from tillstream.plans.visitors import (
 )
 from tillstream.sources.feeds import USER_BEHAVIOR
 from tillstream.streaming.inputs import stream_feed
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.settled import DEFAULT_DELAY
 
 
-def stream_page_views(job: StreamJob, source: str, *needed: str) -> DataFrame:
+def stream_page_views(job: StreamJob, source: Source, *needed: str) -> DataFrame:
     return keep_page_views(stream_feed(job, USER_BEHAVIOR, source, ["behavior", "ts", *needed]))
 
 
 def run_page_views(
-    job: StreamJob, source: str, *, window: timedelta = HOUR, delay: timedelta = DEFAULT_DELAY
+    job: StreamJob, source: Source, *, window: timedelta = HOUR, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """Publish each finished window's page views to ``pv count``."""
     views = job.with_watermark(stream_page_views(job, source), delay)
@@ -39,7 +39,7 @@ def run_page_views(
 
 
 def run_unique_visitors(
-    job: StreamJob, source: str, *, window: timedelta = HOUR, delay: timedelta = DEFAULT_DELAY
+    job: StreamJob, source: Source, *, window: timedelta = HOUR, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """Publish each finished window's exact number of visitors to ``visitors``."""
     views = job.with_watermark(stream_page_views(job, source, "user_id"), delay)
@@ -49,7 +49,7 @@ def run_unique_visitors(
 
 
 def run_approx_unique_visitors(
-    job: StreamJob, source: str, *, window: timedelta = HOUR, delay: timedelta = DEFAULT_DELAY
+    job: StreamJob, source: Source, *, window: timedelta = HOUR, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """Publish each finished window's estimated visitors to ``visitors``, from one small sketch."""
     views = job.with_watermark(stream_page_views(job, source, "user_id"), delay)
@@ -60,7 +60,7 @@ def run_approx_unique_visitors(
 
 def run_sliding_unique_visitors(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = VISITOR_WINDOWS.length,
     slide: timedelta = VISITOR_WINDOWS.slide,
@@ -81,7 +81,7 @@ def run_sliding_unique_visitors(
 
 
 def run_unique_visitors_bitmap(
-    job: StreamJob, source: str, *, window: timedelta = HOUR, slots: int = SLOTS
+    job: StreamJob, source: Source, *, window: timedelta = HOUR, slots: int = SLOTS
 ) -> DataFrame:
     """Keep each window's visitor count up to date in ``visitors``, a table keyed by window end.
 
@@ -104,7 +104,7 @@ def run_unique_visitors_bitmap(
 
 
 def run_running_unique_visitors(
-    job: StreamJob, source: str, *, window: timedelta = HOUR, slots: int = SLOTS
+    job: StreamJob, source: Source, *, window: timedelta = HOUR, slots: int = SLOTS
 ) -> DataFrame:
     """Publish the window's visitor count so far to ``visitors`` after every page view."""
     bitmaps = job.state("bitmaps", BITMAP_SCHEMA, daily_by="window_end")
@@ -136,3 +136,9 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly visitors counted by hash slot, in at most 2^29 bits per hour."""
     job = StreamJob.replay(spark, "unique_visitors_bitmap")
     return run_unique_visitors_bitmap(job, USER_BEHAVIOR.path(data_dir))
+
+
+def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly visitors, estimated in 16 KB of state per hour."""
+    job = StreamJob.replay(spark, "approx_unique_visitors")
+    return run_approx_unique_visitors(job, USER_BEHAVIOR.path(data_dir))

@@ -21,14 +21,14 @@ from tillstream.session import checkpointed
 from tillstream.sources.feeds import ACCESS_LOG, USER_BEHAVIOR
 from tillstream.streaming.carried import FeedClock
 from tillstream.streaming.inputs import stream_requests
-from tillstream.streaming.job import StreamJob
+from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.settled import DEFAULT_DELAY, publish_sliding_counts
 from tillstream.streaming.traffic import stream_page_views
 
 
 def run_hot_items(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = ITEM_BOARD.windows.length,
     slide: timedelta = ITEM_BOARD.windows.slide,
@@ -42,7 +42,7 @@ def run_hot_items(
 
 def run_hot_urls(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = URL_BOARD.windows.length,
     slide: timedelta = URL_BOARD.windows.slide,
@@ -62,7 +62,7 @@ def run_hot_urls(
 
 def run_item_view_counts(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = ITEM_BOARD.windows.length,
     slide: timedelta = ITEM_BOARD.windows.slide,
@@ -79,7 +79,7 @@ def run_item_view_counts(
 
 def run_url_view_counts(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = URL_BOARD.windows.length,
     slide: timedelta = URL_BOARD.windows.slide,
@@ -97,7 +97,7 @@ def run_url_view_counts(
 
 def run_hot_urls_live_revisions(
     job: StreamJob,
-    source: str,
+    source: Source,
     *,
     window: timedelta = URL_BOARD.windows.length,
     slide: timedelta = URL_BOARD.windows.slide,
@@ -122,11 +122,9 @@ def run_hot_urls_live_revisions(
         arrivals.append(count_arrivals(clocked, windows, correct_every), batch_id)
 
         # Only windows that had not ended before this batch, or await a correction, can change.
-        awaited = F.when(F.col("corrected_at") > before, F.col("first_window"))
-        oldest = arrivals.read().agg(F.least(F.min(awaited), windows.first(before))).first()[0]
-        current = arrivals.read()
-        if oldest is not None:
-            current = current.where(F.col("last_window") >= oldest)
+        awaited = arrivals.read().where(F.col("corrected_at") > before).agg(F.min("first_window"))
+        oldest = F.least(F.lit(awaited.first()[0]), windows.first(before))
+        current = arrivals.read().where(before.isNull() | (F.col("last_window") >= oldest))
         published_at = F.col("published_at")
         is_due = (published_at <= now) & (before.isNull() | (published_at > before))
         revisions.append(revise_leaderboards(current, windows, top).where(is_due), batch_id)

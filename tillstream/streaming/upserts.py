@@ -23,14 +23,14 @@ from tillstream.sources.batch_log import INITIAL_LOAD
 from tillstream.sources.feeds import LANDING_LINES, ORDER_EVENTS, USER_BEHAVIOR, Feed
 from tillstream.sources.lines import accepted, parse_csv, rejected
 from tillstream.streaming.inputs import stream_landed_lines
-from tillstream.streaming.job import BatchHandler, StreamJob
+from tillstream.streaming.job import BatchHandler, Source, StreamJob
 
 _VISIT_SCHEMA = "window_end timestamp, user_id bigint, page_views bigint"
 _TRAFFIC_SCHEMA = "window_end timestamp, page_views bigint, visitors bigint"
 
 
 def run_upsert_window_counts(
-    job: StreamJob, history: str, source: str, *, window: timedelta = HOUR
+    job: StreamJob, history: str, source: Source, *, window: timedelta = HOUR
 ) -> DataFrame:
     """Keep page views and visitors in ``traffic``, a table keyed by window end.
 
@@ -52,7 +52,8 @@ def run_upsert_window_counts(
         merged = arrived.unionByName(earlier).groupBy("window_end").agg(*totals)
         traffic.append(merged.toDF("window_end", "page_views", "visitors"), batch_id)
 
-    _merge_all(job, USER_BEHAVIOR, history, source, merge, window=window)
+    _merge_all(job, USER_BEHAVIOR, history, source, merge)
+    job.run(window=window)
     change = (
         F.when(F.max("batch_id") == INITIAL_LOAD, "unchanged")
         .when(F.min("batch_id") == INITIAL_LOAD, "updated")
@@ -63,7 +64,7 @@ def run_upsert_window_counts(
 
 
 def run_upsert_order_status(
-    job: StreamJob, history: str, source: str, *, limit: timedelta = PAY_LIMIT
+    job: StreamJob, history: str, source: Source, *, limit: timedelta = PAY_LIMIT
 ) -> DataFrame:
     """Keep each order's payment status in ``status``, a table keyed by order.
 
@@ -76,7 +77,8 @@ def run_upsert_order_status(
         stored = status.before(batch_id).join(arrived, "order_id", "left_semi").drop("status")
         status.append(classify_orders(merge_orders(arrived.unionByName(stored)), limit), batch_id)
 
-    _merge_all(job, ORDER_EVENTS, history, source, merge, limit=limit)
+    _merge_all(job, ORDER_EVENTS, history, source, merge)
+    job.run(limit=limit)
     loaded = status.batch(INITIAL_LOAD).select("order_id", F.col("status").alias("previous_status"))
     return status.latest("order_id").join(loaded, "order_id", "left")
 
@@ -94,11 +96,10 @@ def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_all(
-    job: StreamJob, feed: Feed, history: str, source: str, merge: BatchHandler, **parameters: object
+    job: StreamJob, feed: Feed, history: str, source: Source, merge: BatchHandler
 ) -> None:
-    """Merge the history, unless an earlier run has, and then each batch of landed lines."""
+    """Merge the history, unless an earlier run has, and declare the merging of landed lines."""
     merge(job.spark.read.schema(feed.schema).parquet(history), INITIAL_LOAD)
     parsed = parse_csv(stream_landed_lines(job, source, feed), feed)
     job.append(f"rejected/{feed.name}", rejected(parsed).drop(*feed.fields))
     job.each_batch("merge", accepted(parsed), merge)
-    job.run(**parameters)
