@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import bucket, bucket_start, floor_div, shifted
 from tillstream.operators.event_time import due_time
 from tillstream.operators.ranking import first_n
+from tillstream.operators.rows import count_nearby_copies
 from tillstream.session import shuffle_partitions
 
 # With blocks of four window lengths, one span in four is cut in two.
 _LENGTHS_PER_BLOCK = 4
+# Spans that will be cut into more pieces than this are worth merging first.
+_FEW_PIECES = 16
 
 
 @dataclass(frozen=True)
@@ -80,11 +83,16 @@ def event_spans(
     spans = events.select(
         *keys, windows.first("ts").alias("first_window"), windows.last("ts").alias("last_window")
     )
-    size = windows.per_block(block or (windows.slide if events.isStreaming else None))
-    pieces = _cut_at_blocks(spans, size)
-    if events.isStreaming:
-        pieces = pieces.select("*", due_time(windows.end((F.col("block") + 1) * size - 1), events))
-    return pieces.groupBy(pieces.columns).count().drop("due")
+    if not events.isStreaming:
+        pieces = _cut_at_blocks(spans, windows.per_block(block))
+        return pieces.groupBy(pieces.columns).count()
+
+    size = windows.per_block(block or windows.slide)
+    cut_finely = windows.length > _FEW_PIECES * size * windows.slide
+    counted = count_nearby_copies(spans) if cut_finely else spans.withColumn("count", F.lit(1))
+    block_end = windows.end((F.col("block") + 1) * size - 1)
+    pieces = _cut_at_blocks(counted, size).select("*", due_time(block_end, events))
+    return _sum_equal(pieces, [*keys, "due"], ["count"]).drop("due")
 
 
 def sum_spans(

@@ -28,6 +28,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 # Epoch seconds tens of thousands of years after any time that a feed can state.
 _END_OF_TIME = 2 * 10**12
 _MILLISECOND = timedelta(milliseconds=1)
+_BACKFILL_STEP = 4 * HOUR
+_PARAMETERS = "parameters.json"
 
 # Used where the session does not say otherwise.
 _STATE_SETTINGS = {
@@ -80,7 +82,8 @@ class StreamJob:
     Each output is a folder in ``output_dir``, and all that a restart needs is in
     ``checkpoint_dir``. Input is Parquet, or headerless text files with ``text_input``.
     ``publish_every`` lets results wait and come out together, in steps of that much event time,
-    which needs less state and work than publishing each as soon as it is final.
+    which needs less state and work than publishing each as soon as it is final. A backfill, which
+    finishes in its first run and batch, has nobody waiting and takes long steps by default.
     """
 
     spark: SparkSession
@@ -93,12 +96,17 @@ class StreamJob:
     poll_every: timedelta = SECOND
     _stages: list[list[DataStreamWriter]] = field(default_factory=lambda: [[]], init=False)
 
+    def __post_init__(self):
+        if self.publish_every is None and self.mode == Mode.FINISH and not self.files_per_batch:
+            pinned = self._pinned()
+            if pinned is None or pinned["publish_every"] == str(_BACKFILL_STEP):
+                self.publish_every = _BACKFILL_STEP
+
     @classmethod
     def replay(cls, spark: SparkSession, name: str) -> "StreamJob":
         """A run over complete input, in a new shared folder. All arrives at once, so none late."""
         folder = work_folder(spark, name)
-        output_dir, checkpoint_dir = f"{folder}/output", f"{folder}/checkpoint"
-        return cls(spark, output_dir, checkpoint_dir, Mode.FINISH, publish_every=4 * HOUR)
+        return cls(spark, f"{folder}/output", f"{folder}/checkpoint", Mode.FINISH)
 
     def output(self, name: str, schema: str, daily_by: str | None = None) -> BatchLog:
         return BatchLog(self.spark, f"{self.output_dir}/{name}", schema, daily_by)
@@ -199,12 +207,16 @@ class StreamJob:
         location = f"{self.checkpoint_dir}/queries/{name}"
         self._stages[-1].append(writer.option("checkpointLocation", location))
 
+    def _pinned(self) -> dict[str, str] | None:
+        path = f"{self.checkpoint_dir}/{_PARAMETERS}"
+        is_stored = storage.exists(self.spark, path)
+        return json.loads(storage.read_note(self.spark, path)) if is_stored else None
+
     def _pin(self, **parameters: object) -> None:
-        path = f"{self.checkpoint_dir}/parameters.json"
-        wanted = json.dumps(parameters, default=str, sort_keys=True)
-        storage.write_note(self.spark, path, wanted)
-        if (stored := storage.read_note(self.spark, path)) != wanted:
-            raise ValueError(f"cannot resume with {wanted}: the checkpoint was made with {stored}")
+        wanted = {name: str(value) for name, value in parameters.items()}
+        storage.write_note(self.spark, f"{self.checkpoint_dir}/{_PARAMETERS}", json.dumps(wanted))
+        if (pinned := self._pinned()) != wanted:
+            raise ValueError(f"cannot resume with {wanted}: the checkpoint was made with {pinned}")
 
     def _catch_up(self) -> None:
         for writers in self._stages:
