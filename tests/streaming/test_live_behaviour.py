@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
@@ -188,6 +189,25 @@ def test_a_checkpoint_refuses_other_windows_and_input_after_the_end(site):
         run_page_views(site.job(), source)
 
 
+def test_a_new_checkpoint_refuses_another_runs_output(site):
+    site.deliver(USER_BEHAVIOR, [view(0)])
+    run_page_views(site.job(), site.source(USER_BEHAVIOR))
+    afresh = replace(site.job(), checkpoint_dir=f"{site.root}/other")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run_page_views(afresh, site.source(USER_BEHAVIOR))
+
+
+def test_a_stop_just_before_the_last_windows_close_loses_none(site):
+    site.deliver(USER_BEHAVIOR, [view(0)])
+    run_page_views(site.job(Mode.FINISH), site.source(USER_BEHAVIOR))
+    # Take back batch 1, in which the watermark that the end of input had raised took effect.
+    query = site.root / "checkpoint/queries/pv count"
+    for log in (query / "offsets", query / "commits", site.root / "out/pv count/_spark_metadata"):
+        for name in ("1", ".1.crc"):
+            (log / name).unlink()
+    assert run_page_views(site.job(Mode.FINISH), site.source(USER_BEHAVIOR)).count() == 1
+
+
 def test_a_live_job_takes_up_files_until_it_is_stopped(spark, site):
     job = site.job(Mode.LIVE, poll_every=SECOND / 5)
     published = job.output("visitors", "window_end timestamp, visitors bigint")

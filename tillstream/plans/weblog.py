@@ -71,6 +71,11 @@ def url_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("window_end", "url", F.col("count").alias("view_count"))
 
 
+def url_leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's five most requested URLs as a block of text."""
+    return URL_BOARD.render(URL_BOARD.rank(read_requests(spark, data_dir)))
+
+
 def request_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client addresses that exceed thirty requests within any sixty seconds."""
     return find_floods(read_requests(spark, data_dir))

@@ -4,6 +4,7 @@ import json
 import logging
 import re
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstream.functions.times import HOUR, SECOND
-from tillstream.session import settings_applied, shuffle_partitions, work_folder
+from tillstream.session import settings_applied, state_partitions, work_folder
 from tillstream.sources import storage
 from tillstream.sources.batch_log import BatchLog
 
@@ -30,6 +31,7 @@ _END_OF_TIME = 2 * 10**12
 _MILLISECOND = timedelta(milliseconds=1)
 _BACKFILL_STEP = 4 * HOUR
 _PARAMETERS = "parameters.json"
+_CHECK_SECONDS = 10
 
 # Used where the session does not say otherwise.
 _STATE_SETTINGS = {
@@ -181,9 +183,9 @@ class StreamJob:
 
     def run(self, **parameters: object) -> None:
         """Run the declared queries. ``parameters`` are those that stored state depends on."""
-        self._pin(publish_every=self.publish_every, text_input=self.text_input, **parameters)
         if self.mode != Mode.FINISH and self._has_ended():
             raise ValueError(f"{self.checkpoint_dir} belongs to a finished run; use a new one")
+        self._pin(publish_every=self.publish_every, text_input=self.text_input, **parameters)
 
         if self.mode == Mode.LIVE:
             writers = [writer for stage in self._stages for writer in stage]
@@ -193,7 +195,9 @@ class StreamJob:
         if self.mode == Mode.CATCH_UP or self.files_per_batch:
             self._catch_up()
         if self.mode == Mode.FINISH:
-            storage.write_note(self.spark, f"{self._end_folder}/end", "end of input")
+            # A restarted query acts on its watermark only with new input, so each run adds an end.
+            name = f"end-{uuid.uuid4().hex}" if self._has_ended() else "end"
+            storage.write_note(self.spark, f"{self._end_folder}/{name}", "end of input")
             self._catch_up()
 
     @property
@@ -213,10 +217,15 @@ class StreamJob:
         return json.loads(storage.read_note(self.spark, path)) if is_stored else None
 
     def _pin(self, **parameters: object) -> None:
+        """Tie the checkpoint to these parameters, and the output to the checkpoint's batch ids."""
+        claim = f"{self.output_dir}/_checkpoint"
+        if self._pinned() is None and storage.exists(self.spark, claim):
+            raise ValueError(f"{self.output_dir} was written under another checkpoint")
         wanted = {name: str(value) for name, value in parameters.items()}
         storage.write_note(self.spark, f"{self.checkpoint_dir}/{_PARAMETERS}", json.dumps(wanted))
         if (pinned := self._pinned()) != wanted:
             raise ValueError(f"cannot resume with {wanted}: the checkpoint was made with {pinned}")
+        storage.write_note(self.spark, claim, self.checkpoint_dir)
 
     def _catch_up(self) -> None:
         for writers in self._stages:
@@ -229,15 +238,11 @@ class StreamJob:
             with _STARTING, settings_applied(self.spark, _stream_settings(self)):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
-            # Waiting on each in turn raises any query's failure, which then stops the others.
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            _await_all(queries)
         finally:
             for query in queries:
-                query.stop()
-        for query in queries:
-            _warn_about_late_rows(query)
+                if query.isActive:
+                    query.stop()
 
 
 def _stream_settings(job: StreamJob) -> dict[str, str]:
@@ -245,12 +250,22 @@ def _stream_settings(job: StreamJob) -> dict[str, str]:
     defaults = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local else {})
     return {
         **{name: job.spark.conf.get(name, None) or value for name, value in defaults.items()},
-        "spark.sql.shuffle.partitions": str(shuffle_partitions(job.spark)),
+        "spark.sql.shuffle.partitions": str(state_partitions(job.spark)),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     }
 
 
-def _warn_about_late_rows(query: StreamingQuery) -> None:
-    operators = (op for progress in query.recentProgress for op in progress.stateOperators)
-    if dropped := sum(op.numRowsDroppedByWatermark for op in operators):
-        logger.warning("%d updates came after the allowed delay and were not applied", dropped)
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended or one fails, warning about late rows on the way."""
+    last_warned = dict.fromkeys(queries, -1)
+    while last_warned:
+        for query, batch_id in list(last_warned.items()):
+            has_ended = query.awaitTermination(_CHECK_SECONDS)
+            for progress in query.recentProgress:
+                dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+                if dropped and progress.batchId > batch_id:
+                    logger.warning("%d updates came after the allowed delay and were lost", dropped)
+                    last_warned[query] = progress.batchId
+            if has_ended:
+                del last_warned[query]
