@@ -11,8 +11,6 @@ from tillstream.functions.times import INSTANT, bucket, shifted
 from tillstream.operators.ordered import following, ordered_scan, previous
 from tillstream.operators.rows import union_all
 
-_INTERVALS_PER_BUCKET = 4
-
 
 @dataclass(frozen=True)
 class Interval:
@@ -31,17 +29,22 @@ class Interval:
         """The same condition with the two sides swapped."""
         return Interval(self.right_ts, self.left_ts, -self.latest, -self.earliest)
 
-    @property
-    def width(self) -> timedelta:
-        return self.latest - self.earliest + INSTANT
+    def holds(self, right_ts: str) -> Column:
+        start, end = shifted(self.left_ts, self.earliest), shifted(self.left_ts, self.latest)
+        return F.col(right_ts).between(start, end)
 
-    @property
-    def start(self) -> Column:
-        """The earliest time that the left row accepts."""
-        return shifted(self.left_ts, self.earliest)
+    def left_bucket(self) -> Column:
+        """Time is cut into buckets as wide as the interval. This is the one that it starts in."""
+        return bucket(shifted(self.left_ts, self.earliest), self._width)
 
-    def holds(self, right_ts: str) -> Column:
-        return F.col(right_ts).between(self.start, shifted(self.left_ts, self.latest))
+    def right_buckets(self) -> Column:
+        """The two buckets in which an interval that holds the right row can start."""
+        own = bucket(self.right_ts, self._width)
+        return F.array(own - 1, own)
+
+    @property
+    def _width(self) -> timedelta:
+        return self.latest - self.earliest + INSTANT
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,14 +63,10 @@ def interval_join(
 ) -> DataFrame:
     """Every pair of rows with equal keys whose times fit ``interval``, in tables or streams.
 
-    The time bucket in which an interval starts is part of the join key, so a row meets only its
-    neighbours in time. A right row near a bucket's start is also offered to the bucket before.
+    The time bucket is part of the join key, so a row meets only its neighbours in time.
     """
-    width, right_ts = _INTERVALS_PER_BUCKET * interval.width, interval.right_ts
-    earliest_start = shifted(right_ts, interval.earliest - interval.latest)
-    buckets = F.sequence(bucket(earliest_start, width), bucket(right_ts, width))
-    left = left.withColumn("_bucket", bucket(interval.start, width))
-    right = right.withColumn("_bucket", F.explode(buckets))
+    left = left.withColumn("_bucket", interval.left_bucket())
+    right = right.withColumn("_bucket", F.explode(interval.right_buckets()))
     pairs = left.join(right, [*keys, "_bucket"])
     return pairs.where(interval.holds(interval.right_ts)).drop("_bucket")
 
@@ -81,8 +80,7 @@ def flag_partner(
     start of the next, so the last right time in the one and the first in the other decide.
     """
     right_ts, side = F.col(interval.right_ts), F.col("_side")
-    own = bucket(right_ts, interval.width)
-    buckets = F.posexplode(F.array(own - 1, own)).alias("_side", "_bucket")
+    buckets = F.posexplode(interval.right_buckets()).alias("_side", "_bucket")
     nearest = (
         right.select(*keys, right_ts, buckets)
         .groupBy(*keys, "_bucket")
@@ -91,7 +89,7 @@ def flag_partner(
             F.min(F.when(side == 0, right_ts)).alias("_next"),
         )
     )
-    bucketed = left.withColumn("_bucket", bucket(interval.start, interval.width))
+    bucketed = left.withColumn("_bucket", interval.left_bucket())
     found = F.coalesce(interval.holds("_last") | interval.holds("_next"), F.lit(False))
     joined = lookup(bucketed, nearest, [*keys, "_bucket"], "left")
     return joined.select(*left.columns, found.alias(flag))

@@ -59,9 +59,12 @@ def run_reconcile_payments(
 
     def publish(settled: Settled, batch_id: int) -> None:
         payments = settled.rows.where(present("pay_ts")).select(paid.columns)
-        notices = repeat_rows(settled.rows.where(present("receipt_ts")), "copies")
-        for label, rows in reconcile(payments, notices.select(received.columns), tolerance).items():
-            outputs[label].append(rows.where(settled.holds(decided_at[label])), batch_id)
+        # Equal receipts are matched once, however many copies of them there are.
+        notices = settled.rows.where(present("receipt_ts")).select(*received.columns, "copies")
+        for label, rows in reconcile(payments, notices, tolerance).items():
+            due = rows.where(settled.holds(decided_at[label]))
+            whole = due if label == UNMATCHED_PAYMENTS else repeat_rows(due, "copies")
+            outputs[label].append(whole, batch_id)
 
     each_settled(job, both, 2 * tolerance, publish)
     job.run(tolerance=tolerance)
