@@ -109,7 +109,7 @@ def write_awkward_tables(folder):
                 ("ad_clicks", [pick(_IDS), 1, pick(provinces), "a", seconds]),
                 ("order_events", [rng.randrange(250), pick(steps), pick(_TRANSACTIONS), seconds]),
                 ("receipts", [pick(_TRANSACTIONS), "card", seconds]),
-                ("Logins", [1, "", "fail", seconds]),
+                (pick(["Logins", "", "é/" * 200]), [1, "", "fail", seconds]),
             ]
         )
         texts = [pick(_ODD_FIELDS) if rng.random() < 0.12 else str(field) for field in fields]

@@ -16,7 +16,7 @@ def log(spark, tmp_path):
 
 
 def test_a_new_log_is_empty(log):
-    assert log.read().count() == log.before(0).count() == log.last_before(5).count() == 0
+    assert log.read().count() == log.before(0).count() == log.before(5).count() == 0
 
 
 def test_a_batch_is_added_once(spark, log):
@@ -41,7 +41,7 @@ def test_reading_earlier_batches_days_and_latest_versions(spark, log):
     log.append(frame(spark, SCHEMA, [("a", at(1))]), 3)
     log.append(frame(spark, SCHEMA, [("c", at(2))]), 6)
 
-    assert_same_rows(log.last_before(6), [("a", at(1))])
+    assert_same_rows(log.before(6, since=1), [("a", at(1))])
     assert_same_rows(log.before(6, days_of=log.batch(6)), [("a", at(0)), ("a", at(1))])
     assert_same_rows(log.latest("key"), [("a", at(1)), ("b", at(86400)), ("c", at(2))])
 

@@ -102,11 +102,11 @@ def landing_folder(site):
 def test_raw_lines_are_kept_in_one_folder_per_feed(site, landing_folder):
     manifest = run_scan_text_log(site.job(text_input=True), landing_folder).drop("file_name")
     assert_same_rows(manifest, [("logins", 3, 1, 22, 18), ("receipts", 1, 0, 8, 8)])
-    assert rows_of(site.output("raw/feed=receipts"), "line") == [("a,card,1",)]
+    assert rows_of(site.output("raw/folder=receipts"), "line") == [("a,card,1",)]
 
 
 def test_accepted_and_rejected_lines_are_reported_per_file(site, landing_folder):
     run_quarantine_bad_lines(site.job(text_input=True), landing_folder)
     report = site.output("file_report").select("feed", "accepted", "rejected")
     assert_same_rows(report, [("logins", 1, 2), ("receipts", 1, 0)])
-    assert site.output("quarantine/feed=logins").count() == 2
+    assert site.output("quarantine/folder=logins").count() == 2

@@ -65,8 +65,8 @@ def _describe_users(daily: DataFrame) -> DataFrame:
         F.count("*").alias("active_days"),
         F.count_if(F.col("buys") > 0).alias("buying_days"),
     )
-    means = users.agg(*(F.avg(name).alias(name) for name in users.columns)).first().asDict()
-    mean = {name: value or 1.0 for name, value in means.items()}
+    means = users.agg(*(F.avg(name).alias(name) for name in {*_VOLUMES, *_ACTIONS})).first()
+    mean = {name: value or 1.0 for name, value in means.asDict().items()}
 
     levels = {f"{name}_level": F.log1p(F.col(name) / mean[name]) for name in _VOLUMES}
     rates = {

@@ -11,6 +11,11 @@ from tillstream.sources import storage
 INITIAL_LOAD = -1
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class BatchLog:
     """A table to which each batch is added at most once.
 
@@ -62,21 +67,10 @@ class BatchLog:
         self, batch_id: int, *, days_of: DataFrame | None = None, since: int = INITIAL_LOAD
     ) -> DataFrame:
         """The rows of earlier batches, from the batch ``since`` on."""
-        if self._id_before(batch_id) is None:
-            return self._empty()
+        if not any(map(self.has, reversed(range(since, batch_id)))):
+            return no_rows(self._spark, self.schema)
         earlier = self.history(days_of).where(F.col("batch_id").between(since, batch_id - 1))
         return earlier.select(self._columns)
 
-    def last_before(self, batch_id: int) -> DataFrame:
-        """The rows of the nearest earlier batch that was added."""
-        earlier = self._id_before(batch_id)
-        return self._empty() if earlier is None else self.batch(earlier)
-
-    def _id_before(self, batch_id: int) -> int | None:
-        return next(filter(self.has, range(batch_id - 1, INITIAL_LOAD - 1, -1)), None)
-
-    def _empty(self) -> DataFrame:
-        return self._spark.read.schema(self.schema).parquet().limit(0)
-
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

@@ -60,16 +60,36 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         rows.write.partitionBy(*partition_by).parquet(staged)
 
 
+class RollingWriter:
+    """Writes as :func:`write_once` does. Of the folders that it has made, it keeps the last few."""
+
+    def __init__(self, keep: int):
+        self._keep = keep
+        self._made: list[str] = []
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        if exists(rows.sparkSession, path):
+            return
+        write_once(rows, path)
+        self._made.append(path)
+        if len(self._made) > self._keep:
+            _remove(rows.sparkSession, self._made.pop(0))
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name in ``parent``, and remove that folder after the block."""
     path = f"{parent}/_scratch-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+    make_folder(spark, path)
     try:
         yield path
     finally:
-        system.delete(location, True)
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Single numbers that one batch hands to the next, kept in the job's checkpoint."""
+"""What one batch hands to the next, kept in the job's checkpoint."""
 
 import json
 from bisect import bisect_left
@@ -6,10 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.times import micros
 from tillstream.operators.event_time import with_clock
 from tillstream.sources import storage
+from tillstream.sources.batch_log import no_rows
 from tillstream.streaming.job import StreamJob
 
 
@@ -29,6 +31,27 @@ class CarriedNumber:
         storage.write_note(self._spark, f"{self._folder}/{batch_id}", json.dumps(value))
 
 
+class CarriedRows:
+    """Rows that each batch hands on in full, such as the patterns that are still open."""
+
+    def __init__(self, job: StreamJob, name: str, schema: str):
+        self._spark = job.spark
+        self._schema = StructType.fromDDL(schema)
+        self._folder = f"{job.checkpoint_dir}/rows/{name}"
+        # A batch that is repeated starts from the rows before its own.
+        self._writer = storage.RollingWriter(keep=2)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows as they were last recorded before this batch."""
+        for earlier in reversed(range(batch_id)):
+            if storage.exists(self._spark, path := f"{self._folder}/{earlier}"):
+                return self._spark.read.schema(self._schema).parquet(path)
+        return no_rows(self._spark, self._schema)
+
+    def record(self, batch_id: int, rows: DataFrame) -> None:
+        self._writer.write(rows.select(self._schema.fieldNames()), f"{self._folder}/{batch_id}")
+
+
 class FeedClock:
     """The greatest ``ts`` that a feed has delivered.
 

@@ -23,7 +23,7 @@ from tillstream.sources.lines import (
     rejected,
 )
 from tillstream.streaming.inputs import LINE_SCHEMA, stream_landed_lines, stream_log_lines
-from tillstream.streaming.job import Source, StreamJob
+from tillstream.streaming.job import FileOutput, Source, StreamJob
 
 QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, reason string"
 
@@ -63,7 +63,7 @@ def run_quarantine_bad_lines(job: StreamJob, source: Source) -> DataFrame:
     """Check the lines of all feeds: bad ones go to ``quarantine``, counts to ``file_report``."""
     checked = check_csv(stream_landed_lines(job, source))
     columns = ["seq", *_FILE, "line", "reason"]
-    quarantine = job.append("quarantine", rejected(checked).select(columns), ["feed"])
+    quarantine = _append_by_feed(job, "quarantine", rejected(checked).select(columns))
     file_report = job.output("file_report", _FILE_REPORT_SCHEMA)
 
     def report(lines: DataFrame, batch_id: int) -> None:
@@ -81,7 +81,7 @@ def run_quarantine_bad_lines(job: StreamJob, source: Source) -> DataFrame:
 def run_scan_text_log(job: StreamJob, source: Source) -> DataFrame:
     """Keep landed lines in ``raw``, one folder per feed, and list their files in ``manifest``."""
     lines = stream_landed_lines(job, source)
-    job.append("raw", lines, ["feed"])
+    _append_by_feed(job, "raw", lines)
     manifest = job.output("manifest", _MANIFEST_SCHEMA)
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -147,15 +147,23 @@ def _ingest_landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return run_ingest(job, LANDING_LINES.path(data_dir), feed=feed)
 
 
+def _append_by_feed(job: StreamJob, name: str, lines: DataFrame) -> FileOutput:
+    """Append lines to one folder per feed. Feed names that no folder can have share one."""
+    is_plain = F.col("feed").rlike(r"\A[A-Za-z][\w-]{0,99}\z")
+    folder = F.when(is_plain, F.col("feed")).otherwise("misnamed")
+    return job.append(name, lines.withColumn("folder", folder), ["folder"])
+
+
 def _load(job: StreamJob, parsed: DataFrame, name: str, schema: str, strict: bool) -> DataFrame:
     table = job.output(name, schema)
     quarantine = job.output("quarantine", QUARANTINE_SCHEMA)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        if strict and (bad := rejected(lines).drop("ts").orderBy("seq").first()):
+        bad_lines = rejected(lines).select("seq", "file_name", "line", "reason")
+        if strict and (bad := bad_lines.orderBy("seq").first()):
             raise BadLineError(f"{bad.file_name}: {bad.reason} in {bad.line!r}")
         table.append(accepted(lines), batch_id)
-        quarantine.append(rejected(lines), batch_id)
+        quarantine.append(bad_lines, batch_id)
 
     job.each_batch(name, parsed, load)
     job.run(table=name)

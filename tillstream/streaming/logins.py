@@ -24,6 +24,7 @@ from tillstream.plans.logins import (
 )
 from tillstream.session import checkpointed
 from tillstream.sources.feeds import LOGINS
+from tillstream.streaming.carried import CarriedRows
 from tillstream.streaming.inputs import stream_feed
 from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.settled import Settled, each_settled
@@ -51,18 +52,18 @@ def run_login_failures_by_arrival(
     Nothing waits and nothing is late. All that is kept is each user's last attempt, if it failed.
     """
     message = QUICK_FAILURE_ALERT.format(seconds=limit.total_seconds())
-    last_failures = job.state("last_failures", _ATTEMPT_SCHEMA)
+    last_failures = CarriedRows(job, "last_failures", _ATTEMPT_SCHEMA)
     alerts = job.output("alerts", _PAIR_SCHEMA)
 
     def alert(arrived: DataFrame, batch_id: int) -> None:
-        kept = last_failures.last_before(batch_id).withColumn("is_new", F.lit(False))
+        kept = last_failures.before(batch_id).withColumn("is_new", F.lit(False))
         attempts = arrived.withColumn("is_new", F.lit(True)).unionByName(kept)
         order = ["is_new", "seq"]
         alerts.append(pair_failures(attempts, limit, order, message), batch_id)
 
         last = F.max(F.struct(*order, "event_type", "ts")).alias("last")
         latest = attempts.groupBy("user_id").agg(last).select("user_id", "last.*")
-        last_failures.append(latest.where(failed()), batch_id)
+        last_failures.record(batch_id, latest.where(failed()))
 
     job.each_batch("alerts", _stream_attempts(job, source).drop("ip"), alert)
     job.run()
@@ -99,17 +100,17 @@ def run_login_failure_bursts(
 ) -> DataFrame:
     """Alert at the end of each ``period`` that holds enough failures of a user and nothing else."""
     attempts = job.with_watermark(_stream_attempts(job, source).drop("ip"), delay)
-    open_periods = job.state("open_periods", _ATTEMPT_SCHEMA)
+    open_periods = CarriedRows(job, "open_periods", _ATTEMPT_SCHEMA)
     alerts = job.output("alerts", _BURST_SCHEMA)
 
     def alert(settled: Settled, batch_id: int) -> None:
         # Where a period starts depends on all before it, so open ones are carried, not looked up.
         arrived = settled.rows.where(settled.holds(F.col("ts")))
-        current = union_all([arrived, open_periods.last_before(batch_id)])
+        current = union_all([arrived, open_periods.before(batch_id)])
         assigned = checkpointed(assign_periods(current, period))
         has_ended = shifted("period_start", period) < settled.end
         alerts.append(count_bursts(assigned.where(has_ended), failures), batch_id)
-        open_periods.append(assigned.where(~has_ended), batch_id)
+        open_periods.record(batch_id, assigned.where(~has_ended))
 
     each_settled(job, attempts, period, alert)
     job.run(period=period)
@@ -126,17 +127,17 @@ def run_account_takeover_alerts(
 ) -> DataFrame:
     """Alert when a login succeeds right after a quick run of failures."""
     attempts = job.with_watermark(_stream_attempts(job, source), delay)
-    open_runs = job.state("open_runs", LOGINS.schema)
+    open_runs = CarriedRows(job, "open_runs", LOGINS.schema)
     first_successes = job.state("first_successes", LOGINS.schema)
     alerts = job.output("alerts", _TAKEOVER_SCHEMA)
 
     def alert(settled: Settled, batch_id: int) -> None:
         users = settled.rows.select("user_id").distinct()
         known = first_successes.before(batch_id).join(users, "user_id", "left_semi")
-        current = union_all([settled.rows, open_runs.last_before(batch_id)])
+        current = union_all([settled.rows, open_runs.before(batch_id)])
         with_known = union_all([current, checkpointed(known)])
         alerts.append(find_takeovers(with_known, failures, within), batch_id)
-        open_runs.append(_trailing_failures(current), batch_id)
+        open_runs.record(batch_id, _trailing_failures(current))
         firsts = _first_successes(with_known)
         first_successes.append(firsts.where(settled.holds(F.col("ts"))), batch_id)
 
