@@ -11,7 +11,8 @@ from tillstream.session import build_session, settings_applied
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny stages, for which the optimizing compiler never pays.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
