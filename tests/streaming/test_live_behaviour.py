@@ -172,10 +172,12 @@ def test_on_time_and_late_rows_go_to_separate_outputs(site):
 
 def test_a_job_takes_the_callers_own_stream(spark, site):
     event = f'{{"user_id": "a", "behavior": "Click", "channel": "store", "ts": "{at(1)}"}}'
-    site.deliver_lines(MARKETING_EVENTS, [event, event])
-    stream = spark.readStream.json(site.source(MARKETING_EVENTS), MARKETING_EVENTS.schema)
+    for _ in range(3):
+        site.deliver_lines(MARKETING_EVENTS, [event])
+    reader = spark.readStream.option("maxFilesPerTrigger", 1)
+    stream = reader.json(site.source(MARKETING_EVENTS), MARKETING_EVENTS.schema)
     totals = run_marketing_total(site.job(Mode.FINISH), stream, slide=HOUR)
-    assert_same_rows(totals, [(at(0), at(3600), "app marketing", "total", 2)])
+    assert_same_rows(totals, [(at(0), at(3600), "app marketing", "total", 3)])
 
 
 def test_a_checkpoint_refuses_other_windows_and_input_after_the_end(site):

@@ -19,7 +19,8 @@ from tillstream.streaming.ingest import (
     run_quarantine_bad_lines,
     run_scan_text_log,
 )
-from tillstream.streaming.job import Mode
+from tillstream.streaming.job import Mode, StreamJob
+from tillstream.streaming.lateness import run_drop_resent_events
 from tillstream.streaming.logins import run_login_failures_by_arrival
 from tillstream.streaming.payments import run_reconcile_payments
 from tillstream.streaming.traffic import run_page_views
@@ -62,6 +63,16 @@ def test_bad_lines_are_quarantined_unchanged_or_stop_a_strict_load(site):
     )
 
 
+def test_one_jobs_table_feeds_the_next_job(spark, site):
+    loading = site.job(text_input=True)
+    cleaning = StreamJob(spark, f"{site.root}/clean", f"{site.root}/clean-checkpoint")
+    for users in ([1, 2], [2, 3]):
+        site.deliver_lines(LOGINS, [f"{user},,fail,{ZERO}" for user in users])
+        run_ingest(loading, site.source(LOGINS), feed=LOGINS)
+    clean = run_drop_resent_events(cleaning, f"{loading.output_dir}/logins", feed=LOGINS)
+    assert_same_rows(clean.select("seq", "user_id"), [(0, 1), (1, 2), (3, 3)])
+
+
 def test_log_times_are_read_in_the_given_zone(site):
     site.deliver_lines(ACCESS_LOG, ["192.0.2.1 ann - 09/03/2024:08:00:03 +0000 GET /a", "# cut"])
     job = site.job(text_input=True)

@@ -79,7 +79,7 @@ class FileOutput:
 
 @dataclass
 class StreamJob:
-    """One run of a job: its streaming queries are declared on it, and then :meth:`run` together.
+    """A deployed job: its streaming queries are declared on it, and then :meth:`run` together.
 
     Each output is a folder in ``output_dir``, and all that a restart needs is in
     ``checkpoint_dir``. Input is Parquet, or headerless text files with ``text_input``.
@@ -97,6 +97,7 @@ class StreamJob:
     publish_every: timedelta | None = None
     poll_every: timedelta = SECOND
     _stages: list[list[DataStreamWriter]] = field(default_factory=lambda: [[]], init=False)
+    _reads_callers_stream: bool = field(default=False, init=False)
 
     def __post_init__(self):
         if self.publish_every is None and self.mode == Mode.FINISH and not self.files_per_batch:
@@ -120,15 +121,17 @@ class StreamJob:
     def table(self, source: Source, schema: str) -> DataFrame:
         """Stream Parquet files, or bring the caller's own stream into the given schema."""
         if isinstance(source, DataFrame):
+            self._reads_callers_stream = True
             return source.to(StructType.fromDDL(schema))
         return self.files(source, "parquet", schema)
 
     def files(self, path: str, file_format: str, schema: str) -> DataFrame:
-        """Stream a folder, a pattern or a single file. Each file is read once, however old."""
+        """Stream a folder tree, a pattern or a single file. Each file is read once, however old."""
         if storage.is_file(self.spark, path):
             # Spark does not stream a plain file, but does stream a pattern that matches just one.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(schema)
+        reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True)
         if self.files_per_batch and not self._has_ended():
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(path, file_format)
@@ -183,22 +186,23 @@ class StreamJob:
 
     def run(self, **parameters: object) -> None:
         """Run the declared queries. ``parameters`` are those that stored state depends on."""
+        stages, self._stages = self._stages, [[]]
         if self.mode != Mode.FINISH and self._has_ended():
             raise ValueError(f"{self.checkpoint_dir} belongs to a finished run; use a new one")
         self._pin(publish_every=self.publish_every, text_input=self.text_input, **parameters)
 
         if self.mode == Mode.LIVE:
-            writers = [writer for stage in self._stages for writer in stage]
+            writers = [writer for stage in stages for writer in stage]
             self._run_together(writers, processingTime=f"{self.poll_every.total_seconds()} seconds")
             return
-        # The end may travel with the data only if all data goes into one batch.
-        if self.mode == Mode.CATCH_UP or self.files_per_batch:
-            self._catch_up()
+        # The end may travel with the data only if all data is sure to go into one batch.
+        if self.mode == Mode.CATCH_UP or self.files_per_batch or self._reads_callers_stream:
+            self._catch_up(stages)
         if self.mode == Mode.FINISH:
             # A restarted query acts on its watermark only with new input, so each run adds an end.
             name = f"end-{uuid.uuid4().hex}" if self._has_ended() else "end"
             storage.write_note(self.spark, f"{self._end_folder}/{name}", "end of input")
-            self._catch_up()
+            self._catch_up(stages)
 
     @property
     def _end_folder(self) -> str:
@@ -227,8 +231,8 @@ class StreamJob:
             raise ValueError(f"cannot resume with {wanted}: the checkpoint was made with {pinned}")
         storage.write_note(self.spark, claim, self.checkpoint_dir)
 
-    def _catch_up(self) -> None:
-        for writers in self._stages:
+    def _catch_up(self, stages: list[list[DataStreamWriter]]) -> None:
+        for writers in stages:
             self._run_together(writers, availableNow=True)
 
     def _run_together(self, writers: list[DataStreamWriter], **trigger: object) -> None:
