@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillstream.plans.ads import cap_ad_clicks
+from tillstream.plans.ads import ad_click_billing, cap_ad_clicks
 from tillstream.plans.items import item_view_counts, leaderboard_report
 from tillstream.plans.traffic import traffic_rollup
 from tillstream.plans.weblog import url_view_counts
@@ -38,5 +38,6 @@ def test_groups_are_trimmed_before_the_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query))
 
 
-def test_all_grains_of_the_rollup_share_one_scan(plan_of):
-    assert plan_of(traffic_rollup).count("FileScan") == 1
+@pytest.mark.parametrize("query", [traffic_rollup, ad_click_billing])
+def test_an_aggregate_that_is_used_twice_is_computed_once(plan_of, query):
+    assert plan_of(query).count("FileScan") == 1

@@ -83,9 +83,9 @@ def count_funnel(
             .groupBy(*keys, "_cohort")
             .agg(F.min("ts").alias("_since"))
         )
+    # Counting the times keeps each stage's plan the same in both its uses, so Spark runs it once.
     stacked = union_all(
-        rows.select(F.col("_cohort").alias(cohort), F.lit(stage).alias("stage"))
+        rows.select(F.col("_cohort").alias(cohort), F.col("_since").alias(stage))
         for stage, rows in arrivals.items()
     )
-    counts = (F.count_if(F.col("stage") == stage).alias(stage) for stage in stages)
-    return stacked.groupBy(cohort).agg(*counts)
+    return stacked.groupBy(cohort).agg(*(F.count(stage).alias(stage) for stage in stages))

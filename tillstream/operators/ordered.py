@@ -80,6 +80,7 @@ def ordered_scan(
 
     beyond = dict.fromkeys(measures, F.lit(None))
     if cuts:
+        # One row per chunk of a busy key: their number is bounded whatever the input's size.
         summaries = (
             chunked.where(is_busy)
             .groupBy(*chunk_keys)

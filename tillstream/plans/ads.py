@@ -55,7 +55,8 @@ def warn_over_quota(numbered: DataFrame, quota: int = QUOTA) -> DataFrame:
 def bill_clicks(clicks: DataFrame, quota: int = QUOTA) -> DataFrame:
     """Per day and ad: all clicks, those within quota, and those of users who broke no quota."""
     count = F.col("count")
-    per_user = clicks.groupBy(day_of("ts").alias("click_day"), "ad_id", "user_id").count()
+    dated = clicks.withColumn("click_day", day_of("ts")).where(present(*QUOTA_KEYS))
+    per_user = dated.groupBy(*QUOTA_KEYS).count()
     worst = per_user.groupBy("click_day", "user_id").agg(F.max(count).alias("worst"))
     offenders = worst.where(F.col("worst") > quota)
     return (
