@@ -79,7 +79,7 @@ def as_text(sketch: Column) -> Column:
 def fingerprint_documents(
     docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Give each row's ``doc_id``, the ``sketch`` of its whole text, and its estimated ``n_shingles``.
+    """Give each row's ``doc_id``, the ``sketch`` of its whole text and ``n_shingles`` from it.
 
     Null and blank texts have the empty sketch. Every row gets a result, also a repeated one or one
     without an id. Other columns are ignored, and no rows give no rows.

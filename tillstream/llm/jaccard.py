@@ -13,6 +13,7 @@ their real shingles. Only pairs that are connected already go uncompared, so no
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +53,9 @@ def similar_groups(
     """Give each ``doc_id`` its ``n_shingles``, and the ``component_id`` and ``component_size``.
 
     Words lie between ASCII white space, with A-Z in lower case. A document's set is its distinct
-    runs of ``shingle_words`` words, or all its words as one run if they are fewer. Two documents are
-    linked if their sets' Jaccard similarity reaches ``threshold``, and a component is named by the
-    smallest id that links lead to. The join is exact for any threshold, and efficient from 0.75 up.
+    runs of ``shingle_words`` words, or all its words as one run if they are fewer. Two documents
+    are linked if their sets' Jaccard similarity reaches ``threshold``, and a component is named by
+    the smallest id in it. The join is exact for any threshold, and efficient from 0.75 up.
 
     Null and blank texts have the empty set and no links. Long texts are read whole. Repeated rows
     count once, and rows without an id are left out. An id with several texts is one document,
@@ -120,11 +121,11 @@ class _Join:
 
         def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.text_slices(batches):
-                words, bounds = arrays.split_words(pc.ascii_lower(batch["text"]), arrays.WHITE_SPACE)
+                lowered = pc.ascii_lower(batch["text"])
+                words, bounds = arrays.split_words(lowered, arrays.WHITE_SPACE)
                 hashes = arrays.hashes_of(words.dictionary)[words.indices.to_numpy()]
-                each = zip(batch["doc_id"].to_pylist(), arrays.parts_of(hashes, bounds), strict=True)
-                rows = [row for doc_id, words in each for row in rows_for(doc_id, words)]
-                yield pa.record_batch(list(zip(*rows, strict=True)), _SKETCHED)
+                rows = map(rows_for, batch["doc_id"].to_pylist(), arrays.parts_of(hashes, bounds))
+                yield pa.record_batch(list(zip(*chain(*rows), strict=True)), _SKETCHED)
 
         return texts.mapInArrow(sketch, from_arrow_schema(_SKETCHED))
 
@@ -207,8 +208,8 @@ def _anchor_pairs(postings: DataFrame, folded: DataFrame) -> DataFrame:
 
     def anchors(rows: DataFrame, key: str, anchor: str) -> DataFrame:
         choice = F.struct("novelty", F.col(anchor).alias("target"))
-        both = F.array(F.min(choice), F.min_by(choice, F.xxhash64(anchor)))
-        return rows.groupBy(key).agg(F.array_distinct(both).alias("both")).select(key, F.inline("both"))
+        both = F.array_distinct(F.array(F.min(choice), F.min_by(choice, F.xxhash64(anchor))))
+        return rows.groupBy(key).agg(both.alias("both")).select(key, F.inline("both"))
 
     offered = (
         lookup(postings.drop("novelty"), anchors(postings, "key", "doc_id"), ["key"])
@@ -258,9 +259,9 @@ def _tile_pairs(postings: DataFrame, folded: DataFrame, tile_rows: int, partners
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = zip(batch["rows"], batch["columns"], strict=True)
-            found = [pairs for rows, columns in tiles for pairs in _nearest(rows, columns, partners)]
-            table = pa.Table.from_batches(found)
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+            found = pa.Table.from_batches(chain(*(_nearest(*tile, partners) for tile in tiles)))
+            equal = found.group_by(found.column_names, use_threads=False)
+            yield from equal.aggregate([]).to_batches()
 
     members = postings.join(folded, ["doc_id", "band"])
     outsiders = members.where(F.col("component") != F.col("main"))
@@ -276,10 +277,13 @@ def _tile_pairs(postings: DataFrame, folded: DataFrame, tile_rows: int, partners
     )
 
 
-def _nearest(rows: pa.ListScalar, columns: pa.ListScalar, partners: int) -> Iterator[pa.RecordBatch]:
+def _nearest(
+    rows: pa.ListScalar, columns: pa.ListScalar, partners: int
+) -> Iterator[pa.RecordBatch]:
     def unpack(members: pa.ListScalar) -> list[np.ndarray]:
         *numbers, bits = members.values.flatten()
-        return [*(one.to_numpy() for one in numbers), bits.flatten().to_numpy().reshape(len(bits), -1)]
+        matrix = bits.flatten().to_numpy().reshape(len(bits), -1)
+        return [*(one.to_numpy() for one in numbers), matrix]
 
     ids, components, limits, bits = unpack(rows)
     their_ids, their_components, their_limits, their_bits = unpack(columns)
@@ -301,7 +305,8 @@ def _nearest(rows: pa.ListScalar, columns: pa.ListScalar, partners: int) -> Iter
 
 
 def _named_by_smallest_id(sketches: DataFrame, components: DataFrame) -> DataFrame:
-    names = components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    grouped = components.groupBy("component")
+    names = grouped.agg(F.min("node").alias("first"), F.count("*").alias("n"))
     linked = lookup(components, names, ["component"]).withColumnRenamed("node", "doc_id")
     sizes = sketches.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
     return sizes.join(linked, "doc_id", "left").select(

@@ -138,7 +138,7 @@ class NoticeFinder:
 
 
 def scan_licenses(docs: DataFrame, phrases: Sequence[Phrase] = LICENSE_PHRASES) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_words``, ``notices``, their sorted ``labels`` and a ``score``.
+    """Give each row's ``doc_id``, ``n_words``, ``notices``, their sorted ``labels`` and ``score``.
 
     Words are runs of letters, digits and anything beyond ASCII, with A-Z in lower case. A notice
     covers whole words, whatever stands between them. It has its ``label``, ``phrase`` and

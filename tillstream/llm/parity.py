@@ -1,7 +1,7 @@
 """Parity sketches of sets, whose distance never exceeds that of the sets.
 
-Each token flips one of the 32 parity bits of one segment. Shared tokens cancel when two sketches are
-XORed, so every bit that differs stands for a token that only one set has. The other half of a
+Each token flips one of the 32 parity bits of one segment. Shared tokens cancel when two sketches
+are XORed, so every bit that differs stands for a token that only one set has. The other half of a
 segment's word takes the XOR of further bits of its tokens, so that segments are hardly ever equal
 unless their tokens are.
 """

@@ -21,9 +21,9 @@ from tillstream.llm.logistic import Logistic, fit_logistic
 from tillstream.operators.joins import lookup
 from tillstream.session import work_folder
 
-_SENTENCE_MARKS, _OUTCRIES = ".,;:", "!?"
-_SYMBOLS = "".join(sorted(set(string.punctuation) - set(f"{_SENTENCE_MARKS}{_OUTCRIES}'\"-()")))
-_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, _SENTENCE_MARKS, _OUTCRIES, _SYMBOLS, "\n")
+_STOPS, _OUTCRIES = ".,;:", "!?"
+_SYMBOLS = "".join(sorted(set(string.punctuation) - set(f"{_STOPS}{_OUTCRIES}'\"-()")))
+_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, _STOPS, _OUTCRIES, _SYMBOLS, "\n")
 _FEATURE_COUNT = len(_CHARACTER_KINDS) + 5
 _SHORT_WORD_BYTES = 3
 _GOOD_WITHOUT_LABELS = 0.9
@@ -69,7 +69,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
 
 
 def site_of(url: Column) -> tuple[Column, Column]:
-    """The host of a URL without ``www.``, and the first folder of its path. Null if it is invalid."""
+    """A URL's host without ``www.``, and the first folder of its path. Null if it is invalid."""
     host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
     return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
@@ -94,8 +94,9 @@ def score_quality(
             yield batch.drop_columns("text").append_column("text_score", pa.array(scores))
 
     sited = texts_of(docs, host.cast("string").alias("host"), path.cast("string").alias("path"))
-    evidence = sited.mapInArrow(classify, "doc_id bigint, host string, path string, text_score double")
-    return with_site_posteriors(evidence).withColumn("keep", F.col("score") >= threshold)
+    schema = "doc_id bigint, host string, path string, text_score double"
+    scored = with_site_posteriors(sited.mapInArrow(classify, schema))
+    return scored.withColumn("keep", F.col("score") >= threshold)
 
 
 def with_site_posteriors(evidence: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ _BITS_PER_PASS = 10
 def plan_buckets(
     docs: DataFrame, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """One row per bucket with rows: its ``depth`` and ``prefix``, ``shard_bytes`` and ``shard_rows``.
+    """The ``depth``, ``prefix``, ``shard_bytes`` and ``shard_rows`` of each bucket that has rows.
 
     One pass over the buckets that are still too large settles their next ten bits.
     """
@@ -68,9 +68,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``n_bytes`` of text in UTF-8, and its ``shard``, named by its prefix.
 
-    Also adds the shard's ``depth``, ``shard_bytes``, ``shard_rows`` and ``oversized``. Rows with the
-    same ``keys``, null or not, are never parted. If they alone exceed ``max_bytes``, as one very
-    long text can, they get a shard to themselves, and only such a shard is oversized. Null and
+    Also adds the shard's ``depth``, ``shard_bytes``, ``shard_rows`` and ``oversized``. Rows with
+    the same ``keys``, null or not, are never parted. If they alone exceed ``max_bytes``, as one
+    very long text can, they get a shard to themselves, and only such a shard is oversized. Null and
     empty texts have no bytes. Columns with the added names are replaced, and no rows give no rows.
     """
     return _assigned(docs, plan_buckets(docs, max_bytes, keys), max_bytes, keys)
@@ -93,7 +93,7 @@ def write_shards(
 
 
 def _split(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
-    """Cells some bits below ``depth``, each with the widest ``bucket`` around it that fits, if any."""
+    """Cells some bits below ``depth``, each with the widest ``bucket`` around it that fits."""
     deepest = depth + _BITS_PER_PASS
     cells = rows.groupBy(_prefix(F.col("hash"), F.lit(deepest)).alias("cell")).agg(
         F.sum("n_bytes").alias("n_bytes"),
@@ -114,7 +114,9 @@ def _split(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
     )
 
 
-def _assigned(docs: DataFrame, buckets: DataFrame, max_bytes: int, keys: Sequence[str]) -> DataFrame:
+def _assigned(
+    docs: DataFrame, buckets: DataFrame, max_bytes: int, keys: Sequence[str]
+) -> DataFrame:
     directory, bits = directory_of(buckets)
     in_slot = _prefix(F.col("hash"), F.lit(bits)) == F.col("slot")
     in_bucket = _prefix(F.col("hash"), F.col("depth")) == F.col("prefix")

@@ -20,7 +20,7 @@ _COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 _WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 
 _MAGIC = b"SIMPLE8B"
-# The magic text, the number of ids, the ids per block, the escape value, and the bytes of an escape.
+# The magic text, the number of ids, the ids per block, the escape value and the bytes per escape.
 _HEADER = "<8sIIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 
@@ -72,7 +72,7 @@ def decode(payload: bytes, start: int = 0, stop: int | None = None) -> np.ndarra
 
 
 def _cheapest_escape(ids: np.ndarray, escape_bytes: int) -> int:
-    """The all-ones value of the width at which words and escapes together promise to be smallest."""
+    """The all-ones value of the width at which words and escapes promise to be smallest."""
 
     def size(selector: int) -> float:
         escapes = np.count_nonzero(ids >= 2 ** int(_WIDTHS[selector]) - 1)

@@ -25,8 +25,8 @@ _MEMO_ENTRY_BYTES = 130
 _ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f" ?[A-Za-z{_ACCENTED}]+")
 _PROBES = (
-    "It's a Test, isn't it?!  Yes.\n\n  Two\tlines; e.g. well-known (ÉTÉ) 12345 x_y.com\r\nend \n",
-    " straße: ΟΔΟΣ İ. é,  ́a　 中文。 🙂 a@b $5 \n b",
+    "It's a Test, isn't it?!  Yes.\n\n  Two\tlines; e.g. well-known (ÉTÉ) 12345 x_y.z\r\nend \n",
+    " straße: ΟΔΟΣ İ. e\u0301, \xa0 \u0301a\u3000 中文。 \U0001f642 a@b $5 \n b",
 )
 
 

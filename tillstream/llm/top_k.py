@@ -41,7 +41,7 @@ def top_k(
     exclude_self: bool = True,
     block_rows: int = 4096,
 ) -> DataFrame:
-    """For each query, the ``k`` candidates with the highest inner product, or all if they are fewer.
+    """For each query, the ``k`` candidates with the highest inner product, or all if fewer.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. Gives ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``. Ties go to the smaller id, however many there are. With

@@ -31,9 +31,9 @@ _FOLDS = 4
 _SHARED_WORDS = 256
 _LEAST_LIFT = 10
 _WINDOWS_PER_PASSAGE = 4
-_FEATURE_COUNT = 6
+_FEATURE_COUNT = 4
 _TOXIC_WITHOUT_LABELS = 0.1
-# Without something to compress in it, zstandard would store a window as it is and hide a lone match.
+# Without something that compresses, zstandard would store a window raw and hide a lone match.
 _MARGIN = bytes(24)
 _MATCH_SEARCH = {
     "strategy": zstandard.STRATEGY_GREEDY,
@@ -71,17 +71,19 @@ class WindowComparer:
     def savings(self, codes: np.ndarray) -> np.ndarray:
         """By how many bytes each window is shorter with the toxic dictionary."""
         firsts = range(0, max(len(codes), 1), self._window_words)
-        windows = (_MARGIN + codes[at : at + self._window_words].tobytes() + _MARGIN for at in firsts)
+        windows = (_MARGIN + codes[at : at + firsts.step].tobytes() + _MARGIN for at in firsts)
         return np.array([len(self._ordinary(one)) - len(self._toxic(one)) for one in windows])
 
     def features(self, codes: np.ndarray) -> np.ndarray:
-        """What the best window, the best passage and the whole text save, and what speaks against it."""
+        """What the best window and passage save, and the mean saving and loss per window.
+
+        None is a total, in which stray matches would add up until any long text looked toxic.
+        """
         savings = self.savings(codes)
-        gains = np.maximum(savings, 0)
-        passage, total = np.convolve(gains, np.ones(_WINDOWS_PER_PASSAGE)).max(), gains.sum()
-        density = total * self._window_words / max(len(codes), 1)
-        chances = len(codes) if total else 0
-        return np.log1p([gains.max(), passage, total, density, chances, total - savings.sum()])
+        gains, losses = np.maximum(savings, 0), np.maximum(-savings, 0)
+        passage = np.convolve(gains, np.ones(_WINDOWS_PER_PASSAGE)).max()
+        windows = max(len(codes), 1) / self._window_words
+        return np.log1p([gains.max(), passage, gains.sum() / windows, losses.sum() / windows])
 
 
 def word_codes(texts: pa.Array) -> list[np.ndarray]:
@@ -113,8 +115,8 @@ def train_toxicity_model(
             comparers = list(map(WindowComparer, without_fold))
             for batch in arrays.text_slices(batches):
                 texts = zip(batch["fold"].to_pylist(), word_codes(batch["text"]), strict=True)
-                features = arrays.stacked([comparers[fold].features(codes) for fold, codes in texts])
-                yield pa.record_batch({"features": features, "label": batch["label"]})
+                rows = [comparers[fold].features(codes) for fold, codes in texts]
+                yield pa.record_batch({"features": arrays.stacked(rows), "label": batch["label"]})
 
         unseen = examples.mapInArrow(describe, "features array<double>, label int")
         calibration = fit_logistic(unseen, _FEATURE_COUNT, max_examples, _TOXIC_WITHOUT_LABELS)
@@ -135,7 +137,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
         for texts in columns:
             batches = arrays.text_slices([pa.record_batch({"text": texts})])
             each = (codes for batch in batches for codes in word_codes(batch["text"]))
-            features = np.reshape([comparer.features(codes) for codes in each], (-1, _FEATURE_COUNT))
+            features = np.reshape(list(map(comparer.features, each)), (-1, _FEATURE_COUNT))
             yield pa.array(model.calibration.probability(features))
 
     # Marked so, it is not computed a second time for a filter on its result.
@@ -162,7 +164,9 @@ def _in_folds(sample: DataFrame) -> DataFrame:
     )
 
 
-def _train_dictionaries(examples: DataFrame, own_words: int, window_words: int) -> list[Dictionaries]:
+def _train_dictionaries(
+    examples: DataFrame, own_words: int, window_words: int
+) -> list[Dictionaries]:
     """A pair of dictionaries without each fold in turn, and last a pair from all folds."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +191,8 @@ def _train_dictionaries(examples: DataFrame, own_words: int, window_words: int)
         .where(F.col("examples") > 1)
         .select("word", F.inline(F.array(*judged)))
     )
-    best = first_n(words, ["fold", "kind"], [F.desc("merit"), "word"], max(own_words, _SHARED_WORDS))
+    order = [F.desc("merit"), "word"]
+    best = first_n(words, ["fold", "kind"], order, max(own_words, _SHARED_WORDS))
     room = F.when(F.col("kind") == "shared", _SHARED_WORDS).otherwise(own_words)
     chosen = best.where(F.col("rank") <= room).toArrow().sort_by([("rank", "descending")])
 
@@ -204,7 +209,7 @@ def _train_dictionaries(examples: DataFrame, own_words: int, window_words: int)
 
 
 def _judge_word(counts: Column, totals: Sequence[int]) -> Column:
-    """The ``kind`` and ``merit`` of a word that is in ``counts`` of the ordinary and toxic ``totals``.
+    """The ``kind`` and ``merit`` of a word seen in ``counts`` of ordinary and toxic ``totals``.
 
     It belongs to a class if it is many times likelier there, and the likelihood ratio of that
     exceeds the size of the smaller class, which keeps chance finds rare as the sample grows.
