@@ -35,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles, and that once."""
+    """Of each group linked by sharing 80% of its five-word shingles, keep the smallest id once."""
     groups = similar_groups(docs, threshold=0.8, shingle_words=5)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     rows = docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("row"))
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, and store each one's result in the shared folder."""
+    """Apply the stages to the table ``documents``, storing each result in the shared folder."""
     docs, folder = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
