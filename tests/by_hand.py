@@ -28,16 +28,19 @@ def page_rank(nodes, weights, damping=0.85):
     return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * chain.T, jumps)))
 
 
-def removal_effects(weights, start, goal):
-    """Solve the chain once in full, and once more without each state."""
+def removal_effects(weights, start, goal, removed=None):
+    """Solve the chain once in full, and once more without each state, or each of ``removed``."""
     states = list({state for step in weights for state in step} | {goal})
 
     def success(without):
         chain = _chain(states, weights)
         chain[[states.index(state) for state in without]] = 0
-        return np.linalg.inv(np.eye(len(states)) - chain)[states.index(start), states.index(goal)]
+        at_goal = np.arange(len(states)) == states.index(goal)
+        return np.linalg.solve(np.eye(len(states)) - chain, at_goal)[states.index(start)]
 
-    return {state: 1 - success([state]) / success([]) for state, _ in weights if state != start}
+    in_full = success([])
+    removed = removed or {state for state, _ in weights if state != start}
+    return {state: 1 - success([state]) / in_full for state in removed}
 
 
 def _chain(states, weights):

@@ -2,6 +2,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward_tables import write_awkward_tables
 from tillstream.session import build_session, settings_applied
@@ -37,6 +38,8 @@ def two_partitions(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -57,13 +60,28 @@ def data_dir(request, data_dirs):
     return data_dirs[request.param]
 
 
+@pytest.fixture(scope="module")
+def streams_run():
+    """The streaming queries that have been started, in order."""
+    queries, start = [], DataStreamWriter.start
+
+    def recording(writer):
+        queries.append(query := start(writer))
+        return query
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "start", recording)
+        yield queries
+
+
 @pytest.fixture(scope="module")
 def run_cases(request, two_partitions):
     """Start the work of all of a module's selected cases at once, since each mostly waits on Spark.
 
     Takes a function of a case's parameters, and returns the futures by test name.
     """
-    cases = [item for item in request.session.items if item.module is request.module]
+    in_module = (item for item in request.session.items if item.module is request.module)
+    cases = [item for item in in_module if hasattr(item, "callspec")]
     pool = ThreadPoolExecutor(4)
     yield lambda work: {case.name: pool.submit(work, **case.callspec.params) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
@@ -43,8 +43,8 @@ def test_page_rank_with_a_trap_a_dead_end_and_a_lone_node(spark):
     assert dict(rows_of(ranked)) == pytest.approx(by_hand.page_rank(nodes, weights, 0.5), rel=1e-7)
 
 
-@pytest.mark.parametrize("dense_states", [1000, 0], ids=["inverted", "walked"])
-def test_removal_effects_equal_removing_each_state(spark, dense_states):
+@pytest.mark.parametrize("block_states", [256, 2])
+def test_removal_effects_equal_removing_each_state(spark, block_states):
     weights = {
         ("start", "a"): 50,
         ("start", "b"): 30,
@@ -58,11 +58,24 @@ def test_removal_effects_equal_removing_each_state(spark, dense_states):
         ("useless", "loss"): 10,
     }
     steps = weighted(spark, weights)
-    effects = dict(rows_of(removal_effects(steps, "start", "goal", dense_states)))
+    effects = dict(rows_of(removal_effects(steps, "start", "goal", block_states)))
     expected = by_hand.removal_effects(weights, "start", "goal")
     assert {state: effects[state] for state in expected} == pytest.approx(expected)
 
 
+def test_removal_effects_of_thousands_of_rare_states(spark):
+    rng, weights = random.Random(7), Counter()
+    for _ in range(3000):
+        path = [rng.choice("abc") + str(rng.randrange(1200)) * (rng.random() < 0.4) for _ in "123"]
+        weights.update(pairwise(["start", *path, rng.choice(["goal", "loss", "loss"])]))
+    effects = dict(rows_of(removal_effects(weighted(spark, weights), "start", "goal")))
+
+    some = ["a", *rng.sample(sorted(set(effects) - {"start", "goal", "loss"}), 5)]
+    expected = by_hand.removal_effects(weights, "start", "goal", some)
+    assert len(effects) > 2000
+    assert {state: effects[state] for state in some} == pytest.approx(expected)
+
+
 def test_removal_effects_are_unknown_without_any_success(spark):
     steps = weighted(spark, {("start", "a"): 1, ("a", "loss"): 1})
     assert dict(rows_of(removal_effects(steps, "start", "goal")))["a"] is None

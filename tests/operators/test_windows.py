@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of
 from tillstream.functions.times import SECOND
+from tillstream.operators.rows import schema_of
 from tillstream.operators.sliding import (
     Sliding,
     count_sliding,
@@ -16,7 +17,9 @@ from tillstream.operators.sliding import (
     with_distinct,
 )
 from tillstream.operators.tumbling import tumbling_aggregate
+from tillstream.sources.feeds import EVENTS
 from tillstream.streaming.job import Mode, StreamJob
+from tillstream.streaming.settled import count_into, each_window_release
 
 SCHEMA = "key string, user bigint, ts timestamp"
 EPOCH = -int(at(0).timestamp())
@@ -97,15 +100,26 @@ def test_tumbling_with_several_distinct_measures(events):
     assert_same_rows(tumble(events), grouped.agg(F.count("*"), F.sum("user"), *distinct))
 
 
-def slide(events):
-    return count_sliding(events, Sliding(25 * SECOND, 10 * SECOND), ["key"])
-
-
-@pytest.mark.parametrize("operator", [tumble, slide])
-def test_window_operators_take_a_stream_as_they_do_a_table(spark, events, tmp_path, operator):
+@pytest.fixture
+def streamed(spark, events, tmp_path):
     events.write.parquet(f"{tmp_path}/in")
     job = StreamJob(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint", Mode.FINISH)
-    stream = job.with_watermark(job.table(f"{tmp_path}/in", SCHEMA), SECOND)
-    output = job.append("result", operator(stream))
+    return job, job.table(f"{tmp_path}/in", SCHEMA)
+
+
+def test_tumbling_windows_take_a_stream_as_they_do_a_table(events, streamed):
+    job, stream = streamed
+    output = job.append("result", tumble(job.with_end(stream).withWatermark("ts", "1 second")))
+    job.run()
+    assert_same_rows(output.read(), tumble(events))
+
+
+@pytest.mark.parametrize("length", [25, 3])
+def test_sliding_windows_of_a_stream_are_those_of_a_table(events, streamed, length):
+    (job, stream), windows = streamed, Sliding(length * SECOND, 10 * SECOND)
+    expected = count_sliding(events, windows, ["key"])
+    output = job.output("result", schema_of(expected))
+    publish = count_into(output, windows, {})
+    each_window_release(job, EVENTS, stream, windows, SECOND, publish, keys=["key"])
     job.run()
-    assert_same_rows(output.read(), operator(events))
+    assert_same_rows(output.read(), expected)

@@ -7,29 +7,29 @@ from itertools import pairwise
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tillstream.plans.baskets import find_purchase_rules, items_bought_together
 from tillstream.plans.logins import login_attack_rings
 from tillstream.plans.marketing import OPTED_OUT, channel_removal_effects
-from tillstream.plans.payments import book_receipts, filter_payments, to_receipts
+from tillstream.plans.payments import filter_payments, reconcile_one_to_one
 from tillstream.plans.weblog import url_importance
 from tillstream.reference_sql import reference_sql
-from tillstream.sources.feeds import RECEIPTS
 from tillstream.streaming.ingest import ingest_access_log
 
 
 def test_each_receipt_is_booked_once_or_written_aside(spark, data_dir, tmp_path):
     in_turn = f"{reference_sql(filter_payments)} ORDER BY pay_ts, pay_seq"
-    timed = "FROM receipts WHERE ts IS NOT NULL ORDER BY ts, pay_channel NULLS FIRST"
-    free, expected = rows_of(run_sql(data_dir, timed)), []
+    in_order = "FROM receipts ORDER BY ts, pay_channel NULLS FIRST"
+    free, expected = rows_of(run_sql(data_dir, in_order)), []
     for payment in rows_of(run_sql(data_dir, in_turn)):
         _, _, tx_id, pay_ts = payment
-        fits = (r for r in free if r[0] == tx_id and abs(r[2] - pay_ts) <= timedelta(seconds=5))
+        timed = (receipt for receipt in free if receipt[0] == tx_id and receipt[2])
+        fits = (receipt for receipt in timed if abs(receipt[2] - pay_ts) <= timedelta(seconds=5))
         if taken := next(fits, None):
             free.remove(taken)
         expected.append((*payment, *(taken[1:] if taken else (None, None))))
 
-    receipts = to_receipts(RECEIPTS.read(spark, data_dir))
-    booked = book_receipts(filter_payments(spark, data_dir), receipts, f"{tmp_path}/unbooked")
+    booked = reconcile_one_to_one(spark, data_dir, store_dir=f"{tmp_path}/unbooked")
     assert_same_rows(booked, expected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/unbooked"), free)
 
@@ -83,3 +83,35 @@ def test_removal_effects_follow_whole_click_paths(spark, data_dir):
     assert dict(rows_of(result, "channel", "users")) == users
     effects = by_hand.removal_effects(steps, start=None, goal=True)
     assert dict(rows_of(result, "channel", "removal_effect")) == pytest.approx(effects)
+
+
+def test_purchase_rules_cover_every_frequent_set(spark, data_dir):
+    bought = "FROM user_behavior WHERE behavior = 'buy' AND COLUMNS('user_id|item_id') IS NOT NULL"
+    buyers = defaultdict(set)
+    for user, item in rows_of(run_sql(data_dir, bought), "user_id", "item_id"):
+        buyers[item].add(user)
+    frequent = {(): set().union(*buyers.values())}
+    shoppers = len(frequent[()])
+    for item in sorted(buyers):
+        for items, users in list(frequent.items()):
+            if len(users & buyers[item]) >= max(5, shoppers / 1000):
+                frequent[(*items, item)] = users & buyers[item]
+
+    expected = []
+    for items, users in frequent.items():
+        for item in items if len(items) > 1 else ():
+            given = tuple(other for other in items if other != item)
+            confidence = len(users) / len(frequent[given])
+            lift = confidence * shoppers / len(buyers[item])
+            expected.append((",".join(map(str, given)), item, len(users), confidence, lift))
+    assert_same_rows(items_bought_together(spark, data_dir), expected)
+
+
+def test_a_set_needs_five_buyers_and_lists_its_items_in_numeric_order(spark):
+    purchases = [(user, item) for user in range(5) for item in (-1, 9, 10)]
+    purchases += [(user, 77) for user in range(1, 10)] * 2
+    rows = frame(spark, "user_id bigint, item_id bigint", purchases)
+    rules = rows_of(find_purchase_rules(rows))
+    assert len(rules) == 9 and ("9,10", -1, 5, 1.0, 2.0) in rules
+    assert find_purchase_rules(rows, least_share=0.51).count() == 0
+    assert find_purchase_rules(rows.limit(0)).count() == 0

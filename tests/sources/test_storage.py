@@ -35,13 +35,25 @@ def test_a_failed_write_leaves_nothing_visible(spark, log):
     assert log.read().count() == 4
 
 
+@pytest.mark.parametrize("missing", ["_PUBLISHED", "day=2024-03-10/*.parquet"])
+def test_a_half_published_batch_is_written_again(spark, log, tmp_path, missing):
+    rows = [("a", at(0)), ("b", at(86400))]
+    log.append(frame(spark, SCHEMA, rows), 0)
+    next((tmp_path / "log/batch_id=0").glob(missing)).unlink()
+    assert not log.has(0)
+
+    log.append(frame(spark, SCHEMA, rows), 0)
+    assert log.has(0)
+    assert_same_rows(log.read(), rows)
+
+
 def test_reading_earlier_batches_days_and_latest_versions(spark, log):
     log.append(frame(spark, SCHEMA, [("a", at(0)), ("b", at(86400))]), 0)
     log.append(frame(spark, SCHEMA, []), 1)
     log.append(frame(spark, SCHEMA, [("a", at(1))]), 3)
     log.append(frame(spark, SCHEMA, [("c", at(2))]), 6)
 
-    assert_same_rows(log.before(6, since=1), [("a", at(1))])
+    assert_same_rows(log.batches([1, 3]), [("a", at(1))])
     assert_same_rows(log.before(6, days_of=log.batch(6)), [("a", at(0)), ("a", at(1))])
     assert_same_rows(log.latest("key"), [("a", at(1)), ("b", at(86400)), ("c", at(2))])
 

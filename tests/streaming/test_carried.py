@@ -9,5 +9,5 @@ def test_carried_rows_drop_only_their_own_runs_outdated_copies(spark, site):
             carried.record(batch_id, spark.range(batch_id, batch_id + 1))
 
     assert [rows_of(carried.before(batch_id)) for batch_id in (0, 7, 8)] == [[], [(5,)], [(7,)]]
-    kept = sorted(path.name for path in (site.root / "checkpoint/rows/open").iterdir())
-    assert kept == ["0", "1", "5", "7"]
+    kept = sorted(path.name for path in (site.root / "checkpoint/tables/open").iterdir())
+    assert kept == [f"batch_id={batch_id}" for batch_id in (0, 1, 5, 7)]

@@ -73,14 +73,14 @@ def test_rows_that_tie_with_the_latest_time_are_not_late(site):
     assert_same_rows(counts, [(at(0), at(3600), 3)])
 
 
-def test_rows_beyond_the_delay_are_reported(site, caplog):
+def test_rows_beyond_the_delay_are_set_aside(site):
     site.deliver(USER_BEHAVIOR, [view(0), view(2, user=2), view(7200)])
     run_approx_unique_visitors(site.job(), site.source(USER_BEHAVIOR))
     site.deliver(USER_BEHAVIOR, [view(1, user=3)])
     visitors = run_approx_unique_visitors(site.job(), site.source(USER_BEHAVIOR))
 
     assert_same_rows(visitors, [(at(3600), 2, 2)])
-    assert "after the allowed delay" in caplog.text
+    assert rows_of(site.output("late/user_behavior"), "user_id", "watermark") == [(3, at(7190))]
 
 
 def test_replayed_views_leave_the_bitmap_counts_unchanged(site):
@@ -120,14 +120,29 @@ def test_a_pay_that_arrives_hours_late_revises_the_verdict(site):
     )
 
 
-@pytest.mark.parametrize(("hours", "status"), [(9, "paid_late"), (1, "missing_create")])
-def test_an_order_is_forgotten_after_the_retention(site, hours, status):
-    for order, step, seconds in [(1, "create", 0), (2, "modify", 1000), (2, "modify", 20_000)]:
-        site.deliver(ORDER_EVENTS, [(order, step, "", at(seconds))])
-    site.deliver(ORDER_EVENTS, [(1, "pay", "a", at(20_001))])
-    job = site.job(Mode.FINISH, files_per_batch=1)
-    standing = run_order_payment_status(job, site.source(ORDER_EVENTS), retention=hours * HOUR)
-    assert rows_of(standing, "order_id", "status") == [(1, status)]
+@pytest.mark.parametrize(("files_per_batch", "runs_between"), [(3, False), (1, False), (1, True)])
+def test_an_order_is_never_forgotten(site, files_per_batch, runs_between):
+    deliveries = [
+        [(1, "create", "", at(0)), (3, "create", "", at(0)), (3, "pay", "c", at(5))],
+        [(2, "modify", "", at(400 * 86400 + seconds)) for seconds in range(3)],
+        [(1, "pay", "a", at(60)), (3, "pay", "c", at(5))],
+    ]
+    for events in deliveries:
+        site.deliver(ORDER_EVENTS, events)
+        if runs_between:
+            run_order_payment_status(site.job(), site.source(ORDER_EVENTS))
+    job = site.job(Mode.FINISH, files_per_batch=files_per_batch)
+    standing = run_order_payment_status(job, site.source(ORDER_EVENTS))
+    assert_same_rows(standing.select("order_id", "status"), [(1, "paid"), (3, "paid")])
+
+
+def test_an_order_without_further_events_turns_unpaid_at_its_deadline(site):
+    def changes_after(step, seconds):
+        site.deliver(ORDER_EVENTS, [(1, step, "", at(seconds))])
+        return rows_of(run_order_status_changes(site.job(), site.source(ORDER_EVENTS)), "status")
+
+    assert changes_after("create", 0) == changes_after("modify", 909) == []
+    assert changes_after("modify", 910) == [("unpaid",)]
 
 
 def test_orders_are_routed_to_their_two_outputs(site):
@@ -158,8 +173,9 @@ def test_the_interval_join_forgets_rows_that_can_match_no_more(spark, site):
     pairs = run_payment_interval_join(site.job(), site.source(ORDER_EVENTS), site.source(RECEIPTS))
 
     assert rows_of(pairs, "tx_id") == [("old",)]
-    state = spark.read.load(f"{site.root}/checkpoint/queries/pairs", "statestore", joinSide="left")
-    assert rows_of(state.select("value.tx_id")) == [("new",)]
+    for side, tx_id in (("right", "new"), ("left", "other")):
+        held = spark.read.load(f"{site.root}/checkpoint/queries/pairs", "statestore", joinSide=side)
+        assert rows_of(held.select("value.tx_id").distinct()) == [(tx_id,)]
 
 
 def test_on_time_and_late_rows_go_to_separate_outputs(site):

@@ -73,8 +73,9 @@ def test_one_jobs_table_feeds_the_next_job(spark, site):
     assert_same_rows(clean.select("seq", "user_id"), [(0, 1), (1, 2), (3, 3)])
 
 
-def test_log_times_are_read_in_the_given_zone(site):
-    site.deliver_lines(ACCESS_LOG, ["192.0.2.1 ann - 09/03/2024:08:00:03 +0000 GET /a", "# cut"])
+@pytest.mark.parametrize("user", ["ann -", "- ann", "ann bo"])
+def test_log_times_are_read_in_the_given_zone(site, user):
+    site.deliver_lines(ACCESS_LOG, [f"192.0.2.1 {user} 09/03/2024:08:00:03 +0000 GET /a", "# cut"])
     job = site.job(text_input=True)
     requests = run_ingest_access_log(job, site.source(ACCESS_LOG), zone="Asia/Shanghai")
     assert_same_rows(requests, [(0, "192.0.2.1", "ann", at(3), "GET", "/a")])

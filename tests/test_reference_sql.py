@@ -5,13 +5,28 @@ import pytest
 from tests.support import assert_same_rows, run_sql
 from tillstream import catalog
 from tillstream.reference_sql import reference_sql
+from tillstream.sources.batch_log import BatchLog
 
 STATED = {name: query for name, query in catalog.queries().items() if reference_sql(query)}
 FORBIDDEN_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dirs, run_cases):
+def plans_written():
+    """The physical plans of what jobs write from their batches."""
+    plans, append = [], BatchLog.append
+
+    def recording(log, rows, batch_id):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        append(log, rows, batch_id)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchLog, "append", recording)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dirs, streams_run, plans_written, run_cases):
     def run(tables, name):
         result = STATED[name](spark, data_dirs[tables])
         return result, result.toArrow()
@@ -32,3 +47,13 @@ def test_query_matches_its_sql(request, results, data_dirs, capsys, tables, name
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
+def test_jobs_run_only_such_plans_too(spark, awkward_dir, streams_run, plans_written, capsys):
+    STATED["hot_urls"](spark, awkward_dir)
+    for query in streams_run:
+        query.explain()
+    # State per key is the one step that Spark offers only through Python.
+    plans = "".join([capsys.readouterr().out.replace("InPandasWithState", ""), *plans_written])
+    assert "StateStoreSave" in plans and "WindowGroupLimit" in plans
+    assert not [operator for operator in [*FORBIDDEN_OPERATORS, "MapInArrow"] if operator in plans]

@@ -43,6 +43,7 @@ _OPTION_KINDS = {
     Source: {},
     Sequence[str]: {"nargs": "*"},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     timedelta: {"type": duration},
     timedelta | None: {"type": duration},
     Feed: {"type": feed},

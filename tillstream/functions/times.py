@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INSTANT = timedelta(microseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -19,6 +20,11 @@ def micros(span: timedelta) -> int:
     return span // INSTANT
 
 
+def from_micros(value: int | None) -> Column:
+    """A constant time, given in microseconds since the epoch."""
+    return F.timestamp_micros(F.lit(value).cast("bigint"))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact floor division, for values between -2^62 and 2^62.
 

@@ -47,7 +47,9 @@ def purchase_propensity(
     """Each known shopper's chance of buying on the day ``cutoff``, with a report on that day."""
     behavior = USER_BEHAVIOR.read(spark, data_dir).where(present("user_id", "ts"))
     predicted = checkpointed(predict_purchases(behavior, cutoff))
-    quality = judge_classifier(_label(predicted, _count_daily(behavior), cutoff), "buy_probability")
+    on_that_day = (F.col("ts") >= midnight(cutoff)) & (F.col("ts") < midnight(cutoff + DAY))
+    outcomes = _label(predicted, _count_daily(behavior.where(on_that_day)), cutoff)
+    quality = judge_classifier(outcomes, "buy_probability")
     report_quality(spark, model_dir or work_folder(spark, "propensity"), cutoff=cutoff, **quality)
     return predicted
 

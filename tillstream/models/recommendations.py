@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import day_of, midnight
+from tillstream.functions.times import DAY, midnight
 from tillstream.models.training import HELD_OUT_DAY, report_quality
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import ordered_scan, sum_before
@@ -109,7 +109,8 @@ def recommend_items(
     recommended = checkpointed(recommender.personal(count))
 
     pair = ["user_id", "item_id"]
-    held_out = views.where(day_of("ts") == cutoff).select(pair).distinct()
+    on_that_day = (F.col("ts") >= midnight(cutoff)) & (F.col("ts") < midnight(cutoff + DAY))
+    held_out = views.where(on_that_day).select(pair).distinct()
     report_quality(
         spark,
         model_dir or work_folder(spark, "recommendations"),

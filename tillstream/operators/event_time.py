@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import bucket, bucket_start, shifted
+from tillstream.functions.times import INSTANT, floor_div, shifted
 from tillstream.operators.ordered import max_before, ordered_scan
 
 
@@ -19,6 +19,28 @@ def with_clock(rows: DataFrame, *keys: str, since: Column | None = None) -> Data
     return clocked if since is None else clocked.withColumn("clock", F.greatest("clock", since))
 
 
+def local_medians(rows: DataFrame, reach: int, tolerance: timedelta) -> DataFrame:
+    """The ``number``, ``ts`` and ``feed_ts`` of all rows that may be over ``tolerance`` from that.
+
+    Rows are numbered without gaps, and ``feed_ts`` is the lower median time of those within
+    ``reach`` of a row. Stretches of rows whose times all lie close together are skipped.
+    """
+    width = max(reach, 1)
+    own = floor_div(F.col("number"), width)
+    stretches = (
+        rows.select(F.explode(F.sequence(own - 1, own + 1)).alias("stretch"), "number", "ts")
+        .groupBy("stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "number"))).alias("near"))
+        .where(F.array_max("near.ts") > shifted(F.array_min("near.ts"), tolerance))
+    )
+    times = F.filter("near", lambda other: F.abs(other["number"] - F.col("number")) <= reach)["ts"]
+    return (
+        stretches.select("*", F.inline("near"))
+        .where(own == F.col("stretch"))
+        .select("number", "ts", F.get(times, F.shiftright(F.size(times) - 1, 1)).alias("feed_ts"))
+    )
+
+
 def after_epoch(time: Column | str) -> Column:
     """Spark's watermark starts at the epoch, so times up to it would be late from the outset."""
     return F.greatest(time, F.timestamp_seconds(F.lit(1)))
@@ -33,20 +55,18 @@ def due_time(time: Column, stream: DataFrame) -> Column:
     return after_epoch(time).alias("due", metadata=stream.schema["ts"].metadata)
 
 
-def hold_by_period(stream: DataFrame, period: timedelta, lookback: timedelta) -> DataFrame:
-    """Hold rows back until the watermark has passed their ``period``, then release them together.
+def hold_until_due(stream: DataFrame) -> DataFrame:
+    """Hold each row back until the watermark has passed its ``ts``, or with ``is_mark`` reached it.
 
-    Each period also gets the rows from ``lookback`` before its start, so that it can be judged
-    without any other state. Equal rows are held as one, with their number in ``copies``. State is
-    keyed by the whole row, which spreads a busy user or order over all tasks.
+    Equal rows are held as one, with their number in ``copies``, which they may bring along. State
+    is keyed by the whole row, which spreads a busy user or order over all tasks.
     """
-    periods = F.sequence(bucket("ts", period), bucket(shifted("ts", lookback), period))
-    others = [name for name in stream.columns if name != "ts"]
-    period_end = due_time(bucket_start(F.col("period") + 1, period), stream)
+    others = stream.drop("ts", "copies").columns
+    due = F.when(F.col("is_mark"), F.col("ts")).otherwise(shifted("ts", INSTANT))
+    copies = F.col("copies") if "copies" in stream.columns else F.lit(1).alias("copies")
     return (
-        stream.withColumn("period", F.explode(periods))
-        .select(*others, F.unix_micros("ts").alias("micros"), "period", period_end)
-        .groupBy(*others, "micros", "period", "due")
-        .agg(F.count("*").alias("copies"))
-        .select(*others, F.timestamp_micros("micros").alias("ts"), "period", "copies")
+        stream.select(*others, F.unix_micros("ts").alias("micros"), due_time(due, stream), copies)
+        .groupBy(*others, "micros", "due")
+        .agg(F.sum("copies").alias("copies"))
+        .select(*others, F.timestamp_micros("micros").alias("ts"), "copies")
     )

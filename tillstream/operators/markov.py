@@ -1,4 +1,13 @@
-"""How much each state of an absorbing Markov chain contributes to reaching a goal."""
+"""How much each state of an absorbing Markov chain contributes to reaching a goal.
+
+Let ``N[a, b]`` be the expected visits to ``b`` from ``a``. All of ``N`` would pair every state with
+all others, but only the entries opposite to links are needed. They follow from taking states out of
+the chain, those with few links first, and putting them back in reverse (Erisman and Tinney, "On
+computing certain elements of the inverse of a sparse matrix", CACM 1975). Matrices are tables of
+``source``, ``target`` and ``value``.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -6,76 +15,134 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.graphs import with_shares
+from tillstream.operators.joins import lookup
+from tillstream.operators.ordered import ordered_scan, sum_before
 from tillstream.session import checkpointed
 
-# Up to here the chain is a matrix of at most 8 MB, which is inverted directly.
-DENSE_STATES = 1000
-_NEGLIGIBLE = 1e-13
+_ENDS = ["source", "target"]
+
+
+@dataclass(frozen=True)
+class _Removal:
+    """States taken out together: the ``links`` among them, and what a walk does while it is there.
+
+    ``stays`` holds its visits from one of them, ``entries`` those after a step from a state that
+    remains, and ``exits`` the chances of the remaining state at which it comes out.
+    """
+
+    links: DataFrame
+    stays: DataFrame
+    entries: DataFrame
+    exits: DataFrame
 
 
-def removal_effects(
-    steps: DataFrame, start: str, goal: str, dense_states: int = DENSE_STATES
-) -> DataFrame:
+def removal_effects(steps: DataFrame, start: str, goal: str, block_states: int = 256) -> DataFrame:
     """For each ``state``, the share of walks from ``start`` to ``goal`` that pass through it.
 
-    ``steps`` has ``source``, ``target`` and ``weight``, and every walk must end. With ``N[a, b]``
-    the expected visits to ``b`` from ``a``, a walk meets state ``s`` with probability
-    ``N[start, s] / N[s, s]`` and goes on to the goal with ``N[s, goal]``. So one solution serves
-    all states. ``removal_effect`` is null if the goal cannot be reached.
+    ``steps`` has ``source``, ``target`` and ``weight``, and every walk must end. A walk meets state
+    ``s`` with probability ``N[start, s] / N[s, s]`` and goes on to the goal with ``N[s, goal]``. No
+    task solves more than ``block_states`` states. ``removal_effect`` is null if the goal cannot be
+    reached.
     """
-    links = checkpointed(with_shares(steps))
-    states = links.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-    if states.count() <= dense_states:
-        visits = _visits_by_inversion(links, start, goal)
-    else:
-        visits = _visits_by_walking(links, states, start, goal)
-
-    success = visits.where(F.col("state") == start).agg(F.max("to_goal")).scalar()
-    through = F.col("from_start") / F.col("from_itself") * F.col("to_goal")
+    shares = checkpointed(with_shares(steps).withColumnRenamed("share", "value"))
+    states = shares.select(F.explode(F.array(*_ENDS)).alias("state")).distinct()
+    # Links without weight change no walk, but have the entries opposite to them computed.
+    state = F.col("state")
+    asked = [(state, state), (state, F.lit(start)), (F.lit(goal), state)]
+    links = shares
+    for source, target in asked:
+        links = links.union(states.select(source, target, F.lit(0.0)))
+
+    removals = []
+    while not (links := checkpointed(_summed(links))).isEmpty():
+        removal, links = _remove_some(links, block_states)
+        removals.append(removal)
+    visits = links.limit(0)
+    for removal in reversed(removals):
+        visits = checkpointed(_put_back(removal, visits))
+
+    def entries(name: str, end: str, other_is: Column | str) -> DataFrame:
+        chosen = visits.where(F.col("target" if end == "source" else "source") == other_is)
+        return chosen.select(F.col(end).alias("state"), F.col("value").alias(name))
+
+    to_goal = entries("to_goal", "source", goal)
+    success = to_goal.where(state == start).agg(F.max("to_goal")).scalar()
+    through = F.zeroifnull(F.col("from_start") / F.col("from_itself") * F.col("to_goal"))
     effect = F.least(F.greatest(F.try_divide(through, success), F.lit(0.0)), F.lit(1.0))
-    return visits.select("state", F.when(success > 0, effect).alias("removal_effect"))
-
-
-def _visits_by_inversion(links: DataFrame, start: str, goal: str) -> DataFrame:
-    shares = links.toArrow().to_pandas().pivot(index="source", columns="target", values="share")
-    states = shares.index.union(shares.columns).union([start, goal])
-    chain = shares.reindex(index=states, columns=states).to_numpy(dtype=float, na_value=0.0)
-    expected = np.linalg.inv(np.eye(len(states)) - chain)
-    visits = pa.table(
-        {
-            "state": states,
-            "from_start": expected[states.get_loc(start)],
-            "from_itself": expected.diagonal(),
-            "to_goal": expected[:, states.get_loc(goal)],
-        }
+    return (
+        entries("from_itself", "source", F.col("source"))
+        .join(entries("from_start", "target", start), "state", "left")
+        .join(to_goal, "state", "left")
+        .select("state", F.when(success > 0, effect).alias("removal_effect"))
     )
-    return links.sparkSession.createDataFrame(visits)
 
 
-def _visits_by_walking(links: DataFrame, states: DataFrame, start: str, goal: str) -> DataFrame:
-    """Start a walker in every state, and add up where they are until all walks have ended."""
-    origin, at, mass = F.col("origin"), F.col("source"), F.col("mass")
+def _remove_some(links: DataFrame, block_states: int) -> tuple[_Removal, DataFrame]:
+    """Take out blocks of states with no link between blocks, and give the links that bypass them.
 
-    def visit(state: Column, kind: str, counts: Column) -> Column:
-        return F.struct(F.when(counts, state).alias("state"), F.lit(kind).alias("kind"))
+    States are put in blocks by their number of links, and stay if a neighbour is in an earlier one.
+    """
+    ends = links.select(F.explode(F.array(*_ENDS)).alias("state"))
+    degrees = checkpointed(ends.groupBy("state").count())
+    ranked = ordered_scan(degrees, [], ["count", "state"], rank=sum_before(F.lit(1)))
+    blocks = checkpointed(ranked.select("state", F.floor(F.col("rank") / block_states)))
+    source_block, target_block = F.col("source_block"), F.col("target_block")
+    later = F.when(source_block > target_block, F.col("source")).otherwise(F.col("target"))
+    staying = _with_blocks(links, blocks).where(source_block != target_block).select(later)
+    removed = blocks.join(staying.toDF("state").distinct(), "state", "left_anti")
+    placed = checkpointed(_with_blocks(links, removed))
 
-    kinds = F.array(
-        visit(at, "from_start", origin == start),
-        visit(at, "from_itself", origin == at),
-        visit(origin, "to_goal", at == goal),
-    )
-    walkers = states.select(F.col("state").alias("origin")).withColumns(
-        {"source": origin, "mass": F.lit(1.0)}
+    def part(condition: Column) -> DataFrame:
+        return placed.where(condition).select(*_ENDS, "value")
+
+    def solve(block: pa.Table) -> pa.Table:
+        names = np.concatenate([block[end].to_numpy() for end in ("source", "target")])
+        states, numbers = np.unique(names, return_inverse=True)
+        chain, reached = np.zeros((len(states), len(states))), np.eye(len(states))
+        pairs = tuple(numbers.reshape(2, -1))
+        chain[pairs], reached[pairs] = block["value"].to_numpy(), 1
+        for _ in range(len(states).bit_length()):
+            reached = np.sign(reached @ reached)
+        sources, targets = np.nonzero(reached)
+        visits = np.linalg.inv(np.eye(len(states)) - chain)[sources, targets]
+        return pa.table({"source": states[sources], "target": states[targets], "value": visits})
+
+    leaves, enters = source_block.isNotNull(), target_block.isNotNull()
+    by_block = placed.where(leaves & enters).groupBy("source_block")
+    stays, into = checkpointed(by_block.applyInArrow(solve, links.schema)), part(~leaves & enters)
+    exits = _product(stays, part(leaves & ~enters))
+    removal = _Removal(part(leaves & enters), stays, _product(into, stays), exits)
+    return removal, part(~leaves & ~enters).union(_product(into, exits))
+
+
+def _put_back(removal: _Removal, visits: DataFrame) -> DataFrame:
+    """Extend the visits opposite to the remaining states' links to those of the removed states."""
+    entries = removal.entries.toDF("before", "state", "entry")
+    ways = entries.join(removal.exits.toDF("state", "after", "exit"), "state")
+    ways = lookup(ways, visits.toDF("after", "before", "back"), ["after", "before"])
+    outward = ways.groupBy("state", "before").agg(F.sum(F.col("exit") * F.col("back")).alias("out"))
+    inward = ways.groupBy("after", "state").agg(F.sum(F.col("back") * F.col("entry")))
+
+    opposite = removal.links.select("target", "source").toDF(*_ENDS)
+    returning = (
+        opposite.join(entries.withColumnRenamed("state", "target"), "target")
+        .join(outward.withColumnRenamed("state", "source"), ["source", "before"])
+        .select(*_ENDS, F.col("out") * F.col("entry"))
     )
-    totals = None
-    while (walkers.agg(F.sum(mass)).first()[0] or 0) > _NEGLIGIBLE:
-        seen = walkers.select(F.inline(kinds), mass).where(F.col("state").isNotNull())
-        seen = seen if totals is None else seen.unionByName(totals)
-        totals = checkpointed(seen.groupBy("state", "kind").agg(F.sum(mass).alias("mass")))
-        walkers = checkpointed(
-            walkers.join(links, "source")
-            .groupBy(origin, F.col("target").alias("source"))
-            .agg(F.sum(mass * F.col("share")).alias("mass"))
-        )
-    wide = totals.groupBy("state").pivot("kind", ["from_start", "from_itself", "to_goal"])
-    return wide.sum("mass").fillna(0.0)
+    among = _summed(removal.stays.join(opposite, _ENDS, "left_semi").union(returning))
+    return visits.union(outward).union(inward).union(among)
+
+
+def _with_blocks(links: DataFrame, blocks: DataFrame) -> DataFrame:
+    for end in _ENDS:
+        links = lookup(links, blocks.toDF(end, f"{end}_block"), [end], "left")
+    return links
+
+
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    terms = left.toDF("source", "via", "first").join(right.toDF("via", "target", "second"), "via")
+    return _summed(terms.withColumn("value", F.col("first") * F.col("second")))
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*_ENDS).agg(F.sum("value").alias("value"))

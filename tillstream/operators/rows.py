@@ -1,9 +1,8 @@
 """Reshape and route rows."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +11,10 @@ from tillstream.session import shuffle_partitions
 _COPIES_PER_PIECE = 4096
 
 
+def schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
@@ -37,22 +40,6 @@ def split_by(rows: DataFrame, outcome: Column, labels: Sequence[str]) -> dict[st
     return {label: rows.where(outcome == label) for label in labels}
 
 
-def count_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows that lie close together in a task, with their ``count``.
-
-    This needs neither a shuffle nor state, so it can thin out a stream ahead of a costly step.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            counted = grouped.aggregate([([], "count_all")])
-            yield from counted.rename_columns({"count_all": "count"}).to_batches()
-
-    fields = [*(f"{name} {sql_type}" for name, sql_type in rows.dtypes), "count bigint"]
-    return rows.mapInArrow(count, ", ".join(fields))
-
-
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Undo a count: give each row ``copies`` times, numbered from 0 in the column ``copy``.
 
@@ -67,9 +54,3 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
         .withColumn("copy", F.explode(numbers))
         .drop("_first", copies)
     )
-
-
-def first_copies(rows: DataFrame) -> DataFrame:
-    """Of rows that differ only in ``seq``, keep the one that arrived first."""
-    fields = [name for name in rows.columns if name != "seq"]
-    return rows.groupBy(*fields).agg(F.min("seq").alias("seq")).select(rows.columns)

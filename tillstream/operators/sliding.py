@@ -21,15 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import bucket, bucket_start, floor_div, shifted
-from tillstream.operators.event_time import due_time
 from tillstream.operators.ranking import first_n
-from tillstream.operators.rows import count_nearby_copies
 from tillstream.session import shuffle_partitions
 
 # With blocks of four window lengths, one span in four is cut in two.
 _LENGTHS_PER_BLOCK = 4
-# Spans that will be cut into more pieces than this are worth merging first.
-_FEW_PIECES = 16
 
 
 @dataclass(frozen=True)
@@ -63,43 +59,26 @@ class Sliding:
 
 
 def count_sliding(events: DataFrame, windows: Sliding, keys: Sequence[str] = ()) -> DataFrame:
-    """``count`` the events per window and key. Windows without events give no row.
-
-    ``events`` is a table, or a stream with a watermark on ``ts`` that is read in append mode.
-    """
-    spans = event_spans(events, windows, keys)
-    runs = spans.drop("block") if events.isStreaming else span_runs(spans, keys)
-    return each_window(runs, windows)
+    """``count`` the events per window and key. Windows without events give no row."""
+    return each_window(span_runs(event_spans(events, windows, keys), keys), windows)
 
 
 def event_spans(
     events: DataFrame, windows: Sliding, keys: Sequence[str], block: timedelta | None = None
 ) -> DataFrame:
-    """``count`` the events per key and span.
-
-    A stream gives out all spans of a block together, once the watermark has passed the end of the
-    block's last window. Its blocks are single windows unless ``block`` trades delay for less state.
-    """
+    """``count`` the events per key and span."""
     spans = events.select(
         *keys, windows.first("ts").alias("first_window"), windows.last("ts").alias("last_window")
     )
-    if not events.isStreaming:
-        pieces = _cut_at_blocks(spans, windows.per_block(block))
-        return pieces.groupBy(pieces.columns).count()
-
-    size = windows.per_block(block or windows.slide)
-    cut_finely = windows.length > _FEW_PIECES * size * windows.slide
-    counted = count_nearby_copies(spans) if cut_finely else spans.withColumn("count", F.lit(1))
-    block_end = windows.end((F.col("block") + 1) * size - 1)
-    pieces = _cut_at_blocks(counted, size).select("*", due_time(block_end, events))
-    return _sum_equal(pieces, [*keys, "due"], ["count"]).drop("due")
+    pieces = cut_at_blocks(spans, windows.per_block(block))
+    return pieces.groupBy(pieces.columns).count()
 
 
 def sum_spans(
     spans: DataFrame, windows: Sliding, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     """Cut a table of any spans into blocks, and add up the measures of equal pieces."""
-    return _sum_equal(_cut_at_blocks(spans, windows.per_block()), keys, measures)
+    return _sum_equal(cut_at_blocks(spans, windows.per_block()), keys, measures)
 
 
 def with_distinct(
@@ -175,7 +154,8 @@ def top_per_window(
     return first_n(each_window(contenders, windows), ["window_end", *within], order, top)
 
 
-def _cut_at_blocks(spans: DataFrame, size: int) -> DataFrame:
+def cut_at_blocks(spans: DataFrame, size: int) -> DataFrame:
+    """One piece of each span for every ``block`` of ``size`` windows that it reaches."""
     first, last = F.col("first_window"), F.col("last_window")
     block_start = F.col("block") * size
     return (

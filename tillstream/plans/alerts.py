@@ -50,11 +50,13 @@ def list_for_review(user_alerts: DataFrame, behavior: DataFrame) -> DataFrame:
     return users.join(later_buys, "user_id", "left").fillna(0, ["later_buys"])
 
 
-def write_labelled_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_labelled_outputs(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
     """Write all three kinds of alert into one store, and count what it holds per label and day."""
     timeouts = order_deadline_verdicts(spark, data_dir).where(F.col("status") == "timeout")
     order_alerts = label_alerts(timeouts, TIMEOUT, "order_id", "verdict_ts")
-    store = alert_store(spark, work_folder(spark, "alerts"))
+    store = alert_store(spark, store_dir or work_folder(spark, "alerts"))
     store_alerts(_user_alerts(spark, data_dir).unionByName(order_alerts), store)
     return (
         store.read()

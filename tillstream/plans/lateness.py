@@ -7,7 +7,7 @@ That clock moves with every record, so the results do not depend on how a feed i
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import HOUR, MINUTE, SECOND, period_end, shifted
@@ -81,13 +81,26 @@ def split_by_fate(
 def count_revised_windows(fate_spans: DataFrame, windows: Sliding) -> DataFrame:
     """The first and final count of each window and URL that has a late or dropped request."""
     runs = span_runs(fate_spans, ["url"], _FATES).where(F.col("late") + F.col("dropped") > 0)
-    return each_window(runs, windows).select(
-        "window_end",
-        "url",
-        F.col("on_time").alias("first_count"),
-        (F.col("on_time") + F.col("late")).alias("final_count"),
-        "dropped",
+    return _counts_per_window(runs, windows)
+
+
+def count_changed_windows(
+    arrived: DataFrame, earlier: DataFrame, windows: Sliding, fired: tuple[Column, Column]
+) -> DataFrame:
+    """The counts of the windows that a delivery fires, and of fired ones that it has requests for.
+
+    ``fired`` holds the times up to which windows had fired before the delivery, and have after it.
+    """
+    news = arrived.withColumn("news", F.col("late") + F.col("dropped"))
+    spans = news.unionByName(earlier.withColumn("news", F.lit(0)))
+    first_new, first_open = map(windows.first, fired)
+    runs = span_runs(spans, ["url"], [*_FATES, "news"]).withColumns(
+        {
+            "first_window": F.greatest("first_window", F.when(F.col("news") == 0, first_new)),
+            "last_window": F.least("last_window", first_open - 1),
+        }
     )
+    return _counts_per_window(runs.where(F.col("first_window") <= F.col("last_window")), windows)
 
 
 def profile_disorder(
@@ -132,3 +145,13 @@ def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each feed a given delay would lose, for choosing the jobs' delays."""
     feeds = (USER_BEHAVIOR, LOGINS, AD_CLICKS, ORDER_EVENTS)
     return profile_disorder({feed.name: feed.read(spark, data_dir) for feed in feeds})
+
+
+def _counts_per_window(runs: DataFrame, windows: Sliding) -> DataFrame:
+    return each_window(runs, windows).select(
+        "window_end",
+        "url",
+        F.col("on_time").alias("first_count"),
+        (F.col("on_time") + F.col("late")).alias("final_count"),
+        "dropped",
+    )

@@ -113,12 +113,14 @@ def find_takeovers(attempts: DataFrame, failures: int = 3, within: timedelta = M
     )
 
 
-def span_attempts(
-    attempts: DataFrame, windows: Sliding, block: timedelta | None = None
-) -> DataFrame:
-    """The spans of attempts per address and ``failed_user``, which is null for other outcomes."""
-    marked = attempts.withColumn("failed_user", F.when(failed(), F.col("user_id")))
-    return event_spans(marked, windows, ["ip", "failed_user"], block)
+def failed_user() -> Column:
+    """The user of a failure, and null for any other outcome."""
+    return F.when(failed(), F.col("user_id")).alias("failed_user")
+
+
+def span_attempts(attempts: DataFrame, windows: Sliding) -> DataFrame:
+    """The spans of attempts per address and :func:`failed_user`."""
+    return event_spans(attempts.select("*", failed_user()), windows, ["ip", "failed_user"])
 
 
 def find_spraying(attempt_spans: DataFrame, windows: Sliding, users: int = 10) -> DataFrame:

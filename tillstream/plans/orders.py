@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.fields import present
@@ -47,20 +47,17 @@ def paid_in_time(limit: timedelta) -> Column:
     return F.col("pay_ts") < shifted("create_ts", limit)
 
 
-def summarize_orders(events: DataFrame) -> DataFrame:
-    """One row per order with a create or a pay, holding the earliest time of each."""
-    times = events.where(is_event(CREATE, PAY)).select(
-        "order_id",
-        F.when(is_event(CREATE), F.col("ts")).alias("create_ts"),
-        F.when(is_event(PAY), F.col("ts")).alias("pay_ts"),
+def summarize_orders(events: DataFrame, *measures: Column) -> DataFrame:
+    """One row per order with a create or a pay: the earliest time of each, and any ``measures``."""
+    return (
+        events.where(is_event(CREATE, PAY))
+        .groupBy("order_id")
+        .agg(
+            F.min(F.when(is_event(CREATE), F.col("ts"))).alias("create_ts"),
+            F.min(F.when(is_event(PAY), F.col("ts"))).alias("pay_ts"),
+            *measures,
+        )
     )
-    return merge_orders(times)
-
-
-def merge_orders(orders: DataFrame) -> DataFrame:
-    """Combine several summaries of the same orders into one each."""
-    earliest = (F.min(name).alias(name) for name in ("create_ts", "pay_ts"))
-    return orders.groupBy("order_id").agg(*earliest)
 
 
 def classify_orders(orders: DataFrame, limit: timedelta = PAY_LIMIT) -> DataFrame:
@@ -80,33 +77,6 @@ def route_verdicts(verdicts: DataFrame) -> dict[str, DataFrame]:
     return split_by(verdicts, output, [PAID_OUTPUT, TIMEOUT_OUTPUT])
 
 
-def trace_verdicts(orders: DataFrame, limit: timedelta, grace: timedelta) -> DataFrame:
-    """The verdicts that each order passes through in event time, numbered by ``step``.
-
-    An order is unpaid at its deadline, and lacks its create at the time of its pay. If the other
-    event follows more than ``grace`` after that, the interim verdict comes before the final one.
-    ``verdict_ts`` is when a verdict became true, and ``is_last`` marks the one that stands.
-    """
-    create_ts, pay_ts, deadline = F.col("create_ts"), F.col("pay_ts"), shifted("create_ts", limit)
-    pay_overdue = pay_ts > shifted(deadline, grace)
-    create_overdue = create_ts > shifted(pay_ts, grace)
-    interim = F.struct(
-        F.when(pay_overdue, create_ts).alias("create_ts"),
-        F.when(create_overdue, pay_ts).alias("pay_ts"),
-    )
-    states = F.array(F.when(pay_overdue | create_overdue, interim), F.struct(create_ts, pay_ts))
-    steps = orders.select("order_id", F.posexplode(F.array_compact(states)))
-    verdicts = classify_orders(steps.select("order_id", "pos", "col.*"), limit)
-    in_order = Window.partitionBy("order_id").orderBy("pos")
-    return verdicts.select(
-        "*",
-        (F.col("pos") + 1).alias("step"),
-        F.lag("status").over(in_order).alias("previous_status"),
-        F.lead("status").over(in_order).isNull().alias("is_last"),
-        F.nvl2(pay_ts, F.greatest(create_ts, pay_ts), deadline).alias("verdict_ts"),
-    ).drop("pos")
-
-
 def judge_at_deadline(orders: DataFrame, limit: timedelta = PAY_LIMIT) -> DataFrame:
     """One verdict per created order, dated at its payment deadline."""
     created = orders.where(present("create_ts"))

@@ -64,10 +64,11 @@ def book_receipts(
 ) -> DataFrame:
     """Give each payment the earliest free receipt that fits, and write out those left over."""
     near = around_payment(tolerance)
-    bookable = receipts.where(has_transaction())
+    can_match = has_transaction() & present("receipt_ts")
+    bookable = receipts.where(can_match)
     booked = checkpointed(match_one_to_one(payments, bookable, "tx_id", "pay_seq", near))
     left_over = booked.where(~present("pay_seq")).select(receipts.columns)
-    left_over.unionByName(receipts.where(~has_transaction())).write.parquet(unbooked_path)
+    left_over.unionByName(receipts.where(~can_match)).write.parquet(unbooked_path)
     return booked.where(present("pay_seq")).select(*payments.columns, "pay_channel", "receipt_ts")
 
 
@@ -162,10 +163,16 @@ def unmatched_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_partner(receipts, payments, ["tx_id"], around_payment().mirrored())
 
 
-def reconcile_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments paired with receipts so that no receipt is booked twice."""
-    payments, receipts = filter_payments(spark, data_dir), _read_receipts(spark, data_dir)
-    return book_receipts(payments, receipts, work_folder(spark, "unbooked_receipts"))
+def reconcile_one_to_one(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Payments paired with receipts so that no receipt is booked twice.
+
+    All other receipts, those without a time too, are written to the new folder ``store_dir``.
+    """
+    receipts = RECEIPTS.read(spark, data_dir).withColumnRenamed("ts", "receipt_ts")
+    unbooked = store_dir or work_folder(spark, "unbooked_receipts")
+    return book_receipts(filter_payments(spark, data_dir), receipts, unbooked)
 
 
 def reconciliation_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,18 +58,25 @@ def count_new_visitors(views: DataFrame, store: str, since: date | None = None)
     )
 
 
-def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_sketch_rollup(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
     """Daily and trailing seven-day reach per category, answered from stored sketches alone."""
     views = keep_page_views(USER_BEHAVIOR.read(spark, data_dir), "user_id", "category_id")
-    store = work_folder(spark, "visitor_sketches")
+    store = store_dir or work_folder(spark, "visitor_sketches")
     store_daily_sketches(views, store)
     return estimate_reach(spark, store)
 
 
-def new_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's first-time visitors, at the price of a very small undercount."""
+def new_visitors_approx(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Each day's first-time visitors, at the price of a very small undercount.
+
+    With ``since``, the run goes on from the record that earlier ones left in ``store_dir``.
+    """
     views = keep_page_views(USER_BEHAVIOR.read(spark, data_dir), "user_id")
-    return count_new_visitors(views, work_folder(spark, "visitors_seen"))
+    return count_new_visitors(views, store_dir or work_folder(spark, "visitors_seen"), since)
 
 
 def _sketches(spark: SparkSession, store: str) -> DailyTable:

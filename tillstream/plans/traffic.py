@@ -1,14 +1,11 @@
 """Page views of the whole site."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.fields import present
 from tillstream.functions.times import DAY, HOUR, period_start, week_start
 from tillstream.operators.rows import key_value, union_all
-from tillstream.operators.tumbling import tumbling_aggregate
 from tillstream.sources.feeds import USER_BEHAVIOR
 
 # The behaviour feed's labels for viewing, saving, putting in the cart and buying.
@@ -25,10 +22,6 @@ def keep_page_views(behavior: DataFrame, *needed: str) -> DataFrame:
     return behavior.where(did(VIEW) & present("ts", *needed))
 
 
-def count_page_views(views: DataFrame, window: timedelta = HOUR) -> DataFrame:
-    return tumbling_aggregate(views, window, count="page_views")
-
-
 def roll_up_traffic(views: DataFrame) -> DataFrame:
     """Page views and exact distinct visitors and items, per hour, day and week.
 

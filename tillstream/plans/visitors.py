@@ -34,11 +34,13 @@ def visitor_sketch() -> Column:
     return F.hll_sketch_agg("user_id", _SKETCH_PRECISION)
 
 
-def estimate_visitors(views: DataFrame, window: timedelta = HOUR) -> DataFrame:
-    """Exact page views and estimated visitors per window, in a table or a stream."""
+def estimate_visitors(
+    views: DataFrame, window: timedelta = HOUR, copies: Column | int = 1
+) -> DataFrame:
+    """Exact page views and estimated visitors per window. Each row is ``copies`` views."""
     estimate = F.hll_sketch_estimate(visitor_sketch()).alias("visitors_estimate")
     windowed, keys = assign_windows(views, window)
-    counts = windowed.groupBy(keys).agg(F.count("*").alias("page_views"), estimate)
+    counts = windowed.groupBy(keys).agg(F.sum(F.lit(copies)).alias("page_views"), estimate)
     return counts.select("window_end", "page_views", "visitors_estimate")
 
 

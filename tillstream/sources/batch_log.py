@@ -1,5 +1,7 @@
 """Append-only Parquet tables with one folder per micro-batch."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +22,7 @@ class BatchLog:
     """A table to which each batch is added at most once.
 
     Spark gives a batch the same id and the same rows when it repeats it after a failure, so
-    skipping a ``batch_id=N`` folder that exists makes the output exactly-once. With ``daily_by``,
+    skipping a published ``batch_id=N`` folder makes the output exactly-once. With ``daily_by``,
     batches are split by the UTC day of that column, and a job rereads only the days it touches.
     """
 
@@ -30,16 +32,21 @@ class BatchLog:
         self._spark = spark
         self._columns = StructType.fromDDL(schema).fieldNames()
         self._daily_by = daily_by
+        self._own = storage.OwnFolders(spark)
         storage.make_folder(spark, path)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.select(self._columns)
         if self._daily_by:
             rows = rows.withColumn("day", day_of(self._daily_by))
-        storage.write_once(rows, self._folder(batch_id), ["day"] if self._daily_by else [])
+        self._own.write(rows, self._folder(batch_id), ["day"] if self._daily_by else [])
 
     def has(self, batch_id: int) -> bool:
-        return storage.exists(self._spark, self._folder(batch_id))
+        return storage.is_published(self._spark, self._folder(batch_id))
+
+    def drop_own_batches(self, keep: Iterable[int]) -> None:
+        """Remove the batches that were appended through this object, except for ``keep``."""
+        self._own.keep_only(map(self._folder, keep))
 
     def read(self) -> DataFrame:
         return self.history().select(self._columns)
@@ -60,17 +67,20 @@ class BatchLog:
         return newest.select(*keys, "newest.*").select(self._columns)
 
     def batch(self, batch_id: int) -> DataFrame:
-        rows = self._spark.read.schema(self.schema).parquet(self._folder(batch_id))
-        return rows.select(self._columns)
-
-    def before(
-        self, batch_id: int, *, days_of: DataFrame | None = None, since: int = INITIAL_LOAD
-    ) -> DataFrame:
-        """The rows of earlier batches, from the batch ``since`` on."""
-        if not any(map(self.has, reversed(range(since, batch_id)))):
+        return self.batches([batch_id])
+
+    def batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of these batches. No other folder of the table is listed."""
+        folders = list(map(self._folder, batch_ids))
+        if not folders:
+            return no_rows(self._spark, self.schema)
+        return self._spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def before(self, batch_id: int, *, days_of: DataFrame | None = None) -> DataFrame:
+        """The rows of all earlier batches."""
+        if not any(map(self.has, reversed(range(INITIAL_LOAD, batch_id)))):
             return no_rows(self._spark, self.schema)
-        earlier = self.history(days_of).where(F.col("batch_id").between(since, batch_id - 1))
-        return earlier.select(self._columns)
+        return self.history(days_of).where(F.col("batch_id") < batch_id).select(self._columns)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

@@ -1,38 +1,43 @@
 """Parquet tables that batch jobs write a whole day at a time."""
 
-import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sources import storage
+from tillstream.session import checkpointed
+from tillstream.sources.listed_table import ListedTable
+from tillstream.sources.storage import NULL_PARTITION
 
 
-@dataclass(frozen=True)
 class DailyTable:
     """A table in which each run replaces the days that it covers, and leaves other days alone.
 
-    A run adds a ``version=N`` folder, split by the ``folders`` and ``day`` columns, and each day is
-    read from the newest version that has it. Unlike overwriting partitions, that is atomic, also
-    retires a day's folders that the new run no longer fills, and deletes nothing.
+    It has one folder for each value of ``folders`` and ``day``, and Spark reads it as any Parquet
+    table. Unlike overwriting partitions, a replacement is atomic, also retires a day's folders that
+    the new run no longer fills, and writes nothing for a day that has not changed.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    day: str
-    folders: Sequence[str] = ()
-
-    def replace_days(self, rows: DataFrame) -> None:
-        versions = (f"{self.path}/version={number}" for number in itertools.count())
-        unused = next(path for path in versions if not storage.exists(self.spark, path))
-        split = [*self.folders, self.day]
-        storage.write_once(rows.hint("rebalance", *split), unused, split)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, day: str, folders: Sequence[str] = ()
+    ):
+        self._table = ListedTable(spark, path, schema, [*folders, day])
+        self._day = day
+
+    def replace_days(self, rows: DataFrame, days: DataFrame | None = None) -> None:
+        """Make ``rows`` all that the table has for their days, or for all of the given ``days``."""
+        stored, day = self.read(), F.col(self._day).cast("string")
+        folder = F.concat(F.lit(f"{self._day}="), F.coalesce(day, F.lit(NULL_PARTITION)))
+        if stored.isEmpty():
+            self._table.replace(rows, [])
+            return
+
+        rows = checkpointed(rows.select(stored.columns))
+        days = rows if days is None else days
+        covered = stored.where(folder.isin(days.agg(F.collect_set(folder)).first()[0]))
+        differences = rows.exceptAll(covered).union(covered.exceptAll(rows))
+        if changed := differences.agg(F.collect_set(folder)).first()[0]:
+            self._table.replace(rows.where(folder.isin(changed)), changed)
 
     def read(self) -> DataFrame:
-        storage.make_folder(self.spark, self.path)
-        stored = self.spark.read.schema(f"{self.schema}, version int").parquet(self.path)
-        newest = stored.groupBy(self.day).agg(F.max("version").alias("version"))
-        return stored.join(newest, [self.day, "version"], "left_semi").drop("version")
+        return self._table.read()

@@ -42,6 +42,8 @@ def parse_requests(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add the fields of a web request. Times are read in ``zone``, whatever the line claims."""
     field_count = max(_REQUEST_FIELDS.values()) + 1
     values = {name: _field(index) for name, index in _REQUEST_FIELDS.items()}
+    # Servers put the user in one of two places, and a dash in the other.
+    values["user_id"] = F.when(values["user_id"] == "-", _field(2)).otherwise(values["user_id"])
     values["ts"] = _request_time(values["ts"], zone)
     reason = (
         _shape_reason(field_count)

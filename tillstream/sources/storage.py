@@ -1,12 +1,27 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark calls the partition folder of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+# Holds the number of other files in a published folder.
+_MARKER = "_PUBLISHED"
+
+
+class StoredFile(NamedTuple):
+    """A data file, by its ``name`` below some folder and by its full ``uri``."""
+
+    name: str
+    uri: str
+    size: int
+    modified_millis: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,6 +44,30 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def data_files(spark: SparkSession, folder: str) -> Iterator[StoredFile]:
+    """The files below a folder that Spark's readers would see, listed only as far as is asked."""
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location) if system.isDirectory(location) else ():
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            inside = data_files(spark, f"{folder}/{name}")
+            yield from (file._replace(name=f"{name}/{file.name}") for file in inside)
+        else:
+            uri = status.getPath().toUri().toString()
+            yield StoredFile(name, uri, status.getLen(), status.getModificationTime())
+
+
+def move(spark: SparkSession, path: str, target: str) -> str:
+    """Give a file or folder a name that is not in use, and return its new URI."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, path)[1], location):
+        raise OSError(f"could not publish {target}; is another run writing to it?")
+    return system.makeQualified(location).toUri().toString()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text that :func:`write_note` stored."""
     system, location = _locate(spark, path)
@@ -52,28 +91,44 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
             stream.close()
 
 
-def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store ``rows`` as a Parquet folder that appears whole or not at all, unless it exists."""
-    if exists(rows.sparkSession, path):
-        return
-    with _staged(rows.sparkSession, path) as staged:
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`write_once` has put all of this folder in place."""
+    marker = f"{path}/{_MARKER}"
+    return exists(spark, marker) and _count_files(spark, path) > int(read_note(spark, marker))
+
+
+def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
+    """Store ``rows`` as a Parquet folder unless it is published, and say whether this call did.
+
+    The folder is written under another name and then renamed. An object store does that file by
+    file, so a marker tells a whole folder from a part. A part is hidden from readers and replaced.
+    """
+    spark = rows.sparkSession
+    if is_published(spark, path):
+        return False
+    with _staged(spark, path) as staged:
         rows.write.partitionBy(*partition_by).parquet(staged)
+        write_note(spark, f"{staged}/{_MARKER}", str(_count_files(spark, staged)))
+        if exists(spark, path) and not is_published(spark, path):
+            move(spark, path, _hidden_beside(path, "unfinished"))
+    return True
 
 
-class RollingWriter:
-    """Writes as :func:`write_once` does. Of the folders that it has made, it keeps the last few."""
+class OwnFolders:
+    """Writes as :func:`write_once` does, and can remove the folders that it has made itself."""
 
-    def __init__(self, keep: int):
-        self._keep = keep
-        self._made: list[str] = []
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        if exists(rows.sparkSession, path):
-            return
-        write_once(rows, path)
-        self._made.append(path)
-        if len(self._made) > self._keep:
-            _remove(rows.sparkSession, self._made.pop(0))
+    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        if write_once(rows, path, partition_by):
+            self._made.add(path)
+
+    def keep_only(self, paths: Iterable[str]) -> None:
+        for outdated in self._made.difference(paths):
+            _remove(self._spark, outdated)
+            self._made.remove(outdated)
 
 
 @contextmanager
@@ -94,12 +149,19 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
 
 @contextmanager
 def _staged(spark: SparkSession, path: str) -> Iterator[str]:
-    # Spark's readers skip names that start with an underscore.
-    staged = f"{path.rpartition('/')[0]}/_staged-{uuid.uuid4().hex}"
+    staged = _hidden_beside(path, "staged")
     yield staged
-    system, target = _locate(spark, path)
-    if system.exists(target) or not system.rename(_locate(spark, staged)[1], target):
-        raise OSError(f"could not publish {path}; is another run writing to it?")
+    move(spark, staged, path)
+
+
+def _hidden_beside(path: str, kind: str) -> str:
+    # Spark's readers skip names that start with an underscore.
+    return f"{path.rpartition('/')[0]}/_{kind}-{uuid.uuid4().hex}"
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount()
 
 
 def _locate(spark: SparkSession, path: str):

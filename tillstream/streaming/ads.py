@@ -1,12 +1,14 @@
 """The live click quota, and counts of the clicks that pass it."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.fields import present
-from tillstream.functions.times import DAY, bucket_start
+from tillstream.functions.times import day_of
+from tillstream.operators.rows import union_all
 from tillstream.operators.sliding import Sliding
 from tillstream.plans.ads import (
     CLICK_FIELDS,
@@ -17,20 +19,26 @@ from tillstream.plans.ads import (
     pass_within_quota,
     warn_over_quota,
 )
-from tillstream.sources.batch_log import BatchLog
+from tillstream.session import checkpointed
 from tillstream.sources.feeds import AD_CLICKS
+from tillstream.streaming.gate import DEFAULT_DELAY, Gate
 from tillstream.streaming.inputs import stream_feed
 from tillstream.streaming.job import Source, StreamJob
-from tillstream.streaming.settled import DEFAULT_DELAY, publish_sliding_counts
+from tillstream.streaming.settled import count_into, each_window_release
 
-_NUMBERED_SCHEMA = f"{AD_CLICKS.schema}, click_day date, click_number int, day_start timestamp"
+_WARNING_SCHEMA = (
+    "user_id bigint, ad_id bigint, click_day date, alert_seq bigint, alert_ts timestamp, "
+    "message string"
+)
 
 
 def run_cap_ad_clicks(
     job: StreamJob, source: Source, *, quota: int = QUOTA, zone: str = "UTC"
 ) -> DataFrame:
     """Publish the clicks within the daily quota to ``passed``, and offenders to ``blacklist``."""
-    passed = job.append("passed", _enforce_quota(job, source, quota, zone))
+    clicks = stream_feed(job, AD_CLICKS, source, [*CLICK_FIELDS, "seq"])
+    passed = job.output("passed", AD_CLICKS.schema)
+    _enforce_quota(job, clicks, quota, zone, lambda rows, _, batch: passed.append(rows, batch))
     job.run(quota=quota, zone=zone)
     return passed.read()
 
@@ -46,10 +54,28 @@ def run_ad_clicks_by_province(
     delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
     """Publish clicks within quota per province to ``count``, and offenders to ``blacklist``."""
-    located = _enforce_quota(job, source, quota, zone).where(present("province"))
-    clicks, windows = job.with_watermark(located, delay), Sliding(window, slide)
+    clicks = stream_feed(job, AD_CLICKS, source, [*CLICK_FIELDS, "seq"])
     counts = job.output("count", "window_end timestamp, province string, click_count bigint")
-    publish_sliding_counts(job, clicks, windows, ["province"], counts, click_count=F.col("count"))
+    windows = Sliding(window, slide)
+
+    def behind_quota(gate: Gate) -> None:
+        def take(passed: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+            # Clicks over the quota count nowhere, but move event time like any other.
+            gate.take(union_all([passed, arrived.select("ts")]), batch_id)
+
+        _enforce_quota(job, clicks, quota, zone, take)
+
+    each_window_release(
+        job,
+        AD_CLICKS,
+        clicks,
+        windows,
+        delay,
+        count_into(counts, windows, {"click_count": F.col("count")}),
+        keys=["province"],
+        wanted=present("province"),
+        open_gate=behind_quota,
+    )
     job.run(quota=quota, zone=zone, window=window, slide=slide)
     return counts.read()
 
@@ -60,26 +86,32 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ad_clicks_by_province(job, AD_CLICKS.path(data_dir))
 
 
-def _enforce_quota(job: StreamJob, source: Source, quota: int, zone: str) -> DataFrame:
-    """Declare the ``blacklist`` output, and return the stream of the clicks that pass."""
-    numbered = job.relay(_number_across_batches(job, source, quota, zone)).drop("day_start")
-    job.append("blacklist", warn_over_quota(numbered, quota))
-    return pass_within_quota(numbered, quota)
-
-
-def _number_across_batches(job: StreamJob, source: Source, quota: int, zone: str) -> BatchLog:
-    """Number clicks on from earlier batches. However late one is, it counts against its own day."""
-    numbered = job.state("numbered_clicks", _NUMBERED_SCHEMA, daily_by="day_start")
-
-    def number(clicks: DataFrame, batch_id: int) -> None:
-        day_start = bucket_start(F.unix_date("click_day"), DAY)
-        arrived = number_clicks(clicks, quota, zone).withColumn("day_start", day_start)
-        earlier = numbered.before(batch_id, days_of=arrived)
-        used = earlier.groupBy(*QUOTA_KEYS).agg(F.max("click_number").alias("used"))
-        continued = arrived.join(used, list(QUOTA_KEYS), "left").withColumn(
-            "click_number", F.col("click_number") + F.zeroifnull("used")
+def _enforce_quota(
+    job: StreamJob,
+    clicks: DataFrame,
+    quota: int,
+    zone: str,
+    handle: Callable[[DataFrame, DataFrame, int], None],
+) -> None:
+    """Declare a query that warns in ``blacklist``, and hands on each batch's passed and all clicks.
+
+    Spark's state holds one counter per user, ad and day. However late a click is, it counts against
+    its own day. What a counter had before a batch is its total less that batch's clicks.
+    """
+    blacklist = job.output("blacklist", _WARNING_SCHEMA)
+    dated = clicks.withColumn("click_day", day_of("ts", zone))
+    totals = dated.groupBy(*QUOTA_KEYS).agg(F.count("*").alias("total"))
+
+    def number(rows: DataFrame, batch_id: int) -> None:
+        used = rows.groupBy(*QUOTA_KEYS).agg((F.max("total") - F.count("seq")).alias("used"))
+        arrived = rows.where(present("ts")).select(clicks.columns)
+        numbered = (
+            number_clicks(arrived.where(present("seq")), quota, zone)
+            .join(used.where(F.col("used") > 0), list(QUOTA_KEYS), "left")
+            .withColumn("click_number", F.col("click_number") + F.zeroifnull("used"))
         )
-        numbered.append(continued.where(F.col("click_number") <= quota + 1), batch_id)
+        numbered = checkpointed(numbered.where(F.col("click_number") <= quota + 1))
+        blacklist.append(warn_over_quota(numbered, quota), batch_id)
+        handle(pass_within_quota(numbered, quota), arrived, batch_id)
 
-    job.each_batch("quota", stream_feed(job, AD_CLICKS, source, [*CLICK_FIELDS, "seq"]), number)
-    return numbered
+    job.each_release("quota", union_all([job.with_end(dated), totals]), number, "update")

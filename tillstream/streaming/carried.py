@@ -2,80 +2,76 @@
 
 import json
 from bisect import bisect_left
-from datetime import timedelta
+from itertools import islice
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillstream.functions.times import micros
+from tillstream.functions.times import from_micros
 from tillstream.operators.event_time import with_clock
 from tillstream.sources import storage
-from tillstream.sources.batch_log import no_rows
 from tillstream.streaming.job import StreamJob
 
 
-class CarriedNumber:
-    """A number recorded after every batch, so that a repeated batch starts from the same value."""
+class CarriedValue:
+    """A small JSON value recorded by a batch, so that a repeated batch starts from the same one."""
 
     def __init__(self, job: StreamJob, name: str):
         self._spark = job.spark
-        self._folder = f"{job.checkpoint_dir}/numbers/{name}"
+        self._folder = f"{job.checkpoint_dir}/values/{name}"
 
-    def before(self, batch_id: int) -> int | None:
-        if batch_id == 0:
-            return None
-        return json.loads(storage.read_note(self._spark, f"{self._folder}/{batch_id - 1}"))
+    def before(self, batch_id: int) -> Any:
+        """The value as it was last recorded before this batch, or None."""
+        for earlier in reversed(range(batch_id)):
+            if storage.exists(self._spark, path := f"{self._folder}/{earlier}"):
+                return json.loads(storage.read_note(self._spark, path))
+        return None
 
-    def record(self, batch_id: int, value: int | None) -> None:
+    def record(self, batch_id: int, value: Any) -> None:
         storage.write_note(self._spark, f"{self._folder}/{batch_id}", json.dumps(value))
 
 
 class CarriedRows:
-    """Rows that each batch hands on in full, such as the patterns that are still open."""
+    """The few rows at the end of one batch that cannot be judged without the next."""
 
     def __init__(self, job: StreamJob, name: str, schema: str):
-        self._spark = job.spark
-        self._schema = StructType.fromDDL(schema)
-        self._folder = f"{job.checkpoint_dir}/rows/{name}"
-        # A batch that is repeated starts from the rows before its own.
-        self._writer = storage.RollingWriter(keep=2)
+        self._log = job.state(name, schema)
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows as they were last recorded before this batch."""
-        for earlier in reversed(range(batch_id)):
-            if storage.exists(self._spark, path := f"{self._folder}/{earlier}"):
-                return self._spark.read.schema(self._schema).parquet(path)
-        return no_rows(self._spark, self._schema)
+        return self._log.batches(self._last_before(batch_id))
 
     def record(self, batch_id: int, rows: DataFrame) -> None:
-        self._writer.write(rows.select(self._schema.fieldNames()), f"{self._folder}/{batch_id}")
+        self._log.append(rows, batch_id)
+        # A batch that is repeated starts from the rows before its own.
+        self._log.drop_own_batches(keep=[*self._last_before(batch_id), batch_id])
 
+    def _last_before(self, batch_id: int) -> list[int]:
+        return list(islice(filter(self._log.has, reversed(range(batch_id))), 1))
 
-class FeedClock:
-    """The greatest ``ts`` that a feed has delivered.
 
-    Spark drops the rows behind its own watermark. Jobs that report or apply such rows use this.
-    """
+class FeedClock:
+    """The greatest ``ts`` that a feed has delivered, for jobs that report on every row's delay."""
 
     def __init__(self, job: StreamJob):
-        self._micros = CarriedNumber(job, "clock")
+        self._micros = CarriedValue(job, "clock")
 
     def advance(self, rows: DataFrame, batch_id: int) -> tuple[Column, Column]:
         """The clock before and after this batch. It is null until the first row."""
-        before = F.lit(self._micros.before(batch_id)).cast("bigint")
-        after = rows.agg(F.greatest(F.max(F.unix_micros("ts")), before)).first()[0]
+        before = from_micros(self._micros.before(batch_id))
+        after = rows.agg(F.unix_micros(F.greatest(F.max("ts"), before))).first()[0]
         self._micros.record(batch_id, after)
-        return F.timestamp_micros(before), F.timestamp_micros(F.lit(after).cast("bigint"))
+        return before, from_micros(after)
 
-    def first_batch_within(self, span: timedelta, batch_id: int) -> int:
-        """The first batch that can hold rows from the last ``span`` of time before this batch."""
+    def batches_from(self, time: int | None, batch_id: int) -> range:
+        """The batches up to this one that can hold rows from the epoch microsecond ``time`` on."""
 
-        def clock_before(batch: int) -> int:
-            return max(self._micros.before(batch) or 0, 0)
+        def has_reached(batch: int) -> bool:
+            clock = self._micros.before(batch + 1)
+            return None not in (clock, time) and clock >= time
 
-        horizon = clock_before(batch_id) - micros(span)
-        return bisect_left(range(1, batch_id + 1), horizon, key=clock_before)
+        return range(bisect_left(range(batch_id), True, key=has_reached), batch_id + 1)
 
     def stamp(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Advance, and give each row the ``clock`` at its arrival."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.fields import trimmed
+from tillstream.functions.fields import folder_name, trimmed
 from tillstream.sources.feeds import (
     ACCESS_LOG,
     AD_CLICKS,
@@ -148,10 +148,8 @@ def _ingest_landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def _append_by_feed(job: StreamJob, name: str, lines: DataFrame) -> FileOutput:
-    """Append lines to one folder per feed. Feed names that no folder can have share one."""
-    is_plain = F.col("feed").rlike(r"\A[A-Za-z][\w-]{0,99}\z")
-    folder = F.when(is_plain, F.col("feed")).otherwise("misnamed")
-    return job.append(name, lines.withColumn("folder", folder), ["folder"])
+    """Append lines to one folder per feed, whatever its name."""
+    return job.append(name, lines.withColumn("folder", folder_name("feed")), ["folder"])
 
 
 def _load(job: StreamJob, parsed: DataFrame, name: str, schema: str, strict: bool) -> DataFrame:

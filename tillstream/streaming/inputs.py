@@ -13,7 +13,7 @@ from tillstream.operators.ordered import ordered_scan, sum_before
 from tillstream.session import checkpointed
 from tillstream.sources.feeds import ACCESS_LOG, LANDING_LINES, Feed
 from tillstream.sources.lines import accepted, parse_csv, parse_requests, rejected
-from tillstream.streaming.carried import CarriedNumber
+from tillstream.streaming.carried import CarriedValue
 from tillstream.streaming.job import Source, StreamJob
 
 LINE_SCHEMA = "seq bigint, file_name string, line string"
@@ -71,7 +71,7 @@ def _text_lines(job: StreamJob, name: str, source: Source, numbered: bool) -> Da
         return lines.select("file_name", "line")
 
     landed = job.state(f"{name}_lines", LINE_SCHEMA)
-    line_count = CarriedNumber(job, f"{name}_line_count")
+    line_count = CarriedValue(job, f"{name}_line_count")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # Arrival order is that of the files' times, then of their names, then of the lines.

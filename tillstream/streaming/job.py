@@ -1,7 +1,6 @@
 """What all streaming jobs share: where they write, how they restart and when they stop."""
 
 import json
-import logging
 import re
 import threading
 import uuid
@@ -10,26 +9,23 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillstream.functions.times import HOUR, SECOND
+from tillstream.functions.times import DAY, SECOND, from_micros
 from tillstream.session import settings_applied, state_partitions, work_folder
 from tillstream.sources import storage
 from tillstream.sources.batch_log import BatchLog
 
-logger = logging.getLogger(__name__)
-
 # Where a job reads from: files, or any replayable stream with the feed's columns, such as Kafka.
 Source = str | DataFrame
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Epoch seconds tens of thousands of years after any time that a feed can state.
-_END_OF_TIME = 2 * 10**12
-_MILLISECOND = timedelta(milliseconds=1)
-_BACKFILL_STEP = 4 * HOUR
+# Epoch microseconds tens of thousands of years after any time that a feed can state.
+END_OF_TIME = 2 * 10**18
+
 _PARAMETERS = "parameters.json"
 _CHECK_SECONDS = 10
 
@@ -84,8 +80,8 @@ class StreamJob:
     Each output is a folder in ``output_dir``, and all that a restart needs is in
     ``checkpoint_dir``. Input is Parquet, or headerless text files with ``text_input``.
     ``publish_every`` lets results wait and come out together, in steps of that much event time,
-    which needs less state and work than publishing each as soon as it is final. A backfill, which
-    finishes in its first run and batch, has nobody waiting and takes long steps by default.
+    which makes fewer and larger files. A few rows that are more than ``max_lead`` ahead of the rest
+    of their feed do not move its event time; they wait until their time comes.
     """
 
     spark: SparkSession
@@ -95,16 +91,11 @@ class StreamJob:
     text_input: bool = False
     files_per_batch: int | None = None
     publish_every: timedelta | None = None
+    max_lead: timedelta = DAY
     poll_every: timedelta = SECOND
     _stages: list[list[DataStreamWriter]] = field(default_factory=lambda: [[]], init=False)
     _reads_callers_stream: bool = field(default=False, init=False)
 
-    def __post_init__(self):
-        if self.publish_every is None and self.mode == Mode.FINISH and not self.files_per_batch:
-            pinned = self._pinned()
-            if pinned is None or pinned["publish_every"] == str(_BACKFILL_STEP):
-                self.publish_every = _BACKFILL_STEP
-
     @classmethod
     def replay(cls, spark: SparkSession, name: str) -> "StreamJob":
         """A run over complete input, in a new shared folder. All arrives at once, so none late."""
@@ -119,19 +110,25 @@ class StreamJob:
         return BatchLog(self.spark, f"{self.checkpoint_dir}/tables/{name}", schema, daily_by)
 
     def table(self, source: Source, schema: str) -> DataFrame:
-        """Stream Parquet files, or bring the caller's own stream into the given schema."""
+        """Stream Parquet files, partitioned or not, or fit the caller's stream to the schema."""
         if isinstance(source, DataFrame):
             self._reads_callers_stream = True
             return source.to(StructType.fromDDL(schema))
-        return self.files(source, "parquet", schema)
-
-    def files(self, path: str, file_format: str, schema: str) -> DataFrame:
+        declared = StructType.fromDDL(schema)
+        sample = next(storage.data_files(self.spark, source), None)
+        if sample is None and not storage.is_file(self.spark, source):
+            # Spark discovers partition folders only when a stream starts, and not behind a pattern.
+            return self.files(source, "parquet", schema).select(*map(_or_from_folder, declared))
+        is_partitioned = sample and any(f"/{name}=" in f"/{sample.name}" for name in declared.names)
+        return self.files(source, "parquet", schema, not is_partitioned).select(declared.names)
+
+    def files(self, path: str, file_format: str, schema: str, recursive: bool = True) -> DataFrame:
         """Stream a folder tree, a pattern or a single file. Each file is read once, however old."""
         if storage.is_file(self.spark, path):
             # Spark does not stream a plain file, but does stream a pattern that matches just one.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
         reader = self.spark.readStream.schema(schema)
-        reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True)
+        reader = reader.options(maxFileAge="36500d", recursiveFileLookup=recursive)
         if self.files_per_batch and not self._has_ended():
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(path, file_format)
@@ -148,15 +145,9 @@ class StreamJob:
         """
         storage.make_folder(self.spark, self._end_folder)
         end = self.spark.readStream.text(self._end_folder)
-        last_row = end.select(F.timestamp_seconds(F.lit(_END_OF_TIME)).alias("ts"))
+        last_row = end.select(from_micros(END_OF_TIME).alias("ts"))
         return stream.unionByName(last_row, allowMissingColumns=True)
 
-    def with_watermark(self, stream: DataFrame, delay: timedelta) -> DataFrame:
-        """Let event time trail the greatest ``ts`` by ``delay``, and run out when input ends."""
-        # With no delay at all, Spark would take rows that tie with the latest one as late.
-        millis = max(delay // _MILLISECOND, 1)
-        return self.with_end(stream).withWatermark("ts", f"{millis} milliseconds")
-
     def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> FileOutput:
         """Declare a query that appends ``stream`` to the output ``name``."""
         path = f"{self.output_dir}/{name}"
@@ -168,7 +159,9 @@ class StreamJob:
         """Declare a query that hands each batch of a stateless ``stream`` to ``handle``."""
         self._declare(name, stream.writeStream.foreachBatch(handle))
 
-    def each_release(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+    def each_release(
+        self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
+    ) -> None:
         """Declare a query that hands what a stateful ``stream`` gives out, if any, to ``handle``.
 
         The rows are staged as a table first. So the state is updated once, whatever the handler
@@ -182,14 +175,14 @@ class StreamJob:
                 if not released.isEmpty():
                     handle(released, batch_id)
 
-        self.each_batch(name, stream, stage)
+        self._declare(name, stream.writeStream.outputMode(output_mode).foreachBatch(stage))
 
     def run(self, **parameters: object) -> None:
         """Run the declared queries. ``parameters`` are those that stored state depends on."""
         stages, self._stages = self._stages, [[]]
         if self.mode != Mode.FINISH and self._has_ended():
             raise ValueError(f"{self.checkpoint_dir} belongs to a finished run; use a new one")
-        self._pin(publish_every=self.publish_every, text_input=self.text_input, **parameters)
+        self._pin(text_input=self.text_input, **parameters)
 
         if self.mode == Mode.LIVE:
             writers = [writer for stage in stages for writer in stage]
@@ -249,6 +242,16 @@ class StreamJob:
                     query.stop()
 
 
+def _or_from_folder(column: StructField) -> Column:
+    """A column's stored value, or else the one in a ``name=value`` folder of the file's path."""
+    value = F.regexp_extract("_metadata.file_path", f"/{column.name}=([^/]+)/", 1)
+    # The value is escaped once as a folder name, and once more as part of a URI.
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    stated = F.when(~value.isin("", storage.NULL_PARTITION), value.try_cast(column.dataType))
+    return F.coalesce(column.name, stated).alias(column.name)
+
+
 def _stream_settings(job: StreamJob) -> dict[str, str]:
     is_local = storage.is_local(job.spark, job.checkpoint_dir)
     defaults = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local else {})
@@ -261,15 +264,6 @@ def _stream_settings(job: StreamJob) -> dict[str, str]:
 
 
 def _await_all(queries: list[StreamingQuery]) -> None:
-    """Wait until all queries have ended or one fails, warning about late rows on the way."""
-    last_warned = dict.fromkeys(queries, -1)
-    while last_warned:
-        for query, batch_id in list(last_warned.items()):
-            has_ended = query.awaitTermination(_CHECK_SECONDS)
-            for progress in query.recentProgress:
-                dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
-                if dropped and progress.batchId > batch_id:
-                    logger.warning("%d updates came after the allowed delay and were lost", dropped)
-                    last_warned[query] = progress.batchId
-            if has_ended:
-                del last_warned[query]
+    """Wait until all queries have ended or one fails."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(_CHECK_SECONDS)]

@@ -5,15 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import HOUR
-from tillstream.operators.rows import first_copies
+from tillstream.functions.times import HOUR, shifted
+from tillstream.operators.event_time import with_clock
 from tillstream.operators.sliding import Sliding
 from tillstream.plans.lateness import (
     FATE_SCHEMA,
     LOG_DISORDER,
     LOG_LATENESS,
+    count_changed_windows,
     count_lost_views,
-    count_revised_windows,
     mark_late_rows,
     split_by_fate,
 )
@@ -26,6 +26,9 @@ from tillstream.streaming.job import Source, StreamJob
 from tillstream.streaming.logins import LOGIN_DISORDER
 
 _LOSS_SCHEMA = "window_end timestamp, counted bigint, dropped bigint, out_of_order bigint"
+_REVISED_SCHEMA = (
+    "window_end timestamp, url string, first_count bigint, final_count bigint, dropped bigint"
+)
 
 
 def run_event_time_bounded_disorder(
@@ -76,19 +79,34 @@ def run_late_tolerant_counts(
     lateness: timedelta = LOG_LATENESS,
     zone: str = "UTC",
 ) -> DataFrame:
-    """Record in ``fates`` which requests are on time, late or dropped for which windows."""
+    """Keep each URL's requests per window in ``counts``, a table keyed by window end and URL.
+
+    A window is first published ``disorder`` after its end. Requests within a further ``lateness``
+    revise its ``final_count``, and later ones its ``dropped``. Returns the rows that were revised.
+    """
     windows = Sliding(window, slide)
     clock = FeedClock(job)
-    fates = job.output("fates", FATE_SCHEMA)
+    fates = job.state("fates", FATE_SCHEMA)
+    counts = job.output("counts", _REVISED_SCHEMA)
 
-    def record(requests: DataFrame, batch_id: int) -> None:
-        clocked = clock.stamp(checkpointed(requests), batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpointed(batch)
+        before, now = clock.advance(batch, batch_id)
+        clocked = with_clock(batch.where(F.col("url").isNotNull()), since=before)
         fates.append(split_by_fate(clocked, windows, disorder, lateness), batch_id)
 
+        arrived = fates.batch(batch_id)
+        fired = shifted(before, -disorder), shifted(now, -disorder)
+        oldest = windows.start(F.least(F.min("first_window"), windows.first(fired[0])))
+        since = arrived.agg(F.unix_micros(oldest)).first()[0]
+        earlier = fates.batches(clock.batches_from(since, batch_id)[:-1])
+        counts.append(count_changed_windows(arrived, earlier, windows, fired), batch_id)
+
     requests = stream_requests(job, source, zone, numbered=True)
-    job.each_batch("fates", requests.select("seq", "ts", "url"), record)
+    job.each_batch("counts", job.with_end(requests.select("seq", "ts", "url")), publish)
     job.run(window=window, slide=slide, disorder=disorder, lateness=lateness)
-    return count_revised_windows(fates.read(), windows)
+    was_revised = F.col("final_count") + F.col("dropped") > F.col("first_count")
+    return counts.latest("window_end", "url").where(was_revised)
 
 
 def run_drop_resent_events(
@@ -96,18 +114,17 @@ def run_drop_resent_events(
 ) -> DataFrame:
     """Append the first copy of every record to ``clean``, however late the other copies come.
 
-    The clean table is the job's only memory. A copy has its original's time, so a batch is checked
-    against just the days that it touches.
+    Spark's state holds each record once, and a batch looks up only its own. A record is new if the
+    first and the last batch that brought it are the same.
     """
-    clean = job.output("clean", feed.schema, daily_by="ts")
-    record = F.struct(*feed.fields).alias("record")
-
-    def keep_new(rows: DataFrame, batch_id: int) -> None:
-        known = clean.before(batch_id, days_of=rows).select(record)
-        unknown = first_copies(rows).select("*", record).join(known, "record", "left_anti")
-        clean.append(unknown, batch_id)
-
-    job.each_batch("clean", stream_feed(job, feed, source, ["ts", "seq"]), keep_new)
+    clean = job.output("clean", feed.schema)
+    records = (
+        stream_feed(job, feed, source, ["ts", "seq"])
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*feed.fields)
+        .agg(F.min("seq").alias("seq"), (F.min("batch_time") == F.max("batch_time")).alias("new"))
+    )
+    job.each_release("clean", records.where("new"), clean.append, "update")
     job.run(feed=feed.name)
     return clean.read()
 

@@ -1,12 +1,14 @@
 """Live alerts on failed logins. Every job appends to the output ``alerts``."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE, SECOND, shifted
+from tillstream.functions.times import MINUTE, SECOND, micros, shifted
 from tillstream.operators.joins import lookup
+from tillstream.operators.keyed_state import track_keys
 from tillstream.operators.rows import union_all
 from tillstream.operators.sliding import Sliding
 from tillstream.plans.logins import (
@@ -17,22 +19,26 @@ from tillstream.plans.logins import (
     assign_periods,
     count_bursts,
     failed,
+    failed_user,
     find_spraying,
     find_takeovers,
     pair_failures,
-    span_attempts,
 )
 from tillstream.session import checkpointed
 from tillstream.sources.feeds import LOGINS
 from tillstream.streaming.carried import CarriedRows
+from tillstream.streaming.gate import Gate, keeping
 from tillstream.streaming.inputs import stream_feed
 from tillstream.streaming.job import Source, StreamJob
-from tillstream.streaming.settled import Settled, each_settled
+from tillstream.streaming.settled import Settled, each_settled, each_window_release
 
 # How far behind a login may arrive.
 LOGIN_DISORDER = 5 * SECOND
 
 _ATTEMPT_SCHEMA = "seq bigint, user_id bigint, event_type string, ts timestamp"
+_EDGES_SCHEMA = (
+    "user_id bigint, batch_id bigint, seq bigint, first_failed_at bigint, last_failed_at bigint"
+)
 _FAILURES_SCHEMA = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp"
 _PAIR_SCHEMA = f"seq bigint, {_FAILURES_SCHEMA}, message string"
 _BURST_SCHEMA = f"{_FAILURES_SCHEMA}, fail_count bigint"
@@ -49,23 +55,36 @@ def run_login_failures_by_arrival(
 ) -> DataFrame:
     """Alert as soon as a user's failure arrives directly after another, under ``limit`` later.
 
-    Nothing waits and nothing is late. All that is kept is each user's last attempt, if it failed.
+    Nothing waits and nothing is late. Each batch is searched as a table. Only a user's first and
+    last attempt in it go on to Spark's state, which keeps the last one if it failed.
     """
     message = QUICK_FAILURE_ALERT.format(seconds=limit.total_seconds())
-    last_failures = CarriedRows(job, "last_failures", _ATTEMPT_SCHEMA)
-    alerts = job.output("alerts", _PAIR_SCHEMA)
-
-    def alert(arrived: DataFrame, batch_id: int) -> None:
-        kept = last_failures.before(batch_id).withColumn("is_new", F.lit(False))
-        attempts = arrived.withColumn("is_new", F.lit(True)).unionByName(kept)
-        order = ["is_new", "seq"]
-        alerts.append(pair_failures(attempts, limit, order, message), batch_id)
-
-        last = F.max(F.struct(*order, "event_type", "ts")).alias("last")
-        latest = attempts.groupBy("user_id").agg(last).select("user_id", "last.*")
-        last_failures.record(batch_id, latest.where(failed()))
-
-    job.each_batch("alerts", _stream_attempts(job, source).drop("ip"), alert)
+    within, edges = job.state("alerts_within", _PAIR_SCHEMA), job.state("edges", _EDGES_SCHEMA)
+    longest = micros(limit)
+
+    def search(attempts: DataFrame, batch_id: int) -> None:
+        within.append(pair_failures(attempts, limit, ["seq"], message), batch_id)
+        failed_at = F.when(failed(), F.unix_micros("ts"))
+        ends = attempts.groupBy("user_id").agg(
+            F.min("seq").alias("seq"),
+            F.min_by(failed_at, "seq").alias("first_failed_at"),
+            F.max_by(failed_at, "seq").alias("last_failed_at"),
+        )
+        edges.append(ends.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def bridge(memory: dict, edge: dict) -> Iterator[dict]:
+        earlier, later = memory.pop("failed_at", None), edge.get("first_failed_at")
+        if None not in (earlier, later) and later < earlier + longest:
+            yield {**edge, "earlier": earlier, "later": later}
+        if "last_failed_at" in edge:
+            memory["failed_at"] = edge["last_failed_at"]
+
+    job.each_batch("search", _stream_attempts(job, source).drop("ip"), search)
+    found = "seq bigint, user_id bigint, earlier bigint, later bigint"
+    across = track_keys(job.relay(edges), "user_id", bridge, found).select(
+        "seq", "user_id", F.timestamp_micros("earlier"), F.timestamp_micros("later"), F.lit(message)
+    )
+    alerts = job.append("alerts", job.relay(within).union(across))
     job.run()
     return alerts.read()
 
@@ -78,14 +97,14 @@ def run_login_failures_by_event_time(
     delay: timedelta = LOGIN_DISORDER,
 ) -> DataFrame:
     """Alert on two failures of a user that are adjacent in event time and under ``limit`` apart."""
-    attempts = job.with_watermark(_stream_attempts(job, source).drop("ip"), delay)
+    attempts = _gate_attempts(job, source, delay)
     alerts = job.output("alerts", _PAIR_SCHEMA)
 
     def alert(settled: Settled, batch_id: int) -> None:
         pairs = pair_failures(settled.rows, limit)
         alerts.append(pairs.where(settled.holds(F.col("last_fail_ts"))), batch_id)
 
-    each_settled(job, attempts, limit, alert)
+    each_settled(job, [attempts], limit, alert)
     job.run(limit=limit)
     return alerts.read()
 
@@ -99,20 +118,19 @@ def run_login_failure_bursts(
     delay: timedelta = LOGIN_DISORDER,
 ) -> DataFrame:
     """Alert at the end of each ``period`` that holds enough failures of a user and nothing else."""
-    attempts = job.with_watermark(_stream_attempts(job, source).drop("ip"), delay)
+    attempts = _gate_attempts(job, source, delay)
     open_periods = CarriedRows(job, "open_periods", _ATTEMPT_SCHEMA)
     alerts = job.output("alerts", _BURST_SCHEMA)
 
     def alert(settled: Settled, batch_id: int) -> None:
         # Where a period starts depends on all before it, so open ones are carried, not looked up.
-        arrived = settled.rows.where(settled.holds(F.col("ts")))
-        current = union_all([arrived, open_periods.before(batch_id)])
+        current = union_all([settled.rows, open_periods.before(batch_id)])
         assigned = checkpointed(assign_periods(current, period))
         has_ended = shifted("period_start", period) < settled.end
         alerts.append(count_bursts(assigned.where(has_ended), failures), batch_id)
         open_periods.record(batch_id, assigned.where(~has_ended))
 
-    each_settled(job, attempts, period, alert)
+    each_settled(job, [attempts], timedelta(0), alert)
     job.run(period=period)
     return alerts.read()
 
@@ -126,7 +144,7 @@ def run_account_takeover_alerts(
     delay: timedelta = LOGIN_DISORDER,
 ) -> DataFrame:
     """Alert when a login succeeds right after a quick run of failures."""
-    attempts = job.with_watermark(_stream_attempts(job, source), delay)
+    attempts = _gate_attempts(job, source, delay, "ip")
     open_runs = CarriedRows(job, "open_runs", LOGINS.schema)
     first_successes = job.state("first_successes", LOGINS.schema)
     alerts = job.output("alerts", _TAKEOVER_SCHEMA)
@@ -141,7 +159,7 @@ def run_account_takeover_alerts(
         firsts = _first_successes(with_known)
         first_successes.append(firsts.where(settled.holds(F.col("ts"))), batch_id)
 
-    each_settled(job, attempts, timedelta(0), alert)
+    each_settled(job, [attempts], timedelta(0), alert)
     job.run()
     return alerts.read()
 
@@ -157,14 +175,14 @@ def run_password_spraying_ips(
 ) -> DataFrame:
     """Alert on addresses that mostly fail in a window, and do so on many accounts."""
     windows = Sliding(window, slide)
-    logins = stream_feed(job, LOGINS, source, ["user_id", "ip", "ts"]).where(F.col("ip") != "")
-    spans = span_attempts(job.with_watermark(logins, delay), windows, job.publish_every)
+    logins = stream_feed(job, LOGINS, source, ["user_id", "ip", "ts"])
     alerts = job.output("alerts", _SPRAY_SCHEMA)
 
     def alert(released: DataFrame, batch_id: int) -> None:
         alerts.append(find_spraying(released, windows, users), batch_id)
 
-    job.each_release("windows", spans, alert)
+    keys, has_address = ["ip", failed_user()], F.col("ip") != ""
+    each_window_release(job, LOGINS, logins, windows, delay, alert, keys=keys, wanted=has_address)
     job.run(window=window, slide=slide)
     return alerts.read()
 
@@ -185,6 +203,11 @@ def _stream_attempts(job: StreamJob, source: Source) -> DataFrame:
     return stream_feed(job, LOGINS, source, ["user_id", "ts", "seq"])
 
 
+def _gate_attempts(job: StreamJob, source: Source, delay: timedelta, *more: str) -> Gate:
+    fields = keeping("seq", "user_id", "event_type", "ts", *more)
+    return Gate(job, LOGINS, _stream_attempts(job, source), delay, prepare=fields).opened()
+
+
 def _trailing_failures(attempts: DataFrame) -> DataFrame:
     """The failures that no other outcome of the same user follows."""
     position = F.struct("ts", "seq")

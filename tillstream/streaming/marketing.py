@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.sliding import Sliding
-from tillstream.plans.marketing import MARKETING_WINDOWS, UNINSTALL, drop_behaviors
+from tillstream.plans.marketing import MARKETING_WINDOWS, UNINSTALL
+from tillstream.plans.traffic import did
 from tillstream.sources.feeds import MARKETING_EVENTS
+from tillstream.streaming.gate import DEFAULT_DELAY
 from tillstream.streaming.inputs import stream_feed
 from tillstream.streaming.job import Source, StreamJob
-from tillstream.streaming.settled import DEFAULT_DELAY, publish_sliding_counts
+from tillstream.streaming.settled import count_into, each_window_release
 
 _COUNT_SCHEMA = (
     "window_start timestamp, window_end timestamp, channel string, behavior string, "
@@ -31,13 +33,9 @@ def run_marketing_by_channel(
     delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
     """Publish each finished window's events per channel and behaviour to ``counts``."""
-    keys, windows = ["channel", "behavior"], Sliding(window, slide)
+    keys = ["channel", "behavior"]
     events = stream_feed(job, MARKETING_EVENTS, source, [*keys, "ts"])
-    counted = job.with_watermark(drop_behaviors(events, excluded), delay)
-    counts = job.output("counts", _COUNT_SCHEMA)
-    publish_sliding_counts(job, counted, windows, keys, counts, event_count=F.col("count"))
-    job.run(window=window, slide=slide)
-    return counts.read()
+    return _publish_counts(job, events, keys, Sliding(window, slide), excluded, delay)
 
 
 def run_marketing_total(
@@ -51,14 +49,7 @@ def run_marketing_total(
 ) -> DataFrame:
     """Publish each finished window's total of events to ``counts``."""
     events = stream_feed(job, MARKETING_EVENTS, source, ["behavior", "ts"])
-    counted = job.with_watermark(drop_behaviors(events, excluded), delay)
-    counts = job.output("counts", _COUNT_SCHEMA)
-    labels = {name: F.lit(label) for name, label in _TOTAL_LABELS.items()}
-    publish_sliding_counts(
-        job, counted, Sliding(window, slide), [], counts, event_count=F.col("count"), **labels
-    )
-    job.run(window=window, slide=slide)
-    return counts.read()
+    return _publish_counts(job, events, [], Sliding(window, slide), excluded, delay)
 
 
 def marketing_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +62,21 @@ def marketing_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """All marketing events but uninstalls over the past hour, every ten seconds."""
     job = StreamJob.replay(spark, "marketing_total")
     return run_marketing_total(job, MARKETING_EVENTS.path(data_dir))
+
+
+def _publish_counts(
+    job: StreamJob,
+    events: DataFrame,
+    keys: Sequence[str],
+    windows: Sliding,
+    excluded: Sequence[str],
+    delay: timedelta,
+) -> DataFrame:
+    counts = job.output("counts", _COUNT_SCHEMA)
+    labels = {name: F.lit(label) for name, label in _TOTAL_LABELS.items() if name not in keys}
+    publish = count_into(counts, windows, {"event_count": F.col("count"), **labels})
+    each_window_release(
+        job, MARKETING_EVENTS, events, windows, delay, publish, keys=keys, wanted=~did(*excluded)
+    )
+    job.run(window=windows.length, slide=windows.slide)
+    return counts.read()

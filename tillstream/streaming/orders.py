@@ -1,12 +1,17 @@
-"""Live verdicts on whether orders are paid in time."""
+"""Live verdicts on whether orders are paid in time.
 
+The status jobs keep each order's earliest create and pay in Spark's state for good, so no event is
+too late for them, and a batch touches only the orders that it names or whose wait ends.
+"""
+
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.fields import present
-from tillstream.functions.times import DAY, shifted
+from tillstream.functions.times import from_micros, micros, shifted
+from tillstream.operators.keyed_state import Step, track_keys
 from tillstream.operators.rows import union_all
 from tillstream.plans.orders import (
     CREATE,
@@ -15,26 +20,20 @@ from tillstream.plans.orders import (
     PAY,
     PAY_LIMIT,
     TIMEOUT_OUTPUT,
+    classify_orders,
     is_event,
     judge_at_deadline,
     match_creates,
-    merge_orders,
     route_verdicts,
-    summarize_orders,
-    trace_verdicts,
 )
 from tillstream.session import checkpointed
-from tillstream.sources.batch_log import BatchLog
 from tillstream.sources.feeds import ORDER_EVENTS
-from tillstream.streaming.carried import FeedClock
+from tillstream.streaming.gate import DEFAULT_DELAY, Gate, keeping
 from tillstream.streaming.inputs import stream_feed
 from tillstream.streaming.job import Source, StreamJob
-from tillstream.streaming.settled import DEFAULT_DELAY, Settled, each_settled
-
-ORDER_RETENTION = 30 * DAY
+from tillstream.streaming.settled import Settled, each_settled
 
 _MATCH_SCHEMA = f"create_seq bigint, {ORDER_SCHEMA}, status string, message string"
-_DEADLINE_SCHEMA = "order_id bigint, verdict_ts timestamp, status string, message string"
 _CHANGE_SCHEMA = (
     "order_id bigint, revision int, verdict_ts timestamp, status string, previous_status string, "
     "message string, create_ts timestamp, pay_ts timestamp"
@@ -50,7 +49,8 @@ def run_order_pay_timeouts(
 ) -> DataFrame:
     """Publish each create to ``payed`` if a pay follows within ``limit``, else to ``timeout``."""
     events = stream_feed(job, ORDER_EVENTS, source, ["order_id", "ts", "seq"])
-    steps = job.with_watermark(events.where(is_event(CREATE, PAY)).drop("tx_id"), delay)
+    fields = keeping("seq", "order_id", "event_type", "ts")
+    steps = Gate(job, ORDER_EVENTS, events, delay, wanted=is_event(CREATE, PAY), prepare=fields)
     outputs = _Routes(job, _MATCH_SCHEMA)
 
     def publish(settled: Settled, batch_id: int) -> None:
@@ -58,9 +58,9 @@ def run_order_pay_timeouts(
         decided = match_creates(settled.rows, limit).where(settled.holds(decided_at))
         outputs.append(checkpointed(decided), batch_id)
 
-    each_settled(job, steps, limit, publish)
+    each_settled(job, [steps.opened()], limit, publish)
     job.run(limit=limit)
-    return outputs.history().drop("batch_id")
+    return outputs.read()
 
 
 def run_order_payment_status(
@@ -69,24 +69,16 @@ def run_order_payment_status(
     *,
     limit: timedelta = PAY_LIMIT,
     delay: timedelta = DEFAULT_DELAY,
-    retention: timedelta = ORDER_RETENTION,
 ) -> DataFrame:
     """Publish paid orders to ``payed`` and all others to ``timeout``, and return what stands.
 
     An order's verdict is superseded by a later ``revision`` in either output.
     """
-    book = _OrderBook(job, limit, delay, retention)
-    changes = job.state("changes", _CHANGE_SCHEMA)
     outputs = _Routes(job, _CHANGE_SCHEMA)
-
-    def publish(events: DataFrame, batch_id: int) -> None:
-        changes.append(book.find_changes(events, changes, batch_id), batch_id)
-        outputs.append(changes.batch(batch_id), batch_id)
-
-    job.each_batch("orders", _stream_to_the_end(job, source), publish)
+    job.each_release("orders", _stream_changes(job, source, limit, delay), outputs.append)
     job.run(limit=limit, delay=delay)
-    standing = _last_revisions(outputs.history(), "batch_id")
-    return standing.select("order_id", "create_ts", "pay_ts", "status", "message")
+    last = F.max_by(F.struct("create_ts", "pay_ts", "status", "message"), "revision").alias("last")
+    return outputs.read().groupBy("order_id").agg(last).select("order_id", "last.*")
 
 
 def run_order_status_changes(
@@ -95,16 +87,9 @@ def run_order_status_changes(
     *,
     limit: timedelta = PAY_LIMIT,
     delay: timedelta = DEFAULT_DELAY,
-    retention: timedelta = ORDER_RETENTION,
 ) -> DataFrame:
     """Publish every order's first verdict and each later revision of it to ``changes``."""
-    book = _OrderBook(job, limit, delay, retention)
-    changes = job.output("changes", _CHANGE_SCHEMA)
-
-    def publish(events: DataFrame, batch_id: int) -> None:
-        changes.append(book.find_changes(events, changes, batch_id), batch_id)
-
-    job.each_batch("orders", _stream_to_the_end(job, source), publish)
+    changes = job.append("changes", _stream_changes(job, source, limit, delay))
     job.run(limit=limit, delay=delay)
     return changes.read()
 
@@ -115,18 +100,19 @@ def run_order_deadline_verdicts(
     *,
     limit: timedelta = PAY_LIMIT,
     delay: timedelta = DEFAULT_DELAY,
-    retention: timedelta = ORDER_RETENTION,
 ) -> DataFrame:
     """Publish one verdict per created order to ``verdicts``, when its deadline has passed."""
-    book = _OrderBook(job, limit, delay, retention)
-    verdicts = job.output("verdicts", _DEADLINE_SCHEMA)
+    wait = micros(limit)
 
-    def publish(events: DataFrame, batch_id: int) -> None:
-        orders, now = book.record(events, batch_id)
-        due = judge_at_deadline(orders, limit).where(F.col("verdict_ts") <= now)
-        verdicts.append(due.join(book.recall(verdicts, batch_id), "order_id", "anti"), batch_id)
+    def judge(order: dict, update: dict) -> Iterator[dict]:
+        if "create" in order and "judged" not in order:
+            order["wake_at"] = order["create"] + wait
+            if order["wake_at"] <= update["now"]:
+                order["judged"] = order.pop("wake_at")
+                yield update | order
 
-    job.each_batch("orders", _stream_to_the_end(job, source), publish)
+    due = _track_orders(job, source, delay, judge)
+    verdicts = job.append("verdicts", judge_at_deadline(_with_times(due, "create", "pay"), limit))
     job.run(limit=limit, delay=delay)
     return verdicts.read()
 
@@ -159,69 +145,89 @@ class _Routes:
         for name, rows in route_verdicts(verdicts).items():
             self._logs[name].append(rows, batch_id)
 
-    def history(self) -> DataFrame:
-        return union_all(log.history() for log in self._logs.values())
+    def read(self) -> DataFrame:
+        return union_all(log.read() for log in self._logs.values())
 
 
-class _OrderBook:
-    """The earliest create and pay of each order, remembered for ``retention`` beyond its deadline.
+def _stream_changes(
+    job: StreamJob, source: Source, limit: timedelta, delay: timedelta
+) -> DataFrame:
+    """Each order's verdicts, numbered by ``revision``. ``verdict_ts`` is when one became true.
 
-    Within that time, no event is too late to be applied. After it, an event starts a new history.
+    An order is unpaid at its deadline, and lacks its create at the time of its pay. If the other
+    event is more than ``delay`` after that, this interim verdict comes first, even in a backfill.
     """
+    wait, grace = micros(limit), micros(delay)
+
+    def judge(order: dict, update: dict) -> Iterator[dict]:
+        create, pay = times = [order.get("create"), order.get("pay")]
+        if None in times and "sent" not in order:
+            order["wake_at"] = pay if create is None else create + wait
+            if order["wake_at"] > update["now"]:
+                return
+        order.pop("wake_at", None)
+
+        verdicts = [times] if times != order.get("sent") else []
+        if None not in times and "sent" not in order:
+            if pay > create + wait + grace:
+                verdicts.insert(0, [create, None])
+            elif create > pay + grace:
+                verdicts.insert(0, [None, pay])
+        for verdict in verdicts:
+            previous = order.get("sent")
+            order.update(sent=verdict, revision=order.get("revision", 0) + 1)
+            yield update | order | {"previous": previous}
+
+    more = "revision int", "sent array<bigint>", "previous array<bigint>"
+    changes = _track_orders(job, source, delay, judge, *more)
+    before = classify_orders(_with_times(changes, "previous[0]", "previous[1]"), limit)
+    before = before.withColumn("previous_status", F.when(F.col("revision") > 1, F.col("status")))
+    became_true = F.nvl2("pay_ts", F.greatest("create_ts", "pay_ts"), shifted("create_ts", limit))
+    return classify_orders(_with_times(before, "sent[0]", "sent[1]"), limit).select(
+        "order_id",
+        "revision",
+        became_true.alias("verdict_ts"),
+        "status",
+        "previous_status",
+        "message",
+        "create_ts",
+        "pay_ts",
+    )
 
-    def __init__(self, job: StreamJob, limit: timedelta, delay: timedelta, retention: timedelta):
-        self._limit = limit
-        self._delay = delay
-        self._memory = limit + delay + retention
-        self._clock = FeedClock(job)
-        self._summaries = job.state("orders", ORDER_SCHEMA)
-        self._wait_ends = F.coalesce(shifted("create_ts", limit), "pay_ts")
-
-    def record(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, Column]:
-        """Take in a batch. Returns the orders that need a look, and the clock less the delay.
 
-        Those are the orders with a new event, and those whose wait has just run out.
-        """
-        before, now = (shifted(ts, -self._delay) for ts in self._clock.advance(events, batch_id))
-        self._summaries.append(summarize_orders(events), batch_id)
-        arrived, earlier = self._summaries.batch(batch_id), self.recall(self._summaries, batch_id)
+def _track_orders(
+    job: StreamJob, source: Source, delay: timedelta, judge: Step, *more_fields: str
+) -> DataFrame:
+    """Keep each order's earliest ``create`` and ``pay``, and let ``judge`` see it as of ``now``.
 
-        ran_out = earlier.where((self._wait_ends > before) & (self._wait_ends <= now))
-        concerned = earlier.join(arrived.unionByName(ran_out), "order_id", "left_semi")
-        return merge_orders(arrived.unionByName(concerned)), now
+    It looks just before and just after each batch that names the order, and when it asks to.
+    """
 
-    def recall(self, log: BatchLog, batch_id: int) -> DataFrame:
-        """What the batches that are still remembered added to ``log``."""
-        return log.before(batch_id, since=self._clock.first_batch_within(self._memory, batch_id))
+    def summarize(events: DataFrame) -> DataFrame:
+        marks = (F.unix_micros(name).alias(name) for name in ("watermark", "next_watermark"))
+        return events.groupBy("order_id", "batch_id", *marks).agg(
+            F.min(F.when(is_event(CREATE), F.unix_micros("ts"))).alias("create"),
+            F.min(F.when(is_event(PAY), F.unix_micros("ts"))).alias("pay"),
+            from_micros(None).alias("ts"),
+        )
 
-    def find_changes(self, events: DataFrame, changes: BatchLog, batch_id: int) -> DataFrame:
-        """Take in a batch, and return the verdicts that it adds to the ``changes`` so far."""
-        orders, now = self.record(events, batch_id)
-        decided = orders.where(present("create_ts", "pay_ts") | (self._wait_ends <= now))
-        published = self.recall(changes, batch_id).join(decided, "order_id", "left_semi")
-        return _revise(trace_verdicts(decided, self._limit, self._delay), published)
+    def step(order: dict, update: dict) -> Iterator[dict]:
+        def as_of(mark: str) -> dict:
+            return {"order_id": update["order_id"], "now": update.get(mark, float("-inf"))}
 
+        if order:
+            yield from judge(order, as_of("watermark"))
+        if news := update.keys() & {"create", "pay"}:
+            order.update({name: min(update[name], order.get(name, update[name])) for name in news})
+            yield from judge(order, as_of("next_watermark"))
 
-def _stream_to_the_end(job: StreamJob, source: Source) -> DataFrame:
     events = stream_feed(job, ORDER_EVENTS, source, ["order_id", "ts"])
-    return job.with_end(events.select("order_id", "event_type", "ts"))
-
-
-def _revise(verdicts: DataFrame, published: DataFrame) -> DataFrame:
-    """All verdicts of an order not yet published; of any other, the last one if it differs."""
-    times = F.struct("create_ts", "pay_ts").alias("times")
-    sent = _last_revisions(published).select(
-        "order_id", F.struct("revision", "status", times).alias("sent")
-    )
-    is_news = F.col("sent").isNull() | (F.col("is_last") & (times != F.col("sent.times")))
-    return (
-        verdicts.join(sent, "order_id", "left")
-        .where(is_news)
-        .withColumn("revision", F.coalesce(F.col("sent.revision") + 1, "step"))
-        .withColumn("previous_status", F.coalesce("sent.status", "previous_status"))
-    )
+    used, never = is_event(CREATE, PAY), from_micros(None)
+    gate = Gate(job, ORDER_EVENTS, events, delay, wanted=used, last_chance=never, prepare=summarize)
+    fields = ", ".join(["order_id bigint", "`create` bigint", "pay bigint", *more_fields])
+    return track_keys(gate.opened().watermarked(), "order_id", step, fields)
 
 
-def _last_revisions(changes: DataFrame, *first_by: str) -> DataFrame:
-    last = F.max_by(F.struct(*changes.columns), F.struct(*first_by, "revision")).alias("last")
-    return changes.groupBy("order_id").agg(last).select("last.*")
+def _with_times(orders: DataFrame, create: str, pay: str) -> DataFrame:
+    times = {"create_ts": F.expr(create), "pay_ts": F.expr(pay)}
+    return orders.withColumns({name: F.timestamp_micros(time) for name, time in times.items()})

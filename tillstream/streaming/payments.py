@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.fields import present
-from tillstream.functions.times import shifted
-from tillstream.operators.event_time import after_epoch
+from tillstream.functions.times import MILLISECOND, shifted
+from tillstream.operators.event_time import due_time
 from tillstream.operators.joins import Interval, interval_join
 from tillstream.operators.rows import repeat_rows, union_all
 from tillstream.plans.payments import (
@@ -18,14 +18,16 @@ from tillstream.plans.payments import (
     TOLERANCE,
     UNMATCHED_PAYMENTS,
     UNMATCHED_RECEIPTS,
+    has_transaction,
     reconcile,
     to_payments,
     to_receipts,
 )
 from tillstream.sources.feeds import ORDER_EVENTS, RECEIPTS
+from tillstream.streaming.gate import DEFAULT_DELAY, Gate
 from tillstream.streaming.inputs import stream_feed
 from tillstream.streaming.job import Source, StreamJob
-from tillstream.streaming.settled import DEFAULT_DELAY, Settled, each_settled
+from tillstream.streaming.settled import Settled, each_settled
 
 _PAYMENT_SCHEMA = "pay_seq bigint, order_id bigint, pay_ts timestamp"
 _RECEIPT_SCHEMA = "pay_channel string, receipt_ts timestamp"
@@ -45,11 +47,7 @@ def run_reconcile_payments(
     delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
     """Sort payments and receipts into ``matched``, ``unmatchedPays`` and ``unmatchedReceipts``."""
-    paid, received = _stream_both(job, orders, receipts)
-    both = union_all(
-        job.with_watermark(rows.withColumn("ts", F.col(time)), delay)
-        for rows, time in ((paid, "pay_ts"), (received, "receipt_ts"))
-    )
+    gates = _open_gates(job, orders, receipts, delay)
     outputs = {label: job.output(label, schema) for label, schema in _OUTCOME_SCHEMAS.items()}
     decided_at = {
         MATCHED: F.greatest("pay_ts", "receipt_ts"),
@@ -58,15 +56,16 @@ def run_reconcile_payments(
     }
 
     def publish(settled: Settled, batch_id: int) -> None:
-        payments = settled.rows.where(present("pay_ts")).select(paid.columns)
+        both = settled.rows.drop("ts")
+        payments = both.where(present("pay_ts")).drop("pay_channel", "receipt_ts", "copies")
         # Equal receipts are matched once, however many copies of them there are.
-        notices = settled.rows.where(present("receipt_ts")).select(*received.columns, "copies")
+        notices = both.where(present("receipt_ts")).drop("pay_seq", "order_id", "pay_ts")
         for label, rows in reconcile(payments, notices, tolerance).items():
             due = rows.where(settled.holds(decided_at[label]))
             whole = due if label == UNMATCHED_PAYMENTS else repeat_rows(due, "copies")
             outputs[label].append(whole, batch_id)
 
-    each_settled(job, both, 2 * tolerance, publish)
+    each_settled(job, gates, 2 * tolerance, publish)
     job.run(tolerance=tolerance)
     return union_all(
         output.read().select(F.lit(label).alias("label"), "*") for label, output in outputs.items()
@@ -81,27 +80,34 @@ def run_payment_interval_join(
     before: timedelta = TOLERANCE,
     after: timedelta = TOLERANCE,
     delay: timedelta = DEFAULT_DELAY,
+    salts: int = 4,
 ) -> DataFrame:
     """Append to ``pairs`` each payment and receipt of one transaction, as soon as both are there.
 
-    The receipt's time must lie from ``before`` the payment's to ``after`` it.
+    The receipt's time must lie from ``before`` the payment's to ``after`` it. The payments of one
+    id and moment are spread over ``salts`` groups, each of which gets a copy of the receipts.
     """
 
-    def watermarked(rows: DataFrame, time: str) -> DataFrame:
-        timed = job.with_watermark(rows.withColumn("ts", after_epoch(time)), delay)
-        return timed.withColumnRenamed("ts", f"{time}_mark")
+    def watermarked(gate: Gate, time: str) -> DataFrame:
+        rows = gate.watermarked()
+        # Spark would drop a row at the very watermark, which the gate has let through.
+        due = due_time(shifted("ts", MILLISECOND), rows)
+        return rows.select("*", due).drop("ts").withColumnRenamed("due", f"{time}_mark")
 
-    paid, received = _stream_both(job, orders, receipts, "event_type")
-    near = Interval("pay_ts", "receipt_ts", -before, after)
+    pay_gate, receipt_gate = _open_gates(job, orders, receipts, delay, "event_type")
+    paid, received = watermarked(pay_gate, "pay_ts"), watermarked(receipt_gate, "receipt_ts")
     joined = interval_join(
-        watermarked(paid, "pay_ts"), watermarked(received, "receipt_ts"), ["tx_id"], near
+        received.withColumn("salt", F.explode(F.lit(list(range(salts))))),
+        paid.withColumn("salt", F.pmod(F.hash("pay_seq"), F.lit(salts))),
+        ["tx_id", "salt"],
+        Interval("pay_ts", "receipt_ts", -before, after).mirrored(),
     )
     # Every pair meets this bound on the watermarked times. It tells Spark when to forget a row.
     reach, pay_mark = max(abs(before), abs(after)), F.col("pay_ts_mark")
     bounded = joined.where(F.col("receipt_ts_mark").between(pay_mark - reach, pay_mark + reach))
     columns = ["tx_id", "pay_seq", "order_id", "event_type", "pay_ts", "pay_channel", "receipt_ts"]
     pairs = job.append("pairs", bounded.select(columns))
-    job.run(before=before, after=after)
+    job.run(before=before, after=after, salts=salts)
     return pairs.read()
 
 
@@ -117,8 +123,18 @@ def payment_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_payment_interval_join(job, ORDER_EVENTS.path(data_dir), RECEIPTS.path(data_dir))
 
 
-def _stream_both(
-    job: StreamJob, orders: Source, receipts: Source, *kept: str
-) -> tuple[DataFrame, DataFrame]:
+def _open_gates(
+    job: StreamJob, orders: Source, receipts: Source, delay: timedelta, *kept: str
+) -> list[Gate]:
+    def payments(rows: DataFrame) -> DataFrame:
+        return to_payments(rows, "ts", *kept)
+
+    def notices(rows: DataFrame) -> DataFrame:
+        return to_receipts(rows).withColumn("ts", F.col("receipt_ts"))
+
     events = stream_feed(job, ORDER_EVENTS, orders, ["ts", "seq"])
-    return to_payments(events, *kept), to_receipts(stream_feed(job, RECEIPTS, receipts, ["ts"]))
+    received = stream_feed(job, RECEIPTS, receipts, ["ts"])
+    return [
+        Gate(job, ORDER_EVENTS, events, delay, wanted=has_transaction(), prepare=payments).opened(),
+        Gate(job, RECEIPTS, received, delay, prepare=notices).opened(),
+    ]

@@ -1,28 +1,29 @@
 """Run a batch plan on each stretch of event time once the watermark has passed it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import SECOND, bucket_start
-from tillstream.operators.event_time import hold_by_period
-from tillstream.operators.sliding import Sliding, each_window, event_spans, span_runs
+from tillstream.functions.times import INSTANT, from_micros, micros, shifted
+from tillstream.operators.event_time import hold_until_due
+from tillstream.operators.rows import schema_of, union_all
+from tillstream.operators.sliding import Sliding, cut_at_blocks, each_window, span_runs
 from tillstream.sources.batch_log import BatchLog
-from tillstream.streaming.job import StreamJob
-
-# How far behind rows may arrive in feeds that are meant to be in time order.
-DEFAULT_DELAY = 10 * SECOND
-
-# Unless the job says otherwise, a row is held for about this many periods.
-_PERIODS_PER_LOOKBACK = 10
+from tillstream.sources.feeds import Feed
+from tillstream.streaming.carried import CarriedValue
+from tillstream.streaming.gate import Gate
+from tillstream.streaming.job import END_OF_TIME, BatchHandler, StreamJob
 
 
 @dataclass(frozen=True)
 class Settled:
-    """All ``rows`` of the event time from ``start`` to ``end``, and of the lookback before it."""
+    """All ``rows`` of the event time from ``start`` to ``end``, and of the lookback before it.
+
+    Equal rows are given as one, with their number in ``copies``.
+    """
 
     rows: DataFrame
     start: Column
@@ -35,34 +36,83 @@ class Settled:
 
 def each_settled(
     job: StreamJob,
-    stream: DataFrame,
+    gates: Sequence[Gate],
     lookback: timedelta,
     handle: Callable[[Settled, int], None],
 ) -> None:
-    """Declare a query that hands a watermarked stream to ``handle`` in order of event time."""
-    period = job.publish_every or max(lookback / _PERIODS_PER_LOOKBACK, SECOND)
+    """Declare a query that hands the gates' rows to ``handle`` in order of event time.
+
+    Spark's state holds each row once, until the slowest gate's watermark passes it. Released rows
+    that later stretches look back on are kept in a table, of which only the last batches are read.
+    """
+    held = hold_until_due(union_all(gate.with_marks() for gate in gates))
+    recent = job.state("recent", schema_of(held.drop("is_mark")))
+    releases = CarriedValue(job, "releases")
 
     def settle(released: DataFrame, batch_id: int) -> None:
-        first, last = released.agg(F.min("period"), F.max("period")).first()
-        is_own = F.col("ts") >= bucket_start(F.col("period"), period)
-        rows = released.where(is_own | (F.col("period") == first)).drop("period")
-        start, end = bucket_start(F.lit(first), period), bucket_start(F.lit(last + 1), period)
-        handle(Settled(rows, start, end), batch_id)
+        end = released.where("is_mark").agg(F.max(F.unix_micros("ts"))).first()[0]
+        start, kept = releases.before(batch_id) or (-END_OF_TIME, [])
+        kept = [(batch, until) for batch, until in kept if until > start - micros(lookback)]
+        recent.drop_own_batches(keep={batch_id, *dict(kept)})
+
+        rows = released.where(~F.col("is_mark")).drop("is_mark")
+        earlier = recent.batches(dict(kept)).where(in_lookback(start))
+        handle(Settled(rows.unionByName(earlier), from_micros(start), from_micros(end)), batch_id)
+        if lookback and end < END_OF_TIME:
+            recent.append(rows.where(in_lookback(end)).hint("rebalance"), batch_id)
+            kept.append((batch_id, end))
+        releases.record(batch_id, (end, kept))
+
+    def in_lookback(time: int) -> Column:
+        return F.col("ts") >= from_micros(time - micros(lookback))
 
-    job.each_release("settled", hold_by_period(stream, period, lookback), settle)
+    job.each_release("settled", held, settle)
 
 
-def publish_sliding_counts(
+def each_window_release(
     job: StreamJob,
+    feed: Feed,
     stream: DataFrame,
     windows: Sliding,
-    keys: Sequence[str],
-    output: BatchLog,
-    **columns: Column,
+    delay: timedelta,
+    handle: BatchHandler,
+    *,
+    keys: Sequence[Column | str] = (),
+    wanted: Column | None = None,
+    open_gate: Callable[[Gate], object] = Gate.opened,
 ) -> None:
-    """Declare a query that appends each finished window's counts, with ``columns`` added."""
+    """Declare the queries that hand ``handle`` the spans of the windows that have just ended.
+
+    The state is one count per key and pane, however much the windows overlap. Windows are formed
+    from the panes when they are released. A row is late once the first of its windows has ended.
+    """
+    first, last = windows.first("ts").alias("first_window"), windows.last("ts").alias("last_window")
+    last_chance = shifted(windows.end(windows.first("ts")), -INSTANT)
+
+    def count_panes(rows: DataFrame) -> DataFrame:
+        panes = rows.groupBy(*keys, first, last).agg(F.count("*").alias("copies"))
+        return panes.withColumn("ts", shifted(windows.end(F.col("first_window")), -INSTANT))
+
+    def form_windows(settled: Settled, batch_id: int) -> None:
+        just_ended = {
+            "first_window": F.greatest("first_window", windows.first(settled.start)),
+            "last_window": F.least("last_window", windows.first(settled.end) - 1),
+        }
+        spans = settled.rows.withColumns(just_ended).withColumnRenamed("copies", "count")
+        handle(cut_at_blocks(spans.drop("ts"), windows.per_block()), batch_id)
+
+    gate = Gate(
+        job, feed, stream, delay, wanted=wanted, last_chance=last_chance, prepare=count_panes
+    )
+    open_gate(gate)
+    each_settled(job, [gate], windows.length, form_windows)
+
+
+def count_into(output: BatchLog, windows: Sliding, columns: Mapping[str, Column]) -> BatchHandler:
+    """A handler of spans that appends each window's ``count`` per key, with ``columns`` added."""
 
     def publish(spans: DataFrame, batch_id: int) -> None:
+        keys = spans.drop("block", "first_window", "last_window", "count").columns
         output.append(each_window(span_runs(spans, keys), windows).withColumns(columns), batch_id)
 
-    job.each_release("windows", event_spans(stream, windows, keys, job.publish_every), publish)
+    return publish

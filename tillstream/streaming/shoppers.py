@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import INSTANT, shifted
 from tillstream.plans.shoppers import CART_PATIENCE, VISIT_GAP, cut_sessions, find_abandoned_carts
 from tillstream.plans.traffic import BUY, CART, did
 from tillstream.sources.feeds import USER_BEHAVIOR
+from tillstream.streaming.gate import DEFAULT_DELAY, Gate, keeping
 from tillstream.streaming.inputs import stream_feed
 from tillstream.streaming.job import Source, StreamJob
-from tillstream.streaming.settled import DEFAULT_DELAY, Settled, each_settled
+from tillstream.streaming.settled import Settled, each_settled
 
 _REMINDER_SCHEMA = "user_id bigint, item_id bigint, cart_ts timestamp, remind_ts timestamp"
 
@@ -19,8 +21,11 @@ def run_user_sessions(
     job: StreamJob, source: Source, *, gap: timedelta = VISIT_GAP, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """Publish each visit to ``sessions`` once the shopper has been silent for ``gap``."""
-    behavior = job.with_watermark(stream_feed(job, USER_BEHAVIOR, source, ["user_id", "ts"]), delay)
-    sessions = job.append("sessions", cut_sessions(behavior, gap))
+    behavior = stream_feed(job, USER_BEHAVIOR, source, ["user_id", "ts"])
+    # A row at the very watermark could belong to a session that has just been closed.
+    just_before, fields = shifted("ts", -INSTANT), keeping("user_id", "behavior", "ts")
+    gate = Gate(job, USER_BEHAVIOR, behavior, delay, last_chance=just_before, prepare=fields)
+    sessions = job.append("sessions", cut_sessions(gate.opened().watermarked(), gap))
     job.run(gap=gap)
     return sessions.read()
 
@@ -34,13 +39,14 @@ def run_abandoned_carts(
 ) -> DataFrame:
     """Publish to ``reminders`` each item that is not bought within ``patience`` of its cart."""
     fields = ["user_id", "item_id", "behavior", "ts"]
-    actions = stream_feed(job, USER_BEHAVIOR, source, fields).where(did(CART, BUY)).select(fields)
+    actions = stream_feed(job, USER_BEHAVIOR, source, fields)
+    gate = Gate(job, USER_BEHAVIOR, actions, delay, wanted=did(CART, BUY), prepare=keeping(*fields))
     reminders = job.output("reminders", _REMINDER_SCHEMA)
 
     def remind(settled: Settled, batch_id: int) -> None:
         abandoned = find_abandoned_carts(settled.rows, patience)
         reminders.append(abandoned.where(settled.holds(F.col("remind_ts"))), batch_id)
 
-    each_settled(job, job.with_watermark(actions, delay), patience, remind)
+    each_settled(job, [gate.opened()], patience, remind)
     job.run(patience=patience)
     return reminders.read()

@@ -4,8 +4,8 @@ WITH split AS (
     FROM access_log
 ),
 requests AS (
-    SELECT seq, f[1] AS ip, f[2] AS user_id, try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS ts,
-        f[6] AS method, f[7] AS url
+    SELECT seq, f[1] AS ip, if(f[2] = '-', f[3], f[2]) AS user_id,
+        try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS ts, f[6] AS method, f[7] AS url
     FROM split
     WHERE strftime(ts, '%d/%m/%Y:%H:%M:%S') = f[4] AND f[7] <> ''
 )

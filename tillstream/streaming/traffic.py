@@ -3,37 +3,40 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.functions.slots import SLOTS
-from tillstream.functions.times import HOUR
-from tillstream.operators.sliding import Sliding, event_spans
-from tillstream.plans.traffic import count_page_views, keep_page_views
+from tillstream.functions.slots import SLOTS, visitor_slot
+from tillstream.functions.times import HOUR, INSTANT, period_end, period_start, shifted
+from tillstream.operators.sliding import Sliding
+from tillstream.operators.tumbling import tumbling_aggregate
+from tillstream.plans.traffic import VIEW, did, keep_page_views
 from tillstream.plans.visitors import (
     BITMAP_SCHEMA,
     VISITOR_WINDOWS,
     build_bitmaps,
     count_sliding_visitors,
-    count_slots,
     count_visitors,
     count_visitors_so_far,
     estimate_visitors,
 )
 from tillstream.sources.feeds import USER_BEHAVIOR
+from tillstream.streaming.gate import DEFAULT_DELAY, Gate
 from tillstream.streaming.inputs import stream_feed
 from tillstream.streaming.job import Source, StreamJob
-from tillstream.streaming.settled import DEFAULT_DELAY
+from tillstream.streaming.settled import each_window_release
 
 
-def stream_page_views(job: StreamJob, source: Source, *needed: str) -> DataFrame:
-    return keep_page_views(stream_feed(job, USER_BEHAVIOR, source, ["behavior", "ts", *needed]))
+def stream_behavior(job: StreamJob, source: Source, *needed: str) -> DataFrame:
+    return stream_feed(job, USER_BEHAVIOR, source, ["behavior", "ts", *needed])
 
 
 def run_page_views(
     job: StreamJob, source: Source, *, window: timedelta = HOUR, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """Publish each finished window's page views to ``pv count``."""
-    views = job.with_watermark(stream_page_views(job, source), delay)
-    counts = job.append("pv count", count_page_views(views, window))
+    views = _views_per_window(job, source, window, delay)
+    totals = tumbling_aggregate(views, window, sums={"page_views": F.col("views")})
+    counts = job.append("pv count", totals.drop("event_count"))
     job.run(window=window)
     return counts.read()
 
@@ -42,7 +45,7 @@ def run_unique_visitors(
     job: StreamJob, source: Source, *, window: timedelta = HOUR, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """Publish each finished window's exact number of visitors to ``visitors``."""
-    views = job.with_watermark(stream_page_views(job, source, "user_id"), delay)
+    views = _views_per_window(job, source, window, delay, "user_id")
     visitors = job.append("visitors", count_visitors(views, window))
     job.run(window=window)
     return visitors.read()
@@ -52,8 +55,8 @@ def run_approx_unique_visitors(
     job: StreamJob, source: Source, *, window: timedelta = HOUR, delay: timedelta = DEFAULT_DELAY
 ) -> DataFrame:
     """Publish each finished window's estimated visitors to ``visitors``, from one small sketch."""
-    views = job.with_watermark(stream_page_views(job, source, "user_id"), delay)
-    visitors = job.append("visitors", estimate_visitors(views, window))
+    views = _views_per_window(job, source, window, delay, "user_id")
+    visitors = job.append("visitors", estimate_visitors(views, window, F.col("views")))
     job.run(window=window)
     return visitors.read()
 
@@ -68,14 +71,15 @@ def run_sliding_unique_visitors(
 ) -> DataFrame:
     """Publish the page views and exact visitors of each finished sliding window to ``visitors``."""
     windows = Sliding(window, slide)
-    views = job.with_watermark(stream_page_views(job, source), delay)
+    behavior = stream_behavior(job, source)
     visitors = job.output("visitors", "window_end timestamp, page_views bigint, visitors bigint")
 
     def publish(spans: DataFrame, batch_id: int) -> None:
         visitors.append(count_sliding_visitors(spans, windows), batch_id)
 
-    spans = event_spans(views, windows, ["user_id"], job.publish_every)
-    job.each_release("windows", spans, publish)
+    each_window_release(
+        job, USER_BEHAVIOR, behavior, windows, delay, publish, keys=["user_id"], wanted=did(VIEW)
+    )
     job.run(window=window, slide=slide)
     return visitors.read()
 
@@ -85,20 +89,19 @@ def run_unique_visitors_bitmap(
 ) -> DataFrame:
     """Keep each window's visitor count up to date in ``visitors``, a table keyed by window end.
 
-    Visitors are remembered as bits in a bitmap of ``slots`` per window. Setting a bit twice changes
-    nothing, so neither late nor replayed views need any care.
+    A visitor is remembered only as one of a window's ``slots``, which bounds Spark's state. Taking
+    a slot twice changes nothing, so neither late nor replayed views need any care.
     """
-    bitmaps = job.state("bitmaps", BITMAP_SCHEMA, daily_by="window_end")
+    window_end = period_end("ts", window).alias("window_end")
+    counts = (
+        keep_page_views(stream_behavior(job, source, "user_id"))
+        .select(window_end, visitor_slot(F.col("user_id"), slots).alias("slot"))
+        .dropDuplicates()
+        .groupBy("window_end")
+        .agg(F.count("*").alias("visitors"))
+    )
     visitors = job.output("visitors", "window_end timestamp, visitors bigint")
-
-    def upsert(views: DataFrame, batch_id: int) -> None:
-        bitmaps.append(build_bitmaps(views, window, slots), batch_id)
-        touched = bitmaps.batch(batch_id).select("window_end").distinct()
-        current = bitmaps.history(days_of=touched).join(touched, "window_end", "left_semi")
-        visitors.append(count_slots(current), batch_id)
-
-    views = stream_page_views(job, source, "user_id").select("user_id", "ts")
-    job.each_batch("visitors", views, upsert)
+    job.each_release("visitors", counts, visitors.append, "update")
     job.run(window=window, slots=slots)
     return visitors.latest("window_end")
 
@@ -115,8 +118,8 @@ def run_running_unique_visitors(
         seen = bitmaps.before(batch_id, days_of=bitmaps.batch(batch_id))
         visitors.append(count_visitors_so_far(views, window, slots, seen), batch_id)
 
-    views = stream_page_views(job, source, "user_id", "seq").select("seq", "user_id", "ts")
-    job.each_batch("visitors", views, publish)
+    views = keep_page_views(stream_behavior(job, source, "user_id", "seq"))
+    job.each_batch("visitors", views.select("seq", "user_id", "ts"), publish)
     job.run(window=window, slots=slots)
     return visitors.read()
 
@@ -142,3 +145,20 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly visitors, estimated in 16 KB of state per hour."""
     job = StreamJob.replay(spark, "approx_unique_visitors")
     return run_approx_unique_visitors(job, USER_BEHAVIOR.path(data_dir))
+
+
+def _views_per_window(
+    job: StreamJob, source: Source, window: timedelta, delay: timedelta, *keys: str
+) -> DataFrame:
+    """Each batch's ``views`` per window and key, as long as that window is open."""
+
+    def count(views: DataFrame) -> DataFrame:
+        grouped = views.groupBy(period_start("ts", window).alias("ts"), *keys)
+        return grouped.agg(F.count("*").alias("views"))
+
+    behavior = stream_behavior(job, source, *keys)
+    closing = shifted(period_end("ts", window), -INSTANT)
+    gate = Gate(
+        job, USER_BEHAVIOR, behavior, delay, wanted=did(VIEW), last_chance=closing, prepare=count
+    )
+    return gate.opened().watermarked()

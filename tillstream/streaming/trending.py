@@ -3,12 +3,12 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import SECOND
+from tillstream.functions.times import SECOND, period_end
 from tillstream.operators.event_time import with_clock
-from tillstream.operators.sliding import Sliding, event_spans
+from tillstream.operators.sliding import Sliding
 from tillstream.plans.lateness import LOG_DISORDER, LOG_LATENESS
 from tillstream.plans.leaderboards import ITEM_BOARD, URL_BOARD, Leaderboard
 from tillstream.plans.revisions import (
@@ -17,13 +17,15 @@ from tillstream.plans.revisions import (
     count_arrivals,
     revise_leaderboards,
 )
+from tillstream.plans.traffic import VIEW, did
 from tillstream.session import checkpointed
-from tillstream.sources.feeds import ACCESS_LOG, USER_BEHAVIOR
-from tillstream.streaming.carried import FeedClock
+from tillstream.sources.feeds import ACCESS_LOG, USER_BEHAVIOR, Feed
+from tillstream.streaming.carried import CarriedValue, FeedClock
+from tillstream.streaming.gate import DEFAULT_DELAY
 from tillstream.streaming.inputs import stream_requests
 from tillstream.streaming.job import Source, StreamJob
-from tillstream.streaming.settled import DEFAULT_DELAY, publish_sliding_counts
-from tillstream.streaming.traffic import stream_page_views
+from tillstream.streaming.settled import count_into, each_window_release
+from tillstream.streaming.traffic import stream_behavior
 
 
 def run_hot_items(
@@ -36,8 +38,9 @@ def run_hot_items(
     delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
     """Publish each window's most viewed items to ``ranking``, and as text to ``report``."""
-    views = job.with_watermark(stream_page_views(job, source, "item_id"), delay)
-    return _publish_board(job, views, replace(ITEM_BOARD, windows=Sliding(window, slide), top=top))
+    behavior = stream_behavior(job, source, "item_id")
+    board = replace(ITEM_BOARD, windows=Sliding(window, slide), top=top)
+    return _publish_board(job, USER_BEHAVIOR, behavior, board, delay, wanted=did(VIEW))
 
 
 def run_hot_urls(
@@ -55,9 +58,9 @@ def run_hot_urls(
 
     A window is ranked once, when both ``disorder`` and ``lateness`` have run out.
     """
-    requests = job.with_watermark(stream_requests(job, source, zone), disorder + lateness)
+    requests = stream_requests(job, source, zone)
     board = replace(URL_BOARD, windows=Sliding(window, slide), top=top)
-    return _publish_board(job, requests, board)
+    return _publish_board(job, ACCESS_LOG, requests, board, disorder + lateness)
 
 
 def run_item_view_counts(
@@ -69,10 +72,12 @@ def run_item_view_counts(
     delay: timedelta = DEFAULT_DELAY,
 ) -> DataFrame:
     """Publish every item's page views in each finished window to ``counts``."""
-    views = job.with_watermark(stream_page_views(job, source, "item_id"), delay)
+    behavior, windows = stream_behavior(job, source, "item_id"), Sliding(window, slide)
     counts = job.output("counts", "window_end timestamp, item_id bigint, view_count bigint")
-    windows = Sliding(window, slide)
-    publish_sliding_counts(job, views, windows, ["item_id"], counts, view_count=F.col("count"))
+    publish = count_into(counts, windows, {"view_count": F.col("count")})
+    each_window_release(
+        job, USER_BEHAVIOR, behavior, windows, delay, publish, keys=["item_id"], wanted=did(VIEW)
+    )
     job.run(window=window, slide=slide)
     return counts.read()
 
@@ -87,10 +92,10 @@ def run_url_view_counts(
     zone: str = "UTC",
 ) -> DataFrame:
     """Publish every URL's requests in each finished window to ``counts``."""
-    requests = job.with_watermark(stream_requests(job, source, zone), delay)
+    requests, windows = stream_requests(job, source, zone), Sliding(window, slide)
     counts = job.output("counts", "window_end timestamp, url string, view_count bigint")
-    windows = Sliding(window, slide)
-    publish_sliding_counts(job, requests, windows, ["url"], counts, view_count=F.col("count"))
+    publish = count_into(counts, windows, {"view_count": F.col("count")})
+    each_window_release(job, ACCESS_LOG, requests, windows, delay, publish, keys=["url"])
     job.run(window=window, slide=slide)
     return counts.read()
 
@@ -111,7 +116,7 @@ def run_hot_urls_live_revisions(
     """
     windows = Sliding(window, slide)
     requests = stream_requests(job, source, zone, numbered=True).select("seq", "ts", "url")
-    clock = FeedClock(job)
+    clock, awaited = FeedClock(job), CarriedValue(job, "awaited_correction")
     arrivals = job.state("arrivals", ARRIVAL_SCHEMA)
     revisions = job.output("revisions", REVISION_SCHEMA)
 
@@ -122,9 +127,18 @@ def run_hot_urls_live_revisions(
         arrivals.append(count_arrivals(clocked, windows, correct_every), batch_id)
 
         # Only windows that had not ended before this batch, or await a correction, can change.
-        awaited = arrivals.read().where(F.col("corrected_at") > before).agg(F.min("first_window"))
-        oldest = F.least(F.lit(awaited.first()[0]), windows.first(before))
-        current = arrivals.read().where(before.isNull() | (F.col("last_window") >= oldest))
+        waiting = F.lit(awaited.before(batch_id)).cast("bigint")
+        still_waiting = F.least(
+            F.when(period_end(before, correct_every) > now, waiting),
+            F.min(F.when(F.col("corrected_at") > now, F.col("first_window"))),
+        )
+        first = F.least(waiting, F.min("first_window"), windows.first(before))
+        summary = still_waiting, first, F.unix_micros(windows.start(first))
+        next_awaited, oldest, since = arrivals.batch(batch_id).agg(*summary).first()
+        awaited.record(batch_id, next_awaited)
+        current = arrivals.batches(clock.batches_from(since, batch_id))
+        current = current.where(F.col("last_window") >= oldest)
+
         published_at = F.col("published_at")
         is_due = (published_at <= now) & (before.isNull() | (published_at > before))
         revisions.append(revise_leaderboards(current, windows, top).where(is_due), batch_id)
@@ -150,8 +164,15 @@ def hot_urls_live_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hot_urls_live_revisions(job, ACCESS_LOG.path(data_dir))
 
 
-def _publish_board(job: StreamJob, views: DataFrame, board: Leaderboard) -> DataFrame:
-    item = f"{board.item} {dict(views.dtypes)[board.item]}"
+def _publish_board(
+    job: StreamJob,
+    feed: Feed,
+    stream: DataFrame,
+    board: Leaderboard,
+    delay: timedelta,
+    wanted: Column | None = None,
+) -> DataFrame:
+    item = f"{board.item} {dict(stream.dtypes)[board.item]}"
     ranking = job.output("ranking", f"window_end timestamp, rank int, {item}, view_count bigint")
     report = job.output("report", "window_end timestamp, report string")
 
@@ -159,7 +180,8 @@ def _publish_board(job: StreamJob, views: DataFrame, board: Leaderboard) -> Data
         ranking.append(board.rank_spans(spans), batch_id)
         report.append(board.render(ranking.batch(batch_id)), batch_id)
 
-    spans = event_spans(views, board.windows, [board.item], job.publish_every)
-    job.each_release("windows", spans, publish)
+    each_window_release(
+        job, feed, stream, board.windows, delay, publish, keys=[board.item], wanted=wanted
+    )
     job.run(window=board.windows.length, slide=board.windows.slide)
     return ranking.read()

@@ -11,19 +11,14 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.fields import present
 from tillstream.functions.times import HOUR, period_end
-from tillstream.plans.orders import (
-    ORDER_SCHEMA,
-    PAY_LIMIT,
-    classify_orders,
-    merge_orders,
-    summarize_orders,
-)
+from tillstream.operators.rows import union_all
+from tillstream.plans.orders import ORDER_SCHEMA, PAY_LIMIT, classify_orders, summarize_orders
 from tillstream.plans.traffic import keep_page_views
 from tillstream.sources.batch_log import INITIAL_LOAD
 from tillstream.sources.feeds import LANDING_LINES, ORDER_EVENTS, USER_BEHAVIOR, Feed
 from tillstream.sources.lines import accepted, parse_csv, rejected
 from tillstream.streaming.inputs import stream_landed_lines
-from tillstream.streaming.job import BatchHandler, Source, StreamJob
+from tillstream.streaming.job import Source, StreamJob
 
 _VISIT_SCHEMA = "window_end timestamp, user_id bigint, page_views bigint"
 _TRAFFIC_SCHEMA = "window_end timestamp, page_views bigint, visitors bigint"
@@ -52,7 +47,8 @@ def run_upsert_window_counts(
         merged = arrived.unionByName(earlier).groupBy("window_end").agg(*totals)
         traffic.append(merged.toDF("window_end", "page_views", "visitors"), batch_id)
 
-    _merge_all(job, USER_BEHAVIOR, history, source, merge)
+    merge(job.spark.read.schema(USER_BEHAVIOR.schema).parquet(history), INITIAL_LOAD)
+    job.each_batch("merge", _stream_landed(job, USER_BEHAVIOR, source), merge)
     job.run(window=window)
     change = (
         F.when(F.max("batch_id") == INITIAL_LOAD, "unchanged")
@@ -68,16 +64,19 @@ def run_upsert_order_status(
 ) -> DataFrame:
     """Keep each order's payment status in ``status``, a table keyed by order.
 
-    In the result, ``previous_status`` is the status that the history alone gives.
+    Spark's state holds each order's earliest create and pay, so a batch looks up only its own
+    orders. In the result, ``previous_status`` is the status that the history alone gives.
     """
     status = job.output("status", f"{ORDER_SCHEMA}, status string")
-
-    def merge(events: DataFrame, batch_id: int) -> None:
-        arrived = summarize_orders(events.where(present("order_id", "ts")))
-        stored = status.before(batch_id).join(arrived, "order_id", "left_semi").drop("status")
-        status.append(classify_orders(merge_orders(arrived.unionByName(stored)), limit), batch_id)
-
-    _merge_all(job, ORDER_EVENTS, history, source, merge)
+    usable = present("order_id", "ts")
+    old = job.spark.read.schema(ORDER_EVENTS.schema).parquet(history).where(usable)
+    status.append(classify_orders(summarize_orders(old), limit), INITIAL_LOAD)
+
+    landed = _stream_landed(job, ORDER_EVENTS, source).withColumn("is_landed", F.lit(True))
+    events = union_all([landed, job.table(history, ORDER_EVENTS.schema).where(usable)])
+    orders = summarize_orders(events, F.bool_or("is_landed").alias("is_touched"))
+    touched = classify_orders(orders.where("is_touched"), limit)
+    job.each_release("merge", touched, status.append, "update")
     job.run(limit=limit)
     loaded = status.batch(INITIAL_LOAD).select("order_id", F.col("status").alias("previous_status"))
     return status.latest("order_id").join(loaded, "order_id", "left")
@@ -95,11 +94,7 @@ def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_upsert_order_status(job, ORDER_EVENTS.path(data_dir), LANDING_LINES.path(data_dir))
 
 
-def _merge_all(
-    job: StreamJob, feed: Feed, history: str, source: Source, merge: BatchHandler
-) -> None:
-    """Merge the history, unless an earlier run has, and declare the merging of landed lines."""
-    merge(job.spark.read.schema(feed.schema).parquet(history), INITIAL_LOAD)
+def _stream_landed(job: StreamJob, feed: Feed, source: Source) -> DataFrame:
     parsed = parse_csv(stream_landed_lines(job, source, feed), feed)
     job.append(f"rejected/{feed.name}", rejected(parsed).drop(*feed.fields))
-    job.each_batch("merge", accepted(parsed), merge)
+    return accepted(parsed)
