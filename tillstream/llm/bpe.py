@@ -5,7 +5,6 @@ up nearly all of a text. A bounded number of the commonest is broadcast and join
 Only the places of all other words are shuffled, joined by word and returned to their document.
 """
 
-import json
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -16,11 +15,11 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from tillstream.llm import arrays
 from tillstream.llm.frames import stored, texts_of, whole_text
-from tillstream.llm.tokenizing import WordEncoder, join_ids, share_tokenizer
+from tillstream.llm.tokenizing import SharedTokenizer, join_ids
 from tillstream.session import shared_folder, work_folder
 from tillstream.sources.storage import scratch_folder
 
@@ -35,20 +34,19 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     The ids are little-endian 32-bit integers. Null and empty texts have no words.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = tokenizer.encoder()
         for batch in arrays.text_slices(batches):
             words, _ = encoder.split(batch["text"])
             counts = np.bincount(words.indices.to_numpy())
             yield pa.record_batch({"word": words.dictionary.cast(pa.binary()), "count": counts})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = tokenizer.encoder()
         for batch in batches:
-            ids = map(encoder.encode_word, batch["word"].to_pylist())
-            yield batch.append_column("ids", pa.array(list(ids), pa.binary()))
+            yield batch.append_column("ids", encoder.encode_words(batch["word"]).cast(pa.binary()))
 
     return (
         docs.select(whole_text())
@@ -67,7 +65,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, common_words: int = 2
     id. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
-    tokenizer = share_tokenizer(spark, tokenizer_path)
+    tokenizer = SharedTokenizer(spark, tokenizer_path)
     texts = texts_of(docs).withColumns(
         {"known_id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
     )
@@ -93,16 +91,17 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, common_words: int = 2
     return outlined.mapInArrow(fill_in, "doc_id bigint, ids array<int>")
 
 
-def piece_table(definition: str) -> pa.Table:
+def piece_table(tokenizer_path: str) -> pa.Table:
     """The bytes, ``piece``, that each ``id`` of a byte-level tokenizer stands for."""
-    if (json.loads(definition)["decoder"] or {}).get("type") != "ByteLevel":
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    if not isinstance(tokenizer.decoder, decoders.ByteLevel):
         raise ValueError("only the ids of a byte-level tokenizer can be turned back into text")
     # Such a vocabulary writes visible Latin-1 bytes as themselves, and the others from U+0100 on.
     hidden = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
     byte_of = {chr(code): code for code in range(256) if code not in hidden}
     byte_of |= {chr(0x100 + number): code for number, code in enumerate(hidden)}
 
-    vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     pieces = [
         bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
         for token in vocabulary
@@ -117,8 +116,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and unknown ids stand for nothing, and bytes that are not UTF-8 become U+FFFD. Every row
     gets a result, other columns are ignored, and no rows give no rows.
     """
-    spark = encoded.sparkSession
-    pieces = spark.sparkContext.broadcast(piece_table(share_tokenizer(spark, tokenizer_path).value))
+    pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_ids, spellings = (column.combine_chunks() for column in pieces.value.columns)
@@ -149,10 +147,10 @@ def _commonest(table: DataFrame, limit: int) -> pa.Table:
 
 
 def _numbered(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, common: Broadcast
+    batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, common: Broadcast
 ) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray, np.ndarray]]:
     """Each batch with its words, their numbers from 1 among the common words, and its bounds."""
-    encoder = WordEncoder(tokenizer.value)
+    encoder = tokenizer.encoder()
     spelled = common.value["word"].to_numpy()
     number_of = dict(zip(spelled, range(1, len(spelled) + 1), strict=True))
     for batch in arrays.text_slices(batches):
@@ -163,7 +161,7 @@ def _numbered(
 
 
 def _rare_ids(
-    texts: DataFrame, table: DataFrame, tokenizer: Broadcast, common: Broadcast
+    texts: DataFrame, table: DataFrame, tokenizer: SharedTokenizer, common: Broadcast
 ) -> DataFrame:
     """For each text that has rare words, the ids of each of them, in order of position."""
 
@@ -185,7 +183,7 @@ def _rare_ids(
     )
 
 
-def _outlines(texts: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFrame:
+def _outlines(texts: DataFrame, tokenizer: SharedTokenizer, common: Broadcast) -> DataFrame:
     """Each text as the compressed numbers of its words, which is a third of it to shuffle."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

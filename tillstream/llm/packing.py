@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.llm.arrays import parts_of, stacked, text_slices
 from tillstream.llm.frames import texts_of
-from tillstream.llm.tokenizing import WordEncoder, share_tokenizer
+from tillstream.llm.tokenizing import SharedTokenizer
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _PIECES = pa.list_(pa.struct([(name, pa.int64()) for name in _PIECE_FIELDS]))
@@ -110,10 +110,10 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer.value), SumOfSquaresPacker(capacity, max_open)
+        encoder, packer = tokenizer.encoder(), SumOfSquaresPacker(capacity, max_open)
         numbers = itertools.count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
         for batch in text_slices(batches):
             encoded = parts_of(*encoder.encode(batch["text"], end_id))

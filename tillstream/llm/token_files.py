@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillstream.llm import simple8b
 from tillstream.llm.arrays import bounds_of, list_array, text_slices
 from tillstream.llm.frames import broadcast_if_small, texts_of
-from tillstream.llm.tokenizing import WordEncoder, share_tokenizer
+from tillstream.llm.tokenizing import SharedTokenizer
 
 _SEGMENT = pa.schema(
     {
@@ -50,10 +50,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     Other columns are ignored, and no rows give an empty stream.
     """
     spark = docs.sparkSession
-    tokenizer = share_tokenizer(spark, tokenizer_path)
+    tokenizer = SharedTokenizer(spark, tokenizer_path)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file, start = WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, file, start = tokenizer.encoder(), TaskContext.get().partitionId(), 0
         for batch in text_slices(batches):
             ids, bounds = encoder.encode(batch["text"], end_id)
             first, last = pc.min_max(batch["doc_id"]).as_py().values()

@@ -5,13 +5,12 @@ of those places, and each different word is encoded only once.
 """
 
 import os
-import re
 import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,24 +18,16 @@ from tillstream.llm.arrays import binary_array, byte_mask, flat_bytes, parts_of
 
 _ID = np.dtype("<i4")
 _MAX_FILE_BYTES = 64 * 2**20
-_MEMO_BYTES = 64 * 2**20
-_MEMO_ENTRY_BYTES = 130
+_MEMO_BYTES = 48 * 2**20
 
 _ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f" ?[A-Za-z{_ACCENTED}]+")
+_PLAIN_WORD = f"^ ?[A-Za-z{_ACCENTED}]+$"
 _PROBES = (
     "It's a Test, isn't it?!  Yes.\n\n  Two\tlines; e.g. well-known (ÉTÉ) 12345 x_y.z\r\nend \n",
     " straße: ΟΔΟΣ İ. e\u0301, \xa0 \u0301a\u3000 中文。 \U0001f642 a@b $5 \n b",
 )
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON file, after a check of its size, to the executors."""
-    if os.path.getsize(path) > _MAX_FILE_BYTES:
-        raise ValueError(f"{path} is too large to be a tokenizer file")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
 class WordEncoder:
     """Encodes as the tokenizer does, without truncation, padding or tokens added around a text.
 
@@ -47,20 +38,20 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
         added = self._tokenizer.get_added_tokens_decoder().values()
         reserved = set("".join(token.content for token in added))
         self._gaps = byte_mask(map(ord, set(" \n") - reserved))
         self._marks = byte_mask(map(ord, set(string.punctuation) - reserved))
-        plain = f" {string.ascii_letters}{_ACCENTED}"
-        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in plain}
+        self._spelling = [self._as_the_model_sees(chr(code)) for code in range(256)]
+        self._spelling[ord("\n")] = "\n"
 
         probes = [*_PROBES, " ".join(f"a\n\n{token.content} b" for token in added)]
         self._by_words = True
         encoded = parts_of(*self.encode(pa.array(probes)))
         self._by_words = [ids.tolist() for ids in encoded] == list(map(self._encode_fully, probes))
-        self._forget()
+        self._remember_only(0)
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Cut texts into words that add up to them again, and give the bounds of each text's words.
@@ -83,27 +74,42 @@ class WordEncoder:
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
-    def encode_word(self, word: bytes) -> bytes:
-        """The ids of one word from :meth:`split`, as little-endian 32-bit integers."""
-        text = word.decode()
-        if self._by_words and _PLAIN_WORD.fullmatch(text):
-            tokens = self._tokenizer.model.tokenize(text.translate(self._spelling))
-            return np.array([token.id for token in tokens], _ID).tobytes()
-        return np.array(self._encode_fully(text), _ID).tobytes()
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word from :meth:`split`, as little-endian 32-bit integers.
+
+        Plain words need no normalizing or further splitting, and go straight to the BPE model.
+        """
+        texts = words.cast(pa.large_string())
+        is_plain = pc.and_(pc.match_substring_regex(texts, _PLAIN_WORD), self._by_words)
+        plain, others = (
+            texts.filter(mask).to_numpy(zero_copy_only=False).tolist()
+            for mask in (is_plain, pc.invert(is_plain))
+        )
+        spelled = "\n".join([*plain, ""]).translate(self._spelling).split("\n")[:-1]
+
+        ids, ends = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        for text in others:
+            ids += self._encode_fully(text)
+            ends.append(len(ids))
+        plain_first = binary_array(np.array(ids, _ID), _ID.itemsize * np.array(ends))
+        return plain_first.take(np.argsort(pc.array_sort_indices(is_plain, order="descending")))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id`` if given, and each text's bounds."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._forget()
         words, word_bounds = self.split(texts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._memo.get, distinct))
-        for number in [number for number, ids in enumerate(encoded) if ids is None]:
-            word = distinct[number]
-            encoded[number] = self._memo[word] = self.encode_word(word)
-            self._memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(encoded[number])
-
-        ids, bounds = join_ids(pa.array(encoded, pa.large_binary()), words.indices, word_bounds)
+        rows = rows_in(self._known, words.dictionary)
+        new = words.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self.encode_words(new)])
+        ids, bounds = join_ids(self._known_ids.take(rows), words.indices, word_bounds)
+
+        while self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            # The words that were met first are mostly the common ones.
+            self._remember_only(len(self._known) // 2)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -119,9 +125,31 @@ class WordEncoder:
             return text
         return "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
-    def _forget(self) -> None:
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+    def _remember_only(self, count: int) -> None:
+        self._known, self._known_ids = self._known[:count], self._known_ids[:count]
+
+
+class SharedTokenizer:
+    """A tokenizer's JSON file, sent to the executors after a check of its size."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if os.path.getsize(path) > _MAX_FILE_BYTES:
+            raise ValueError(f"{path} is too large to be a tokenizer file")
+        self._shared = spark.sparkContext.broadcast({"file": Path(path).read_text("utf-8")})
+
+    def encoder(self) -> WordEncoder:
+        """This worker's encoder. It keeps the words that it has met from one task to the next."""
+        if "encoder" not in (shared := self._shared.value):
+            shared["encoder"] = WordEncoder(shared["file"])
+        return shared["encoder"]
+
+
+def rows_in(table: pa.Array, words: pa.Array) -> np.ndarray:
+    """The row of each of some distinct words in a much larger ``table`` of them, or else -1."""
+    places = pc.index_in(table, words).fill_null(-1).to_numpy()
+    rows, found = np.full(len(words), -1), np.flatnonzero(places >= 0)
+    rows[places[found]] = found
+    return rows
 
 
 def join_ids(
