@@ -56,8 +56,9 @@ def store(spark, tmp_path_factory):
 def test_the_files_hold_one_gapless_stream_in_order_of_id(spark, store):
     expected, start = [], 0
     for doc_id, text in sorted(ROWS, key=lambda row: (row[0] is not None, row[0])):
-        expected.append((doc_id, start, [*library_ids(WORD_TOKENIZER, text), 1]))
-        start += len(expected[-1][2])
+        ids = [*library_ids(WORD_TOKENIZER, text), 1]
+        expected.append((doc_id, start, np.array(ids, "<u4").tobytes()))
+        start += len(ids)
     assert rows_of(read_token_files(spark, store).orderBy("start")) == expected
 
 

@@ -136,15 +136,12 @@ def token_stream(
     path = store_dir or work_folder(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, path, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id=1)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, bounds = flat_values(batch["ids"])
-            counted = batch.drop_columns("ids").append_column("n_tokens", pa.array(np.diff(bounds)))
-            yield counted.append_column("ids_crc32", _checksums(ids, bounds))
-
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return read_token_files(spark, path).mapInArrow(describe, schema)
+    return read_token_files(spark, path).select(
+        "doc_id",
+        "start",
+        F.floor(F.length("ids") / 4).alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
 
 
 def _is_held_out() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.llm import simple8b
-from tillstream.llm.arrays import bounds_of, list_array, text_slices
+from tillstream.llm.arrays import binary_array, bounds_of, text_slices
 from tillstream.llm.frames import broadcast_if_small, texts_of
 from tillstream.llm.tokenizing import SharedTokenizer
 
@@ -79,7 +79,8 @@ def read_token_files(
 ) -> DataFrame:
     """Each stored document's ``doc_id``, its ``start`` in the stream, and its ``ids``.
 
-    With ``between``, only the ids in that closed range are read, and only their blocks decoded.
+    The ids are the bytes of little-endian unsigned 32-bit integers, as a data loader takes them.
+    With ``between``, only that closed range of documents is read, and only its blocks are decoded.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +88,12 @@ def read_token_files(
             for doc_ids, lengths, payload, start in zip(*batch.columns, strict=True):
                 first, end = _rows_between(doc_ids.values, between)
                 bounds = bounds_of(lengths.values.to_numpy())[first : end + 1]
-                ids = simple8b.decode(payload.as_py(), bounds[0], bounds[-1])
+                ids = simple8b.decode(payload.as_py(), bounds[0], bounds[-1]).astype("<u4")
                 yield pa.record_batch(
                     {
                         "doc_id": doc_ids.values[first:end],
                         "start": start.as_py() + bounds[:-1],
-                        "ids": list_array(ids.view(np.int32), bounds - bounds[0]),
+                        "ids": binary_array(ids, 4 * (bounds - bounds[0])).cast(pa.binary()),
                     }
                 )
 
@@ -105,7 +106,7 @@ def read_token_files(
     return (
         segments.join(broadcast_if_small(index), "file")
         .select("doc_ids", "lengths", "payload", start)
-        .mapInArrow(decode, "doc_id bigint, start bigint, ids array<int>")
+        .mapInArrow(decode, "doc_id bigint, start bigint, ids binary")
     )
 
 
