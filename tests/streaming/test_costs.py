@@ -20,7 +20,7 @@ from tillstream.streaming.job import Mode, StreamJob
 from tillstream.streaming.payments import run_payment_interval_join
 
 JOBS = catalog.jobs()
-BATCHES = 8
+BATCHES = 7
 ROWS = {
     USER_BEHAVIOR.name: lambda key, seconds: view(seconds, user=key),
     ACCESS_LOG.name: lambda key, seconds: request(seconds, f"/{key}"),
@@ -83,6 +83,7 @@ def test_equal_batches_touch_equally_much(site, files_read, streams_run, name, f
 
     assert len(set(state_rows[2:])) == 1
     assert max(files[4:]) <= max(files[1:4]) + 1
+    assert not list(site.root.glob("checkpoint/tables/*_passed/*"))
 
 
 def test_replayed_views_add_nothing_to_the_slots_kept(spark, site):

@@ -53,7 +53,7 @@ def test_one_row_from_the_far_future_makes_no_other_late(site, in_its_own_file):
     source = site.source(USER_BEHAVIOR)
     assert rows_of(run_page_views(site.job(files_per_batch=1), source), "page_views") == [(102,)]
     finished = run_page_views(site.job(Mode.FINISH), source)
-    assert_same_rows(finished.select("page_views"), [(102,), (1,)])
+    assert_same_rows(finished.drop("window_end"), [(at(0), 102), (at(3600), 1), (at(40 * DAYS), 1)])
 
 
 def test_time_follows_a_feed_that_really_resumes_much_later(site):

@@ -4,15 +4,21 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from tillstream import models, plans, streaming
 
 
 def queries() -> dict[str, Callable]:
-    """Every function of ``(spark, data_dir)`` that does more than read a table."""
+    """Every query of the library."""
+    return {name: query for module in _modules() for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Callable]:
+    """A module's functions of ``(spark, data_dir)`` that do more than read a table."""
     return {
         name: function
-        for name, function in _public_functions()
+        for name, function in _public_functions(module)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
         and not name.startswith("read_")
     }
@@ -22,15 +28,19 @@ def jobs() -> dict[str, Callable]:
     """Every ``run_<name>`` function, under that name."""
     return {
         name.removeprefix("run_"): function
-        for name, function in _public_functions()
+        for module in _modules()
+        for name, function in _public_functions(module)
         if name.startswith("run_")
     }
 
 
-def _public_functions() -> Iterator[tuple[str, Callable]]:
+def _modules() -> Iterator[ModuleType]:
     for package in (plans, streaming, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_"):
-                    yield name, function
+            yield importlib.import_module(found.name)
+
+
+def _public_functions(module: ModuleType) -> Iterator[tuple[str, Callable]]:
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        if function.__module__ == module.__name__ and not name.startswith("_"):
+            yield name, function

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -51,27 +51,31 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    queries: Mapping[str, Callable], jobs: Mapping[str, Callable]
+) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillstream", description="Event analytics for a shop.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    jobs = commands.add_parser("job", help="run a restartable streaming job")
-    job_names = jobs.add_subparsers(required=True, metavar="JOB")
-    for name, function in sorted(catalog.jobs().items()):
-        _add_options(_add_command(job_names, name, function, _run_job), StreamJob)
+    if jobs:
+        job = commands.add_parser("job", help="run a restartable streaming job")
+        job_names = job.add_subparsers(required=True, metavar="JOB")
+        for name, function in sorted(jobs.items()):
+            _add_options(_add_command(job_names, name, function, _run_job), StreamJob)
+        _add_command(commands, "watch", watch_output, partial(_call, watch_output))
 
-    queries = commands.add_parser("query", help="run a query over a folder of Parquet tables")
-    query_names = queries.add_subparsers(required=True, metavar="QUERY")
-    for name, function in sorted(catalog.queries().items()):
+    query = commands.add_parser("query", help="run a query over a folder of Parquet tables")
+    query_names = query.add_subparsers(required=True, metavar="QUERY")
+    for name, function in sorted(queries.items()):
         command = _add_command(query_names, name, function, _run_query)
         command.add_argument("--output-dir", help="write the result to this new folder")
-
-    _add_command(commands, "watch", watch_output, partial(_call, watch_output))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    args = (parser or build_parser(catalog.queries(), catalog.jobs())).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
     args.action(SparkSession.getActiveSession() or build_session(), args)

@@ -39,14 +39,14 @@ class BatchLog:
         rows = rows.select(self._columns)
         if self._daily_by:
             rows = rows.withColumn("day", day_of(self._daily_by))
-        self._own.write(rows, self._folder(batch_id), ["day"] if self._daily_by else [])
+        self._own.write(batch_id, rows, self._folder(batch_id), ["day"] if self._daily_by else [])
 
     def has(self, batch_id: int) -> bool:
         return storage.is_published(self._spark, self._folder(batch_id))
 
-    def drop_own_batches(self, keep: Iterable[int]) -> None:
-        """Remove the batches that were appended through this object, except for ``keep``."""
-        self._own.keep_only(map(self._folder, keep))
+    def drop_own_batches(self, before: int) -> None:
+        """Remove the batches with a smaller id that were appended through this object."""
+        self._own.remove_before(before)
 
     def read(self) -> DataFrame:
         return self.history().select(self._columns)

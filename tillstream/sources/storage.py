@@ -1,7 +1,7 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -115,20 +115,20 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 class OwnFolders:
-    """Writes as :func:`write_once` does, and can remove the folders that it has made itself."""
+    """Writes numbered folders as :func:`write_once` does, and can remove those that it has made."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._made: set[str] = set()
+        self._made: dict[int, str] = {}
 
-    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    def write(self, number: int, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
         if write_once(rows, path, partition_by):
-            self._made.add(path)
+            self._made[number] = path
 
-    def keep_only(self, paths: Iterable[str]) -> None:
-        for outdated in self._made.difference(paths):
-            _remove(self._spark, outdated)
-            self._made.remove(outdated)
+    def remove_before(self, number: int) -> None:
+        for made in list(self._made):
+            if made < number:
+                _remove(self._spark, self._made.pop(made))
 
 
 @contextmanager

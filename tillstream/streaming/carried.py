@@ -45,7 +45,7 @@ class CarriedRows:
     def record(self, batch_id: int, rows: DataFrame) -> None:
         self._log.append(rows, batch_id)
         # A batch that is repeated starts from the rows before its own.
-        self._log.drop_own_batches(keep=[*self._last_before(batch_id), batch_id])
+        self._log.drop_own_batches(before=min([*self._last_before(batch_id), batch_id]))
 
     def _last_before(self, batch_id: int) -> list[int]:
         return list(islice(filter(self._log.has, reversed(range(batch_id))), 1))

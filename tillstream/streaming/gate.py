@@ -95,7 +95,7 @@ class Gate:
 
         Those have ``is_mark``. Queries declared from here on run after the gate's own.
         """
-        stream = self._job.relay(self._passed).withWatermark("mark", "0 seconds")
+        stream = self._job.consume(self._passed).withWatermark("mark", "0 seconds")
         # Spark finds the event time of a stream by the metadata that ``withWatermark`` adds.
         ts = F.coalesce("mark", "ts").alias("ts", metadata=stream.schema["mark"].metadata)
         is_mark = F.col("mark").isNotNull().alias("is_mark")

@@ -94,6 +94,7 @@ class StreamJob:
     max_lead: timedelta = DAY
     poll_every: timedelta = SECOND
     _stages: list[list[DataStreamWriter]] = field(default_factory=lambda: [[]], init=False)
+    _consumed: dict[str, BatchLog] = field(default_factory=dict, init=False)
     _reads_callers_stream: bool = field(default=False, init=False)
 
     @classmethod
@@ -133,10 +134,22 @@ class StreamJob:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(path, file_format)
 
-    def relay(self, log: BatchLog) -> DataFrame:
+    def relay(self, log: BatchLog, **options: object) -> DataFrame:
         """Stream a table that the queries declared so far write. Later queries run after those."""
         self._stages.append([])
-        return self.spark.readStream.schema(log.schema).parquet(log.path, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        return reader.schema(log.schema).parquet(log.path)
+
+    def consume(self, log: BatchLog) -> DataFrame:
+        """:meth:`relay` a table to one query, and drop this run's batches once that has them.
+
+        The folder that Spark lists at every trigger then stays small, however long the job runs.
+        """
+        self._consumed[log.path] = log
+        in_batch = F.substring_index("_metadata.file_path", "/batch_id=", -1)
+        batch_id = F.substring_index(in_batch, "/", 1).cast("bigint")
+        stream = self.relay(log, ignoreMissingFiles=True).withColumn("_batch_id", batch_id)
+        return stream.observe(log.path, F.max("_batch_id").alias("last")).drop("_batch_id")
 
     def with_end(self, stream: DataFrame) -> DataFrame:
         """Add a last row, null but for a far-off ``ts``, once the input is declared complete.
@@ -235,12 +248,22 @@ class StreamJob:
             with _STARTING, settings_applied(self.spark, _stream_settings(self)):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
-            _await_all(queries)
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_CHECK_SECONDS)]
+                self._drop_consumed(queries)
         finally:
             for query in queries:
                 if query.isActive:
                     query.stop()
 
+    def _drop_consumed(self, queries: list[StreamingQuery]) -> None:
+        for query in queries if self._consumed else ():
+            for progress in query.recentProgress:
+                for path, seen in progress.observedMetrics.items():
+                    if path in self._consumed and seen["last"] is not None:
+                        self._consumed[path].drop_own_batches(before=seen["last"] + 1)
+
 
 def _or_from_folder(column: StructField) -> Column:
     """A column's stored value, or else the one in a ``name=value`` folder of the file's path."""
@@ -261,9 +284,3 @@ def _stream_settings(job: StreamJob) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     }
-
-
-def _await_all(queries: list[StreamingQuery]) -> None:
-    """Wait until all queries have ended or one fails."""
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(_CHECK_SECONDS)]

@@ -81,10 +81,10 @@ def run_login_failures_by_arrival(
 
     job.each_batch("search", _stream_attempts(job, source).drop("ip"), search)
     found = "seq bigint, user_id bigint, earlier bigint, later bigint"
-    across = track_keys(job.relay(edges), "user_id", bridge, found).select(
+    across = track_keys(job.consume(edges), "user_id", bridge, found).select(
         "seq", "user_id", F.timestamp_micros("earlier"), F.timestamp_micros("later"), F.lit(message)
     )
-    alerts = job.append("alerts", job.relay(within).union(across))
+    alerts = job.append("alerts", job.consume(within).union(across))
     job.run()
     return alerts.read()
 

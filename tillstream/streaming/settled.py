@@ -53,7 +53,7 @@ def each_settled(
         end = released.where("is_mark").agg(F.max(F.unix_micros("ts"))).first()[0]
         start, kept = releases.before(batch_id) or (-END_OF_TIME, [])
         kept = [(batch, until) for batch, until in kept if until > start - micros(lookback)]
-        recent.drop_own_batches(keep={batch_id, *dict(kept)})
+        recent.drop_own_batches(before=min([batch_id, *dict(kept)]))
 
         rows = released.where(~F.col("is_mark")).drop("is_mark")
         earlier = recent.batches(dict(kept)).where(in_lookback(start))

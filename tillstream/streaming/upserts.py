@@ -6,7 +6,7 @@ not at all. So a merge that is repeated, or stopped halfway, counts nothing twic
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.fields import present
@@ -20,7 +20,6 @@ from tillstream.sources.lines import accepted, parse_csv, rejected
 from tillstream.streaming.inputs import stream_landed_lines
 from tillstream.streaming.job import Source, StreamJob
 
-_VISIT_SCHEMA = "window_end timestamp, user_id bigint, page_views bigint"
 _TRAFFIC_SCHEMA = "window_end timestamp, page_views bigint, visitors bigint"
 
 
@@ -29,26 +28,21 @@ def run_upsert_window_counts(
 ) -> DataFrame:
     """Keep page views and visitors in ``traffic``, a table keyed by window end.
 
-    Visitors do not add up across deliveries, so each window's users are kept as well. In the
+    Visitors do not add up across deliveries, so Spark's state holds each window's users. In the
     result, ``change`` says what the landed lines have done to a window of the history.
     """
-    visits = job.state("visits", _VISIT_SCHEMA, daily_by="window_end")
     traffic = job.output("traffic", _TRAFFIC_SCHEMA)
 
-    def merge(behavior: DataFrame, batch_id: int) -> None:
+    def total(behavior: DataFrame, *measures: Column) -> DataFrame:
         views = keep_page_views(behavior).withColumn("window_end", period_end("ts", window))
-        per_user = views.groupBy("window_end", "user_id").agg(F.count("*").alias("page_views"))
-        visits.append(per_user, batch_id)
-
-        arrived = visits.batch(batch_id)
-        touched = arrived.select("window_end").distinct()
-        earlier = visits.before(batch_id, days_of=touched).join(touched, "window_end", "left_semi")
-        totals = F.sum("page_views"), F.count_distinct("user_id")
-        merged = arrived.unionByName(earlier).groupBy("window_end").agg(*totals)
-        traffic.append(merged.toDF("window_end", "page_views", "visitors"), batch_id)
-
-    merge(job.spark.read.schema(USER_BEHAVIOR.schema).parquet(history), INITIAL_LOAD)
-    job.each_batch("merge", _stream_landed(job, USER_BEHAVIOR, source), merge)
+        visits = views.select("window_end", F.col("user_id").alias("visitor")).dropDuplicates()
+        counts = F.count("ts").alias("page_views"), F.count("visitor").alias("visitors")
+        return union_all([views, visits]).groupBy("window_end").agg(*counts, *measures)
+
+    old, events = _history_and_stream(job, USER_BEHAVIOR, history, source)
+    traffic.append(total(old), INITIAL_LOAD)
+    touched = total(events, F.bool_or("is_landed").alias("is_touched")).where("is_touched")
+    job.each_release("merge", touched, traffic.append, "update")
     job.run(window=window)
     change = (
         F.when(F.max("batch_id") == INITIAL_LOAD, "unchanged")
@@ -69,12 +63,9 @@ def run_upsert_order_status(
     """
     status = job.output("status", f"{ORDER_SCHEMA}, status string")
     usable = present("order_id", "ts")
-    old = job.spark.read.schema(ORDER_EVENTS.schema).parquet(history).where(usable)
-    status.append(classify_orders(summarize_orders(old), limit), INITIAL_LOAD)
-
-    landed = _stream_landed(job, ORDER_EVENTS, source).withColumn("is_landed", F.lit(True))
-    events = union_all([landed, job.table(history, ORDER_EVENTS.schema).where(usable)])
-    orders = summarize_orders(events, F.bool_or("is_landed").alias("is_touched"))
+    old, events = _history_and_stream(job, ORDER_EVENTS, history, source)
+    status.append(classify_orders(summarize_orders(old.where(usable)), limit), INITIAL_LOAD)
+    orders = summarize_orders(events.where(usable), F.bool_or("is_landed").alias("is_touched"))
     touched = classify_orders(orders.where("is_touched"), limit)
     job.each_release("merge", touched, status.append, "update")
     job.run(limit=limit)
@@ -94,7 +85,12 @@ def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_upsert_order_status(job, ORDER_EVENTS.path(data_dir), LANDING_LINES.path(data_dir))
 
 
-def _stream_landed(job: StreamJob, feed: Feed, source: Source) -> DataFrame:
+def _history_and_stream(
+    job: StreamJob, feed: Feed, history: str, source: Source
+) -> tuple[DataFrame, DataFrame]:
+    """The history as a table, and a stream of it and of the new rows, which have ``is_landed``."""
     parsed = parse_csv(stream_landed_lines(job, source, feed), feed)
     job.append(f"rejected/{feed.name}", rejected(parsed).drop(*feed.fields))
-    return accepted(parsed)
+    landed = accepted(parsed).withColumn("is_landed", F.lit(True))
+    old = job.spark.read.schema(feed.schema).parquet(history)
+    return old, union_all([landed, job.table(history, feed.schema)])
