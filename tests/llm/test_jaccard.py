@@ -11,24 +11,33 @@ from hypothesis import strategies as st
 from tests.llm.corpus import awkward_rows, documents, prose
 from tests.support import assert_same_rows, rows_of
 from tillstream.llm import jaccard, parity
-from tillstream.llm.jaccard import similar_groups
+from tillstream.llm.jaccard import similar_groups, similar_pairs
 
 TOKENS = st.sets(st.integers(0, 2**64 - 1), max_size=60)
 
 
-def brute_force(rows, threshold, width):
+def shingle_sets(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {tuple(words[at : at + width]) for at in starts}
     sets.pop(None, None)
+    return sets
 
-    names = {doc_id: doc_id for doc_id in sets}
+
+def all_links(sets, threshold):
     for (one, ours), (other, theirs) in itertools.combinations(sets.items(), 2):
-        if ours and len(ours & theirs) >= Fraction(str(threshold)) * len(ours | theirs):
-            kept, merged = sorted([names[one], names[other]])
-            names = {doc_id: kept if name == merged else name for doc_id, name in names.items()}
+        if (shared := len(ours & theirs)) and 100 * shared >= 100 * threshold * len(ours | theirs):
+            yield one, other
+
+
+def brute_force(rows, threshold, width):
+    sets = shingle_sets(rows, width)
+    names = {doc_id: doc_id for doc_id in sets}
+    for one, other in all_links(sets, threshold):
+        kept, merged = sorted([names[one], names[other]])
+        names = {doc_id: kept if name == merged else name for doc_id, name in names.items()}
     sizes = Counter(names.values())
     return [(doc_id, len(sets[doc_id]), name, sizes[name]) for doc_id, name in names.items()]
 
@@ -82,6 +91,18 @@ def test_groups_are_those_of_comparing_all_pairs(spark, threshold, width, tile_r
     assert_same_rows(groups, brute_force(rows, threshold, width))
 
 
+def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+    rows = near_the_threshold() + [(900, None), (901, ""), (None, "a"), (902, "a"), (902, "a")]
+    sets = shingle_sets(rows, 3)
+    first = {doc_id: min(other for other in sets if sets[other] == sets[doc_id]) for doc_id in sets}
+    expected = {
+        (source, target, first[source] != source)
+        for target, source in map(sorted, all_links(sets, 0.9))
+        if first[target] == target and first[source] in (source, target)
+    }
+    assert_same_rows(similar_pairs(documents(spark, rows), 0.9, 3, tile_rows=16), list(expected))
+
+
 def test_the_threshold_itself_links_and_only_ascii_case_is_ignored(spark):
     texts = [" ".join("abcdefghi"), "\t".join("ABCDEFGHIJ"), " ".join("bcdefghijk"), "É", "é"]
     groups = similar_groups(documents(spark, list(enumerate(texts))), 0.9, 1)
@@ -91,9 +112,9 @@ def test_the_threshold_itself_links_and_only_ascii_case_is_ignored(spark):
 def test_a_large_family_costs_only_a_few_comparisons_per_member(spark, monkeypatch):
     rng, compared, verified = random.Random(1), [], jaccard._Join.verified
 
-    def counting(join, pairs, texts):
+    def counting(join, pairs):
         compared.append(pairs.select("source", "target").distinct().count())
-        return verified(join, pairs, texts)
+        return verified(join, pairs)
 
     monkeypatch.setattr(jaccard._Join, "verified", counting)
     texts = [edited(rng, prose(1, 200), 1) for _ in range(1500)] + [prose(2, 200)] * 1500

@@ -10,8 +10,8 @@ The sketches' distance rules out most pairs without any rows for them. The other
 their real shingles. Only pairs that are connected already go uncompared, so no link is lost.
 """
 
+import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from itertools import chain
 
@@ -28,6 +28,7 @@ from tillstream.llm.frames import broadcast_if_small, stored, texts_of
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.joins import lookup
 from tillstream.session import shared_folder, work_folder
+from tillstream.sources.batch_log import no_rows
 from tillstream.sources.storage import scratch_folder
 
 _SKETCHED = pa.schema(
@@ -62,33 +63,42 @@ def similar_groups(
     linked through any of them, with the size of the largest. Other columns are ignored, and no rows
     give no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
-    spark, texts = docs.sparkSession, texts_of(docs).where(F.col("doc_id").isNotNull())
+    spark = docs.sparkSession
     with scratch_folder(spark, shared_folder(spark)) as scratch:
-        join = _Join(Fraction(str(threshold)), shingle_words, scratch)
-        sketches = stored(join.sketches(texts), scratch)
-        copies = stored(_copies(sketches), scratch)
-        copied = broadcast_if_small(copies.select(F.col("source").alias("doc_id"), "digest"))
-        originals = sketches.join(copied, ["doc_id", "digest"], "left_anti")
-
-        postings = stored(join.postings(originals.where(F.col("limit") > 0)), scratch)
-        posted = broadcast_if_small(stored(postings.select("doc_id").distinct(), scratch))
-        texts = stored(texts.join(posted, "doc_id", "left_semi").distinct(), scratch)
-        folded = stored(_folded(originals.join(posted, "doc_id", "left_semi")), scratch)
-
-        links = copies.drop("digest").union(join.verified(_anchor_pairs(postings, folded), texts))
+        join = _Join(docs, threshold, shingle_words, scratch)
+        postings, folded = join.postings, join.folded
+        links = join.copies.drop("digest").union(join.verified(_anchor_pairs(postings, folded)))
         components = stored(connected_components(links), scratch)
         partners, has_more = _FIRST_PARTNERS, True
         while has_more:
             postings = stored(_in_mixed_buckets(postings, components), scratch)
             pairs = stored(_tile_pairs(postings, folded, tile_rows, partners), scratch)
             has_more = pairs.agg(F.max("has_more")).first()[0]
-            if has_more is not None and not (found := join.verified(pairs, texts)).isEmpty():
+            if has_more is not None and not (found := join.verified(pairs)).isEmpty():
                 links = links.union(found)
                 components = stored(connected_components(links), scratch)
             partners *= 16
-        return stored(_named_by_smallest_id(sketches, components), work_folder(spark, "groups"))
+        groups = _named_by_smallest_id(join.sketches, components)
+        return stored(groups, work_folder(spark, "groups"))
+
+
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tile_rows: int = 512
+) -> DataFrame:
+    """Every link of :func:`similar_groups`, as ``source`` and the smaller id ``target``.
+
+    A document with the same set as smaller ids has one link, marked ``is_copy``, to the smallest,
+    and shares that one's other links. Odd rows are treated as there. This result grows with the
+    square of a family of near copies, so prefer the groups unless the links themselves matter.
+    """
+    spark, ends = docs.sparkSession, ["source", "target"]
+    with scratch_folder(spark, shared_folder(spark)) as scratch:
+        join = _Join(docs, threshold, shingle_words, scratch)
+        postings = stored(_in_mixed_buckets(join.postings, no_rows(spark, _PAIRS)), scratch)
+        pairs = _tile_pairs(postings, join.folded, tile_rows, partners=sys.maxsize)
+        links = join.verified(pairs.select(F.greatest(*ends), F.least(*ends)).toDF(*ends))
+        copies = join.copies.select(*ends, F.lit(True).alias("is_copy"))
+        return stored(copies.union(links.select(*ends, F.lit(False))), work_folder(spark, "links"))
 
 
 def shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
@@ -96,18 +106,34 @@ def shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[at:] for at in range(min(shingle_words, len(words)))), strict=False))
 
 
-@dataclass(frozen=True)
 class _Join:
-    """The steps that depend on what counts as similar."""
+    """The tables that a join works on, stored in ``scratch``.
+
+    ``sketches`` has every document and ``copies`` the equal sets. ``postings`` and the ``folded``
+    sketches have only those other sets that can have a partner.
+    """
+
+    def __init__(self, docs: DataFrame, threshold: float, shingle_words: int, scratch: str):
+        if not 0 < threshold <= 1 or shingle_words < 1:
+            raise ValueError("the threshold must lie above 0 and up to 1, and shingles need words")
+        self._threshold, self._shingle_words = Fraction(str(threshold)), shingle_words
+        self._scratch = scratch
+
+        texts = texts_of(docs).where(F.col("doc_id").isNotNull())
+        self.sketches = stored(self._sketch(texts), scratch)
+        self.copies = stored(_copies(self.sketches), scratch)
+        copied = broadcast_if_small(self.copies.select(F.col("source").alias("doc_id"), "digest"))
+        originals = self.sketches.join(copied, ["doc_id", "digest"], "left_anti")
 
-    threshold: Fraction
-    shingle_words: int
-    scratch: str
+        self.postings = stored(self._post(originals.where(F.col("limit") > 0)), scratch)
+        posted = broadcast_if_small(stored(self.postings.select("doc_id").distinct(), scratch))
+        self.folded = stored(_folded(originals.join(posted, "doc_id", "left_semi")), scratch)
+        self._texts = stored(texts.join(posted, "doc_id", "left_semi").distinct(), scratch)
 
-    def sketches(self, texts: DataFrame) -> DataFrame:
+    def _sketch(self, texts: DataFrame) -> DataFrame:
         """A row for each band of each set. It may differ in ``limit`` of its ``width`` segments."""
-        bands = parity.SizeBands(self.threshold)
-        by_place = arrays.hashes_of(pa.array(map(str, range(self.shingle_words)))) | 1
+        bands = parity.SizeBands(self._threshold)
+        by_place = arrays.hashes_of(pa.array(map(str, range(self._shingle_words)))) | 1
 
         def rows_for(doc_id: int, words: np.ndarray) -> Iterator[tuple]:
             tokens, digest = words, None
@@ -129,7 +155,7 @@ class _Join:
 
         return texts.mapInArrow(sketch, from_arrow_schema(_SKETCHED))
 
-    def postings(self, sketches: DataFrame) -> DataFrame:
+    def _post(self, sketches: DataFrame) -> DataFrame:
         """The buckets, by ``key``, of those rarest segments of each set that another set has too.
 
         ``novelty`` is the share of the set's segments that no other has.
@@ -138,7 +164,7 @@ class _Join:
         keys = sketches.select("doc_id", "band", F.posexplode("segments")).select(
             (hashed + F.col("band")).alias("key"), "doc_id"
         )
-        shared = stored(keys.groupBy("key").count().where(F.col("count") > 1), self.scratch)
+        shared = stored(keys.groupBy("key").count().where(F.col("count") > 1), self._scratch)
         shapes = sketches.groupBy("doc_id", "band", "width").agg(F.max("limit").alias("limit"))
 
         own = Window.partitionBy("doc_id", "band")
@@ -153,9 +179,9 @@ class _Join:
             .select("key", "doc_id", "band", "novelty")
         )
 
-    def verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose shingles, not only their hashes, are similar enough."""
-        threshold, shingle_words = self.threshold, self.shingle_words
+        threshold, shingle_words = self._threshold, self._shingle_words
 
         def is_similar(first: bytes, second: bytes) -> bool:
             ours, theirs = (shingle_set(text, shingle_words) for text in (first, second))
@@ -169,10 +195,10 @@ class _Join:
                 yield batch.select(["source", "target"]).filter(pa.array(similar, pa.bool_()))
 
         pairs = pairs.select("source", "target").distinct()
+        texts = self._texts.select("doc_id", F.col("text").cast("binary"))
         for end in ("source", "target"):
-            named = texts.select("doc_id", F.col("text").cast("binary")).toDF(end, f"{end}_text")
-            pairs = pairs.join(named, end)
-        return stored(pairs.mapInArrow(verify, _PAIRS), self.scratch)
+            pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
+        return stored(pairs.mapInArrow(verify, _PAIRS), self._scratch)
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
@@ -273,6 +299,7 @@ def _tile_pairs(postings: DataFrame, folded: DataFrame, tile_rows: int, partners
             F.sort_array(F.collect_list("in_row")).alias("rows"),
             F.sort_array(F.collect_list("in_column")).alias("columns"),
         )
+        .where((F.size("rows") > 0) & (F.size("columns") > 0))
         .mapInArrow(compare, f"{_PAIRS}, has_more boolean")
     )
 
