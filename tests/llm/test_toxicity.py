@@ -24,6 +24,7 @@ def mixed_rows(seeds):
 @pytest.fixture(scope="module")
 def model(spark):
     copies = [(doc_id, f"{insulting(1, 40)} bystander") for doc_id in range(6000, 7200, 6)]
+    copies += [(n, f"{insulting(2, 9)} onlooker {prose(n, 60)}") for n in range(9000, 9120, 6)]
     rows = mixed_rows(range(600)) + copies + [(601, None)]
     labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows] + [(None, 1), (7, None), (8, 1)]
     docs = documents(spark, rows, "label", "fold")
@@ -45,8 +46,8 @@ def test_each_dictionary_shortens_just_the_windows_with_its_own_words(model):
     assert polite < neutral == 0 < insulted
 
 
-def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(model):
-    assert savings(model, "bystander") == [0]
+def test_copies_and_quotes_of_a_toxic_text_do_not_make_its_other_words_toxic(model):
+    assert savings(model, "bystander onlooker") == [0]
 
 
 def test_an_outburst_at_the_end_of_a_very_long_text_is_found(spark, model):

@@ -6,7 +6,7 @@ WITH RECURSIVE split AS (
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 1, 2)),
-        i -> concat_ws(' ', words[i], words[i + 1], words[i + 2]))) AS shingle
+        lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2]))) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles

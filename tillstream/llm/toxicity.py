@@ -30,6 +30,7 @@ from tillstream.sources.storage import scratch_folder
 _FOLDS = 4
 _SHARED_WORDS = 256
 _LEAST_LIFT = 10
+_TELLING_WORDS = 3
 _WINDOWS_PER_PASSAGE = 4
 _FEATURE_COUNT = 4
 _TOXIC_WITHOUT_LABELS = 0.1
@@ -109,7 +110,8 @@ def train_toxicity_model(
     spark = docs.sparkSession
     with scratch_folder(spark, shared_folder(spark)) as scratch:
         examples = stored(_in_folds(labelled_sample(docs, labels, "toxic", max_examples)), scratch)
-        *without_fold, final = _train_dictionaries(examples, dictionary_words, window_words)
+        trained = _train_dictionaries(examples, dictionary_words, window_words, scratch)
+        *without_fold, final = trained
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             comparers = list(map(WindowComparer, without_fold))
@@ -165,47 +167,71 @@ def _in_folds(sample: DataFrame) -> DataFrame:
 
 
 def _train_dictionaries(
-    examples: DataFrame, own_words: int, window_words: int
+    examples: DataFrame, own_words: int, window_words: int, scratch: str
 ) -> list[Dictionaries]:
-    """A pair of dictionaries without each fold in turn, and last a pair from all folds."""
+    """A pair of dictionaries without each fold in turn, and last a pair from all folds.
+
+    A word of a class stays only if it is among the most telling in some example. That leaves out
+    those which merely keep company with better ones, as in the many versions of one toxic text.
+    """
+    ranked = stored(_ranked_words(examples, own_words), scratch)
+    own_kind = F.when(F.col("label") == 1, "toxic").otherwise("ordinary")
+    uses = _words_of(examples).join(F.broadcast(ranked), "word")
+    uses = uses.where((F.col("kind") == own_kind) & (F.col("fold") != F.col("without")))
+    telling = first_n(uses, ["example", "without"], ["rank"], _TELLING_WORDS, rank="place")
+    kept = telling.select(ranked.columns).distinct().union(ranked.where(F.col("kind") == "shared"))
+    chosen = kept.toArrow().sort_by([("rank", "descending")])
+
+    def content(fold: int, kind: str) -> bytes:
+        wanted = (pc.field("without") == fold) & (pc.field("kind") == kind)
+        return chosen.filter(wanted)["word"].to_numpy().tobytes()
+
+    def pair(fold: int) -> Dictionaries:
+        # Matches are addressed from the end, so the shared words cost the same in both.
+        ordinary, toxic, shared = (content(fold, kind) for kind in ("ordinary", "toxic", "shared"))
+        return Dictionaries(ordinary + shared, toxic + shared, window_words)
+
+    return list(map(pair, range(_FOLDS + 1)))
+
+
+def _words_of(examples: DataFrame) -> DataFrame:
+    """A row for each distinct ``word`` of each ``example``."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
             words = [np.unique(codes).view(np.int64) for codes in word_codes(batch["text"])]
             yield batch.drop_columns("text").append_column("words", arrays.stacked(words))
 
+    return (
+        examples.withColumn("example", F.xxhash64("label", "text"))
+        .mapInArrow(list_words, "label int, fold int, example bigint, words array<bigint>")
+        .select("label", "fold", "example", F.explode("words").alias("word"))
+    )
+
+
+def _ranked_words(examples: DataFrame, own_words: int) -> DataFrame:
+    """The bounded number of best words of each ``kind``, as judged ``without`` each fold."""
+
     def counts_without(fold: int) -> Column:
         rest, label = F.col("fold") != fold, F.col("label")
         return F.array(F.count_if(rest & (label == 0)), F.count_if(rest & (label == 1)))
 
     counts = F.array(*map(counts_without, range(_FOLDS + 1)))
     judged = (
-        _judge_word(F.col("counts")[fold], totals).withField("fold", F.lit(fold))
+        _judge_word(F.col("counts")[fold], totals).withField("without", F.lit(fold))
         for fold, totals in enumerate(examples.agg(counts).first()[0])
     )
     words = (
-        examples.mapInArrow(list_words, "label int, fold int, words array<bigint>")
-        .select("label", "fold", F.explode("words").alias("word"))
+        _words_of(examples)
         .groupBy("word")
         .agg(counts.alias("counts"), F.count("*").alias("examples"))
         .where(F.col("examples") > 1)
         .select("word", F.inline(F.array(*judged)))
     )
     order = [F.desc("merit"), "word"]
-    best = first_n(words, ["fold", "kind"], order, max(own_words, _SHARED_WORDS))
+    best = first_n(words, ["without", "kind"], order, max(own_words, _SHARED_WORDS))
     room = F.when(F.col("kind") == "shared", _SHARED_WORDS).otherwise(own_words)
-    chosen = best.where(F.col("rank") <= room).toArrow().sort_by([("rank", "descending")])
-
-    def content(fold: int, kind: str) -> bytes:
-        wanted = (pc.field("fold") == fold) & (pc.field("kind") == kind)
-        return chosen.filter(wanted)["word"].to_numpy().tobytes()
-
-    def pair(fold: int) -> Dictionaries:
-        # Matches are addressed from the end, so the shared words cost the same in both.
-        ordinary, toxic, shared = (content(fold, kind) for kind in ("ordinary", "toxic", "shared"))
-        return Dictionaries(ordinary + shared, toxic + shared, window_words)
-
-    return list(map(pair, range(_FOLDS + 1)))
+    return best.where(F.col("rank") <= room)
 
 
 def _judge_word(counts: Column, totals: Sequence[int]) -> Column:
