@@ -6,10 +6,18 @@ import time
 
 import pyarrow.parquet as pq
 
-from tests.support import arrow_table, numbered
+from tests.support import arrow_table, at, numbered
 from tillstream.streaming.job import Mode, StreamJob
 
 
+def view(seconds, user=1, item=1):
+    return user, item, 1, "pv", at(seconds)
+
+
+def log_line(seconds, url):
+    return (f"192.0.2.1 - - {at(seconds):%d/%m/%Y:%H:%M:%S} +0000 GET {url}",)
+
+
 class Site:
     """The folders of one deployed job, into which a test delivers files one after another."""
 

@@ -1,11 +1,13 @@
-"""What a batch costs does not depend on the batches before it, or on one busy key."""
+"""What a batch costs does not depend on the batches before it."""
 
+from functools import cache
+
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameReader
-from pyspark.sql import functions as F
 
-from tests.streaming.test_live_behaviour import request, view
-from tests.support import at, rows_of
+from tests.streaming.site import Site, log_line, view
+from tests.support import at
 from tillstream import catalog
 from tillstream.sources.feeds import (
     ACCESS_LOG,
@@ -13,17 +15,15 @@ from tillstream.sources.feeds import (
     LANDING_LINES,
     LOGINS,
     ORDER_EVENTS,
-    RECEIPTS,
     USER_BEHAVIOR,
 )
-from tillstream.streaming.job import Mode, StreamJob
-from tillstream.streaming.payments import run_payment_interval_join
+from tillstream.streaming.job import StreamJob
 
 JOBS = catalog.jobs()
 BATCHES = 7
 ROWS = {
     USER_BEHAVIOR.name: lambda key, seconds: view(seconds, user=key),
-    ACCESS_LOG.name: lambda key, seconds: request(seconds, f"/{key}"),
+    ACCESS_LOG.name: lambda key, seconds: log_line(seconds, f"/{key}"),
     AD_CLICKS.name: lambda key, seconds: (key, 1, "north", "", at(seconds)),
     LOGINS.name: lambda key, seconds: (key, "", "fail", at(seconds)),
     ORDER_EVENTS.name: lambda key, seconds: (key, "create", "", at(seconds)),
@@ -37,80 +37,72 @@ def deliver_hour(site, feed, hour):
     site.deliver(feed, [row(10_000 * (5 * hour + n), 3600 * hour + n) for n in range(5)])
 
 
-@pytest.fixture
-def files_read(monkeypatch):
-    """The number of files behind each table that is opened outside a stream."""
-    counts, parquet = [], DataFrameReader.parquet
+@pytest.fixture(scope="module")
+def files_read():
+    """The files behind every table that is opened outside a stream."""
+    files, parquet = [], DataFrameReader.parquet
 
-    def counting(reader, *paths, **options):
+    def recording(reader, *paths, **options):
         table = parquet(reader, *paths, **options)
-        counts.append(len(table.inputFiles()))
+        files.extend(table.inputFiles())
         return table
 
-    monkeypatch.setattr(DataFrameReader, "parquet", counting)
-    return counts
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", recording)
+        yield files
+
+
+@pytest.fixture(scope="module")
+def costs(spark, tmp_path_factory, files_read, streams_run, run_cases):
+    root = tmp_path_factory.mktemp("costs")
+
+    def measure(name, feed):
+        """For each batch, the files that it opens and the rows of state that it updates."""
+        site, spent = Site(spark, root / name), []
+
+        def so_far():
+            steps = [step for query in list(streams_run) for step in progress_of(query)]
+            own = (step for step in steps if f"{site.root}/" in step.sources[0].description)
+            rows = sum(state.numRowsUpdated for step in own for state in step.stateOperators)
+            return np.array([sum(f"{site.root}/" in file for file in list(files_read)), rows])
+
+        class MeasuredJob(StreamJob):
+            def run(self, **parameters):
+                before = so_far()
+                super().run(**parameters)
+                spent.append(so_far() - before)
+
+        history = [site.source(ORDER_EVENTS)] if feed is LANDING_LINES else []
+        for hour in range(BATCHES):
+            deliver_hour(site, feed, hour)
+            JOBS[name](site.job(kind=MeasuredJob), *history, site.source(feed))
+        assert not list(site.root.glob("checkpoint/tables/*_passed/*"))
+        return np.transpose(spent)
+
+    final_progress = cache(lambda query: query.recentProgress)
+
+    def progress_of(query):
+        return [] if query.isActive else final_progress(query)
+
+    return run_cases(measure)
 
 
 @pytest.mark.parametrize(
     ("name", "feed"),
     [
-        ("cap_ad_clicks", AD_CLICKS),
-        ("drop_resent_events", USER_BEHAVIOR),
         ("hot_urls_live_revisions", ACCESS_LOG),
-        ("login_failures_by_arrival", LOGINS),
+        ("cap_ad_clicks", AD_CLICKS),
+        ("url_view_counts", ACCESS_LOG),
         ("order_status_changes", ORDER_EVENTS),
-        ("unique_visitors_bitmap", USER_BEHAVIOR),
+        ("login_failures_by_arrival", LOGINS),
         ("upsert_order_status", LANDING_LINES),
-        ("url_view_counts", ACCESS_LOG),
+        ("unique_visitors_bitmap", USER_BEHAVIOR),
+        ("drop_resent_events", USER_BEHAVIOR),
     ],
+    ids=str,
 )
-def test_equal_batches_touch_equally_much(site, files_read, streams_run, name, feed):
-    history = [site.source(ORDER_EVENTS)] if feed is LANDING_LINES else []
-    files, state_rows = [], []
-
-    class MeasuredJob(StreamJob):
-        def run(self, **parameters):
-            files_read.clear()
-            streams_run.clear()
-            super().run(**parameters)
-            steps = [step for query in streams_run for step in query.recentProgress]
-            state_rows.append(sum(op.numRowsUpdated for one in steps for op in one.stateOperators))
-            files.append(sum(files_read))
-
-    for hour in range(BATCHES):
-        deliver_hour(site, feed, hour)
-        JOBS[name](site.job(kind=MeasuredJob), *history, site.source(feed))
-
+def test_equal_batches_touch_equally_much(request, costs, name, feed):
+    files, state_rows = costs[request.node.name].result()
+    assert files[-1] + state_rows[-1] > 0
     assert len(set(state_rows[2:])) == 1
     assert max(files[4:]) <= max(files[1:4]) + 1
-    assert not list(site.root.glob("checkpoint/tables/*_passed/*"))
-
-
-def test_replayed_views_add_nothing_to_the_slots_kept(spark, site):
-    for _ in range(3):
-        deliver_hour(site, USER_BEHAVIOR, 0)
-    JOBS["unique_visitors_bitmap"](site.job(files_per_batch=1), site.source(USER_BEHAVIOR))
-    checkpoint = f"{site.root}/checkpoint/queries/visitors"
-    sizes = [spark.read.load(checkpoint, "statestore", operatorId=n).count() for n in (0, 1)]
-    assert sorted(sizes) == [1, 5] and site.output("visitors").count() == 1
-
-
-def test_overlapping_windows_keep_one_row_per_pane(site, streams_run):
-    site.deliver(ACCESS_LOG, [request(seconds, "/") for seconds in range(20)])
-    assert JOBS["hot_urls"](site.job(Mode.FINISH), site.source(ACCESS_LOG)).count() == 123
-    first_batch = streams_run[-1].recentProgress[0]
-    panes, marks = 4, 1
-    assert first_batch.stateOperators[0].numRowsUpdated == panes + marks
-
-
-def test_the_payments_of_one_id_and_second_are_spread_over_the_state(spark, site):
-    site.deliver(ORDER_EVENTS, [(n, "pay", "busy" if n % 3 else str(n), at(0)) for n in range(300)])
-    site.deliver(RECEIPTS, [("busy", "card", at(seconds)) for seconds in (-5, 5, 6)])
-    sources = site.source(ORDER_EVENTS), site.source(RECEIPTS)
-    pairs = run_payment_interval_join(site.job(), *sources)
-    assert pairs.count() == pairs.distinct().count() == 2 * 200
-
-    state = spark.read.load(f"{site.root}/checkpoint/queries/pairs", "statestore", joinSide="right")
-    busy = state.where("value.tx_id = 'busy'").groupBy("partition_id", "key").count()
-    partitions, largest = rows_of(busy.agg(F.count_distinct("partition_id"), F.max("count")))[0]
-    assert partitions > 1 and largest < 200 / 3

@@ -4,7 +4,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.streaming.test_live_behaviour import request, view
+from tests.streaming.site import log_line, view
 from tests.support import assert_same_rows, at, rows_of, run_sql
 from tillstream import catalog
 from tillstream.functions.times import DAY, MINUTE
@@ -80,7 +80,7 @@ def test_a_login_counts_five_seconds_behind_and_is_late_six_behind(site):
 
 def test_late_requests_revise_a_published_count_after_a_restart(site):
     def deliver_and_run(*requests):
-        site.deliver(ACCESS_LOG, [request(*one) for one in requests])
+        site.deliver(ACCESS_LOG, [log_line(*one) for one in requests])
         run_late_tolerant_counts(site.job(), site.source(ACCESS_LOG), window=MINUTE, slide=MINUTE)
         published = site.output("counts").where("url = '/a'").orderBy("batch_id")
         return rows_of(published, "window_end", "first_count", "final_count", "dropped")

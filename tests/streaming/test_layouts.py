@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.streaming.test_live_behaviour import view
+from tests.streaming.site import view
 from tests.support import assert_same_rows, at, feed_frame, rows_of, run_sql
 from tillstream import catalog
 from tillstream.reference_sql import reference_sql

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 
+from tests.streaming.site import log_line, view
 from tests.support import assert_same_rows, at, rows_of
 from tillstream.functions.times import HOUR, MINUTE, SECOND
 from tillstream.sources.feeds import (
@@ -31,14 +32,6 @@ from tillstream.streaming.traffic import (
 from tillstream.streaming.trending import run_hot_items, run_hot_urls
 
 
-def view(seconds, user=1, item=1):
-    return user, item, 1, "pv", at(seconds)
-
-
-def request(seconds, url):
-    return (f"192.0.2.1 - - {at(seconds):%d/%m/%Y:%H:%M:%S} +0000 GET {url}",)
-
-
 def test_a_board_and_its_text_come_out_once_the_delay_has_passed(site):
     site.deliver(USER_BEHAVIOR, [view(0, item=5), view(1, item=None), view(309)])
     assert run_hot_items(site.job(), site.source(USER_BEHAVIOR)).count() == 0
@@ -54,9 +47,9 @@ def test_a_board_and_its_text_come_out_once_the_delay_has_passed(site):
 
 @pytest.mark.parametrize(("seconds_past_end", "counted"), [(90, 2), (130, 1)])
 def test_a_request_counts_until_disorder_and_lateness_run_out(site, seconds_past_end, counted):
-    site.deliver(ACCESS_LOG, [request(0, "/a"), request(60 + seconds_past_end, "/b")])
-    site.deliver(ACCESS_LOG, [request(60 + seconds_past_end, "/b")])
-    site.deliver(ACCESS_LOG, [request(1, "/a")])
+    site.deliver(ACCESS_LOG, [log_line(0, "/a"), log_line(60 + seconds_past_end, "/b")])
+    site.deliver(ACCESS_LOG, [log_line(60 + seconds_past_end, "/b")])
+    site.deliver(ACCESS_LOG, [log_line(1, "/a")])
     job = site.job(Mode.FINISH, files_per_batch=1)
     boards = run_hot_urls(job, site.source(ACCESS_LOG), window=MINUTE, slide=MINUTE)
 

@@ -55,7 +55,8 @@ class Gate:
         prepare: Callable[[DataFrame], DataFrame],
     ):
         self._job, self._feed, self._stream, self._delay = job, feed, stream, delay
-        self._wanted = F.lit(True) if wanted is None else wanted
+        is_row = F.col("ts") < from_micros(END_OF_TIME)
+        self._wanted = is_row if wanted is None else is_row & wanted
         self._last_chance = F.col("ts") if last_chance is None else last_chance
         self._prepare = prepare
 
