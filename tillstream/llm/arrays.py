@@ -20,6 +20,8 @@ def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.Re
     cuts = np.flatnonzero(np.diff(ends // limit)) + 1
     for first, end in pairwise(np.unique([0, *cuts, len(batch)]).tolist()):
         yield batch.slice(first, end - first)
+    # An idle worker would otherwise hold on to the most that it has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,6 @@ Only the places of all other words are shuffled, joined by word and returned to
 """
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,14 @@ from tokenizers import Tokenizer, decoders
 
 from tillstream.llm import arrays
 from tillstream.llm.frames import stored, texts_of, whole_text
-from tillstream.llm.tokenizing import SharedTokenizer, join_ids
+from tillstream.llm.tokenizing import SharedTokenizer, join_ids, rows_in
 from tillstream.session import shared_folder, work_folder
 from tillstream.sources.storage import scratch_folder
 
 _LONGEST_COMMON_WORD = 32
 _RARE = 0
 _ROW_KEY = ["known_id", "text_hash"]
-_SLICE_WORDS = 2**19
+_SLICE_WORDS = 2**18
 
 
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -150,13 +149,10 @@ def _numbered(
     batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, common: Broadcast
 ) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray, np.ndarray]]:
     """Each batch with its words, their numbers from 1 among the common words, and its bounds."""
-    encoder = tokenizer.encoder()
-    spelled = common.value["word"].to_numpy()
-    number_of = dict(zip(spelled, range(1, len(spelled) + 1), strict=True))
+    encoder, table = tokenizer.encoder(), common.value["word"].cast(pa.large_binary())
     for batch in arrays.text_slices(batches):
         words, bounds = encoder.split(batch["text"])
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(number_of.get, distinct, repeat(_RARE)), "<u4", len(distinct))
+        numbers = (rows_in(table, words.dictionary) + 1).astype("<u4")
         yield batch, words, numbers[words.indices.to_numpy()], bounds
 
 
