@@ -24,7 +24,7 @@ def test_components_of_a_long_chain_that_no_task_sees_whole(spark):
     rng.shuffle(edges)
 
     with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
-        labelled = connected_components(frame(spark, "source bigint, target bigint", edges))
+        labelled = connected_components(frame(spark, "source bigint, target bigint", edges), 50)
     members = defaultdict(set)
     for node, component in rows_of(labelled):
         members[component].add(node)

@@ -3,7 +3,6 @@
 Each runs until it has converged, and keeps its progress in the shared checkpoint folder.
 """
 
-import itertools
 import uuid
 from collections.abc import Iterator
 
@@ -20,22 +19,23 @@ _STEPS_PER_CHECK = 6
 _RELAY = -1
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, batch_edges: int = 250_000) -> DataFrame:
     """One row per ``node``, with a ``component`` that connected nodes share.
 
     Every pass merges each node into the node with the lowest hash that it is seen to reach, which
     shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, "In-database
     connected component analysis", ICDE 2020). The merges are then followed back from the last pass
-    to the first. Nodes are integers.
+    to the first. Nodes are integers. A task looks at about ``batch_edges`` edges at a time, and the
+    fewer that are left, the fewer tasks share them, which saves the last passes.
     """
     spark = edges.sparkSession
     with scratch_folder(spark, shared_folder(spark)) as scratch:
-        merges = []
-        for seed in itertools.count():
-            merges.append(_stored(_merge_targets(edges, seed), scratch))
-            edges = checkpointed(_contract(edges, merges[-1]))
-            if edges.isEmpty():
-                break
+        merges, remaining = [], edges.count()
+        while remaining or not merges:
+            gathered = edges.coalesce(remaining // batch_edges + 1)
+            merges.append(_stored(_merge_targets(gathered, len(merges), batch_edges), scratch))
+            edges = _stored(_contract(edges, merges[-1]), scratch)
+            remaining = edges.count()
 
         components = merges.pop()
         for merge in reversed(merges):
@@ -91,11 +91,18 @@ def with_shares(edges: DataFrame) -> DataFrame:
     return lookup(edges, leaving, ["source"]).select("source", "target", share)
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
     """For each node, the lowest-hashed node that some batch of edges connects it to."""
 
+    def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.ChunkedArray]]:
+        for first in batches:
+            parts = [first]
+            while sum(map(len, parts)) < batch_edges and (more := next(batches, None)) is not None:
+                parts.append(more)
+            yield pa.Table.from_batches(parts).columns
+
     def lowest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in enlarged(iter(batches)):
             source, target, source_hash, target_hash = (column.to_numpy() for column in batch)
             hashes, ends = np.r_[source_hash, target_hash], np.r_[source, target]
             nodes, seen_at, numbers = np.unique(ends, return_index=True, return_inverse=True)
