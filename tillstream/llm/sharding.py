@@ -34,17 +34,15 @@ def plan_buckets(
     with scratch_folder(spark, shared_folder(spark)) as scratch:
         pending, settled = stored(docs.select(_hash(keys), _size()), scratch), []
         for depth in range(0, _HASH_BITS, _BITS_PER_PASS):
-            cells = stored(_split(pending, depth, max_bytes), scratch)
-            settled.append(cells.where(F.col("bucket").isNotNull()))
-            oversized = cells.where(F.col("bucket").isNull()).select("cell")
+            buckets = stored(_split(pending, depth, max_bytes), scratch)
+            deepest = depth + _BITS_PER_PASS
+            settled.append(buckets.where(~F.col("must_split")).drop("must_split"))
+            oversized = buckets.where(F.col("must_split") & (F.col("depth") == deepest))
             if oversized.isEmpty():
                 break
-            inside = _prefix(F.col("hash"), F.lit(depth + _BITS_PER_PASS)) == oversized["cell"]
+            inside = _prefix(F.col("hash"), F.lit(deepest)) == F.col("prefix")
             pending = pending.join(broadcast_if_small(oversized), inside, "left_semi")
-
-        totals = F.sum("n_bytes").alias("shard_bytes"), F.sum("n_rows").alias("shard_rows")
-        buckets = union_all(settled).groupBy("bucket.depth", "bucket.prefix").agg(*totals)
-        return stored(buckets, work_folder(spark, "buckets"))
+        return stored(union_all(settled), work_folder(spark, "buckets"))
 
 
 def directory_of(buckets: DataFrame) -> tuple[DataFrame, int]:
@@ -93,24 +91,32 @@ def write_shards(
 
 
 def _split(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
-    """Cells some bits below ``depth``, each with the widest ``bucket`` around it that fits."""
+    """The buckets that arise within some bits below ``depth``, and whether each ``must_split``."""
+
+    def too_large(total: Column, lowest: Column, highest: Column) -> Column:
+        return (total > max_bytes) & (lowest != highest)
+
+    totals = {"shard_bytes": F.sum, "shard_rows": F.sum, "lowest": F.min, "highest": F.max}
+    combined = [combine(name).alias(name) for name, combine in totals.items()]
     deepest = depth + _BITS_PER_PASS
-    cells = rows.groupBy(_prefix(F.col("hash"), F.lit(deepest)).alias("cell")).agg(
-        F.sum("n_bytes").alias("n_bytes"),
-        F.count("*").alias("n_rows"),
-        F.min("hash").alias("lowest"),
-        F.max("hash").alias("highest"),
+    depths = F.sequence(F.lit(depth + 1 if depth else 0), F.lit(deepest))
+    by_prefix = (
+        rows.select("n_bytes", F.lit(1), "hash", "hash")
+        .toDF(*totals)
+        .groupBy(_prefix(F.col("lowest"), F.lit(deepest)))
+        .agg(*combined)
+        .withColumn("depth", F.explode(depths))
+        .groupBy("depth", _prefix(F.col("lowest"), F.col("depth")).alias("prefix"))
+        .agg(*combined)
     )
-    around = cells.withColumn("depth", F.explode(F.sequence(F.lit(depth), F.lit(deepest))))
-    around = around.withColumn("prefix", _prefix(F.col("lowest"), F.col("depth")))
-    # A bucket has at most 2 ** _BITS_PER_PASS cells.
-    bucket = Window.partitionBy("depth", "prefix")
-    has_one_key = F.min("lowest").over(bucket) == F.max("highest").over(bucket)
-    is_final = (F.sum("n_bytes").over(bucket) <= max_bytes) | has_one_key
+    measures = "shard_bytes", "lowest", "highest"
+    halves = Window.partitionBy("depth", F.shiftright("prefix", 1))
+    was_split = too_large(*(totals[name](name).over(halves) for name in measures))
     return (
-        around.withColumn("bucket", F.when(is_final, F.struct("depth", "prefix")))
-        .groupBy("cell", "n_bytes", "n_rows")
-        .agg(F.min("bucket").alias("bucket"))
+        by_prefix.withColumn("arises", was_split | (F.col("depth") == 0))
+        .where("arises")
+        .withColumn("must_split", too_large(*map(F.col, measures)))
+        .drop("arises", "lowest", "highest")
     )
 
 
