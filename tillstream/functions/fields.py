@@ -47,12 +47,13 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def folder_name(text: Column | str) -> Column:
+def folder_name(column: str) -> Column:
     """A different short name for every text: itself if it is plain, else its start and its hash.
 
     None looks like a number or a date, and none needs escaping.
     """
+    text = F.col(column)
     start = F.regexp_replace(F.left(text, F.lit(32)), r"[^\w-]", "_")
     hashed = F.concat_ws(".", F.lit("x"), start, F.left(F.sha2(text, 256), F.lit(32)))
     is_plain = F.regexp_like(text, F.lit(r"\A[a-z][a-z0-9_-]{0,63}\z"))
-    return F.when(is_plain, F.concat(text)).otherwise(hashed)
+    return F.when(is_plain, text).otherwise(hashed)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 Step = Callable[[dict, dict], Iterable[dict]]
 
 # Neighbouring keys share a state row, because Spark's cost per group is far above that per key.
-_KEYS_PER_GROUP = 1024
+_KEYS_PER_GROUP = 4096
 
 
 def track_keys(updates: DataFrame, key: str, step: Step, schema: str) -> DataFrame:

@@ -74,7 +74,9 @@ class Gate:
         """Route the rows of a batch, and pass on a ``mark`` if it moves the watermark."""
         before = _Progress(*self._progress.before(batch_id) or ())
         is_late = F.coalesce(self._last_chance < from_micros(before.watermark), F.lit(False))
-        batch = batch.persist()
+        # A first batch can be a feed's whole history, which is cheaper to read again than to keep.
+        if before.watermark is not None:
+            batch.persist()
         try:
             latest, count, late = batch.agg(
                 F.max(F.unix_micros("ts")), F.count("ts"), F.count_if(self._wanted & is_late)
