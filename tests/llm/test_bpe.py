@@ -21,6 +21,13 @@ def test_ids_are_the_tokenizers_own_and_decode_to_the_text(spark, common_words):
     )
 
 
+def test_a_round_trip_needs_one_python_worker_per_task(spark, capsys):
+    path = tokenizer_path(BYTE_TOKENIZER)
+    decode_documents(encode_documents(documents(spark, [(1, "a")]), path), path).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("decoded(filled_in(") == 1
+
+
 def test_the_table_has_each_word_once(spark):
     docs = documents(spark, [(1, "to be, to be"), (2, "not to be"), (3, None)])
     table = rows_of(word_table(docs, tokenizer_path(BYTE_TOKENIZER)), "word", "count")

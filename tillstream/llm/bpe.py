@@ -73,10 +73,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, common_words: int = 2
         common = spark.sparkContext.broadcast(_commonest(table, common_words))
         rare = stored(_rare_ids(texts, table, tokenizer, common), work_folder(spark, "rare-words"))
 
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<int>")
+    def filled_in(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         common_ids = [pa.array([b""]), *common.value["ids"].cast(pa.binary()).chunks]
         unpack = zstandard.ZstdDecompressor().decompress
-        for whole in batches:
+        for columns in batches:
+            whole = pa.record_batch(list(columns), names)
             for batch in arrays.slices(whole, whole["n_words"], _SLICE_WORDS):
                 outlines = [_from_planes(unpack(one)) for one in batch["outline"].to_pylist()]
                 words = np.concatenate(outlines)
@@ -84,10 +86,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, common_words: int = 2
                 words[words == _RARE] = 1 + common.value.num_rows + np.arange(len(rare_ids))
                 bounds = arrays.bounds_of(batch["n_words"].to_numpy())
                 ids = join_ids(pa.concat_arrays([*common_ids, rare_ids]), words, bounds)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": arrays.list_array(*ids)})
+                yield arrays.list_array(*ids)
 
+    # As a column function, this shares its Python worker with one that takes the ids further.
+    names = ["n_words", "outline", "rare_ids"]
     outlined = _outlines(texts, tokenizer, common).join(rare.hint("merge"), _ROW_KEY, "left")
-    return outlined.mapInArrow(fill_in, "doc_id bigint, ids array<int>")
+    return outlined.select("doc_id", filled_in(*names).alias("ids"))
 
 
 def piece_table(tokenizer_path: str) -> pa.Table:
@@ -117,20 +121,21 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("ids array<int>, text string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known_ids, spellings = (column.combine_chunks() for column in pieces.value.columns)
-        for whole in batches:
-            for batch in arrays.slices(whole, pc.list_value_length(whole["ids"]), _SLICE_WORDS):
-                rows = pc.index_in(batch["ids"].flatten(), known_ids)
-                data, ends = arrays.flat_bytes(spellings.take(rows).fill_null(b""))
-                spelled = arrays.parts_of(data, ends[arrays.flat_values(batch["ids"])[1]])
-                texts = [text.tobytes().decode(errors="replace") for text in spelled]
-                # A slice of a list column would send the ids of the whole batch along.
-                kept = pa.concat_batches([batch])
-                yield kept.append_column("text", pa.array(texts, pa.string()))
-
-    ids = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return ids.mapInArrow(decode, "doc_id bigint, ids array<int>, text string")
+        for lists in batches:
+            lengths = pc.list_value_length(lists)
+            for batch in arrays.slices(pa.record_batch({"ids": lists}), lengths, _SLICE_WORDS):
+                ids = pa.concat_arrays([batch["ids"]])
+                spelled = spellings.take(pc.index_in(ids.flatten(), known_ids)).fill_null(b"")
+                data, ends = arrays.flat_bytes(spelled)
+                joined = arrays.parts_of(data, ends[arrays.flat_values(ids)[1]])
+                texts = pa.array([text.tobytes().decode(errors="replace") for text in joined])
+                yield pa.StructArray.from_arrays([ids, texts], ["ids", "text"])
+
+    both = decoded(F.col("ids").cast("array<int>")).alias("both")
+    return encoded.select(F.col("doc_id").cast("bigint"), both).select("doc_id", "both.*")
 
 
 def _commonest(table: DataFrame, limit: int) -> pa.Table:
