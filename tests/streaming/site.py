@@ -56,5 +56,7 @@ class Site:
     def _deliver(self, feed, suffix, write, into=None):
         tick = next(self._clock)
         path = f"{self.source(into or feed)}/{feed.name}-{tick}.{suffix}"
-        write(path, tick)
-        os.utime(path, (tick, tick))
+        # A live job must not see a file before it is complete.
+        write(unfinished := f"{self.root}/in/{tick}", tick)
+        os.utime(unfinished, (tick, tick))
+        os.rename(unfinished, path)

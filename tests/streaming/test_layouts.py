@@ -15,16 +15,18 @@ ODD_NAMES = ["web log", "web.log", "Web_log", "2024feed", "订单", "a+b/c=%41",
 
 
 @pytest.mark.parametrize(
-    ("name", "feed", "column"),
+    ("name", "feed", "columns"),
     [
-        ("ingest_logins", LANDING_LINES, "feed"),
-        ("scan_text_log", LANDING_LINES, "feed"),
-        ("page_views", USER_BEHAVIOR, "behavior"),
+        ("ingest_logins", LANDING_LINES, ["feed"]),
+        ("scan_text_log", LANDING_LINES, ["feed"]),
+        ("page_views", USER_BEHAVIOR, ["behavior"]),
+        ("page_views", USER_BEHAVIOR, ["load", "behavior"]),
     ],
 )
-def test_a_partitioned_table_gives_the_same_rows(spark, data_dirs, site, name, feed, column):
+def test_a_partitioned_table_gives_the_same_rows(spark, data_dirs, site, name, feed, columns):
     flat, query = data_dirs["supplied"], catalog.queries()[name]
-    feed.read(spark, flat).write.partitionBy(column).parquet(feed.path(site.root))
+    table = feed.read(spark, flat).selectExpr("*", "seq % 2 AS load")
+    table.write.partitionBy(columns).parquet(feed.path(site.root))
     assert_same_rows(query(spark, str(site.root)), run_sql(flat, reference_sql(query)))
 
 

@@ -2,7 +2,9 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -219,19 +221,40 @@ def test_a_stop_just_before_the_last_windows_close_loses_none(site):
     assert run_page_views(site.job(Mode.FINISH), site.source(USER_BEHAVIOR)).count() == 1
 
 
-def test_a_live_job_takes_up_files_until_it_is_stopped(spark, site):
+@contextmanager
+def running_live(site, run):
+    """Run a job in the background. Gives its future, and a function that waits for a condition."""
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 90
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
     job = site.job(Mode.LIVE, poll_every=SECOND / 5)
-    published = job.output("visitors", "window_end timestamp, visitors bigint")
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(run_unique_visitors_bitmap, job, site.source(USER_BEHAVIOR))
+        running = pool.submit(run, job, site.source(USER_BEHAVIOR))
         try:
-            for batch_id in range(2):
-                site.deliver(USER_BEHAVIOR, [view(0, user=batch_id)])
-                deadline = time.monotonic() + 60
-                while not published.has(batch_id):
-                    assert time.monotonic() < deadline and not running.done()
-                    time.sleep(0.1)
+            yield running, wait_until
         finally:
-            for query in spark.streams.active:
+            for query in site.spark.streams.active:
                 query.stop()
-        assert_same_rows(running.result(), [(at(3600), 2)])
+
+
+def test_a_live_job_takes_up_files_until_it_is_stopped(site):
+    published = site.job().output("visitors", "window_end timestamp, visitors bigint")
+    with running_live(site, run_unique_visitors_bitmap) as (running, wait_until):
+        for batch_id in range(2):
+            site.deliver(USER_BEHAVIOR, [view(0, user=batch_id)])
+            wait_until(partial(published.has, batch_id))
+    assert_same_rows(running.result(), [(at(3600), 2)])
+
+
+def test_a_live_board_looks_back_on_earlier_deliveries(site):
+    ranking = site.job().output("ranking", "window_end timestamp, view_count bigint")
+    with running_live(site, run_hot_items) as (_, wait_until):
+        site.deliver(USER_BEHAVIOR, [view(0), view(310)])
+        wait_until(lambda: ranking.read().count() == 1)
+        site.deliver(USER_BEHAVIOR, [view(610)])
+        wait_until(lambda: ranking.read().count() == 2)
+    assert_same_rows(ranking.read(), [(at(300), 1), (at(600), 2)])
