@@ -9,13 +9,22 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, feed_frame, rows_of, run_sql
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    at,
+    feed_frame,
+    rows_of,
+    run_sql,
+    shuffles_of,
+)
 from tillstream.models.click_fraud import click_fraud_scores, score_clickers
 from tillstream.models.forecast import traffic_forecast
 from tillstream.models.propensity import purchase_propensity
 from tillstream.models.recommendations import Recommender, recommend_items
 from tillstream.models.segments import segment_users, visitor_segments
 from tillstream.plans.ads import read_clicks
+from tillstream.session import settings_applied
 from tillstream.sources.feeds import AD_CLICKS, CLICK_REVIEWS, USER_BEHAVIOR
 
 VIEWS = "user_behavior WHERE behavior = 'pv' AND user_id IS NOT NULL AND item_id IS NOT NULL"
@@ -84,6 +93,27 @@ def test_recommendations_are_the_best_of_all_unviewed_items(spark):
         assert got[user] == pytest.approx(sorted(scores, reverse=True)[:5])
 
 
+def test_more_shoppers_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    rows = [(user, user % 40, 1, "pv", at(0)) for user in range(1000)]
+    monkeypatch.setattr("tillstream.operators.rows._ROWS_PER_TASK", 1500, raising=False)
+    with settings_applied(spark, AS_IF_LARGE):
+        shuffles = shuffles_of(Recommender(feed_frame(spark, USER_BEHAVIOR, rows)).personal(10))
+
+    assert max(moved for keys, _, moved in shuffles if "place" in keys) == 2 * len(rows)
+    assert max(moved / tasks for _, tasks, moved in shuffles) <= 1500
+
+
+@pytest.mark.parametrize("front_places", [0, 12])
+def test_items_behind_the_front_of_a_shelf_are_recommended_too(spark, monkeypatch, front_places):
+    rows = [(user, item, item % 3, "pv", at(0)) for user in range(30) for item in range(user + 1)]
+    views = feed_frame(spark, USER_BEHAVIOR, rows)
+    expected = rows_of(Recommender(views).personal(5))
+
+    monkeypatch.setattr("tillstream.models.recommendations._FRONT_PLACES", front_places)
+    assert len(expected) == sum(min(5, unviewed) for unviewed in range(30))
+    assert_same_rows(Recommender(views).personal(5), expected)
+
+
 def test_purchase_propensity_ranks_and_matches_the_next_days_buyers(spark, large_dir, tmp_path):
     statement = """
         SELECT user_id, count(*) FILTER (ts < '2024-03-10') AS past_events,

@@ -10,6 +10,9 @@ import pyarrow.parquet as pq
 
 START = datetime(2024, 3, 9, tzinfo=UTC)
 
+# Settings under which small tables are joined and grouped the way large ones are.
+AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -72,6 +75,19 @@ def run_sql(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
+def shuffles_of(result):
+    """Run a plan made without adaptive execution, and give each shuffle's keys, tasks and rows."""
+    result.collect()
+    nodes, shuffles = [result._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            shuffles.append((node.outputPartitioning().toString(), node.numPartitions(), rows))
+    return shuffles
+
+
 def _tally(result):
     if isinstance(result, list):
         return Counter(tuple(map(_comparable, row)) for row in result)

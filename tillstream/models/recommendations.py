@@ -15,7 +15,7 @@ from tillstream.models.training import HELD_OUT_DAY, report_quality
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import ordered_scan, sum_before
 from tillstream.operators.ranking import first_n
-from tillstream.operators.rows import repeat_rows
+from tillstream.operators.rows import repeat_rows, spread_by, union_all
 from tillstream.plans.traffic import keep_page_views
 from tillstream.session import checkpointed, work_folder
 from tillstream.sources.feeds import USER_BEHAVIOR
@@ -26,6 +26,9 @@ _UNCATEGORIZED, _EVERYTHING = 2**32, 2**32 + 1
 # Everyone's taste counts as much as this many of a shopper's own items.
 _PRIOR_ITEMS = 10.0
 
+# So many places, shared equally among the fronts of all shelves, are sent to every executor.
+_FRONT_PLACES = 2**18
+
 
 class Recommender:
     """Learns from ``views``: who viewed what, and each shelf's items in order of popularity."""
@@ -44,9 +47,11 @@ class Recommender:
         self._shelves = checkpointed(
             ordered_scan(shelved, ["shelf"], ["rarity", "item_id"], place=sum_before(F.lit(1)))
         )
-        item_shelves = shelved.select("item_id", "shelf")
+        self._front_depth = _FRONT_PLACES // max(shelved.select("shelf").distinct().count(), 1)
+        self._viewed_count = self._viewed.count()
+        visits = self._viewed.join(shelved.select("item_id", "shelf"), "item_id")
         self._interests = checkpointed(
-            self._viewed.join(item_shelves, "item_id")
+            spread_by(visits, ["user_id", "shelf"], 2 * self._viewed_count)
             .groupBy("user_id", "shelf")
             .agg(F.count("*").alias("seen"))
         )
@@ -58,7 +63,7 @@ class Recommender:
         of the whole catalogue. No other item has to be scored.
         """
         sizes = self._shelves.groupBy("shelf").agg(F.sum("viewers").alias("size"))
-        everyone = _PRIOR_ITEMS / max(self._viewed.count(), 1)
+        everyone = _PRIOR_ITEMS / max(self._viewed_count, 1)
         own = F.when(F.col("shelf") != _EVERYTHING, F.col("seen") / F.col("size")).otherwise(0)
         interests = lookup(self._interests, sizes, ["shelf"]).withColumn("pull", own + everyone)
         return self._best_unviewed(interests, count)
@@ -81,16 +86,28 @@ class Recommender:
             F.zeroifnull(F.max(score).over(Window.partitionBy("user_id"))).alias("floor"),
         )
         places = repeat_rows(depths, "depth").withColumnRenamed("copy", "place")
-        scored = (
-            lookup(places, self._shelves, ["shelf", "place"])
+        place_count = interests.agg(F.zeroifnull(F.sum(F.col("seen") + count))).first()[0]
+        candidates = (
+            self._items_at(places)
             .where(score >= F.col("floor"))
+            .select("user_id", "item_id", score.alias("score"))
+        )
+        scored = (
+            spread_by(candidates, ["user_id", "item_id"], place_count)
             .groupBy("user_id", "item_id")
-            .agg(F.max(score).alias("score"))
+            .agg(F.max("score").alias("score"))
             .join(self._viewed, ["user_id", "item_id"], "left_anti")
         )
         ranked = first_n(scored, ["user_id"], [F.desc("score"), "item_id"], count)
         return ranked.select("user_id", "rank", "item_id", "score")
 
+    def _items_at(self, places: DataFrame) -> DataFrame:
+        # All users ask for the same few places at the front, which a shuffle would pile up in a few
+        # tasks. Only those who have viewed very many items reach further.
+        keys, in_front = ["shelf", "place"], F.col("place") < self._front_depth
+        front = places.join(F.broadcast(self._shelves.where(in_front)), keys)
+        return union_all([front, lookup(places.where(~in_front), self._shelves, keys)])
+
 
 def recommend_items(
     spark: SparkSession,

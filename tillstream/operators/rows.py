@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.session import shuffle_partitions
 
 _COPIES_PER_PIECE = 4096
+_ROWS_PER_TASK = 2**20
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -40,6 +41,16 @@ def split_by(rows: DataFrame, outcome: Column, labels: Sequence[str]) -> dict[st
     return {label: rows.where(outcome == label) for label in labels}
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    """Partition up to ``most_rows`` rows by ``keys``, so that more rows make more tasks.
+
+    Adaptive execution never adds partitions to an aggregate, and it sizes them by compressed bytes,
+    which say little about the memory that grouping narrow rows takes.
+    """
+    tasks = max(shuffle_partitions(rows.sparkSession), most_rows // _ROWS_PER_TASK + 1)
+    return rows.repartition(tasks, *keys)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Undo a count: give each row ``copies`` times, numbered from 0 in the column ``copy``.
 
