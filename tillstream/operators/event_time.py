@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import INSTANT, floor_div, shifted
+from tillstream.operators.joins import broadcast_if_few
 from tillstream.operators.ordered import max_before, ordered_scan
 
 
@@ -23,12 +24,24 @@ def local_medians(rows: DataFrame, reach: int, tolerance: timedelta) -> DataFram
     """The ``number``, ``ts`` and ``feed_ts`` of all rows that may be over ``tolerance`` from that.
 
     Rows are numbered without gaps, and ``feed_ts`` is the lower median time of those within
-    ``reach`` of a row. Stretches of rows whose times all lie close together are skipped.
+    ``reach`` of a row. Stretches of rows whose times all lie close together are skipped before the
+    shuffle. Finding them reads ``rows`` once more, so store a costly input first.
     """
     width = max(reach, 1)
     own = floor_div(F.col("number"), width)
+    # A row is needed if the stretch beside its own has a far-off time beside that in turn.
+    stretch = F.col("stretch")
+    unsteady = (
+        rows.groupBy(own.alias("stretch"))
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .withColumn("stretch", F.explode(F.sequence(stretch - 2, stretch + 2)))
+        .groupBy("stretch")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .where(F.col("last") > shifted("first", tolerance))
+    )
+    needed = rows.join(broadcast_if_few(unsteady.select("stretch")), own == stretch, "left_semi")
     stretches = (
-        rows.select(F.explode(F.sequence(own - 1, own + 1)).alias("stretch"), "number", "ts")
+        needed.select(F.explode(F.sequence(own - 1, own + 1)).alias("stretch"), "number", "ts")
         .groupBy("stretch")
         .agg(F.sort_array(F.collect_list(F.struct("ts", "number"))).alias("near"))
         .where(F.array_max("near.ts") > shifted(F.array_min("near.ts"), tolerance))
@@ -36,7 +49,7 @@ def local_medians(rows: DataFrame, reach: int, tolerance: timedelta) -> DataFram
     times = F.filter("near", lambda other: F.abs(other["number"] - F.col("number")) <= reach)["ts"]
     return (
         stretches.select("*", F.inline("near"))
-        .where(own == F.col("stretch"))
+        .where(own == stretch)
         .select("number", "ts", F.get(times, F.shiftright(F.size(times) - 1, 1)).alias("feed_ts"))
     )
 

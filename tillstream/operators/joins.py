@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import INSTANT, bucket, shifted
 from tillstream.operators.ordered import following, ordered_scan, previous
 from tillstream.operators.rows import union_all
+from tillstream.session import checkpointed
+
+_MOST_BROADCAST_ROWS = 2**19
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["_spread", *keys], how).drop("_spread")
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Compute a narrow ``table`` once, and have joins broadcast it if it has few rows.
+
+    Spark itself finds that a computed table is small only once it is shuffling the other side too.
+    """
+    table = checkpointed(table)
+    return F.broadcast(table) if table.count() <= _MOST_BROADCAST_ROWS else table
+
+
 def interval_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], interval: Interval
 ) -> DataFrame:
